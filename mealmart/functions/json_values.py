@@ -10,13 +10,16 @@ from pyspark.sql import types as T
 
 from mealmart.functions import times
 from mealmart.functions.numbers import read_decimal
-from mealmart.functions.structs import let
+from mealmart.functions.structs import let, named_struct
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+# Matches a member's name as group 1, or a text value with its two quotes as groups 2 and 3.
+_NAME_OR_TEXT = rf'("{_STRING_BODY}"(?=\s*+:))|("){_STRING_BODY}(")'
 _LOCAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _UTC_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _FIRST_SECOND = (datetime.min - times.EPOCH) // times.SECOND
@@ -43,21 +46,35 @@ def parse_object(payload: Column, object_type: str) -> Column:
     return F.when(F.is_valid_utf8(text), let(parsed, unwrap))
 
 
+def member_kinds(payload: Column) -> Column:
+    """The ``name`` and JSON ``kind`` of each top-level member; of a repeated name, the last.
+
+    Text values are emptied before parsing, after which a value's first character tells its kind.
+    """
+    text = payload.cast("string")
+    emptied = F.when(F.is_valid_utf8(text), F.regexp_replace(text, _NAME_OR_TEXT, "$1$2$3"))
+
+    def describe(members: Column) -> Column:
+        names = F.map_keys(members)
+        entries = F.map_entries(members)
+
+        def is_last(entry: Column, index: Column) -> Column:
+            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+        repeats = F.size(F.array_distinct(names)) < F.size(names)
+        return F.transform(
+            F.when(repeats, F.filter(entries, is_last)).otherwise(entries),
+            lambda entry: named_struct(name=entry["key"], kind=_kind(entry["value"])),
+        )
+
+    return let(let(emptied, lambda json: parse_object(json, "map<string, string>")), describe)
+
+
 def is_given(value: Column) -> Column:
     """Whether the field is there and is not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def kind_of(value: Column) -> Column:
-    """The JSON kind: 'null', 'string', 'boolean', 'object', 'array' or 'number'."""
-    sql_type = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(~is_given(value), "null")
-        .when(sql_type.isin("string", "boolean", "object", "array"), sql_type)
-        .otherwise("number")
-    )
-
-
 def read_value(value: Column, data_type: T.DataType) -> Column:
     """Read a JSON value as an integer, a decimal or a zone-less UTC time."""
     if isinstance(data_type, T.DecimalType):
@@ -67,6 +84,18 @@ def read_value(value: Column, data_type: T.DataType) -> Column:
     return _read_integer(value).try_cast(data_type)
 
 
+def _kind(emptied_value: Column) -> Column:
+    first = F.substring(emptied_value, 1, 1)
+    return (
+        F.when(first.isNull(), "null")
+        .when(first == "", "string")
+        .when(first == "{", "object")
+        .when(first == "[", "array")
+        .when(first.isin("t", "f"), "boolean")
+        .otherwise("number")
+    )
+
+
 def _read_integer(value: Column) -> Column:
     """Only JSON integers count, so neither ``"3"`` nor ``10.0``."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))

@@ -21,7 +21,7 @@ def read_decimal(text: Column, data_type: T.DecimalType) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
 
 
-def whole_digits(text: Column, scale: int) -> Column:
+def whole_digits(text: Column, scale: Column) -> Column:
     """Count the digits before the point once ``text`` is rounded to ``scale`` places.
 
     Works on the digits themselves, so a number may be wider than any decimal type. The count is

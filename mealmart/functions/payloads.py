@@ -70,11 +70,16 @@ def encode_order() -> Column:
 
 def decode_order(payload: Column) -> Column:
     """A struct of the ten order columns and ``reason``, which is null for a valid order."""
-    text = payload.cast("string")
-    usual = F.when(text.rlike(_USUAL_LAYOUT), let(F.split(text, ","), _read_usual_layout))
+    members = F.split(payload.cast("string"), ",")
+    usual = F.when(has_usual_layout(payload), let(members, _read_usual_layout))
     return F.coalesce(usual, _read_any_layout(payload))
 
 
+def has_usual_layout(payload: Column) -> Column:
+    """Whether the payload holds just the ten fields, in order, with values that plainly fit."""
+    return payload.cast("string").rlike(_USUAL_LAYOUT)
+
+
 def untyped_fields(payload: Column) -> Column:
     """The ten fields under their JSON names: the status as text, the others as variants."""
     variants = ", ".join(f"{field.json_name}: variant" for field in _TYPED_FIELDS)

@@ -30,6 +30,11 @@ def valid_orders(records: DataFrame) -> DataFrame:
     return decode(records).where(is_valid()).select(*ARRIVAL_ORDER, *ORDERS.columns)
 
 
+def without_valid_payloads(decoded: DataFrame) -> DataFrame:
+    """Blank the payloads that decoded well, so that only invalid records carry their bytes on."""
+    return decoded.withColumn("payload", F.when(~is_valid(), F.col("payload")))
+
+
 def encode(orders: DataFrame) -> DataFrame:
     """Turn orders into ``payload`` and ``partition_key``, which is the order id as text."""
     return orders.select(

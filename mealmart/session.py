@@ -48,6 +48,17 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def overridden_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting another value for the length of the block."""
+    previous = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once. Waits for all of them, then raises any failure."""
     with ThreadPoolExecutor() as pool:

@@ -17,12 +17,20 @@ class BatchTable:
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
 
-    def append(self, rows: DataFrame, key: str) -> None:
+    def append(self, rows: DataFrame, key: str, gather: bool = True) -> None:
         """Store ``rows`` as the batch ``key``, unless an earlier attempt already did."""
         batch = self._folder / f"batch={key}"
         if not batch.exists():
             with batch.draft() as draft:
-                write_parquet(rows, draft.path, self._partition_by)
+                write_parquet(rows, draft.path, self._partition_by, gather)
+
+    def insert_missing(self, rows: DataFrame, id_column: str) -> str:
+        """Append, as one new batch, the rows whose id the table lacks. Returns the batch's key."""
+        key = f"insert-{len(self.keys()):010d}"
+        stored_ids = self.read(rows.select(id_column).schema).distinct()
+        with (self._folder / f"batch={key}").draft() as draft:
+            write_parquet(rows.join(stored_ids, id_column, "anti"), draft.path, self._partition_by)
+        return key
 
     def keys(self) -> list[str]:
         """The keys of the stored batches, sorted."""

@@ -90,9 +90,13 @@ class Folder:
             yield draft
             draft.move_to(self)
         except Exception:
-            draft._file_system.delete(draft._hadoop_path, True)
+            draft.discard()
             raise
 
+    def discard(self) -> None:
+        """Remove a folder that the caller itself made in this run."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def read_json(self, name: str) -> Any:
         with closing(self._file_system.open((self / name)._hadoop_path)) as stream:
             return json.loads(stream.readAllBytes())

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True
+) -> None:
     """Write ``rows`` to a new folder, with one subfolder per value of ``partition_by``.
 
-    Rebalancing gathers a small partition in one file and splits a large one across tasks.
+    With ``gather`` the rows are rebalanced first, which puts a small partition in one file and
+    splits a large one across tasks. Without it there is no shuffle, and each task writes a file
+    per partition that it meets; that suits a column with few values.
     """
     if partition_by is None:
         rows.write.parquet(path)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+        return
+    if gather:
+        rows = rows.hint("rebalance", partition_by)
+    rows.write.partitionBy(partition_by).parquet(path)
