@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mealmart.functions import times
 from mealmart.operators import codec
 from mealmart.operators.frames import with_values
-from mealmart.schemas import ORDERS, RECORD_COLUMNS, RECORD_SCHEMA
+from mealmart.schemas import ORDERS, RECORD_COLUMNS, RECORD_DDL
 from mealmart.sources.batch_table import BatchTable
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.workspace import output_path
@@ -65,7 +65,7 @@ class RecordLog:
 
     def read(self) -> DataFrame:
         """All records. A filter on ``shard_id`` opens only that shard's folders."""
-        stored = self._records.read(f"{RECORD_SCHEMA.toDDL()}, shard string")
+        stored = self._records.read(f"{RECORD_DDL}, shard string")
         return stored.withColumn("shard_id", F.col("shard")).select(RECORD_COLUMNS)
 
     def unpublished(self) -> DataFrame:

@@ -15,14 +15,14 @@ from mealmart.streaming.archive import ArchiveFeed
 from mealmart.streaming.ingest import OrderIngest
 
 
-def ingest_into(mart: Mart) -> OrderIngest:
-    """The ingest that appends to the mart's fact table.
+def ingest_paths(mart: Mart) -> tuple[str, str]:
+    """The target and checkpoint with which an ingest appends to the mart's fact table.
 
-    Its checkpoint lies beside the table's current files. A rebuilt mart therefore starts with
+    The checkpoint lies beside the table's current files. A rebuilt mart therefore starts with
     fresh state, and does not suppress the order ids that the dropped table held.
     """
     home = mart.folder_of(ORDERS).parent
-    return OrderIngest(mart.spark, home.path, (home / "checkpoint").path)
+    return home.path, (home / "checkpoint").path
 
 
 def daily_cuisine_report(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -42,5 +42,5 @@ def run_mart_end_to_end(spark: SparkSession, data_dir: str, mart: Mart | None =
     """Rebuild the mart, stream the record log into it, and report per cuisine and day."""
     mart = mart or Mart.private(spark)
     rebuild_mart(mart, data_dir)
-    ArchiveFeed.of(Inputs(spark, data_dir)).run(ingest_into(mart))
+    ArchiveFeed.of(Inputs(spark, data_dir)).run(OrderIngest(spark, *ingest_paths(mart)))
     return daily_cuisine_report(mart.read(ORDERS), mart.read(RESTAURANTS))

@@ -121,6 +121,15 @@ ORDERS = Table(
 DIMENSIONS = (CUSTOMERS, RESTAURANTS, RIDERS)
 MART_TABLES = (*DIMENSIONS, ORDERS)
 
+# A CSV export as one row per line; lines count from 1 in each file.
+LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", TEXT),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line_text", TEXT),
+    ]
+)
+
 # The envelope that every record source is projected to. Times have no zone and mean UTC.
 RECORD_SCHEMA = T.StructType(
     [
@@ -135,3 +144,7 @@ RECORD_COLUMNS = RECORD_SCHEMA.fieldNames()
 
 # Sorting by these columns puts records in the order they arrived, without ties.
 ARRIVAL_ORDER = ["arrival_ts", "shard_id", "sequence_number"]
+
+# Column lists as text, from which the schemas of derived tables are composed.
+RECORD_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RECORD_SCHEMA)
+ORDER_DDL = ", ".join(f"{field.name} {field.data_type.simpleString()}" for field in ORDERS.fields)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,10 +19,14 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the following step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A micro-batch generates more classes than the default cache holds, and would recompile all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression slows down each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_DEFAULTS_LOCK = threading.RLock()
+
 
 def build_session(
     app_name: str = "mealmart",
@@ -38,14 +43,15 @@ def build_session(
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those ``settings`` that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _DEFAULTS_LOCK:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @contextmanager

@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from mealmart.schemas import CUSTOMERS, ORDERS, RECORD_SCHEMA, RESTAURANTS, RIDERS, Table
+from mealmart.schemas import (
+    CUSTOMERS,
+    LINE_SCHEMA,
+    ORDERS,
+    RECORD_SCHEMA,
+    RESTAURANTS,
+    RIDERS,
+    Table,
+)
 from mealmart.sources.csv_files import read_lines
 from mealmart.sources.folders import Folder
 
 RECORD_LOG = "order_records"
-LINE_SCHEMA = "file_name string, line_no bigint, line_text string"
 
 _BYTES_PER_TASK = 128 << 20
 
@@ -69,5 +76,5 @@ class Inputs:
     def location(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"
 
-    def _read(self, name: str, schema: StructType | str) -> DataFrame:
+    def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(name).path)

@@ -47,7 +47,7 @@ class WatermarkIngest(StreamJob):
         self._delay = f"{allowed_lateness // times.MICROSECOND} microseconds"
         self._forget_ids = forget_ids
         self._facts = BatchTable(spark, f"{target}/{ORDERS.name}")
-        self._sinks = [self._facts] if warehouse is None else [self._facts, warehouse]
+        self._sinks = [self._facts, warehouse.create_if_missing()] if warehouse else [self._facts]
         self.quarantine = Quarantine(spark, target)
 
     def transform(self, records: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mealmart.functions import times
 from mealmart.operators.dedup import in_arrival_order
 from mealmart.operators.frames import union_all
-from mealmart.schemas import ORDERS
+from mealmart.schemas import ORDER_DDL
 from mealmart.session import side_by_side
 from mealmart.sources.batch_table import BatchTable
 from mealmart.streaming.archive import run_over_archive
@@ -72,7 +72,7 @@ class RetryFilter(StreamJob):
         )
 
     def read(self) -> DataFrame:
-        return self._table.read(f"{_PASSED_SCHEMA}, {ORDERS.schema.toDDL()}")
+        return self._table.read(f"{_PASSED_SCHEMA}, {ORDER_DDL}")
 
 
 def run_stream_dedup_bounded_state(spark: SparkSession, data_dir: str) -> DataFrame:
