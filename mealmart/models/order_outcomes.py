@@ -1,4 +1,4 @@
-"""Predict, at the moment an order is placed, how long it will take and whether it will be cancelled.
+"""Predict, when an order is placed, how long it will take and whether it will be cancelled.
 
 Both models see only what is known by then: the order's ids, time, value and fee, the dimensions,
 and the outcomes of orders from before the training cut-off.
@@ -57,8 +57,7 @@ def predict_delivery_times(
     The model, its predictions and its error beside a baseline's are stored under ``target``.
     """
     deliveries = with_values(orders, "delivery_time").where(is_delivered())
-    rider_traits = smallest_values(riders, vehicle="rider_vehicle_type", rider_rating="rider_rating")
-    examples = attach(deliveries, _restaurant_traits(restaurants), rider_traits)
+    examples = attach(deliveries, _restaurant_traits(restaurants), _rider_traits(riders))
     training, held_out = _split(examples, trained_before)
     DELIVERY_TIME.train(training.withColumnRenamed("delivery_time", "label"), f"{target}/model")
     scored = DELIVERY_TIME.score(held_out, f"{target}/model", "predicted_minutes")
@@ -107,8 +106,12 @@ def run_cancellation_risk_model(
     return predict_cancellations(inputs.orders, inputs.restaurants, target)
 
 
-def _restaurant_traits(restaurants: DataFrame) -> DataFrame:
-    return smallest_values(restaurants, cuisine="cuisine_type", restaurant_rating="restaurant_rating")
+def _restaurant_traits(rows: DataFrame) -> DataFrame:
+    return smallest_values(rows, cuisine="cuisine_type", restaurant_rating="restaurant_rating")
+
+
+def _rider_traits(rows: DataFrame) -> DataFrame:
+    return smallest_values(rows, vehicle="rider_vehicle_type", rider_rating="rider_rating")
 
 
 def _split(orders: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

@@ -72,7 +72,9 @@ class Recommender:
             .join(self._tried.select("customer_id").distinct(), "customer_id", "semi")
         )
         counts = judged.selectExpr(
-            "count(*) AS test_customers", "count(pick_rank) AS hits", "count(baseline) AS baseline_hits"
+            "count(*) AS test_customers",
+            "count(pick_rank) AS hits",
+            "count(baseline) AS baseline_hits",
         )
         return counts.first().asDict()
 

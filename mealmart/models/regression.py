@@ -68,7 +68,7 @@ class Regression:
             return rows.withColumn(output, F.lit(summary["mean"]))
         model_type = LogisticRegressionModel if self.binary else LinearRegressionModel
         scored = model_type.load((model / "weights").path).transform(self._features(rows, model))
-        prediction = vector_to_array(F.col("probability"))[1] if self.binary else F.col("prediction")
+        prediction = vector_to_array(scored.probability)[1] if self.binary else scored.prediction
         return scored.select(*rows.columns, prediction.alias(output))
 
     def _fit(self, examples: DataFrame, model: Folder, mean: float) -> None:

@@ -18,7 +18,7 @@ SKETCH_SIZE_LOG2 = 14
 ACTIVE_SPANS = {"active_1_day": 1, "active_7_days": 7, "active_30_days": 30}
 
 # An estimated percentile is off by at most one part in this many of the group's ranks.
-PERCENTILE_ACCURACY = 1000
+RANK_ACCURACY = 1000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -62,7 +62,7 @@ def order_percentiles(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
         named_struct(
             metric=F.lit(metric),
             value_count=F.count(metric),
-            estimates=F.percentile_approx(F.col(metric).cast("double"), shares, PERCENTILE_ACCURACY),
+            estimates=F.percentile_approx(F.col(metric).cast("double"), shares, RANK_ACCURACY),
         )
         for metric in ("order_value", "delivery_time")
     ]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
-from mealmart.functions.orders import finish_time, is_delivered, ratio
+from mealmart.functions.orders import finish_time, is_delivered
 from mealmart.functions.structs import fan_out, named_struct
 from mealmart.operators.frames import with_values
 from mealmart.operators.joins import lookup
@@ -64,7 +64,7 @@ def load_at_order(orders: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFr
             F.col("instant").alias("order_date"),
             F.col("recent_before").alias("orders_last_hour"),
             F.col("finished_before").alias("finished_last_week"),
-            ratio(F.col("minutes_before"), F.col("finished_before")).alias("mean_minutes_last_week"),
+            F.try_divide("minutes_before", "finished_before").alias("mean_minutes_last_week"),
         )
     )
     moment = ["restaurant_id", "order_date"]

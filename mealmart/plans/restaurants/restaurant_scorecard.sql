@@ -1,6 +1,7 @@
 -- One scorecard per restaurant, idle ones included.
 WITH visits AS (
-    SELECT *, count(DISTINCT order_date::DATE) OVER (PARTITION BY restaurant_id, customer_id) AS dates
+    SELECT *,
+           count(DISTINCT order_date::DATE) OVER (PARTITION BY restaurant_id, customer_id) AS dates
     FROM fact_orders
 ),
 listed AS (SELECT DISTINCT restaurant_id, true AS is_listed FROM dim_restaurants)

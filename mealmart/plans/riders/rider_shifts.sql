@@ -10,7 +10,8 @@ WITH waits AS (
     GROUP BY rider_id, starts
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (waited > 3600e6) OVER (PARTITION BY rider_id ORDER BY starts) AS shift
+    SELECT *,
+           count(*) FILTER (waited > 3600e6) OVER (PARTITION BY rider_id ORDER BY starts) AS shift
     FROM waits
 )
 SELECT rider_id, min(starts) AS shift_start, max(finish) AS shift_end,

@@ -34,6 +34,8 @@ class WatermarkIngest(StreamJob):
     given, each batch is also appended to it.
     """
 
+    uses_state_store = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -68,10 +70,9 @@ class WatermarkIngest(StreamJob):
         return watermarked.dropDuplicates(["order_id", "own_key"])
 
     def process(self, batch: Batch) -> None:
-        records = batch.cache(batch.rows)
-        orders = records.where(codec.is_valid()).select(ORDERS.columns)
+        orders = batch.rows.where(codec.is_valid()).select(ORDERS.columns)
         appends = [partial(sink.append, orders, batch.key) for sink in self._sinks]
-        side_by_side(self.spark, [*appends, partial(self.quarantine.add, records, batch)])
+        side_by_side(self.spark, [*appends, partial(self.quarantine.add, batch.rows, batch)])
 
     def read(self) -> DataFrame:
         """The fact table."""

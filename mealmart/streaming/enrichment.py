@@ -19,6 +19,7 @@ class OrderEnrichment(StreamJob):
     """Appends each order once, with its details; an unknown id gives nulls and delays nothing."""
 
     output_mode = "update"
+    uses_state_store = True
 
     def __init__(
         self,

@@ -52,9 +52,10 @@ class Batch:
         return f"{self.stream_id}-{self.number:010d}"
 
     def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that are used more than once, until the batch ends."""
+        """Compute rows that several writes will use, and keep them until the batch ends."""
         self.cleanup.callback(rows.unpersist)
-        return rows.persist()
+        rows.persist().write.format("noop").mode("append").save()
+        return rows
 
 
 def start_query(
@@ -114,6 +115,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    uses_state_store = False
 
     def __init__(self, spark: SparkSession, target: str, checkpoint: str) -> None:
         self.spark = spark
@@ -135,7 +137,7 @@ class StreamJob(ABC):
         """Start the job. It runs until stopped or, without a trigger interval, until caught up."""
         saved_start = Folder(self.spark, self.checkpoint) / "start_position"
         rows = self.transform(open_records(self.spark, source, start_at, saved_start))
-        return start_query(rows, self.process, self.checkpoint, trigger_interval, self.output_mode)
+        return start_query(rows, self._handle, self.checkpoint, trigger_interval, self.output_mode)
 
     def transform(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job, whose result :meth:`process` receives in batches."""
@@ -149,6 +151,12 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it stands."""
 
+    def _handle(self, batch: Batch) -> None:
+        # The state store advances only when the rows are computed, which a replay would skip.
+        if self.uses_state_store:
+            batch.cache(batch.rows)
+        self.process(batch)
+
 
 def _finished_batches(query: StreamingQuery) -> int:
     progress = query.lastProgress

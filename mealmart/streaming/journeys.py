@@ -45,6 +45,7 @@ class RideTimes(StreamJob):
     """
 
     output_mode = "update"
+    uses_state_store = True
 
     def transform(self, records: DataFrame) -> DataFrame:
         def first_with(status: str) -> Column:

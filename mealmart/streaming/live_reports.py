@@ -40,6 +40,7 @@ class LiveReport(StreamJob):
     """Counts each order once, by its first record, and adds it to a stored table of totals."""
 
     output_mode = "update"
+    uses_state_store = True
     keys: tuple[str, ...]
     maxima: tuple[str, ...] = ()
 

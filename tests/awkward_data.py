@@ -108,8 +108,8 @@ class _Generator(random.Random):
         for _ in range(count):
             day = datetime(2024, 6, 15, 22) + timedelta(weeks=self.choice([*range(11), 8, 8, 8]))
             placed = day + timedelta(minutes=10 * self.randrange(24)) + self.jitter()
-            order_id = self.choice([self.some_id(), self.randrange(900), 65_000 + self.randrange(900)])
-            rows.append(self.order(order_id, placed))
+            order_ids = [self.some_id(), self.randrange(900), 65_000 + self.randrange(900)]
+            rows.append(self.order(self.choice(order_ids), placed))
         for row, minutes in zip(rows, [720, 3000, 100_000, 2**31 - 1] * 3, strict=False):
             row["delivery_time"] = minutes
         return [*rows, *self.sample(rows, count // 10), {}, {}]

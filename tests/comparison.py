@@ -32,6 +32,11 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def specified_rows(name: str, data_dir: str | Path) -> pa.Table:
+    with connect(data_dir) as database:
+        return database.sql(specifications.sql_for(name)).to_arrow_table()
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     if isinstance(result, DataFrame):
         result = result.toArrow()
@@ -52,9 +57,7 @@ def assert_same_rows(actual, expected) -> None:
 
 def assert_meets_specification(result: DataFrame, name: str, data_dir: str | Path) -> None:
     """The same column names, types and rows as the SQL of the job ``name``."""
-    with connect(data_dir) as database:
-        expected = database.sql(specifications.sql_for(name)).to_arrow_table()
-    actual = result.toArrow()
+    actual, expected = result.toArrow(), specified_rows(name, data_dir)
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     assert_same_rows(actual, expected)
 

@@ -15,7 +15,7 @@ SPECIFIED_JOBS = [name for name in registry.jobs() if specifications.has_sql(nam
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the selected comparisons a few at a time, since one small job leaves most cores idle."""
+    """Start the selected comparisons a few at a time; one small job leaves most cores idle."""
 
     def compare(name: str, data_dir: str) -> None:
         assert_meets_specification(registry.jobs()[name](spark, data_dir), name, data_dir)
