@@ -78,7 +78,7 @@ def is_given(value: Column) -> Column:
 def read_value(value: Column, data_type: T.DataType) -> Column:
     """Read a JSON value as an integer, a decimal or a zone-less UTC time."""
     if isinstance(data_type, T.DecimalType):
-        return read_decimal(value.try_cast("string"), data_type)
+        return let(_text_of(value), lambda text: read_decimal(text, data_type))
     if isinstance(data_type, T.TimestampNTZType):
         return _read_time(value)
     return _read_integer(value).try_cast(data_type)
@@ -96,14 +96,19 @@ def _kind(emptied_value: Column) -> Column:
     )
 
 
+def _text_of(value: Column) -> Column:
+    """A number's or plain string's text. Writing it out is faster than casting the variant."""
+    return F.replace(F.to_json(value), F.lit('"'))
+
+
 def _read_integer(value: Column) -> Column:
     """Only JSON integers count, so neither ``"3"`` nor ``10.0``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).cast("bigint"))
 
 
 def _read_time(value: Column) -> Column:
     """ISO-8601 text, with or without an offset, or whole epoch seconds in years 1 to 9999."""
-    text = value.try_cast("string")
+    text = _text_of(value)
     seconds = _read_integer(value)
     has_offset = text.rlike(rf"{_LOCAL_TIME}{_UTC_OFFSET}\z")
     in_calendar = seconds.between(_FIRST_SECOND, _LAST_SECOND)

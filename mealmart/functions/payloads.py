@@ -7,6 +7,7 @@ goes through a full JSON parse that judges each field by its JSON type. Both giv
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 from operator import or_
 
@@ -68,48 +69,35 @@ def encode_order() -> Column:
     return F.to_json(named_struct(**members), _OUTPUT_FORMAT).cast("binary")
 
 
-def decode_order(payload: Column) -> Column:
-    """A struct of the ten order columns and ``reason``, which is null for a valid order."""
-    members = F.split(payload.cast("string"), ",")
-    usual = F.when(has_usual_layout(payload), let(members, _read_usual_layout))
-    return F.coalesce(usual, _read_any_layout(payload))
-
-
 def has_usual_layout(payload: Column) -> Column:
     """Whether the payload holds just the ten fields, in order, with values that plainly fit."""
     return payload.cast("string").rlike(_USUAL_LAYOUT)
 
 
-def untyped_fields(payload: Column) -> Column:
-    """The ten fields under their JSON names: the status as text, the others as variants."""
-    variants = ", ".join(f"{field.json_name}: variant" for field in _TYPED_FIELDS)
-    return json_values.parse_object(payload, f"struct<{variants}, {_STATUS.json_name}: string>")
-
-
-def is_too_long(status: Column) -> Column:
-    """Whether a status is wider than the fact table's column."""
-    return F.length(status) > _STATUS.width
+def usual_members(payload: Column) -> Column:
+    """The payload cut at its commas, if it has the usual layout."""
+    return F.when(has_usual_layout(payload), F.split(payload.cast("string"), ","))
 
 
-def _read_usual_layout(members: Column) -> Column:
-    """A valid order from its ``"name": value`` pieces; null if its id or date is unusable."""
+def read_usual_layout(members: Column) -> Column:
+    """The struct that :func:`read_any_layout` would give, provided it has an id and a date."""
     values = {}
     for field in ORDERS.fields:
-        member = members[PAYLOAD_FIELDS.index(field.json_name)]
+        position = PAYLOAD_FIELDS.index(field.json_name)
+        member = F.get(members, position)
         if isinstance(field.data_type, T.NumericType):
-            value = F.substring_index(member, ":", -1)
-            value = F.when(~member.endswith("null"), value) if field.data_type == ID else value
+            label = f'"{field.json_name}":' if position else f'{{"{field.json_name}":'
+            digits = F.substr(F.ltrim(member), F.lit(len(label) + 1))
+            value = F.when(~member.endswith("null"), digits)
         else:
-            value = F.substring_index(F.substring_index(member, '"', -2), '"', 1)
+            value = F.get(F.split(member, '"'), 3)
         values[field.name] = value.try_cast(field.data_type)
+    return named_struct(**values, reason=F.lit(None).cast(TEXT))
 
-    def if_usable(order: Column) -> Column:
-        return F.when(order["order_id"].isNotNull() & order["order_date"].isNotNull(), order)
-
-    return let(named_struct(**values, reason=F.lit(None).cast(TEXT)), if_usable)
 
+def read_any_layout(payload: Column) -> Column:
+    """A struct of the ten order columns and ``reason``, which is null for a valid order."""
 
-def _read_any_layout(payload: Column) -> Column:
     def read(fields: Column) -> Column:
         values = {
             field.name: json_values.read_value(fields[field.json_name], field.data_type)
@@ -123,6 +111,27 @@ def _read_any_layout(payload: Column) -> Column:
     return let(untyped_fields(payload), read)
 
 
+def untyped_fields(payload: Column) -> Column:
+    """The ten fields under their JSON names: the status as text, the others as variants."""
+    variants = ", ".join(f"{field.json_name}: variant" for field in _TYPED_FIELDS)
+    return json_values.parse_object(payload, f"struct<{variants}, {_STATUS.json_name}: string>")
+
+
+def same_shape(payload: Column) -> Column:
+    """A payload with the same field names and JSON kinds; one and the same for most payloads."""
+    blanks = {
+        field.json_name: 0 if isinstance(field.data_type, T.NumericType) else ""
+        for field in ORDERS.fields
+    }
+    is_plain = has_usual_layout(payload) & ~payload.cast("string").contains("null")
+    return F.when(is_plain, json.dumps(blanks).encode()).otherwise(payload)
+
+
+def is_too_long(status: Column) -> Column:
+    """Whether a status is wider than the fact table's column."""
+    return F.length(status) > _STATUS.width
+
+
 def _reason(payload: Column, fields: Column, order: Column) -> Column:
     unreadable = (
         order[field.name].isNull() & json_values.is_given(fields[field.json_name])

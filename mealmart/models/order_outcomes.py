@@ -29,19 +29,19 @@ _ORDER_NUMBERS = {
     "fee": f"{clamped('delivery_fee', 10, 100)} - 35",
     "restaurant_rating": f"{clamped('restaurant_rating', 1, 5)} - 3.5",
 }
-_ORDER_CATEGORIES = {"hour": "string(hour(order_date))", "cuisine": "lower(trim(cuisine))"}
+_ORDER_CATEGORIES = {
+    "restaurant": "restaurant_id",
+    "cuisine": "lower(trim(cuisine))",
+    "hour": "hour(order_date)",
+}
 
 DELIVERY_TIME = Regression(
     binary=False,
     numbers={**_ORDER_NUMBERS, "rider_rating": f"{clamped('rider_rating', 1, 5)} - 3.5"},
-    categories={**_ORDER_CATEGORIES, "vehicle": "lower(trim(vehicle))"},
-    tracked_ids=("restaurant_id", "rider_id"),
+    categories={**_ORDER_CATEGORIES, "rider": "rider_id", "vehicle": "lower(trim(vehicle))"},
 )
 CANCELLATION = Regression(
-    binary=True,
-    numbers=_ORDER_NUMBERS,
-    categories=_ORDER_CATEGORIES,
-    tracked_ids=("restaurant_id", "customer_id"),
+    binary=True, numbers=_ORDER_NUMBERS, categories={**_ORDER_CATEGORIES, "customer": "customer_id"}
 )
 
 

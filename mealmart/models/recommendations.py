@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
@@ -27,7 +27,7 @@ from mealmart.sources.workspace import materialize, output_path
 
 HISTORY_BEFORE = datetime(2024, 8, 1)
 PICKS = 10
-NEIGHBOURS = 20
+NEIGHBOURS = 10
 
 _PAIR = ["customer_id", "restaurant_id"]
 
@@ -39,37 +39,44 @@ class Recommender:
         self._history = with_values(history, *_PAIR, "order_date")
         self._picks = picks
         self._tried = materialize(self._history.select(_PAIR).distinct(), "tried")
+        self._breadths = self._tried.groupBy("customer_id").agg(F.count("*").alias("breadth"))
         best_first = [F.desc("count"), "restaurant_id"]
         reach = chunk_by_range(self._tried.groupBy("restaurant_id").count(), best_first)
-        self._chart = sums_before(reach, [], best_first, chart_place=F.lit(1))
+        self._chart = materialize(sums_before(reach, [], best_first, chart_place=F.lit(1)), "chart")
         self._reach = reach.selectExpr("restaurant_id AS source", "count AS customers")
 
     def recommend(self) -> DataFrame:
         """Each customer's untried restaurants by ``pick_rank``: all there are, up to ``picks``."""
         known = self._tried.withColumnRenamed("restaurant_id", "source")
-        suggested = lookup(known, self._neighbours(), "source", "inner").selectExpr(
-            "customer_id", "target AS restaurant_id", "score"
+        suggested = (
+            lookup(known, materialize(self._neighbours(), "neighbours"), "source")
+            .groupBy("customer_id", F.col("target").alias("restaurant_id"))
+            .agg(F.sum("score").alias("score"))
+            .where("score IS NOT NULL")
+            .join(self._tried, _PAIR, "anti")
         )
-        return self._best_untried(union_all([suggested, self._popular()]))
-
-    def most_popular(self) -> DataFrame:
-        """The baseline: each customer's untried restaurants with the most customers."""
-        return self._best_untried(self._popular())
+        picks = materialize(self._best(suggested, F.desc("score"), "restaurant_id"), "picks")
+        full_lists = picks.where(F.col("pick_rank") == self._picks)
+        fillers = self._popular(self._breadths.join(full_lists, "customer_id", "anti"))
+        candidates = union_all([picks, fillers.join(picks, _PAIR, "anti")])
+        return self._best(candidates, F.asc_nulls_last("pick_rank"), "chart_place")
 
     def hits(self, picks: DataFrame, later_orders: DataFrame) -> Quality:
-        """Of the customers who went on to try something new, how many had it on their list."""
-        discoveries = (
+        """Of the customers who went on to try something new, how many had it on their list.
+
+        The baseline lists each customer's untried restaurants that have the most customers.
+        """
+        baseline = self._best(self._popular(self._breadths), "chart_place")
+        judged = (
             with_values(later_orders, *_PAIR)
             .select(_PAIR)
             .distinct()
             .join(self._tried, _PAIR, "anti")
-        )
-        judged = (
-            discoveries.join(picks, _PAIR, "left")
-            .join(self.most_popular().withColumnRenamed("pick_rank", "baseline"), _PAIR, "left")
+            .join(picks, _PAIR, "left")
+            .join(baseline.withColumnRenamed("pick_rank", "baseline"), _PAIR, "left")
             .groupBy("customer_id")
             .agg(F.min("pick_rank").alias("pick_rank"), F.min("baseline").alias("baseline"))
-            .join(self._tried.select("customer_id").distinct(), "customer_id", "semi")
+            .join(self._breadths, "customer_id", "semi")
         )
         counts = judged.selectExpr(
             "count(*) AS test_customers",
@@ -91,32 +98,20 @@ class Recommender:
             .agg(F.sum("weight").alias("weight"))
         )
         closest = top_per_group(links, ["source"], [F.desc("weight"), "target"], NEIGHBOURS)
-        return closest.join(self._reach, "source").selectExpr(
-            "source", "target", "CAST(weight / customers AS decimal(18, 6)) AS score"
-        )
-
-    def _popular(self) -> DataFrame:
-        """For each customer, enough of the chart's top to hold a full list of untried ones."""
-        places = F.explode(F.sequence(F.lit(0), F.col("count") + (self._picks - 1)))
-        wanted = self._tried.groupBy("customer_id").count().withColumn("chart_place", places)
-        return lookup(wanted.drop("count"), self._chart, "chart_place", "inner").select(
-            *_PAIR, "chart_place", F.lit(0).alias("score")
-        )
-
-    def _best_untried(self, candidates: DataFrame) -> DataFrame:
-        untried = (
-            union_all([candidates, self._tried.withColumn("tried", F.lit(True))])
-            .groupBy(_PAIR)
-            .agg(
-                F.sum("score").alias("score"),
-                F.min("chart_place").alias("chart_place"),
-                F.count("tried").alias("tried"),
-            )
-            .where("tried = 0")
-        )
-        best_first = [F.desc("score"), F.asc_nulls_last("chart_place"), "restaurant_id"]
-        best = top_per_group(untried, ["customer_id"], best_first, self._picks, rank="pick_rank")
-        return best.select("customer_id", "pick_rank", "restaurant_id")
+        # Whole millionths add up to the same score in any order, so ties always break alike.
+        score = "weight * 1000000 DIV customers AS score"
+        return closest.join(self._reach, "source").selectExpr("source", "target", score)
+
+    def _popular(self, breadths: DataFrame) -> DataFrame:
+        """For these customers, enough untried restaurants from the chart's top to fill a list."""
+        places = F.explode(F.sequence(F.lit(0), F.col("breadth") + (self._picks - 1)))
+        charted = lookup(breadths.withColumn("chart_place", places), self._chart, "chart_place")
+        untried = with_values(charted, "restaurant_id").join(self._tried, _PAIR, "anti")
+        return untried.select(*_PAIR, "chart_place")
+
+    def _best(self, candidates: DataFrame, *best_first: Column | str) -> DataFrame:
+        best = top_per_group(candidates, ["customer_id"], best_first, self._picks)
+        return best.selectExpr("customer_id", "rank AS pick_rank", "restaurant_id")
 
 
 def run_restaurant_recommendations(

@@ -1,31 +1,29 @@
 """Train, save and apply a linear or logistic model over columns of the mart.
 
-Ids have far too many values to be coefficients. Each id enters the model through its track
-record instead: how far its past outcomes lay from the average, shrunk if they are few. The records
-are ordinary tables that are joined in, so the fitted model stays small at any scale.
+Categories such as ids have far too many values to be coefficients. Each value enters the model
+through its track record instead: how far its past outcomes lay from the average, shrunk if they are
+few. The records are ordinary tables that are joined in, so the fitted model is small at any scale.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmart.operators.frames import with_values
+from mealmart.operators.frames import cached, with_values
 from mealmart.operators.joins import lookup
 from mealmart.session import side_by_side
 from mealmart.sources.folders import Folder
 
-# A track record is judged as if the id had this many further examples with an average outcome.
+# A track record is judged as if it held this many further examples with an average outcome.
 PRIOR_EXAMPLES = 10
-CATEGORY_BUCKETS = 256
 REGULARIZATION = 1e-3
 
 
@@ -34,13 +32,12 @@ class Regression:
     """A model of a ``label`` column: its probability if ``binary``, else its value.
 
     ``numbers`` and ``categories`` name the inputs as SQL expressions. A null number counts as
-    zero, so numbers should be centred on a typical value. ``tracked_ids`` get track records.
+    zero, so numbers should be centred on a typical value.
     """
 
     binary: bool
     numbers: Mapping[str, str]
     categories: Mapping[str, str] = field(default_factory=dict)
-    tracked_ids: Sequence[str] = ()
 
     def train(self, examples: DataFrame, path: str) -> None:
         """Fit the model and save it to the new folder ``path``.
@@ -48,17 +45,15 @@ class Regression:
         If the labels do not vary there is nothing to learn, and the model predicts their mean.
         """
         spark = examples.sparkSession
-        examples = examples.withColumn("label", F.col("label").cast("double")).persist()
-        try:
+        examples = examples.selectExpr("double(label) AS label", *self._inputs())
+        with cached(examples), Folder(spark, path).draft() as model:
             mean, varies = examples.selectExpr("avg(label)", "min(label) < max(label)").first()
-            with Folder(spark, path).draft() as model:
-                model.write_json("summary.json", {"mean": mean or 0.0, "fitted": bool(varies)})
-                if varies:
-                    save = partial(_save_track_records, examples, mean, model)
-                    side_by_side(spark, [partial(save, key) for key in self.tracked_ids])
-                    self._fit(examples, model, mean)
-        finally:
-            examples.unpersist()
+            model.write_json("summary.json", {"mean": mean or 0.0, "fitted": bool(varies)})
+            if varies:
+                save = partial(_save_track_records, examples, mean, model)
+                side_by_side(spark, [partial(save, name) for name in self.categories])
+                features = self._featurize(examples, model, mean)
+                self._learner().fit(features).save((model / "weights").path)
 
     def score(self, rows: DataFrame, path: str, output: str) -> DataFrame:
         """Add the prediction of the model saved at ``path``; it is never null."""
@@ -66,23 +61,24 @@ class Regression:
         summary = model.read_json("summary.json")
         if not summary["fitted"]:
             return rows.withColumn(output, F.lit(summary["mean"]))
+        features = self._featurize(rows.selectExpr("*", *self._inputs()), model)
         model_type = LogisticRegressionModel if self.binary else LinearRegressionModel
-        scored = model_type.load((model / "weights").path).transform(self._features(rows, model))
+        scored = model_type.load((model / "weights").path).transform(features)
         prediction = vector_to_array(scored.probability)[1] if self.binary else scored.prediction
         return scored.select(*rows.columns, prediction.alias(output))
 
-    def _fit(self, examples: DataFrame, model: Folder, mean: float) -> None:
+    def _learner(self) -> LogisticRegression | LinearRegression:
         if self.binary:
-            learner = LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
-        else:
-            learner = LinearRegression(regParam=REGULARIZATION, solver="normal")
-        features = self._features(examples, model, mean).select("features", "label").persist()
-        try:
-            learner.fit(features).save((model / "weights").path)
-        finally:
-            features.unpersist()
-
-    def _features(self, rows: DataFrame, model: Folder, mean: float | None = None) -> DataFrame:
+            return LogisticRegression(regParam=REGULARIZATION, tol=1e-4)
+        return LinearRegression(regParam=REGULARIZATION, solver="normal")
+
+    def _inputs(self) -> list[str]:
+        return [
+            *(f"double({number}) AS {name}_input" for name, number in self.numbers.items()),
+            *(f"{category} AS {name}_key" for name, category in self.categories.items()),
+        ]
+
+    def _featurize(self, rows: DataFrame, model: Folder, mean: float | None = None) -> DataFrame:
         """Add ``features``. ``mean`` is given for the training examples themselves.
 
         Their own outcome is then taken out of their track records, or the model would learn to
@@ -90,35 +86,25 @@ class Regression:
         """
         own_count, own_excess = (0, 0.0) if mean is None else (1, F.col("label") - mean)
         effect = (F.col("excess") - own_excess) / (F.col("examples") - own_count + PRIOR_EXAMPLES)
-        inputs = {f"{name}_input": F.expr(number) for name, number in self.numbers.items()}
-        for key in self.tracked_ids:
-            reader = rows.sparkSession.read.schema(f"{key} bigint, examples bigint, excess double")
-            rows = lookup(rows, reader.parquet((model / key).path), key)
-            rows = rows.withColumn(f"{key}_input", effect).drop("examples", "excess")
-            inputs[f"{key}_input"] = F.col(f"{key}_input")
-        rows = rows.withColumns(
-            {name: F.zeroifnull(value.cast("double")) for name, value in inputs.items()}
-        )
-        parts = list(inputs)
-        if self.categories:
-            labels = {f"{name}_label": F.expr(label) for name, label in self.categories.items()}
-            hasher = FeatureHasher(
-                numFeatures=CATEGORY_BUCKETS, inputCols=list(labels), outputCol="categories"
-            )
-            rows = hasher.transform(rows.withColumns(labels))
-            parts.append("categories")
-        return VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        types = dict(rows.dtypes)
+        for name in self.categories:
+            key = f"{name}_key"
+            reader = model.spark.read.schema(f"{key} {types[key]}, examples bigint, excess double")
+            rows = lookup(rows, reader.parquet((model / name).path), key)
+            rows = rows.withColumn(f"{name}_input", effect).drop("examples", "excess")
+        inputs = [F.zeroifnull(f"{name}_input") for name in (*self.numbers, *self.categories)]
+        return rows.withColumn("features", array_to_vector(F.array(*inputs)))
 
 
 def clamped(expression: str, low: float, high: float) -> str:
     """SQL that limits a number to a range, so that one absurd value cannot sway the fit."""
-    return f"nvl2({expression}, least(greatest({expression}, {low}), {high}), NULL)"
+    return f"nvl2({expression}, least(greatest(double({expression}), {low}), {high}), NULL)"
 
 
-def _save_track_records(examples: DataFrame, mean: float, model: Folder, key: str) -> None:
+def _save_track_records(examples: DataFrame, mean: float, model: Folder, name: str) -> None:
     records = (
-        with_values(examples, key)
-        .groupBy(key)
+        with_values(examples, f"{name}_key")
+        .groupBy(f"{name}_key")
         .agg(F.count("*").alias("examples"), (F.sum("label") - F.count("*") * mean).alias("excess"))
     )
-    records.write.parquet((model / key).path)
+    records.write.parquet((model / name).path)

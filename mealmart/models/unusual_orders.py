@@ -28,6 +28,7 @@ _AMOUNTS = {
     "tip": "signum(tip_amount) * sqrt(abs(tip_amount))",
 }
 _DAYPART = f"int(hour(order_date) DIV {HOURS_PER_DAYPART})"
+_DAYPARTS = range(24 // HOURS_PER_DAYPART)
 _SMALLEST_VARIANCE = 0.01
 
 
@@ -40,7 +41,7 @@ def learn_habits(orders: DataFrame, *keys: str) -> DataFrame:
         )
         for name, amount in _AMOUNTS.items()
     }
-    dayparts = [F.expr(f"count_if({_DAYPART} = {part})") for part in range(24 // HOURS_PER_DAYPART)]
+    dayparts = [F.expr(f"count_if({_DAYPART} = {part})") for part in _DAYPARTS]
     habits = named_struct(**amounts, dayparts=F.array(*dayparts))
     return orders.groupBy(*keys).agg(habits.alias("habits"))
 
@@ -107,11 +108,13 @@ def _amount_score(name: str) -> Column:
 
 def _hour_score() -> Column:
     """How rare the part of the day is for the customer, against their most usual part."""
-    all_dated = F.expr("aggregate(everyone.dayparts, 0D, (total, count) -> total + count)")
-    weights = F.zip_with(
-        F.coalesce("customer.dayparts", F.array()),
-        "everyone.dayparts",
-        lambda own, common: F.zeroifnull(own) * all_dated + common * PRIOR_ORDERS,
+    everyone = [F.col("everyone.dayparts")[part] for part in _DAYPARTS]
+    all_dated = sum(everyone).cast("double")
+    weights = F.array(
+        *(
+            F.zeroifnull(F.col("customer.dayparts")[part]) * all_dated + common * PRIOR_ORDERS
+            for part, common in enumerate(everyone)
+        )
     )
     own_order = F.nvl2("customer", all_dated, F.lit(0))
     rarity = F.try_divide(F.array_max(weights), F.get(weights, F.expr(_DAYPART)) - own_order)

@@ -17,7 +17,10 @@ def decode(records: DataFrame) -> DataFrame:
 
     No record is removed. An unreadable field is null while the other fields survive.
     """
-    return records.select("*", _decoded_columns())
+    steps = records
+    for name, step in _decoding_steps().items():
+        steps = steps.withColumn(name, step)
+    return steps.select(*records.columns, fan_out(F.col("decoded")))
 
 
 def is_valid() -> Column:
@@ -44,6 +47,15 @@ def encode(orders: DataFrame) -> DataFrame:
 
 
 @cache
-def _decoded_columns() -> Column:
-    """Built once per process, since assembling it takes thousands of calls into the JVM."""
-    return fan_out(payloads.decode_order(F.col("payload")))
+def _decoding_steps() -> dict[str, Column]:
+    """Columns that build on each other; kept apart so that the usual route is compiled.
+
+    They are assembled once per process, which takes thousands of calls into the JVM.
+    """
+    payload, usual = F.col("payload"), F.col("usual")
+    is_complete = usual["order_id"].isNotNull() & usual["order_date"].isNotNull()
+    return {
+        "members": payloads.usual_members(payload),
+        "usual": payloads.read_usual_layout(F.col("members")),
+        "decoded": F.when(is_complete, usual).otherwise(payloads.read_any_layout(payload)),
+    }

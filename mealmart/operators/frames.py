@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,3 +23,12 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in the executors' storage for the length of the block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

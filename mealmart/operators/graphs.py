@@ -51,14 +51,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     links = lookup(edges, outgoing, "source").select("source", "target", share.alias("share"))
     links = materialize(links, "links")
 
-    even_part = 1 / node_count
+    even_part = F.lit(1 / node_count)
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     for _ in range(iterations):
         sent = (F.zeroifnull("inflow") + even_part) * F.col("share")
         senders = lookup(links, inflow.withColumnRenamed("node", "source"), "source")
-        received = senders.groupBy(F.col("target").alias("node")).agg(F.sum(sent).alias("inflow"))
-        inflow = materialize(received, "inflow")
-        even_part = (1 - (inflow.agg(F.sum("inflow")).first()[0] or 0.0)) / node_count
+        received = senders.select(F.col("target").alias("node"), sent.alias("sent"))
+        inflow = materialize(received.groupBy("node").agg(F.sum("sent").alias("inflow")), "inflow")
+        even_part = inflow.select((1 - F.zeroifnull(F.sum("inflow"))) / node_count).scalar()
     score = F.zeroifnull("inflow") + even_part
     return lookup(nodes, inflow, "node").withColumn("score", score).drop("inflow")
 

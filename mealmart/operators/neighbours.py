@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,26 +11,23 @@ from mealmart.operators.frames import union_all
 
 
 def adjacent_pairs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    blocks: Sequence[Callable[[Column], Column]],
+    rows: DataFrame, keys: Sequence[str], value: Column, blocks: Sequence[str]
 ) -> DataFrame:
     """Per key, one row ``(earlier, later)`` for every two neighbouring distinct values.
 
-    ``blocks`` map a value to ever coarser ranges of values. Neighbours are found inside the finest
-    blocks first. Only the two ends of each block go on to the next level, so no task sorts more
-    rows than one block has parts.
+    The columns ``blocks`` place each value in ever coarser ranges of values. Neighbours are found
+    inside the finest blocks first. Only the two ends of each block go on to the next level, so no
+    task sorts more rows than one block has parts.
     """
-    values = rows.select(*keys, value.alias("low")).distinct()
+    values = rows.select(*keys, *blocks, value.alias("low")).distinct()
     spans = values.withColumn("high", F.col("low"))
     pairs = []
-    for block_of in blocks:
+    for level in range(len(blocks)):
+        block = [*keys, *blocks[level:]]
         # Both the pairing and the next level read this one shuffle.
-        blocked = spans.withColumn("block", block_of(F.col("low"))).repartition(*keys, "block")
-        pairs.append(_between_spans(blocked, keys, [*keys, "block"]))
-        ends = F.min("low").alias("low"), F.max("high").alias("high")
-        spans = blocked.groupBy(*keys, "block").agg(*ends)
+        blocked = spans.repartition(*block)
+        pairs.append(_between_spans(blocked, keys, block))
+        spans = blocked.groupBy(block).agg(F.min("low").alias("low"), F.max("high").alias("high"))
     pairs.append(_between_spans(spans, keys, keys))
     return union_all(pairs)
 

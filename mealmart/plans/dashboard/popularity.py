@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mealmart.functions.bitsets import count_bits, id_bits, id_word
 from mealmart.functions.orders import order_week
 from mealmart.operators.frames import with_values
 from mealmart.operators.joins import lookup
@@ -12,6 +13,7 @@ from mealmart.operators.ranking import top_per_group
 from mealmart.operators.running import chunk_by_range, sums_before
 from mealmart.operators.star import attach, current_rows, with_cuisine
 from mealmart.sources.inputs import Inputs
+from mealmart.sources.workspace import materialize
 
 
 def popular_restaurants(orders: DataFrame, restaurants: DataFrame, limit: int = 10) -> DataFrame:
@@ -73,6 +75,7 @@ def weekly_cuisine_leaders(orders: DataFrame, restaurants: DataFrame, limit: int
         limit,
         rank="week_rank",
     )
+    leaders = materialize(leaders, "weekly-leaders")
     # A struct names a chart, so that the null cuisine's chart matches itself in the join.
     rivals = with_cuisine(weekly, restaurants).select(
         F.struct(F.date_add("week_start", 7).alias("week_start"), "cuisine").alias("chart"),
@@ -111,6 +114,9 @@ def run_weekly_cuisine_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _orders_and_customers(orders: DataFrame, by: str) -> DataFrame:
-    return orders.groupBy(by).agg(
-        F.count("*").alias("order_count"), F.count_distinct("customer_id").alias("customer_count")
+    return (
+        orders.groupBy(by, id_word("customer_id"))
+        .agg(F.count("*").alias("orders"), id_bits("customer_id").alias("customers"))
+        .groupBy(by)
+        .agg(F.sum("orders").alias("order_count"), count_bits("customers").alias("customer_count"))
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import contacts
+from mealmart.functions.bitsets import count_bits, id_bits, id_word
 from mealmart.functions.orders import is_delivered, money_sum, order_month, ratio
 from mealmart.operators.frames import with_values
 from mealmart.operators.running import chunk_by_range, sums_before
@@ -24,21 +27,29 @@ def revenue_cube(orders: DataFrame, restaurants: DataFrame, riders: DataFrame) -
     """
     axes = ["order_month", "cuisine", "vehicle"]
     deliveries = with_vehicle(with_cuisine(orders.where(is_delivered()), restaurants), riders)
-    measures = {
-        "deliveries": F.count("*"),
-        "customer_count": F.count_distinct("customer_id"),
-        "revenue": money_sum("order_value"),
-        "total_fees": money_sum("delivery_fee"),
-        "total_tips": money_sum("tip_amount"),
-    }
-    return (
+    amounts = {"revenue": "order_value", "total_fees": "delivery_fee", "total_tips": "tip_amount"}
+    totals = [F.sum("deliveries").alias("deliveries")]
+    totals += [money_sum(total).alias(total) for total in amounts]
+    cells = (
         deliveries.withColumn("order_month", order_month())
-        .cube(*axes)
+        .groupBy(*axes, id_word("customer_id").alias("word"))
+        .agg(
+            id_bits("customer_id").alias("customers"),
+            F.count("*").alias("deliveries"),
+            *(money_sum(amount).alias(total) for total, amount in amounts.items()),
+        )
+    )
+    subsets = [[*subset, "word"] for size in range(4) for subset in combinations(axes, size)]
+    return (
+        cells.groupingSets(subsets, "word", *axes)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            *(measure.alias(name) for name, measure in measures.items()),
+            F.bit_or("customers").alias("customers"),
+            *totals,
         )
-        .select("rolled_up", *axes, *measures)
+        .groupBy("rolled_up", *axes)
+        .agg(count_bits("customers").alias("customer_count"), *totals)
+        .select("rolled_up", *axes, "deliveries", "customer_count", *amounts)
     )
 
 

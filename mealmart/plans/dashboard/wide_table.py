@@ -24,4 +24,4 @@ def run_star_join(spark: SparkSession, data_dir: str, target: str | None = None)
     wide = star_join(inputs.orders, inputs.customers, inputs.restaurants, inputs.riders)
     by_month = wide.withColumn("order_month", order_month())
     target = target or output_path(spark, "wide-orders")
-    return publish(by_month, target, "order_month").drop("order_month")
+    return publish(by_month, target, "order_month", gather=False).drop("order_month")

@@ -80,16 +80,23 @@ def lateness_sweep(records: DataFrame, minutes: Sequence[int] = LATENESS_MINUTES
 
 
 def field_drift(records: DataFrame) -> DataFrame:
-    """Every top-level field name and JSON kind that senders have used, how often and when."""
-    members = json_values.member_kinds(F.col("payload"))
+    """Every top-level field name and JSON kind that senders have used, how often and when.
+
+    Payloads of the usual shape are counted together first, so only the others are parsed.
+    """
+    shapes = records.groupBy(payloads.same_shape(F.col("payload")).alias("shape")).agg(
+        F.count("*").alias("records"),
+        F.min("arrival_ts").alias("first"),
+        F.max("arrival_ts").alias("last"),
+    )
     return (
-        records.select("arrival_ts", F.inline(members))
+        shapes.select("*", F.inline(json_values.member_kinds(F.col("shape"))))
         .groupBy(F.col("name").alias("field_name"), F.col("kind").alias("value_kind"))
         .agg(
             F.col("name").isin(*payloads.PAYLOAD_FIELDS).alias("in_schema"),
-            F.count("*").alias("record_count"),
-            F.min("arrival_ts").alias("first_arrival"),
-            F.max("arrival_ts").alias("last_arrival"),
+            F.sum("records").alias("record_count"),
+            F.min("first").alias("first_arrival"),
+            F.max("last").alias("last_arrival"),
         )
     )
 

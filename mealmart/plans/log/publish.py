@@ -48,7 +48,7 @@ class RecordLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.records_path = f"{path}/records"
-        self._records = BatchTable(spark, self.records_path, partition_by="shard")
+        self._records = BatchTable(spark, self.records_path, partition_by="shard", gather=False)
         self._unpublished = BatchTable(spark, f"{path}/unpublished")
 
     def publish(self, orders: DataFrame, shard_count: int = SHARD_COUNT) -> None:
@@ -60,7 +60,7 @@ class RecordLog:
         first_number = self._last_sequence_number() + 1
         key = f"{len(self._records.keys()):010d}-{first_number}"
         records = as_records(orders, shard_count, first_number, datetime.now(timezone.utc))
-        self._records.append(records.withColumn("shard", F.col("shard_id")), key, gather=False)
+        self._records.append(records.withColumn("shard", F.col("shard_id")), key)
         self._unpublished.append(orders.where("order_id IS NULL").select(ORDERS.columns), key)
 
     def read(self) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.structs import fan_out, named_struct
 from mealmart.operators import exports
+from mealmart.operators.frames import cached
 from mealmart.operators.star import current_rows
 from mealmart.schemas import CUSTOMERS, RESTAURANTS, Table
 from mealmart.sources.inputs import Inputs
@@ -42,8 +45,8 @@ def upsert_export(
     target: VersionedTable, dimension: Table, lines: DataFrame, rejected: VersionedTable
 ) -> None:
     """Merge an export into the stored dimension; its bad lines go to ``rejected``."""
-    exported = _screen(lines, dimension, rejected)
-    target.replace(merge_rows(target.read(), exported, dimension))
+    with _screened(lines, dimension, rejected) as exported:
+        target.replace(merge_rows(target.read(), exported, dimension))
 
 
 def open_history(rows: DataFrame, valid_from: date) -> DataFrame:
@@ -87,8 +90,8 @@ def record_export(
     latest_change = versions.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
     if latest_change is not None and as_of < latest_change:
         raise ValueError(f"the history already holds changes of {latest_change}, after {as_of}")
-    exported = _screen(lines, dimension, rejected)
-    history.replace(advance_history(versions, exported, dimension, as_of))
+    with _screened(lines, dimension, rejected) as exported:
+        history.replace(advance_history(versions, exported, dimension, as_of))
 
 
 def run_customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,10 +120,12 @@ def run_restaurant_dim_history(
     return history.read()
 
 
-def _screen(lines: DataFrame, dimension: Table, rejected: VersionedTable) -> DataFrame:
-    parsed = exports.parse_lines(lines, dimension)
-    rejected.replace(exports.bad_lines(parsed, dimension))
-    return exports.latest_rows(parsed, dimension)
+@contextmanager
+def _screened(lines: DataFrame, dimension: Table, rejected: VersionedTable) -> Iterator[DataFrame]:
+    """Quarantine the export's bad lines, and yield its latest row for each id."""
+    with cached(exports.parse_lines(lines, dimension)) as parsed:
+        rejected.replace(exports.bad_lines(parsed, dimension))
+        yield exports.latest_rows(parsed, dimension)
 
 
 def _old_and_new(stored: DataFrame, exported: DataFrame, dimension: Table) -> DataFrame:

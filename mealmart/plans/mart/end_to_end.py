@@ -42,5 +42,5 @@ def run_mart_end_to_end(spark: SparkSession, data_dir: str, mart: Mart | None =
     """Rebuild the mart, stream the record log into it, and report per cuisine and day."""
     mart = mart or Mart.private(spark)
     rebuild_mart(mart, data_dir)
-    ArchiveFeed.of(Inputs(spark, data_dir)).run(OrderIngest(spark, *ingest_paths(mart)))
+    ArchiveFeed(Inputs(spark, data_dir)).run(OrderIngest(spark, *ingest_paths(mart)))
     return daily_cuisine_report(mart.read(ORDERS), mart.read(RESTAURANTS))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from mealmart.schemas import DIMENSIONS, MART_TABLES, Table
 from mealmart.sources.inputs import Inputs
 
 # Ids are compared within blocks of 2^16, then 2^32 and 2^48: at most 65,536 rows in any one sort.
-_ID_BLOCKS = [partial(F.shiftright, numBits=bits) for bits in (16, 32, 48)]
+_ID_BLOCK_BITS = (16, 32, 48)
 
 
 def primary_key_violations(rows: DataFrame, table: Table) -> DataFrame:
@@ -39,8 +37,10 @@ def foreign_key_orphans(orders: DataFrame, dimension_rows: DataFrame, key: str)
 
 def order_id_gaps(orders: DataFrame) -> DataFrame:
     """The runs of ids missing between the smallest and the largest order id."""
+    blocks = {f"block_{bits}": F.shiftright("order_id", bits) for bits in _ID_BLOCK_BITS}
+    ids = with_values(orders, "order_id").withColumns(blocks)
     return (
-        adjacent_pairs(with_values(orders, "order_id"), [], F.col("order_id"), _ID_BLOCKS)
+        adjacent_pairs(ids, [], F.col("order_id"), list(blocks))
         .selectExpr("earlier + 1 AS gap_start", "later - 1 AS gap_end")
         .where("gap_start <= gap_end")
         .withColumn("missing_ids", F.expr("try_subtract(gap_end, gap_start - 1)"))

@@ -15,7 +15,7 @@ from mealmart.functions.orders import finish_time, is_delivered
 from mealmart.functions.structs import fan_out, named_struct
 from mealmart.operators.frames import with_values
 from mealmart.operators.joins import lookup
-from mealmart.operators.running import HOT_KEY_ROWS, chunk_hot_keys, hot_keys, sums_before
+from mealmart.operators.running import CHUNK, HOT_KEY_ROWS, chunk_hot_keys, hot_keys, sums_before
 from mealmart.sources.inputs import Inputs
 
 Change = tuple[Column, dict[str, Column | int]]
@@ -91,12 +91,12 @@ def _counters(orders: DataFrame, changes: list[Change], hot_key_rows: int) -> Da
         named_struct(instant=instant, **{name: F.lit(steps.get(name, 0)) for name in counters})
         for instant, steps in changes
     ]
+    timeline = with_values(orders.select("restaurant_id", fan_out(*events)), "instant")
+    busy = hot_keys(orders, "restaurant_id", hot_key_rows)
     net_changes = (
-        with_values(orders.select("restaurant_id", fan_out(*events)), "instant")
-        .groupBy("restaurant_id", "instant")
+        chunk_hot_keys(timeline, busy, times.period_number(F.col("instant"), times.HOUR))
+        .groupBy("restaurant_id", CHUNK, "instant")
         .agg(*(F.sum(name).alias(name) for name in counters))
     )
-    busy = hot_keys(orders, "restaurant_id", hot_key_rows)
-    chunked = chunk_hot_keys(net_changes, busy, times.period_number(F.col("instant"), times.HOUR))
     totals = {f"{name}_before": F.col(name) for name in counters}
-    return sums_before(chunked, ["restaurant_id"], ["instant"], **totals)
+    return sums_before(net_changes, ["restaurant_id"], ["instant"], **totals)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
 from mealmart.operators.frames import with_values
 from mealmart.operators.graphs import page_rank
 from mealmart.operators.neighbours import adjacent_pairs
+from mealmart.operators.running import CHUNK, HOT_KEY_ROWS, chunk_hot_keys, hot_keys
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.workspace import materialize
 
@@ -16,11 +17,16 @@ ITERATIONS = 15
 DAMPING = 0.85
 
 
-def switches(orders: DataFrame) -> DataFrame:
-    """How often (``weight``) a customer's next visit after ``source`` was to another ``target``."""
+def switches(orders: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """How often (``weight``) a customer's next visit after ``source`` was to another ``target``.
+
+    The visits of a very active account are put in order hour by hour.
+    """
+    busy = hot_keys(_visits(orders), "customer_id", hot_key_rows)
+    hour = times.period_number(F.col("order_date"), times.HOUR)
     visit = F.struct("order_date", "restaurant_id")
     return (
-        adjacent_pairs(_visits(orders), ["customer_id"], visit, [_hour_of_visit])
+        adjacent_pairs(chunk_hot_keys(_visits(orders), busy, hour), ["customer_id"], visit, [CHUNK])
         .selectExpr("earlier.restaurant_id AS source", "later.restaurant_id AS target")
         .where("source != target")
         .groupBy("source", "target")
@@ -48,7 +54,3 @@ def run_restaurant_switch_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _visits(orders: DataFrame) -> DataFrame:
     return with_values(orders, "customer_id", "order_date", "restaurant_id")
-
-
-def _hour_of_visit(visit: Column) -> Column:
-    return times.period_number(visit["order_date"], times.HOUR)

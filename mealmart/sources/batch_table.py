@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,23 +15,25 @@ from mealmart.sources.parquet import write_parquet
 class BatchTable:
     """Parquet files under ``<path>/batch=<key>``, which any Parquet reader can open."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, gather: bool = True
+    ) -> None:
         self._folder = Folder(spark, path)
-        self._partition_by = partition_by
+        self._write = partial(write_parquet, partition_by=partition_by, gather=gather)
 
-    def append(self, rows: DataFrame, key: str, gather: bool = True) -> None:
+    def append(self, rows: DataFrame, key: str) -> None:
         """Store ``rows`` as the batch ``key``, unless an earlier attempt already did."""
         batch = self._folder / f"batch={key}"
         if not batch.exists():
             with batch.draft() as draft:
-                write_parquet(rows, draft.path, self._partition_by, gather)
+                self._write(rows, draft.path)
 
     def insert_missing(self, rows: DataFrame, id_column: str) -> str:
         """Append, as one new batch, the rows whose id the table lacks. Returns the batch's key."""
         key = f"insert-{len(self.keys()):010d}"
         stored_ids = self.read(rows.select(id_column).schema).distinct()
         with (self._folder / f"batch={key}").draft() as draft:
-            write_parquet(rows.join(stored_ids, id_column, "anti"), draft.path, self._partition_by)
+            self._write(rows.join(stored_ids, id_column, "anti"), draft.path)
         return key
 
     def keys(self) -> list[str]:

@@ -55,6 +55,9 @@ class Folder:
         """The bytes stored at or below this path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def file_count(self) -> int:
+        return self._file_system.getContentSummary(self._hadoop_path).getFileCount()
+
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that begin with ``prefix``."""
         matches = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path) or []

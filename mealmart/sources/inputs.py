@@ -19,7 +19,8 @@ from mealmart.sources.folders import Folder
 
 RECORD_LOG = "order_records"
 
-_BYTES_PER_TASK = 128 << 20
+_SPLIT_BYTES = 128 << 20
+_SMALLEST_TASK_BYTES = 128 << 10
 
 
 class Inputs:
@@ -51,13 +52,8 @@ class Inputs:
 
     @property
     def records_to_decode(self) -> DataFrame:
-        """The record log, dealt out over all cores if it is too small to occupy them by itself."""
-        records = self.records
-        cores = self.spark.sparkContext.defaultParallelism
-        few_files = len(records.inputFiles()) < cores
-        if few_files and self.location(RECORD_LOG).size() < cores * _BYTES_PER_TASK:
-            return records.repartition(cores, "sequence_number")
-        return records
+        """The record log, spread over the cores if it is too small to occupy them by itself."""
+        return self._spread(self.records, RECORD_LOG)
 
     def table(self, table: Table) -> DataFrame:
         return self._read(table.name, table.schema)
@@ -71,10 +67,22 @@ class Inputs:
         for files in (self._folder / f"{dimension.export}.csv", self._folder / dimension.export):
             if files.exists():
                 return read_lines(self.spark, files.path)
-        return self._read(dimension.export, LINE_SCHEMA)
+        return self._spread(self._read(dimension.export, LINE_SCHEMA), dimension.export)
 
     def location(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(name).path)
+
+    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+        """Deal out the rows of a table with too few splits, ahead of costly work on each row.
+
+        A large table has splits enough and is returned as it is, without a shuffle.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        size = self.location(name).size()
+        tasks = min(cores, size // _SMALLEST_TASK_BYTES)
+        if size < cores * _SPLIT_BYTES and self.location(name).file_count() < tasks:
+            return rows.repartition(tasks)
+        return rows

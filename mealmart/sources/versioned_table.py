@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mealmart.operators.frames import no_rows
+from mealmart.operators.frames import cached, no_rows
 from mealmart.sources.folders import Folder
 from mealmart.sources.parquet import write_parquet
 
@@ -34,15 +34,18 @@ class _Manifest:
 class VersionedTable:
     """One reader's or writer's view of the table: as first opened, plus its own changes.
 
-    ``partition_by`` names a date or integer column. A change that fails publishes nothing, and
-    one that another writer has overtaken raises ``FileExistsError``. A change whose ``key``
-    equals that of the latest change is a replay and is skipped.
+    ``partition_by`` names a date or integer column; for ``gather`` see :func:`write_parquet`.
+    A change that fails publishes nothing, and one that another writer has overtaken raises
+    ``FileExistsError``. A change with the ``key`` of the latest one is a replay and is skipped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str | None = None, gather: bool = True
+    ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._partition_by = partition_by
+        self._gather = gather
 
     def exists(self) -> bool:
         return self._current is not None
@@ -81,16 +84,13 @@ class VersionedTable:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``."""
         if self._is_replay(key):
             return self
-        changes = changes.persist()
-        try:
+        with cached(changes):
             touched = self._partitions_of(changes)
             if touched:
                 stored = self._current.partition_versions
                 kept = {name: version for name, version in stored.items() if name not in touched}
                 merged = combine(self._read_partitions(touched & stored.keys()), changes)
                 self._publish(merged, kept, key)
-        finally:
-            changes.unpersist()
         return self
 
     def superseded_paths(self) -> list[str]:
@@ -139,7 +139,7 @@ class VersionedTable:
     ) -> None:
         version = self._current.version + 1 if self.exists() else 1
         with self._version_folder(version).draft() as draft:
-            write_parquet(rows, draft.path, self._partition_by)
+            write_parquet(rows, draft.path, self._partition_by, self._gather)
             if check is not None:
                 check(self._read_files(rows.schema, draft, [draft.path]))
             names = draft.names(f"{self._partition_by}=") if self._partition_by else [_WHOLE_TABLE]
@@ -149,6 +149,8 @@ class VersionedTable:
         self._current = manifest
 
 
-def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True
+) -> DataFrame:
     """Make ``rows`` the current version of the table at ``path`` and return them read back."""
-    return VersionedTable(rows.sparkSession, path, partition_by).replace(rows).read()
+    return VersionedTable(rows.sparkSession, path, partition_by, gather).replace(rows).read()

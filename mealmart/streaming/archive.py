@@ -31,11 +31,19 @@ BACK_TO_BACK = timedelta(0)
 
 
 class ArchiveFeed:
-    """``records`` cut into ``portions`` equal spans of arrival time, and also at ``cuts``."""
+    """A data folder's record log, cut into equal spans of arrival time and also at ``cuts``.
 
-    def __init__(self, records: DataFrame, portions: int, cuts: Sequence[datetime] = ()) -> None:
-        self._spark = records.sparkSession
-        first, last = records.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    There are as many portions as the log's size calls for, but at least ``min_portions``.
+    """
+
+    def __init__(
+        self, inputs: Inputs, min_portions: int = 2, cuts: Sequence[datetime] = ()
+    ) -> None:
+        self._spark = inputs.spark
+        portion_bytes = PORTION_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        by_size = ceil(inputs.location(RECORD_LOG).size() / portion_bytes)
+        portions = max(by_size, min_portions - len(cuts), 1)
+        first, last = inputs.records.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
         self._first = first or times.EPOCH
         self._span = ((last or times.EPOCH) - self._first) // portions + times.MICROSECOND
         self._cuts = cuts
@@ -47,20 +55,11 @@ class ArchiveFeed:
             portion += (arrival >= times.instant(cut)).cast("int")
         folder = shared_folder(self._spark).temporary_child("feed")
         self._waiting, self._inbox = folder / "waiting", (folder / "inbox").create()
-        portioned = records.withColumn("portion", portion)
+        portioned = inputs.records_to_decode.withColumn("portion", portion)
         write_parquet(portioned, self._waiting.path, "portion", gather=False)
         numbers = [int(name.partition("=")[2]) for name in self._waiting.names("portion=")]
         self._pending = deque(sorted(numbers))
 
-    @classmethod
-    def of(
-        cls, inputs: Inputs, min_portions: int = 2, cuts: Sequence[datetime] = ()
-    ) -> ArchiveFeed:
-        """A feed of a data folder's record log, in portions sized for the cluster."""
-        portion_bytes = PORTION_BYTES_PER_CORE * inputs.spark.sparkContext.defaultParallelism
-        by_size = ceil(inputs.location(RECORD_LOG).size() / portion_bytes)
-        return cls(inputs.records_to_decode, max(by_size, min_portions - len(cuts), 1), cuts)
-
     @property
     def source(self) -> RecordSource:
         return RecordSource.files(self._inbox.path)
@@ -112,5 +111,5 @@ def run_over_archive(
 ) -> DataFrame:
     """Stream a data folder's whole record log through a new job and return the job's result."""
     job = job_type.private(spark, **arguments)
-    ArchiveFeed.of(Inputs(spark, data_dir)).run(job)
+    ArchiveFeed(Inputs(spark, data_dir)).run(job)
     return job.read()

@@ -81,7 +81,7 @@ class WatermarkIngest(StreamJob):
 
 def run_continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one ingest running on its five-second trigger while the log arrives in portions."""
-    feed = ArchiveFeed.of(Inputs(spark, data_dir), min_portions=3)
+    feed = ArchiveFeed(Inputs(spark, data_dir), min_portions=3)
     ingest = WatermarkIngest.private(spark)
     query = feed.start(ingest, TRIGGER_INTERVAL)
     try:

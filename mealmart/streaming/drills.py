@@ -36,7 +36,7 @@ def run_ingest_restart(
 
     Apart from ``run_no`` the facts equal those of one unbroken run.
     """
-    feed = ArchiveFeed.of(Inputs(spark, data_dir), cuts=[stopped_at])
+    feed = ArchiveFeed(Inputs(spark, data_dir), cuts=[stopped_at])
     first_run = OrderIngest.private(spark, extra_columns={"run_no": F.lit(1)})
     feed.run(first_run, until=stopped_at)
 
@@ -60,7 +60,7 @@ def run_stream_start_latest(
     The job first starts on the backlog from before ``joined_at`` and is stopped. More records
     arrive while it is down; it is then restarted, still asking for the latest position.
     """
-    feed = ArchiveFeed.of(Inputs(spark, data_dir), cuts=[joined_at])
+    feed = ArchiveFeed(Inputs(spark, data_dir), cuts=[joined_at])
     ingest = OrderIngest.private(spark, extra_columns={"arrival_ts": F.col("arrival_ts")})
     feed.release(until=joined_at)
     feed.run(ingest, until=joined_at, start_at=LATEST)

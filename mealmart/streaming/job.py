@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mealmart.functions import times
 from mealmart.operators import codec
+from mealmart.operators.frames import cached
 from mealmart.session import default_settings, overridden_setting
 from mealmart.sources.folders import Folder
 from mealmart.sources.record_stream import EARLIEST, RecordSource, StartPosition, open_records
@@ -53,8 +54,7 @@ class Batch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Compute rows that several writes will use, and keep them until the batch ends."""
-        self.cleanup.callback(rows.unpersist)
-        rows.persist().write.format("noop").mode("append").save()
+        self.cleanup.enter_context(cached(rows)).write.format("noop").mode("append").save()
         return rows
 
 

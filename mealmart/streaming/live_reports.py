@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
-from mealmart.functions.orders import is_delivered, money_totals, order_hour
+from mealmart.functions.orders import MONEY_TOTALS, is_delivered, money_totals, order_hour
 from mealmart.operators import codec
 from mealmart.operators.frames import no_rows, with_values
 from mealmart.operators.ranking import top_per_group
 from mealmart.operators.star import with_vehicle
 from mealmart.operators.totals import adding_up
-from mealmart.schemas import ORDERS
+from mealmart.schemas import ARRIVAL_ORDER, ORDERS
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.versioned_table import VersionedTable
 from mealmart.streaming.archive import run_over_archive
@@ -37,15 +37,25 @@ _PERIOD = "period"
 
 
 class LiveReport(StreamJob):
-    """Counts each order once, by its first record, and adds it to a stored table of totals."""
+    """Counts each order once, by its first record, and adds it to a stored table of totals.
+
+    The state keeps, per order, only the columns that the report ``reads``. Measures are summed by
+    ``keys``, except for those in ``maxima``.
+    """
 
     output_mode = "update"
     uses_state_store = True
+    reads: tuple[str, ...]
     keys: tuple[str, ...]
     maxima: tuple[str, ...] = ()
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return first_records(codec.valid_orders(records))
+        counted = codec.valid_orders(records).where(self.counts())
+        return first_records(counted.select("order_id", *ARRIVAL_ORDER, *self.reads))
+
+    def counts(self) -> Column:
+        """Whether a record can be the one that an order is counted by."""
+        return F.lit(True)
 
     @abstractmethod
     def summarize(self, orders: DataFrame) -> DataFrame:
@@ -74,6 +84,7 @@ class LiveReport(StreamJob):
 class LiveOrderTrends(LiveReport):
     """Order count, value, fees and tips per ten minutes and status."""
 
+    reads = ("order_date", "order_status", *MONEY_TOTALS.values())
     keys = ("window_start", "order_status")
 
     def summarize(self, orders: DataFrame) -> DataFrame:
@@ -88,19 +99,18 @@ class LiveOrderTrends(LiveReport):
 class TrendingRestaurants(LiveReport):
     """Each restaurant's orders in every sliding hour; reading gives each hour's top three."""
 
+    reads = ("order_date", "restaurant_id")
     keys = ("window_start", "restaurant_id")
 
     def summarize(self, orders: DataFrame) -> DataFrame:
-        step = times.period_number(F.col("order_date"), TRENDING_STEP).alias("step")
-        windows = F.sequence(F.col("step") - (TRENDING_WINDOW // TRENDING_STEP - 1), "step")
+        step = times.period_number(F.col("order_date"), TRENDING_STEP)
+        windows = F.sequence(step - (TRENDING_WINDOW // TRENDING_STEP - 1), step)
         window_start = times.period_start(F.col("first_step"), TRENDING_STEP).alias("window_start")
         return (
             with_values(orders, "order_date", "restaurant_id")
-            .groupBy(step, "restaurant_id")
-            .count()
             .withColumn("first_step", F.explode(windows))
             .groupBy(window_start, "restaurant_id")
-            .agg(F.sum("count").alias("order_count"))
+            .agg(F.count("*").alias("order_count"))
         )
 
     def period(self) -> Column:
@@ -118,6 +128,7 @@ class TrendingRestaurants(LiveReport):
 class LiveDeliveryTimes(LiveReport):
     """Delivery speed per hour and vehicle, from each order's first record that says delivered."""
 
+    reads = ("order_date", "rider_id", "delivery_time")
     keys = ("order_hour", "vehicle")
     maxima = ("max_minutes",)
 
@@ -127,8 +138,8 @@ class LiveDeliveryTimes(LiveReport):
         super().__init__(spark, target, checkpoint)
         self._riders = riders
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        return first_records(codec.valid_orders(records).where(is_delivered()))
+    def counts(self) -> Column:
+        return is_delivered()
 
     def summarize(self, orders: DataFrame) -> DataFrame:
         return (

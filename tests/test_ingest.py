@@ -67,7 +67,7 @@ def test_each_record_meets_its_fate_even_when_a_slot_spans_two_runs(stream):
 def test_batch_cuts_do_not_change_any_fate(spark, awkward_dir):
     inside_a_slot = datetime(2024, 9, 10, 19, 30, 2)
     ingest = OrderIngest.private(spark, audit=True)
-    ArchiveFeed(Inputs(spark, awkward_dir).records, portions=3, cuts=[inside_a_slot]).run(ingest)
+    ArchiveFeed(Inputs(spark, awkward_dir), min_portions=4, cuts=[inside_a_slot]).run(ingest)
     assert ingest.audit_log().select("batch_id").distinct().count() == 4
     assert_meets_specification(ingest.read(), "order_stream_ingest", awkward_dir)
     assert_meets_specification(hourly_audit(ingest.audit_log()), "ingest_audit", awkward_dir)

@@ -62,7 +62,7 @@ def test_stopping_crashing_and_restarting_changes_no_result(spark, awkward_dir,
         name, table_names = JOBS[job_type]
         tables = [getattr(inputs, table_name) for table_name in table_names]
         new_job = partial(job_type, spark, tmp_path / name, tmp_path / f"{name}-state", *tables)
-        feed = ArchiveFeed(inputs.records, portions=1, cuts=CUTS)
+        feed = ArchiveFeed(inputs, cuts=CUTS)
         feed.run(new_job(), until=CUTS[0])
         with pytest.raises(StreamingQueryException, match="RuntimeError: crash"):
             feed.run(crash_after_storing(new_job()))

@@ -14,6 +14,7 @@ from mealmart.operators.running import CHUNK, chunk_by_range, maxima_before, sum
 from mealmart.plans.dashboard.wide_table import star_join
 from mealmart.plans.quality.keys import order_id_gaps
 from mealmart.plans.restaurants.load import load_at_order, peak_loads
+from mealmart.plans.restaurants.switching import switches
 from mealmart.schemas import DIMENSIONS
 from mealmart.session import overridden_setting
 from mealmart.sources.inputs import Inputs
@@ -88,6 +89,11 @@ def test_kitchen_loads_are_the_same_when_busy_restaurants_are_summed_in_chunks(s
     assert_meets_specification(loads, "kitchen_load_at_order", awkward_dir)
 
 
+def test_switches_are_the_same_when_busy_customers_are_ordered_in_chunks(spark, awkward_dir):
+    orders = Inputs(spark, awkward_dir).orders
+    assert_same_rows(switches(orders, hot_key_rows=60), switches(orders))
+
+
 def test_id_gaps_are_found_across_every_block_boundary(spark):
     edges = [sign * 2**bits for sign in (1, -1) for bits in (16, 32, 48, 62)]
     ids = sorted({-(2**63), 2**63 - 1, *(edge + step for edge in edges for step in (-3, -1, 0, 2))})
