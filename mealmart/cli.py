@@ -13,7 +13,7 @@ import logging
 import signal
 import threading
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +60,12 @@ LIVE_JOBS = {
 }
 
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
+_PARAMETER_READERS = {
+    "str | None": str,
+    "int": int,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+}
 
 Arguments = argparse.Namespace
 
@@ -80,7 +86,9 @@ def _list(_: Arguments) -> None:
 
 def _run(arguments: Arguments) -> None:
     """Run a job over a folder of input tables."""
-    _deliver(registry.jobs()[arguments.job](_session(), arguments.data), arguments.output)
+    job = registry.jobs()[arguments.job]
+    parameters = dict(_job_parameter(job, assignment) for assignment in arguments.set)
+    _deliver(job(_session(), arguments.data, **parameters), arguments.output)
 
 
 def _bootstrap(arguments: Arguments) -> None:
@@ -164,6 +172,19 @@ def _serve(job: StreamJob, arguments: Arguments) -> None:
         signal.signal(signal.SIGTERM, previous_handler)
 
 
+def _job_parameter(job: registry.Job, assignment: str) -> tuple[str, object]:
+    """Read ``name=value`` as the type that the job declares for that parameter."""
+    name, _, text = assignment.partition("=")
+    readers = {
+        parameter.name: _PARAMETER_READERS[parameter.annotation]
+        for parameter in list(inspect.signature(job).parameters.values())[2:]
+        if parameter.annotation in _PARAMETER_READERS
+    }
+    if name not in readers:
+        raise SystemExit(f"unknown parameter {name!r}; this job takes {sorted(readers)}")
+    return name, readers[name](text)
+
+
 def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -210,6 +231,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run)
     run.add_argument("job", choices=registry.jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--output", help="new folder for the result; without it, show the first rows")
 
     _add_mart_options(command("bootstrap", _bootstrap))

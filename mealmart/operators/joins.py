@@ -11,15 +11,14 @@ from pyspark.sql import functions as F
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` with a ``table`` of one or few rows per key, keeping their column order.
+    """Join ``rows`` with a ``table`` of one or few rows per key, appending its other columns.
 
     Nothing is hinted. Spark broadcasts the table if its size allows; otherwise both sides are
-    shuffled and adaptive execution splits the partition of a hot key. It can do so only if both
-    sides come straight from a shuffle, which a table just aggregated by the same key does not.
-    Deriving the key anew hides that partitioning and gives the table a shuffle of its own.
+    shuffled and adaptive execution splits the partition of a hot key. It declines to split if the
+    step before or after the join shares the join's partitioning, as an aggregate by the same key
+    does. The join is therefore made on copies of the keys, which no other step can share.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    rekeyed = table.withColumns({key: F.expr(f"nvl2(`{key}`, `{key}`, NULL)") for key in keys})
-    joined = rows.join(rekeyed, keys, how)
-    own_columns = rows.columns
-    return joined.select(own_columns + [name for name in joined.columns if name not in own_columns])
+    copies = {f"{key}_copy": F.expr(f"nvl2(`{key}`, `{key}`, NULL)") for key in keys}
+    joined = rows.withColumns(copies).join(table.withColumns(copies).drop(*keys), list(copies), how)
+    return joined.drop(*copies)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from mealmart.functions import json_values, payloads, times
 from mealmart.functions.structs import named_struct
 from mealmart.operators import codec, lateness
+from mealmart.schemas import ARRIVAL_ORDER
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.workspace import materialize
 
@@ -79,6 +81,34 @@ def lateness_sweep(records: DataFrame, minutes: Sequence[int] = LATENESS_MINUTES
     return orders.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def clock_skew_losses(
+    records: DataFrame, allowed: timedelta = lateness.ALLOWED_LATENESS
+) -> DataFrame:
+    """The orders dated in the future, each with the punctual records that it made look late.
+
+    A record is punctual if it arrived less than ``allowed`` after its own order date. Of records
+    with the same future date, the first to arrive is the one named.
+    """
+    dated = codec.valid_orders(records).select(*ARRIVAL_ORDER, "order_id", "order_date")
+    dated = materialize(dated, "dated-records")
+    punctual = F.col("order_date") > F.col("arrival_ts") - times.interval(allowed)
+    losses = (
+        lateness.with_newest_earlier(dated, lateness.slot_timeline(dated))
+        .where(lateness.is_late(allowed) & punctual)
+        .groupBy(F.col("newest_earlier").alias("order_date"))
+        .agg(F.count("*").alias("records_dropped"))
+    )
+    culprits = (
+        dated.where("order_date > arrival_ts")
+        .groupBy("order_date")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER, "order_id")).alias("first"))
+        .select("first.*", "order_date")
+    )
+    return culprits.join(losses, "order_date").select(
+        "order_id", "shard_id", "sequence_number", "arrival_ts", "order_date", "records_dropped"
+    )
+
+
 def field_drift(records: DataFrame) -> DataFrame:
     """Every top-level field name and JSON kind that senders have used, how often and when.
 
@@ -111,6 +141,11 @@ def run_lateness_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_sweep(Inputs(spark, data_dir).records_to_decode)
 
 
+def run_clock_skew_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the future-dated orders that made the ingest drop good records, and count the cost."""
+    return clock_skew_losses(Inputs(spark, data_dir).records_to_decode)
+
+
 def run_payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reveal added, renamed and retyped payload fields, which decoding passes over in silence."""
     return field_drift(Inputs(spark, data_dir).records_to_decode)

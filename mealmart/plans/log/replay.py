@@ -16,6 +16,7 @@ from mealmart.schemas import RECORD_COLUMNS
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.workspace import materialize
 
+# Where a replay starts and how many records a page holds per shard, unless a caller says.
 REPLAY_START = datetime(2024, 9, 14, 1, 9)
 PAGE_SIZE = 100
 CURSOR_SCHEMA = "shard_id string, cursor bigint"

@@ -11,17 +11,42 @@ from pyspark.sql import functions as F
 
 from mealmart.functions.structs import fan_out, named_struct
 from mealmart.operators import exports
-from mealmart.operators.frames import cached
+from mealmart.operators.frames import cached, union_all
 from mealmart.operators.star import current_rows
-from mealmart.schemas import CUSTOMERS, RESTAURANTS, Table
+from mealmart.schemas import CUSTOMERS, DIMENSIONS, RESTAURANTS, Table
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.versioned_table import VersionedTable
 from mealmart.sources.workspace import output_path
 
+# The dates from which the stored dimensions and their exports are valid, unless a caller says.
 DIMENSIONS_LOADED_ON = date(2024, 8, 26)
 EXPORTS_TAKEN_ON = date(2024, 9, 28)
 
 
+def column_changes(stored: DataFrame, lines: DataFrame, dimension: Table) -> DataFrame:
+    """Per column, how many stored values the export would change, fill in or empty."""
+    exported = exports.latest_rows(exports.parse_lines(lines, dimension), dimension)
+    outcomes = [
+        named_struct(
+            column_name=F.lit(name),
+            changed=F.expr(f"old.{name} != new.{name}"),
+            filled=F.expr(f"old.{name} IS NULL AND new.{name} IS NOT NULL"),
+            emptied=F.expr(f"old.{name} IS NOT NULL AND new.{name} IS NULL"),
+        )
+        for name in dimension.attributes
+    ]
+    return (
+        _old_and_new(current_rows(stored), exported, dimension)
+        .where("old IS NOT NULL AND new IS NOT NULL")
+        .select(F.lit(dimension.name).alias("table_name"), fan_out(*outcomes))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.count("*").alias("compared_rows"),
+            *(F.count_if(outcome).alias(outcome) for outcome in ("changed", "filled", "emptied")),
+        )
+    )
+
+
 def merge_rows(stored: DataFrame, exported: DataFrame, dimension: Table) -> DataFrame:
     """One row per id on either side, with ``merge_action`` saying what happened to it.
 
@@ -94,6 +119,15 @@ def record_export(
         history.replace(advance_history(versions, exported, dimension, as_of))
 
 
+def run_export_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview what the exports would do to each dimension column, to catch a faulty one early."""
+    inputs = Inputs(spark, data_dir)
+    return union_all(
+        column_changes(inputs.table(dimension), inputs.export(dimension), dimension)
+        for dimension in DIMENSIONS
+    )
+
+
 def run_customer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert new customers and update changed ones in a copy of the customer dimension."""
     inputs = Inputs(spark, data_dir)

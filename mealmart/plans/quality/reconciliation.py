@@ -13,6 +13,7 @@ from mealmart.plans.log.reprocess import logged_orders
 from mealmart.schemas import ORDERS
 from mealmart.sources.inputs import Inputs
 
+# Where the fact table ends, unless a caller says; later arrivals are not expected in it yet.
 FACTS_LOADED_UNTIL = datetime(2024, 9, 1)
 DOUBLE_ORDER_WINDOW = timedelta(minutes=10)
 

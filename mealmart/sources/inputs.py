@@ -53,7 +53,7 @@ class Inputs:
     @property
     def records_to_decode(self) -> DataFrame:
         """The record log, spread over the cores if it is too small to occupy them by itself."""
-        return self._spread(self.records, RECORD_LOG)
+        return self._spread(self.records, RECORD_LOG, "sequence_number")
 
     def table(self, table: Table) -> DataFrame:
         return self._read(table.name, table.schema)
@@ -67,7 +67,7 @@ class Inputs:
         for files in (self._folder / f"{dimension.export}.csv", self._folder / dimension.export):
             if files.exists():
                 return read_lines(self.spark, files.path)
-        return self._spread(self._read(dimension.export, LINE_SCHEMA), dimension.export)
+        return self._spread(self._read(dimension.export, LINE_SCHEMA), dimension.export, "line_no")
 
     def location(self, name: str) -> Folder:
         return self._folder / f"{name}.parquet"
@@ -75,7 +75,7 @@ class Inputs:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(name).path)
 
-    def _spread(self, rows: DataFrame, name: str) -> DataFrame:
+    def _spread(self, rows: DataFrame, name: str, by: str) -> DataFrame:
         """Deal out the rows of a table with too few splits, ahead of costly work on each row.
 
         A large table has splits enough and is returned as it is, without a shuffle.
@@ -84,5 +84,5 @@ class Inputs:
         size = self.location(name).size()
         tasks = min(cores, size // _SMALLEST_TASK_BYTES)
         if size < cores * _SPLIT_BYTES and self.location(name).file_count() < tasks:
-            return rows.repartition(tasks)
+            return rows.repartition(tasks, by)
         return rows

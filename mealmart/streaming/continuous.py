@@ -1,6 +1,6 @@
 """A standing ingest on Spark's own watermark and state store.
 
-This is the leaner of the two ingests: one shuffle per batch, and no table of seen ids to consult.
+This is the leaner of the two ingests: the work of a batch does not depend on how many came before.
 In exchange, what counts as late depends on where the clock cuts the batches, and which of a
 batch's records of one order is kept is left to Spark.
 """
@@ -25,6 +25,8 @@ from mealmart.streaming.archive import ArchiveFeed
 from mealmart.streaming.job import TRIGGER_INTERVAL, Batch, StreamJob, await_batch, stop_cleanly
 from mealmart.streaming.quarantine import Quarantine
 
+SALTS = 1024
+
 
 class WatermarkIngest(StreamJob):
     """Appends one on-time record per order to ``<target>/fact_orders``, exactly once.
@@ -56,18 +58,21 @@ class WatermarkIngest(StreamJob):
         """The accepted orders, and among them the invalid records bound for the quarantine.
 
         An invalid record gets no event time and a key of its own. It thus passes the
-        deduplication without moving the watermark or using up its order id.
+        deduplication without moving the watermark or using up its order id. Spark would send all
+        copies of an order to one task, so a salted pass with short-lived state thins them first.
         """
         event_time = F.when(codec.is_valid(), times.as_utc_instant(F.col("order_date")))
         own_key = F.when(~codec.is_valid(), F.concat_ws(":", "shard_id", "sequence_number"))
-        watermarked = (
+        salt = F.pmod(F.xxhash64("sequence_number"), F.lit(SALTS))
+        thinned = (
             codec.without_valid_payloads(codec.decode(records))
-            .withColumns({"event_time": event_time, "own_key": own_key})
+            .withColumns({"event_time": event_time, "own_key": own_key, "salt": salt})
             .withWatermark("event_time", self._delay)
+            .dropDuplicatesWithinWatermark(["order_id", "own_key", "salt"])
         )
         if self._forget_ids:
-            return watermarked.dropDuplicatesWithinWatermark(["order_id", "own_key"])
-        return watermarked.dropDuplicates(["order_id", "own_key"])
+            return thinned.dropDuplicatesWithinWatermark(["order_id", "own_key"])
+        return thinned.dropDuplicates(["order_id", "own_key"])
 
     def process(self, batch: Batch) -> None:
         orders = batch.rows.where(codec.is_valid()).select(ORDERS.columns)

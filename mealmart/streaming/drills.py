@@ -14,6 +14,7 @@ from mealmart.streaming.archive import ArchiveFeed
 from mealmart.streaming.ingest import OrderIngest
 from mealmart.streaming.job import Batch
 
+# The arrival times at which the drills interrupt the log, unless a caller says.
 STOPPED_AT = datetime(2024, 9, 10, 19, 30)
 JOINED_AT = datetime(2024, 9, 14, 1, 9)
 

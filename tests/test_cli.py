@@ -31,6 +31,16 @@ def test_a_job_writes_its_result(spark, awkward_dir, tmp_path):
     assert_meets_specification(written, "order_trends", awkward_dir)
 
 
+def test_a_job_takes_parameters(spark, awkward_dir, tmp_path):
+    job = f"run replay_from_timestamp --data {awkward_dir} --output {tmp_path}/records"
+    with pytest.raises(SystemExit, match="takes .*shard.*start"):
+        run(f"{job} --set begin=2024-09-20")
+    run(f"{job} --set start=2024-09-20 --set shard=shard-1")
+    replayed = spark.read.parquet(f"{tmp_path}/records")
+    days = replayed.selectExpr("shard_id", "day(arrival_ts)").distinct()
+    assert_same_rows(days, [("shard-1", 20)])
+
+
 def test_bootstrap_publish_ingest_and_replay(spark, tmp_path, capsys):
     for dimension in DIMENSIONS:
         line = "1" + "," * len(dimension.attributes)
