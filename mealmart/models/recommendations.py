@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
-from mealmart.functions.structs import fan_out, named_struct
 from mealmart.models.evaluation import Quality, report_quality
 from mealmart.operators.frames import union_all, with_values
+from mealmart.operators.graphs import both_directions
 from mealmart.operators.joins import lookup
 from mealmart.operators.ranking import top_per_group
 from mealmart.operators.running import chunk_by_range, sums_before
@@ -87,13 +87,8 @@ class Recommender:
 
     def _neighbours(self) -> DataFrame:
         """Each restaurant's closest neighbours, scored by switches per customer of its own."""
-        source, target = F.col("source"), F.col("target")
-        directions = fan_out(
-            named_struct(source=source, target=target), named_struct(source=target, target=source)
-        )
         links = (
-            switches(self._history)
-            .select(directions, "weight")
+            both_directions(switches(self._history))
             .groupBy("source", "target")
             .agg(F.sum("weight").alias("weight"))
         )

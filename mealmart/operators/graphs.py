@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.functions.structs import fan_out, named_struct
@@ -16,12 +16,21 @@ from mealmart.operators.joins import lookup
 from mealmart.sources.workspace import materialize
 
 
+def both_directions(edges: DataFrame) -> DataFrame:
+    """Each ``source``-``target`` edge, with its other columns, as given and reversed."""
+    source, target = F.col("source"), F.col("target")
+    ends = fan_out(
+        named_struct(source=source, target=target), named_struct(source=target, target=source)
+    )
+    return edges.select(ends, *edges.drop("source", "target").columns)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` of the undirected ``source``-``target`` edges with its ``component``.
 
-    The label is an arbitrary member of the component. This is randomised contraction (Bögeholz,
-    Brand and Todor, 2020): each node merges into its neighbour with the smallest hash, which
-    shrinks the graph by a constant factor per iteration, even if it is one long chain.
+    The label is an arbitrary member of the component. This is local contraction (Łącki, Mirrokni
+    and Włodarczyk, 2018): each node merges into the node with the smallest hash within two steps.
+    That folds up a hub at once, and shrinks even a long chain by a constant factor per iteration.
     """
     edges = materialize(edges.select("source", "target").distinct(), "edges")
     merges = []
@@ -64,15 +73,18 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the smallest hash."""
-    source, target = F.col("source"), F.col("target")
-    preferred = F.least(
-        *(named_struct(draw=F.xxhash64(F.lit(seed), end), node=end) for end in (source, target))
-    )
-    offers = edges.select(
-        fan_out(named_struct(node=source), named_struct(node=target)), preferred.alias("offer")
+    """For each node, the one with the smallest hash among itself and those up to two steps away."""
+
+    def drawn(node: str) -> Column:
+        return named_struct(draw=F.xxhash64(F.lit(seed), node), node=F.col(node))
+
+    arcs = both_directions(edges).toDF("node", "neighbour")
+    nearest = F.min(F.least(drawn("node"), drawn("neighbour"))).alias("nearest")
+    return (
+        lookup(arcs, arcs.groupBy("neighbour").agg(nearest), "neighbour")
+        .groupBy("node")
+        .agg(F.min("nearest")["node"].alias("component"))
     )
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def lateness_sweep(records: DataFrame, minutes: Sequence[int] = LATENESS_MINUTES
     """
     dated = codec.valid_orders(records).select("arrival_ts", "order_id", "order_date")
     dated = materialize(dated, "dated-records")
-    judged = lateness.with_newest_earlier(dated, lateness.slot_timeline(dated))
+    judged = lateness.with_newest_earlier(dated)
     late_column = {allowed: f"late_at_{allowed}" for allowed in minutes}
     orders = judged.groupBy("order_id").agg(
         F.count("*").alias("records"),
@@ -93,7 +93,7 @@ def clock_skew_losses(
     dated = materialize(dated, "dated-records")
     punctual = F.col("order_date") > F.col("arrival_ts") - times.interval(allowed)
     losses = (
-        lateness.with_newest_earlier(dated, lateness.slot_timeline(dated))
+        lateness.with_newest_earlier(dated)
         .where(lateness.is_late(allowed) & punctual)
         .groupBy(F.col("newest_earlier").alias("order_date"))
         .agg(F.count("*").alias("records_dropped"))

@@ -18,8 +18,8 @@ from math import isqrt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.functions.structs import fan_out, named_struct
 from mealmart.operators.frames import with_values
+from mealmart.operators.graphs import both_directions
 from mealmart.operators.joins import lookup
 from mealmart.operators.ranking import top_per_group
 from mealmart.sources.inputs import Inputs
@@ -81,23 +81,18 @@ def _pairs_through_customers(visits: DataFrame, breadths: DataFrame) -> DataFram
     )
     sliced = lookup(visits, slices, "customer_id").where("breadth > 1")
     own_slice = sliced.selectExpr(
-        "customer_id", "pmod(xxhash64(restaurant_id), slices) AS slice", "restaurant_id AS low"
+        "customer_id", "pmod(xxhash64(restaurant_id), slices) AS slice", "restaurant_id AS source"
     )
     every_slice = sliced.selectExpr(
-        "customer_id", "explode(sequence(0, slices - 1)) AS slice", "restaurant_id AS high"
+        "customer_id", "explode(sequence(0, slices - 1)) AS slice", "restaurant_id AS target"
     )
-    low, high = F.col("low"), F.col("high")
-    directions = fan_out(
-        named_struct(restaurant_id=low, other_restaurant_id=high),
-        named_struct(restaurant_id=high, other_restaurant_id=low),
-    )
-    return (
+    pairs = (
         own_slice.join(every_slice, ["customer_id", "slice"])
-        .where(low < high)
-        .groupBy("low", "high")
-        .agg(F.count("*").alias("shared"))
-        .select(directions, "shared")
+        .where("source < target")
+        .groupBy("source", "target")
+        .count()
     )
+    return both_directions(pairs).toDF("restaurant_id", "other_restaurant_id", "shared")
 
 
 def _pairs_through_masks(profiles: DataFrame, limit: int) -> DataFrame:

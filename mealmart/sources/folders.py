@@ -60,8 +60,11 @@ class Folder:
 
     def names(self, prefix: str) -> list[str]:
         """The sorted names of the entries that begin with ``prefix``."""
-        matches = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path) or []
-        return sorted(match.getPath().getName() for match in matches)
+        if not self.exists():
+            return []
+        entries = self._file_system.listStatus(self._hadoop_path)
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if name.startswith(prefix))
 
     def new_child(self, label: str) -> Folder:
         """A path inside this folder that nothing has used before."""

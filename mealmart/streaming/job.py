@@ -7,7 +7,7 @@ import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Any, Self
 
@@ -24,14 +24,17 @@ from mealmart.sources.workspace import output_path
 
 TRIGGER_INTERVAL = timedelta(seconds=5)
 
-# Used unless the session chooses otherwise. State per order outgrows the heap, so it lives in
-# RocksDB; and no job here has anything to do in a batch without records.
+# Every stream starts with these settings, unless the session chooses otherwise.
 STREAM_SETTINGS = {
+    # State per order outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job here has anything to do in a batch without records.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # A small batch should become a few files, not one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
@@ -152,9 +155,10 @@ class StreamJob(ABC):
         """The job's result as it stands."""
 
     def _handle(self, batch: Batch) -> None:
-        # The state store advances only when the rows are computed, which a replay would skip.
         if self.uses_state_store:
-            batch.cache(batch.rows)
+            # The state store advances only when the rows are computed, which a replay would skip.
+            # They come in one part per state partition, however few they are.
+            batch = replace(batch, rows=batch.cache(batch.rows.hint("rebalance")))
         self.process(batch)
 
 

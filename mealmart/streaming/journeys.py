@@ -5,25 +5,20 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
+from mealmart.functions.orders import is_delivered
 from mealmart.operators import codec
 from mealmart.operators.dedup import first_per_order
 from mealmart.operators.joins import lookup
-from mealmart.schemas import ARRIVAL_ORDER, DELIVERED, FINAL_STATUSES, ON_THE_WAY, OPEN_STATUSES
+from mealmart.schemas import ARRIVAL_ORDER, FINAL_STATUSES, ON_THE_WAY, OPEN_STATUSES
 from mealmart.session import side_by_side
 from mealmart.sources.batch_table import BatchTable
 from mealmart.streaming.archive import run_over_archive
 from mealmart.streaming.job import Batch, StreamJob
-from mealmart.streaming.state import (
-    BATCH_TIME,
-    CarriedRows,
-    OrderMemory,
-    is_from_this_batch,
-    stamped,
-)
+from mealmart.streaming.state import CarriedRows, OrderMemory, is_this_batch, sole_batch, stamped
 
 LONGEST_RIDE = timedelta(hours=2)
 TIME_TO_FINISH = timedelta(minutes=80)
@@ -48,23 +43,19 @@ class RideTimes(StreamJob):
     uses_state_store = True
 
     def transform(self, records: DataFrame) -> DataFrame:
-        def first_with(status: str) -> Column:
-            record = F.struct(*ARRIVAL_ORDER, "rider_id", BATCH_TIME)
-            return F.min(F.when(F.col("order_status") == status, record))
-
-        pickup, dropoff = F.col("pickup"), F.col("dropoff")
+        picked_up, dropped_off = F.col("order_status") == ON_THE_WAY, is_delivered()
         return (
-            stamped(codec.valid_orders(records))
-            .where(F.col("order_status").isin(ON_THE_WAY, DELIVERED))
+            stamped(codec.valid_orders(records).where(picked_up | dropped_off))
             .groupBy("order_id")
-            .agg(first_with(ON_THE_WAY).alias("pickup"), first_with(DELIVERED).alias("dropoff"))
-            .where(is_from_this_batch(pickup[BATCH_TIME]) | is_from_this_batch(dropoff[BATCH_TIME]))
-            .selectExpr(
-                "order_id",
-                "dropoff.rider_id",
-                "pickup.arrival_ts AS pickup_ts",
-                "dropoff.arrival_ts AS dropoff_ts",
+            .agg(
+                F.min(F.when(picked_up, F.col("arrival_ts"))).alias("pickup_ts"),
+                F.min(F.when(dropped_off, F.struct(*ARRIVAL_ORDER, "rider_id"))).alias("dropoff"),
+                sole_batch(picked_up).alias("pickup_seen"),
+                sole_batch(dropped_off).alias("dropoff_seen"),
             )
+            .where(is_this_batch("pickup_seen") | is_this_batch("dropoff_seen"))
+            .withColumn("dropoff_ts", F.col("dropoff.arrival_ts"))
+            .select("order_id", "dropoff.rider_id", "pickup_ts", "dropoff_ts")
         )
 
     def process(self, batch: Batch) -> None:
@@ -103,7 +94,8 @@ class StuckOrderAlerts(StreamJob):
 
     def process(self, batch: Batch) -> None:
         records = batch.cache(batch.rows)
-        new_orders = batch.cache(self._seen.unseen(batch, first_per_order(records)))
+        seen_before = self._seen.recall(batch, records)
+        new_orders = batch.cache(first_per_order(records).join(seen_before, "order_id", "anti"))
         newly_watched = new_orders.where(F.col("order_status").isin(*OPEN_STATUSES)).select(
             "order_id",
             "restaurant_id",

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.operators.dedup import first_per_order
+from mealmart.operators.dedup import in_arrival_order
 from mealmart.operators.frames import no_rows
 from mealmart.sources.folders import Folder
 from mealmart.streaming.job import Batch
@@ -28,18 +28,30 @@ def stamped(orders: DataFrame) -> DataFrame:
     return orders.withColumn(BATCH_TIME, F.current_timestamp())
 
 
-def is_from_this_batch(stamp: Column) -> Column:
-    return stamp == F.current_timestamp()
+def sole_batch(condition: Column) -> Column:
+    """An aggregate over stamped rows: the time of the batch with all that meet ``condition``."""
+    stamp = F.when(condition, F.col(BATCH_TIME))
+    return F.when(F.min(stamp) == F.max(stamp), F.min(stamp))
+
+
+def is_this_batch(stamp: str) -> Column:
+    return F.col(stamp) == F.current_timestamp()
 
 
 def first_records(orders: DataFrame) -> DataFrame:
-    """Each order's first record, emitted once; for a query in update mode.
+    """Each order's first record, emitted once, by the first batch that has the order.
 
     ``dropDuplicates`` would keep an arbitrary one of a batch's records, and send every copy of a
-    hot id to one task. An aggregate keeps the earliest and combines copies before the shuffle.
+    hot id to one task. An aggregate keeps the earliest and combines copies before the shuffle. The
+    query must run in update mode.
     """
-    firsts = first_per_order(stamped(orders))
-    return firsts.where(is_from_this_batch(F.col(BATCH_TIME))).drop(BATCH_TIME)
+    return (
+        stamped(orders)
+        .groupBy("order_id")
+        .agg(F.min(in_arrival_order(orders)).alias("first"), sole_batch(F.lit(True)).alias("seen"))
+        .where(is_this_batch("seen"))
+        .select("order_id", "first.*")
+    )
 
 
 class CarriedRows:
@@ -110,14 +122,7 @@ class OrderMemory(CarriedRows):
             return saved
         lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
         nearby = saved.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
-        return nearby.join(orders.select("order_id"), "order_id", "semi")
-
-    def unseen(self, batch: Batch, orders: DataFrame) -> DataFrame:
-        """Those of ``orders``, one row per id, about which nothing was saved before."""
-        if batch.number == 0:
-            return orders
-        orders = batch.cache(orders)
-        return orders.join(self.recall(batch, orders), "order_id", "anti")
+        return nearby.join(orders.select("order_id").distinct(), "order_id", "semi")
 
     def save(self, batch: Batch, rows: DataFrame) -> None:
         absorbed = sorted(set(self._parts(batch.number)) - set(self._parts(batch.number + 1)))

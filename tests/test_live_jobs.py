@@ -83,6 +83,17 @@ def test_an_older_record_never_overwrites_a_newer_one(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("job_type", [LiveOrderTrends, RideTimes])
+def test_an_order_counts_once_even_if_its_earliest_records_come_last(spark, tmp_path, job_type):
+    def ride(start: int) -> list[dict]:
+        pickup = order(1, order_status="On the way")
+        return [record(pickup, at(start)), record(order(1), at(start + 20))]
+
+    stream = Stream(spark, tmp_path)
+    (counted,) = stream.run(job_type, *ride(start=5)).read().collect()
+    assert stream.run(job_type, *ride(start=0)).read().collect() == [counted]
+
+
 def test_the_board_follows_an_order_from_status_to_status(spark, tmp_path):
     stream = Stream(spark, tmp_path)
     cooking = partial(order, order_status="Processing")
