@@ -26,7 +26,7 @@ from mealmart.plans.mart.bootstrap import describe_mart, rebuild_mart
 from mealmart.plans.mart.catalog import Mart
 from mealmart.plans.mart.dimensions import load_dimension
 from mealmart.plans.mart.end_to_end import ingest_paths
-from mealmart.schemas import DIMENSIONS, ORDERS
+from mealmart.schemas import DIMENSIONS, ORDERS, RIDERS
 from mealmart.session import build_session
 from mealmart.sources.csv_files import read_lines
 from mealmart.sources.record_stream import (
@@ -39,24 +39,29 @@ from mealmart.sources.record_stream import (
 )
 from mealmart.sources.warehouse import WarehouseTable
 from mealmart.streaming.continuous import WatermarkIngest
-from mealmart.streaming.current_status import StatusBoard
+from mealmart.streaming.current_status import StatusBoard, StatusUpsert
+from mealmart.streaming.enrichment import OrderEnrichment
 from mealmart.streaming.heavy_hitters import HeavyRestaurants
 from mealmart.streaming.ingest import OrderIngest
 from mealmart.streaming.job import TRIGGER_INTERVAL, StreamJob, stop_cleanly
 from mealmart.streaming.journeys import RideTimes, StuckOrderAlerts
-from mealmart.streaming.live_reports import LiveOrderTrends, TrendingRestaurants
+from mealmart.streaming.live_reports import LiveDeliveryTimes, LiveOrderTrends, TrendingRestaurants
 from mealmart.streaming.quarantine import RecordScreening
 from mealmart.streaming.retries import RetryFilter
 
+# Each live job, with the mart tables that it is given.
 LIVE_JOBS = {
-    "heavy-restaurants": HeavyRestaurants,
-    "order-trends": LiveOrderTrends,
-    "quarantine": RecordScreening,
-    "retry-filter": RetryFilter,
-    "ride-times": RideTimes,
-    "status-board": StatusBoard,
-    "stuck-orders": StuckOrderAlerts,
-    "trending-restaurants": TrendingRestaurants,
+    "delivery-times": (LiveDeliveryTimes, [RIDERS]),
+    "enriched-orders": (OrderEnrichment, DIMENSIONS),
+    "heavy-restaurants": (HeavyRestaurants, []),
+    "order-trends": (LiveOrderTrends, []),
+    "quarantine": (RecordScreening, []),
+    "retry-filter": (RetryFilter, []),
+    "ride-times": (RideTimes, []),
+    "status-board": (StatusBoard, []),
+    "status-upsert": (StatusUpsert, [ORDERS]),
+    "stuck-orders": (StuckOrderAlerts, []),
+    "trending-restaurants": (TrendingRestaurants, []),
 }
 
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
@@ -127,7 +132,12 @@ def _ingest(arguments: Arguments) -> None:
 
 def _live(arguments: Arguments) -> None:
     """Keep a live report current from order records, until stopped."""
-    _serve(LIVE_JOBS[arguments.job](_session(), arguments.target, arguments.checkpoint), arguments)
+    job_type, needed = LIVE_JOBS[arguments.job]
+    if needed and not arguments.namespace:
+        raise SystemExit(f"{arguments.job} reads the mart and needs --namespace")
+    spark = _session()
+    tables = [Mart(spark, arguments.namespace).read(table) for table in needed]
+    _serve(job_type(spark, arguments.target, arguments.checkpoint, *tables), arguments)
 
 
 def _publish(arguments: Arguments) -> None:
@@ -251,6 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     live = command("live", _live)
     live.add_argument("job", choices=LIVE_JOBS)
     _add_stream_options(live, paths_required=True)
+    live.add_argument("--namespace", help="the mart, for a job that reads its tables")
 
     publish = command("publish", _publish)
     publish.add_argument("--orders", required=True)

@@ -17,8 +17,8 @@ from mealmart.sources.workspace import output_path
 SKETCH_SIZE_LOG2 = 14
 ACTIVE_SPANS = {"active_1_day": 1, "active_7_days": 7, "active_30_days": 30}
 
-# An estimated percentile is off by at most one part in this many of the group's ranks.
-RANK_ACCURACY = 1000
+# An estimated percentile is off by about one part in this many of the group's ranks.
+RANK_ACCURACY = 2000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 

@@ -27,6 +27,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -68,7 +69,9 @@ class Folder:
 
     def new_child(self, label: str) -> Folder:
         """A path inside this folder that nothing has used before."""
-        return self / f"{label}-{uuid.uuid4().hex}"
+        child = self / f"{label}-{uuid.uuid4().hex}"
+        child._made_here = True
+        return child
 
     def temporary_child(self, label: str) -> Folder:
         """Make a new folder inside this one that is removed when the application ends."""
@@ -98,9 +101,12 @@ class Folder:
         except Exception:
             draft.discard()
             raise
+        self._made_here = True
 
     def discard(self) -> None:
-        """Remove a folder that the caller itself made in this run."""
+        """Remove the folder, provided that it was made through this very object."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not made by this run")
         self._file_system.delete(self._hadoop_path, True)
 
     def read_json(self, name: str) -> Any:

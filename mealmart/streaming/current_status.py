@@ -18,7 +18,7 @@ from mealmart.sources.inputs import Inputs
 from mealmart.sources.versioned_table import VersionedTable
 from mealmart.streaming.archive import run_over_archive
 from mealmart.streaming.job import Batch, StreamJob
-from mealmart.streaming.state import OrderMemory
+from mealmart.streaming.state import KeyedMemory
 
 # Runs of this many consecutive order ids are dealt out in turn over this many partitions.
 IDS_PER_RUN = 1 << 16
@@ -73,7 +73,7 @@ class StatusBoard(StreamJob):
     def __init__(self, spark: SparkSession, target: str, checkpoint: str) -> None:
         super().__init__(spark, target, checkpoint)
         self._board = VersionedTable(spark, target).create_if_missing(_BOARD_SCHEMA)
-        self._states = OrderMemory(spark, f"{checkpoint}/states", _STATE_SCHEMA, last_per_order)
+        self._states = KeyedMemory(spark, f"{checkpoint}/states", _STATE_SCHEMA, last_per_order)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return codec.valid_orders(records).select(
@@ -82,7 +82,7 @@ class StatusBoard(StreamJob):
 
     def process(self, batch: Batch) -> None:
         latest = batch.cache(last_per_order(batch.rows))
-        old = batch.cache(last_per_order(self._states.recall(batch, latest)))
+        old = batch.cache(self._states.recall(batch, latest))
         new = batch.cache(last_per_order(latest.unionByName(old)))
         changes = _board_entries(new, sign=1).unionByName(_board_entries(old, sign=-1))
         board = adding_up("restaurant_id", "order_status")(self._board.read(), changes)

@@ -18,7 +18,7 @@ from mealmart.session import side_by_side
 from mealmart.sources.batch_table import BatchTable
 from mealmart.streaming.archive import run_over_archive
 from mealmart.streaming.job import Batch, StreamJob
-from mealmart.streaming.state import CarriedRows, OrderMemory, is_this_batch, sole_batch, stamped
+from mealmart.streaming.state import CarriedRows, SeenIds, is_this_batch, sole_batch, stamped
 
 LONGEST_RIDE = timedelta(hours=2)
 TIME_TO_FINISH = timedelta(minutes=80)
@@ -86,7 +86,7 @@ class StuckOrderAlerts(StreamJob):
         self._time_to_finish = time_to_finish
         self._alerts = BatchTable(spark, target)
         self._pending = CarriedRows(spark, f"{checkpoint}/pending", _ALERT_SCHEMA)
-        self._seen = OrderMemory(spark, f"{checkpoint}/seen_ids")
+        self._seen = SeenIds(spark, f"{checkpoint}/seen_ids")
 
     def transform(self, records: DataFrame) -> DataFrame:
         orders = codec.valid_orders(records)
@@ -94,8 +94,7 @@ class StuckOrderAlerts(StreamJob):
 
     def process(self, batch: Batch) -> None:
         records = batch.cache(batch.rows)
-        seen_before = self._seen.recall(batch, records)
-        new_orders = batch.cache(first_per_order(records).join(seen_before, "order_id", "anti"))
+        new_orders = batch.cache(self._seen.unseen(batch, first_per_order(records), among=records))
         newly_watched = new_orders.where(F.col("order_status").isin(*OPEN_STATUSES)).select(
             "order_id",
             "restaurant_id",
@@ -111,7 +110,7 @@ class StuckOrderAlerts(StreamJob):
             [
                 partial(self._alerts.append, unfinished.where(overdue), batch.key),
                 partial(self._pending.save, batch, unfinished.where(~overdue)),
-                partial(self._seen.save, batch, new_orders.select("order_id")),
+                partial(self._seen.add, batch, new_orders),
             ],
         )
 

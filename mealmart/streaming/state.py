@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealmart.functions.bitsets import has_id, id_bits, id_word
 from mealmart.operators.dedup import in_arrival_order
 from mealmart.operators.frames import no_rows
 from mealmart.sources.folders import Folder
@@ -60,7 +61,7 @@ class CarriedRows:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._written: set[int] = set()
+        self._written: dict[int, Folder] = {}
 
     def before(self, batch: Batch) -> DataFrame:
         """The state as the earlier batches left it."""
@@ -72,12 +73,11 @@ class CarriedRows:
         if not part.exists():
             with part.draft() as draft:
                 rows.write.parquet(draft.path)
-            self._written.add(batch.number)
+            self._written[batch.number] = part
         horizon = max(batch.number - RETAINED_BATCHES, 0)
-        for number in self._written - set(self._parts(horizon)):
+        for number in self._written.keys() - set(self._parts(horizon)):
             if number < horizon:
-                self._part(number).discard()
-                self._written.remove(number)
+                self._written.pop(number).discard()
 
     def _parts(self, batch_count: int) -> list[int]:
         """The batches whose saved rows make up the state after ``batch_count`` batches."""
@@ -94,42 +94,43 @@ class CarriedRows:
         return spark.read.schema(self._schema).parquet(*paths)
 
 
-class OrderMemory(CarriedRows):
-    """Rows by ``order_id`` that pile up over all batches.
+class KeyedMemory(CarriedRows):
+    """Rows that pile up over all batches, looked up by their first column, an integer.
 
     A batch saves only its own rows. Every 16th batch also absorbs the 15 parts before it, every
-    256th the 15 larger parts before those, and so on, passing them through ``condense``. The
-    number of parts to consult thus grows with the logarithm of the number of batches.
+    256th the 15 larger parts before those, and so on. The number of parts to consult thus grows
+    with the logarithm of the number of batches. ``condense`` reduces a key's rows to one.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str = "order_id bigint",
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        schema: str,
+        condense: Callable[[DataFrame], DataFrame],
     ) -> None:
         super().__init__(spark, path, schema)
+        self._key = schema.split()[0]
         self._condense = condense
 
-    def recall(self, batch: Batch, orders: DataFrame) -> DataFrame:
-        """What earlier batches saved about these ``orders``, which should be cached.
+    def recall(self, batch: Batch, wanted: DataFrame) -> DataFrame:
+        """What earlier batches saved under the keys in ``wanted``, which should be cached.
 
-        Ids are handed out in runs, so their range lets the scan skip most of the past.
+        Order ids are handed out in runs, so the keys' range lets the scan skip most of the past.
         """
         saved = self.before(batch)
         if batch.number == 0:
             return saved
-        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
-        nearby = saved.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
-        return nearby.join(orders.select("order_id").distinct(), "order_id", "semi")
+        lowest, highest = wanted.agg(F.min(self._key), F.max(self._key)).first()
+        nearby = saved.where(F.col(self._key).between(F.lit(lowest), F.lit(highest)))
+        return self._condense(nearby.join(wanted.select(self._key).distinct(), self._key, "semi"))
 
     def save(self, batch: Batch, rows: DataFrame) -> None:
         absorbed = sorted(set(self._parts(batch.number)) - set(self._parts(batch.number + 1)))
         if absorbed:
             merged = self._condense(rows.unionByName(self._read(batch, absorbed)))
-            rows = merged.repartitionByRange("order_id")
-        super().save(batch, rows.sortWithinPartitions("order_id"))
+            rows = merged.repartitionByRange(self._key)
+        super().save(batch, rows.sortWithinPartitions(self._key))
 
     def _parts(self, batch_count: int) -> list[int]:
         parts, span = [], 1
@@ -139,3 +140,25 @@ class OrderMemory(CarriedRows):
             parts.append(batch_count - 1)
             batch_count -= span
         return parts
+
+
+class SeenIds:
+    """The order ids that earlier batches added, kept exactly and for ever at one bit per id."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._words = KeyedMemory(spark, path, "word bigint, bits bigint", _merge_words)
+
+    def unseen(self, batch: Batch, orders: DataFrame, among: DataFrame) -> DataFrame:
+        """Those of ``orders``, one row per id, that are new. ``among`` is their cached source."""
+        word = id_word("order_id").alias("word")
+        known = self._words.recall(batch, among.select(word))
+        checked = orders.select("*", word).join(known, "word", "left")
+        return checked.where(~has_id("bits", "order_id")).select(orders.columns)
+
+    def add(self, batch: Batch, orders: DataFrame) -> None:
+        words = orders.groupBy(id_word("order_id").alias("word"))
+        self._words.save(batch, words.agg(id_bits("order_id").alias("bits")))
+
+
+def _merge_words(words: DataFrame) -> DataFrame:
+    return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))

@@ -52,18 +52,21 @@ def test_bootstrap_publish_ingest_and_replay(spark, tmp_path, capsys):
     mart = f"--namespace from_cli --location {tmp_path}/mart"
     source = f"--source-path {tmp_path}/log/records --until-caught-up"
     board = f"{tmp_path}/board", f"{tmp_path}/board-state"
+    enriched = f"--target {tmp_path}/enriched --checkpoint {tmp_path}/enriched-state"
 
     run(f"bootstrap --csv {tmp_path} {mart}")
     run(f"load dim_riders --csv {tmp_path}/rider_csv.csv --strict {mart}")
     run(f"publish --orders {tmp_path}/orders --log {tmp_path}/log --shards 2")
     run(f"ingest {source} --namespace from_cli --warehouse-options {tmp_path}/warehouse.json")
     run(f"live status-board {source} --target {board[0]} --checkpoint {board[1]}")
+    run(f"live enriched-orders {source} --namespace from_cli {enriched}")
     run(f"replay --log {tmp_path}/log --start 2020-01-01T00:00:00 --output {tmp_path}/replayed")
 
     assert "dim_riders: 1 rows" in capsys.readouterr().out
     assert_same_rows(Mart(spark, "from_cli").read(ORDERS), orders)
     assert_same_rows(WarehouseTable(spark, ORDERS.name, database).read(), orders)
     assert StatusBoard(spark, *board).read().first().order_count == 2
+    assert spark.read.parquet(f"{tmp_path}/enriched").select("rider_name").count() == 2
     assert spark.read.parquet(f"{tmp_path}/replayed").count() == 4
 
 

@@ -150,12 +150,13 @@ def test_heavy_restaurants_of_the_sample_log(spark, sample_dir):
     assert_heavy_hitters(reported, Counter(valid.to_pylist()), share=0.001, error=0.00025)
 
 
-def test_order_memory_merges_and_prunes_its_parts_without_forgetting(spark, tmp_path, monkeypatch):
+def test_seen_ids_are_merged_and_pruned_without_being_forgotten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(state, "MERGE_FAN_IN", 3)
     monkeypatch.setattr(state, "RETAINED_BATCHES", 1)
-    memory = state.OrderMemory(spark, str(tmp_path))
-    for number in range(11):
-        batch = Batch(frame(spark, [(number,)], "order_id bigint"), number, "stream", ExitStack())
-        memory.save(batch, batch.rows)
-        assert_same_rows(memory.before(batch), [(earlier,) for earlier in range(number)])
+    ids = [(order_id,) for order_id in (0, 63, -1, 64, -64, 1, -65, 2**63 - 1, -(2**63), 62, 2)]
+    orders, seen = frame(spark, ids, "order_id bigint"), state.SeenIds(spark, str(tmp_path))
+    for number, added in enumerate(ids):
+        batch = Batch(frame(spark, [added], "order_id bigint"), number, "stream", ExitStack())
+        seen.add(batch, batch.rows)
+        assert_same_rows(seen.unseen(batch, orders, among=orders), ids[number:])
     assert sorted(int(part.name) for part in tmp_path.glob("0*")) == [8, 9, 10]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -18,8 +19,8 @@ from mealmart.plans.log.diagnostics import field_drift
 from mealmart.schemas import ORDERS, RECORD_SCHEMA
 from mealmart.sources.inputs import Inputs
 from tests.awkward_data import DAYLIGHT_GAP
-from tests.builders import frame, record
-from tests.comparison import assert_same_rows, rows_of
+from tests.builders import at, document_of, frame, order, record, write_inputs
+from tests.comparison import assert_same_rows, rows_of, specified_rows
 
 UNREADABLE = object()
 
@@ -129,6 +130,23 @@ def test_both_decoding_routes_agree(spark, request, data):
     assert_same_rows(codec.decode(usual).drop("payload"), codec.decode(padded).drop("payload"))
 
 
+def test_damaged_payloads_are_judged_as_the_sql_judges_them(spark, tmp_path):
+    draw = random.Random(4)
+    fields = document_of(order(4021, order_date=at(seconds=0.25)))
+    intact = json.dumps({name: fields[name] for name in payloads.PAYLOAD_FIELDS}).encode()
+    splinters = [bytes([byte]) for byte in b'019-.:,"{}[] \\\n\x00\xffZ'] + [b"", b"null", b"00"]
+
+    def damaged() -> bytes:
+        start = draw.randrange(len(intact) - 1)
+        return intact[:start] + draw.choice(splinters) + intact[start + draw.randrange(3) :]
+
+    data_dir = write_inputs(tmp_path, order_records=[record(damaged()) for _ in range(20_000)])
+    judged = codec.decode(Inputs(spark, data_dir).records)
+    columns = ["payload", *ORDERS.columns, "reason"]
+    expected = specified_rows("decoded_records", data_dir).select(columns)
+    assert_same_rows(judged.select(columns), expected)
+
+
 IDS = st.none() | st.integers(-(2**63), 2**63 - 1)
 MONEY = st.none() | st.decimals("-999999.99", "999999.99", places=2)
 ANY_ORDER = st.tuples(

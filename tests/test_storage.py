@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mealmart.operators.totals import adding_up
 from mealmart.sources.batch_table import BatchTable
+from mealmart.sources.folders import Folder
 from mealmart.sources.versioned_table import VersionedTable
 from mealmart.sources.workspace import materialize, shared_folder
 from tests.builders import frame
@@ -70,6 +71,12 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_the_other_change(sp
     assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), [(1, 1)])
 
 
+def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+    assert tmp_path.exists()
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = shared_folder(spark).path.removeprefix("file:")
