@@ -1,4 +1,4 @@
-"""Running sums and maxima over sequences too long for one task.
+"""Running sums over sequences too long for one task.
 
 A plain window sorts all rows of a key in a single task. Here the caller cuts each sequence into
 chunks, in a column ``CHUNK`` that never falls as the sort order rises. The chunks' totals are
@@ -8,7 +8,7 @@ of the chunks before it. A key whose ``CHUNK`` is null throughout is swept whole
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,15 +28,23 @@ def sums_before(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **values: Column
 ) -> DataFrame:
     """Add the sum of each value over the key's earlier rows, 0 for its first row."""
-    totals = _accumulate(rows, keys, order_by, F.sum, values)
-    return totals.withColumns({name: F.zeroifnull(name) for name in values})
-
-
-def maxima_before(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **values: Column
-) -> DataFrame:
-    """Add the maximum of each value over the key's earlier rows, null for its first row."""
-    return _accumulate(rows, keys, order_by, F.max, values)
+    earlier = (Window.unboundedPreceding, -1)
+    earlier_chunks = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(*earlier)
+    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy("is_row", *order_by).rowsBetween(*earlier)
+    valued = rows.withColumns({**values, "is_row": F.lit(True)})
+    opening_totals = (
+        with_values(valued, CHUNK)
+        .groupBy(*keys, CHUNK)
+        .agg(*(F.sum(name).alias(name) for name in values))
+        .withColumns({name: F.sum(name).over(earlier_chunks) for name in values})
+        .withColumn("is_row", F.lit(False))
+    )
+    return (
+        union_all([valued, opening_totals])
+        .withColumns({name: F.zeroifnull(F.sum(name).over(in_chunk)) for name in values})
+        .where("is_row")
+        .drop("is_row", CHUNK)
+    )
 
 
 def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -58,31 +66,3 @@ def chunk_by_range(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
     """
     chunked = rows.repartitionByRange(*order_by).withColumn(CHUNK, F.spark_partition_id())
     return materialize(chunked, "ranges")
-
-
-def _accumulate(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[Column | str],
-    aggregate: Callable[[str], Column],
-    values: dict[str, Column],
-) -> DataFrame:
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_chunks = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(*earlier)
-    earlier_rows = (
-        Window.partitionBy(*keys, CHUNK).orderBy("is_row", *order_by).rowsBetween(*earlier)
-    )
-    valued = rows.withColumns({**values, "is_row": F.lit(True)})
-    opening_totals = (
-        with_values(valued, CHUNK)
-        .groupBy(*keys, CHUNK)
-        .agg(*(aggregate(name).alias(name) for name in values))
-        .withColumns({name: aggregate(name).over(earlier_chunks) for name in values})
-        .withColumn("is_row", F.lit(False))
-    )
-    return (
-        union_all([valued, opening_totals])
-        .withColumns({name: aggregate(name).over(earlier_rows) for name in values})
-        .where("is_row")
-        .drop("is_row", CHUNK)
-    )

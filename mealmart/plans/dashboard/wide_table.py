@@ -21,7 +21,7 @@ def star_join(
 def run_star_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Join the whole star schema into one table, stored by order month."""
     inputs = Inputs(spark, data_dir)
-    wide = star_join(inputs.orders, inputs.customers, inputs.restaurants, inputs.riders)
+    wide = star_join(inputs.orders_to_rewrite, inputs.customers, inputs.restaurants, inputs.riders)
     by_month = wide.withColumn("order_month", order_month())
     target = target or output_path(spark, "wide-orders")
     return publish(by_month, target, "order_month", gather=False).drop("order_month")

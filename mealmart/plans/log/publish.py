@@ -85,10 +85,10 @@ def run_publish_orders(
 ) -> DataFrame:
     """Send the fact table's orders to a sharded log as JSON records, and read the log back."""
     log = RecordLog(spark, log_path or output_path(spark, "record-log"))
-    log.publish(Inputs(spark, data_dir).orders, shard_count)
+    log.publish(Inputs(spark, data_dir).orders_to_rewrite, shard_count)
     return log.read().drop("arrival_ts")
 
 
 def run_encode_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each order its partition key and JSON payload, ready for a message broker."""
-    return codec.encode(with_values(Inputs(spark, data_dir).orders, "order_id"))
+    return codec.encode(with_values(Inputs(spark, data_dir).orders_to_rewrite, "order_id"))

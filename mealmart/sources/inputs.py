@@ -34,6 +34,11 @@ class Inputs:
     def orders(self) -> DataFrame:
         return self.table(ORDERS)
 
+    @property
+    def orders_to_rewrite(self) -> DataFrame:
+        """The fact table, spread over the cores if it is too small to occupy them by itself."""
+        return self._spread(self.orders, ORDERS.name)
+
     @property
     def customers(self) -> DataFrame:
         return self.table(CUSTOMERS)
@@ -75,7 +80,7 @@ class Inputs:
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(name).path)
 
-    def _spread(self, rows: DataFrame, name: str, by: str) -> DataFrame:
+    def _spread(self, rows: DataFrame, name: str, *by: str) -> DataFrame:
         """Deal out the rows of a table with too few splits, ahead of costly work on each row.
 
         A large table has splits enough and is returned as it is, without a shuffle.
@@ -84,5 +89,5 @@ class Inputs:
         size = self.location(name).size()
         tasks = min(cores, size // _SMALLEST_TASK_BYTES)
         if size < cores * _SPLIT_BYTES and self.location(name).file_count() < tasks:
-            return rows.repartition(tasks, by)
+            return rows.repartition(tasks, *by)
         return rows

@@ -22,7 +22,7 @@ from mealmart.sources.batch_table import BatchTable
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.warehouse import WarehouseTable
 from mealmart.streaming.archive import ArchiveFeed
-from mealmart.streaming.job import TRIGGER_INTERVAL, Batch, StreamJob, await_batch, stop_cleanly
+from mealmart.streaming.job import TRIGGER_INTERVAL, Batch, StreamJob, await_records, stop_cleanly
 from mealmart.streaming.quarantine import Quarantine
 
 SALTS = 1024
@@ -90,8 +90,9 @@ def run_continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest = WatermarkIngest.private(spark)
     query = feed.start(ingest, TRIGGER_INTERVAL)
     try:
-        for batch_number, _ in enumerate(feed.releases()):
-            await_batch(query, batch_number)
+        last_batch = -1
+        for _ in feed.releases():
+            last_batch = await_records(query, last_batch)
     finally:
         stop_cleanly(query)
     return ingest.read()

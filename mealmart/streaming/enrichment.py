@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+from functools import cached_property, partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.operators import codec
 from mealmart.operators.frames import no_rows
 from mealmart.operators.star import attach, current_rows
 from mealmart.schemas import ORDERS
+from mealmart.session import side_by_side
 from mealmart.sources.batch_table import BatchTable
 from mealmart.sources.inputs import Inputs
+from mealmart.sources.workspace import materialize
 from mealmart.streaming.archive import run_over_archive
 from mealmart.streaming.job import Batch, StreamJob
 from mealmart.streaming.state import first_records
 
 
 class OrderEnrichment(StreamJob):
-    """Appends each order once, with its details; an unknown id gives nulls and delays nothing."""
+    """Appends each order once, with its details; an unknown id gives nulls and delays nothing.
+
+    The dimensions are read once, for the first batch. A restart picks up their changes.
+    """
 
     output_mode = "update"
     uses_state_store = True
@@ -43,11 +50,16 @@ class OrderEnrichment(StreamJob):
         return first_records(codec.valid_orders(records)).select(ORDERS.columns)
 
     def process(self, batch: Batch) -> None:
-        self._table.append(attach(batch.rows, *self._details), batch.key)
+        self._table.append(attach(batch.rows, *self._snapshots), batch.key)
 
     def read(self) -> DataFrame:
         return self._table.read(attach(no_rows(self.spark, ORDERS.schema), *self._details).schema)
 
+    @cached_property
+    def _snapshots(self) -> list[DataFrame]:
+        writes = [partial(materialize, details, "details") for details in self._details]
+        return side_by_side(self.spark, writes)
+
 
 def run_stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into a table of orders that name their customer, restaurant and rider."""

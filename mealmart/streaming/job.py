@@ -92,11 +92,14 @@ def start_query(
         return writer.option("checkpointLocation", checkpoint).start()
 
 
-def await_batch(query: StreamingQuery, number: int) -> None:
-    """Block until the batch ``number`` is checkpointed or the query ends; raise if it failed."""
-    while _finished_batches(query) <= number:
-        if query.awaitTermination(_POLL_SECONDS):
-            return
+def await_records(query: StreamingQuery, after_batch: int = -1) -> int:
+    """Block until a later batch with records in it is checkpointed, and return its number."""
+    while not query.awaitTermination(_POLL_SECONDS):
+        if _finished_batches(query) > after_batch + 1:
+            for progress in query.recentProgress:
+                if progress.batchId > after_batch and progress.numInputRows > 0:
+                    return progress.batchId
+    raise RuntimeError("the query was stopped before it had handled the records")
 
 
 def stop_cleanly(query: StreamingQuery) -> None:

@@ -16,7 +16,7 @@ from mealmart.streaming.archive import ArchiveFeed
 from mealmart.streaming.continuous import WatermarkIngest, run_continuous_ingest
 from mealmart.streaming.drills import CrashingIngest
 from mealmart.streaming.ingest import AUDIT_COUNTS, OrderIngest, hourly_audit, start_ingest
-from mealmart.streaming.job import await_batch, stop_cleanly
+from mealmart.streaming.job import await_records, stop_cleanly
 from tests.builders import Stream, at, frame, order, record
 from tests.comparison import assert_meets_specification, assert_same_rows, rows_of, specified_rows
 
@@ -131,7 +131,7 @@ def test_a_new_checkpoint_does_not_mistake_old_batches_for_its_own(spark, stream
 def test_a_standing_ingest_picks_up_new_records_and_stops_cleanly(spark, stream):
     query = start_ingest(spark, stream.source, *stream.paths, trigger_interval=timedelta(seconds=1))
     stream.add(record(order(1)))
-    await_batch(query, 0)
+    assert await_records(query) == 0
     assert query.isActive
     stop_cleanly(query)
     assert query.exception() is None

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mealmart.operators.ranking import top_per_group
-from mealmart.operators.running import CHUNK, chunk_by_range, maxima_before, sums_before
+from mealmart.operators.running import CHUNK, chunk_by_range, sums_before
 from mealmart.plans.dashboard.wide_table import star_join
 from mealmart.plans.quality.keys import order_id_gaps
 from mealmart.plans.restaurants.load import load_at_order, peak_loads
@@ -36,10 +36,6 @@ def test_chunked_running_totals_equal_a_plain_window(spark):
         sums_before(chunked, ["key"], ["place"], total=F.col("value")),
         rows.withColumn("total", F.zeroifnull(F.sum("value").over(earlier))),
     )
-    assert_same_rows(
-        maxima_before(chunked, ["key"], ["place"], highest=F.col("value")),
-        rows.withColumn("highest", F.max("value").over(earlier)),
-    )
 
 
 def test_ranks_over_range_chunks_equal_a_global_sort(spark):
