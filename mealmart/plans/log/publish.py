@@ -43,7 +43,7 @@ def as_records(
 class RecordLog:
     """A record log kept as Parquet: one folder per publication, and inside it one per shard.
 
-    ``records_path`` can be streamed as a file source. A log takes one publisher at a time.
+    ``records_path`` can be streamed as a file source. Of two simultaneous publishers, one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -57,10 +57,11 @@ class RecordLog:
         Their sequence numbers are higher than any in the log. Orders without an id have no
         partition key; they are kept in :meth:`unpublished` instead.
         """
-        first_number = self._last_sequence_number() + 1
-        key = f"{len(self._records.keys()):010d}-{first_number}"
+        earlier = self._records.keys()
+        first_number = self._last_sequence_number(earlier[-1]) + 1 if earlier else 1
+        key = f"{len(earlier):010d}-{first_number}"
         records = as_records(orders, shard_count, first_number, datetime.now(timezone.utc))
-        self._records.append(records.withColumn("shard", F.col("shard_id")), key)
+        self._records.append_new(records.withColumn("shard", F.col("shard_id")), key)
         self._unpublished.append(orders.where("order_id IS NULL").select(ORDERS.columns), key)
 
     def read(self) -> DataFrame:
@@ -71,13 +72,10 @@ class RecordLog:
     def unpublished(self) -> DataFrame:
         return self._unpublished.read(ORDERS.schema)
 
-    def _last_sequence_number(self) -> int:
-        """The highest number handed out, read from the latest publication alone."""
-        keys = self._records.keys()
-        if not keys:
-            return 0
-        latest = self._records.read("sequence_number bigint", keys[-1])
-        return latest.agg(F.max("sequence_number")).first()[0] or int(keys[-1].partition("-")[2])
+    def _last_sequence_number(self, key: str) -> int:
+        """The highest number of a publication; for an empty one, the first that it was given."""
+        numbers = self._records.read("sequence_number bigint", key)
+        return numbers.agg(F.max("sequence_number")).first()[0] or int(key.partition("-")[2])
 
 
 def run_publish_orders(

@@ -23,17 +23,19 @@ class BatchTable:
 
     def append(self, rows: DataFrame, key: str) -> None:
         """Store ``rows`` as the batch ``key``, unless an earlier attempt already did."""
-        batch = self._folder / f"batch={key}"
-        if not batch.exists():
-            with batch.draft() as draft:
-                self._write(rows, draft.path)
+        if not (self._folder / f"batch={key}").exists():
+            self.append_new(rows, key)
+
+    def append_new(self, rows: DataFrame, key: str) -> None:
+        """Store ``rows`` as the batch ``key``; raise ``FileExistsError`` if the key is taken."""
+        with (self._folder / f"batch={key}").draft() as draft:
+            self._write(rows, draft.path)
 
     def insert_missing(self, rows: DataFrame, id_column: str) -> str:
         """Append, as one new batch, the rows whose id the table lacks. Returns the batch's key."""
         key = f"insert-{len(self.keys()):010d}"
         stored_ids = self.read(rows.select(id_column).schema).distinct()
-        with (self._folder / f"batch={key}").draft() as draft:
-            self._write(rows.join(stored_ids, id_column, "anti"), draft.path)
+        self.append_new(rows.join(stored_ids, id_column, "anti"), key)
         return key
 
     def keys(self) -> list[str]:

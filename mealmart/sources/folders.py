@@ -1,6 +1,6 @@
 """Folders on any Hadoop-compatible file system, published whole or not at all.
 
-Everything that the library stores is first written to a hidden draft and then renamed into place.
+A batch, a table version or a model is first written to a hidden draft and then renamed into place.
 Nothing is overwritten, so a failed job leaves what readers see untouched. Like a Structured
 Streaming checkpoint, this needs a file system whose rename is atomic.
 """
@@ -93,7 +93,9 @@ class Folder:
 
     @contextmanager
     def draft(self) -> Iterator[Folder]:
-        """Yield a new hidden path that becomes this folder if the block succeeds."""
+        """Yield a hidden path that becomes this folder, a new one, if the block succeeds."""
+        if self.exists():
+            raise FileExistsError(self.path)
         draft = (self.parent / _DRAFTS).new_child("draft")
         try:
             yield draft

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,10 +89,11 @@ def run_continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one ingest running on its five-second trigger while the log arrives in portions."""
     feed = ArchiveFeed(Inputs(spark, data_dir), min_portions=3)
     ingest = WatermarkIngest.private(spark)
+    backlog = list(islice(feed.releases(), 1))
     query = feed.start(ingest, TRIGGER_INTERVAL)
     try:
         last_batch = -1
-        for _ in feed.releases():
+        for _ in chain(backlog, feed.releases()):
             last_batch = await_records(query, last_batch)
     finally:
         stop_cleanly(query)

@@ -160,8 +160,9 @@ class StreamJob(ABC):
     def _handle(self, batch: Batch) -> None:
         if self.uses_state_store:
             # The state store advances only when the rows are computed, which a replay would skip.
-            # They come in one part per state partition, however few they are.
-            batch = replace(batch, rows=batch.cache(batch.rows.hint("rebalance")))
+            # They come in one part per state partition, however few they are. Regrouping them by
+            # id puts each order in the same part again if a lost executor's work is redone.
+            batch = replace(batch, rows=batch.cache(batch.rows.hint("rebalance", "order_id")))
         self.process(batch)
 
 

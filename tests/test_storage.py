@@ -71,6 +71,14 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_the_other_change(sp
     assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), [(1, 1)])
 
 
+def test_of_two_simultaneous_drafts_only_the_first_is_published(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path / "contested"))
+    with pytest.raises(FileExistsError), folder.draft() as slow:
+        slow.write_json("value.json", "slow")
+        folder.remember(lambda: "quick")
+    assert folder.read_json("value.json") == "quick"
+
+
 def test_a_folder_that_was_already_there_is_never_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         Folder(spark, str(tmp_path)).discard()
