@@ -14,6 +14,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def has_sql(name: str) -> bool:
+    """Whether a file states the result of ``name``."""
     return name in _files()
 
 

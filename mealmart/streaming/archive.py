@@ -62,6 +62,7 @@ class ArchiveFeed:
 
     @property
     def source(self) -> RecordSource:
+        """The source in which the released portions appear."""
         return RecordSource.files(self._inbox.path)
 
     def releases(self, until: datetime | None = None) -> Iterator[int]:

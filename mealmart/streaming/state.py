@@ -36,6 +36,7 @@ def sole_batch(condition: Column) -> Column:
 
 
 def is_this_batch(stamp: str) -> Column:
+    """Whether the column ``stamp`` holds the time of the batch now running."""
     return F.col(stamp) == F.current_timestamp()
 
 
@@ -126,6 +127,7 @@ class KeyedMemory(CarriedRows):
         return self._condense(nearby.join(wanted.select(self._key).distinct(), self._key, "semi"))
 
     def save(self, batch: Batch, rows: DataFrame) -> None:
+        """Store the rows that this batch adds or changes, merging older parts when it is due."""
         absorbed = sorted(set(self._parts(batch.number)) - set(self._parts(batch.number + 1)))
         if absorbed:
             merged = self._condense(rows.unionByName(self._read(batch, absorbed)))
@@ -156,6 +158,7 @@ class SeenIds:
         return checked.where(~has_id("bits", "order_id")).select(orders.columns)
 
     def add(self, batch: Batch, orders: DataFrame) -> None:
+        """Remember the ids of ``orders`` from the next batch on."""
         words = orders.groupBy(id_word("order_id").alias("word"))
         self._words.save(batch, words.agg(id_bits("order_id").alias("bits")))
 
