@@ -56,6 +56,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(timestamp: Column) -> Column:
+    """Microseconds since the start of 1970."""
     return micros_between(instant(EPOCH), timestamp)
 
 

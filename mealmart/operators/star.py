@@ -34,8 +34,10 @@ def attach(rows: DataFrame, *tables: DataFrame) -> DataFrame:
 
 
 def with_cuisine(rows: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Add ``cuisine``: the smallest cuisine type that the row's restaurant is listed with."""
     return attach(rows, smallest_values(restaurants, cuisine="cuisine_type"))
 
 
 def with_vehicle(rows: DataFrame, riders: DataFrame) -> DataFrame:
+    """Add ``vehicle``: the smallest vehicle type that the row's rider is listed with."""
     return attach(rows, smallest_values(riders, vehicle="rider_vehicle_type"))

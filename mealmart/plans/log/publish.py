@@ -70,6 +70,7 @@ class RecordLog:
         return stored.withColumn("shard_id", F.col("shard")).select(RECORD_COLUMNS)
 
     def unpublished(self) -> DataFrame:
+        """The orders that were set aside for having no id."""
         return self._unpublished.read(ORDERS.schema)
 
     def _last_sequence_number(self, key: str) -> int:

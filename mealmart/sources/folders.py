@@ -116,6 +116,7 @@ class Folder:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, name: str, value: Any) -> None:
+        """Write ``value`` to the new file ``name`` in this folder."""
         with closing(self._file_system.create((self / name)._hadoop_path, False)) as stream:
             stream.write(json.dumps(value).encode())
 

@@ -19,7 +19,8 @@ from mealmart.sources.folders import Folder
 
 RECORD_LOG = "order_records"
 
-_SPLIT_BYTES = 128 << 20
+# A table with this many bytes per core has row groups enough to keep every core busy.
+_ROW_GROUP_BYTES = 32 << 20
 _SMALLEST_TASK_BYTES = 128 << 10
 
 
@@ -75,6 +76,7 @@ class Inputs:
         return self._spread(self._read(dimension.export, LINE_SCHEMA), dimension.export, "line_no")
 
     def location(self, name: str) -> Folder:
+        """Where the table ``name`` lies, as one Parquet file or a folder of them."""
         return self._folder / f"{name}.parquet"
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
@@ -88,6 +90,6 @@ class Inputs:
         cores = self.spark.sparkContext.defaultParallelism
         size = self.location(name).size()
         tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-        if size < cores * _SPLIT_BYTES and self.location(name).file_count() < tasks:
+        if size < cores * _ROW_GROUP_BYTES and self.location(name).file_count() < tasks:
             return rows.repartition(tasks, *by)
         return rows

@@ -51,6 +51,7 @@ class VersionedTable:
         return self._current is not None
 
     def create_if_missing(self, schema: StructType | str) -> VersionedTable:
+        """Publish an empty first version, unless the table has one already."""
         if not self.exists():
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             manifest = _Manifest(1, schema.jsonValue(), {})
@@ -60,6 +61,7 @@ class VersionedTable:
         return self
 
     def read(self) -> DataFrame:
+        """The current rows. The frame keeps showing them after later changes."""
         if not self.exists():
             raise FileNotFoundError(self._folder.path)
         return self._read_partitions(self._current.partition_versions)

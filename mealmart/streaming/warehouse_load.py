@@ -35,6 +35,7 @@ class WarehouseLoad:
         checkpoint: str,
         trigger_interval: timedelta | None = TRIGGER_INTERVAL,
     ) -> StreamingQuery:
+        """Append the streaming ``orders`` until stopped or, without an interval, caught up."""
         return start_query(orders, self.process, checkpoint, trigger_interval)
 
     def process(self, batch: Batch) -> None:

@@ -24,6 +24,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
+            # Derby cannot hold a time that the clocks of its JVM's zone skip.
+            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
