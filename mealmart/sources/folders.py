@@ -116,9 +116,12 @@ class Folder:
             return json.loads(stream.readAllBytes())
 
     def write_json(self, name: str, value: Any) -> None:
-        """Write ``value`` to the new file ``name`` in this folder."""
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write ``content`` to the new file ``name`` in this folder."""
         with closing(self._file_system.create((self / name)._hadoop_path, False)) as stream:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
 
     def remember(self, first_value: Callable[[], Any]) -> Any:
         """Return the value kept in this folder, computing and storing it on first use."""
