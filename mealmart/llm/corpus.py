@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mealmart.operators.frames import with_values
+from mealmart.operators.ranking import top_per_group
 from mealmart.sources.folders import Folder
 
 # Below this many bytes per core, a table in few files cannot keep every core busy by itself.
@@ -56,12 +57,28 @@ def with_text(rows: DataFrame, text: Column) -> DataFrame:
     return rows.select(document.alias("document")).select("document.*")
 
 
+def join_by_id(texts: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that carry texts with a narrow ``table`` of facts per ``doc_id``.
+
+    Such a table grows with the corpus, so it is never broadcast. Hashing it within each partition
+    lets the texts stream through without being sorted.
+    """
+    return texts.join(table.hint("shuffle_hash"), "doc_id", how)
+
+
 def one_per_id(rows: DataFrame) -> DataFrame:
     """One row for each ``doc_id`` that is not null, the same one in every run."""
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     return with_values(rows, "doc_id").withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
+def distinct_ids(texts: DataFrame) -> DataFrame:
+    """As :func:`one_per_id`, but the texts are shuffled only if some id does repeat."""
+    texts = with_values(texts, "doc_id")
+    rows, ids = texts.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    return texts if rows == ids else one_per_id(texts)
+
+
 def measure(texts: DataFrame) -> tuple[int, int]:
     """The number of rows, and the bytes of all their texts."""
     return tuple(texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first())
@@ -72,26 +89,28 @@ def bucket_of(column: Column | str, buckets: int) -> Column:
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, max_rows: int, max_bytes: int
+    documents: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_rows: int,
+    max_bytes: int,
+    balanced: bool = False,
 ) -> tuple[pa.RecordBatch, np.ndarray]:
     """Bring a repeatable random sample of labelled texts to this process, to fit a model on.
 
     Returns a batch of ``text`` and whether each has the label 1. The sample has at most
-    ``max_rows`` rows and ``max_bytes`` bytes. Null labels are ignored, and a document with several
-    labels has the largest.
+    ``max_rows`` rows and ``max_bytes`` bytes; if ``balanced``, the two labels take turns to fill
+    it. Null labels are ignored, and a document with several labels has the largest.
     """
     texts = plain_texts(documents)
-    known = with_values(labels, label).groupBy("doc_id").agg(F.max(label).alias("label"))
+    known = with_values(labels, label).groupBy("doc_id").agg((F.max(label) > 0).alias("label"))
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = (
-        known.join(sizes.where(F.col("size") <= max_bytes), "doc_id")
-        .orderBy(*draw)
-        .limit(max_rows)
-        .toArrow()
-    )
-    chosen = chosen.filter(pa.array(np.cumsum(chosen["size"].to_numpy()) <= max_bytes))
-    wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen))
+    usable = known.join(sizes.where(F.col("size") <= max_bytes), "doc_id")
+    usable = usable.withColumn("draw", F.xxhash64("doc_id"))
+    drawn = top_per_group(usable, ["label"], ["draw", "doc_id"], max_rows).toArrow()
+    drawn = drawn.sort_by([("rank" if balanced else "draw", "ascending"), ("label", "ascending")])
+    chosen = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)[:max_rows]
+    wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen.select(["doc_id", "label"])))
     sample = one_per_id(texts.join(wanted, "doc_id")).toArrow().sort_by("doc_id")
     batch = pa.record_batch({"text": sample["text"].combine_chunks()})
-    return batch, sample["label"].to_numpy() > 0
+    return batch, sample["label"].to_numpy()

@@ -81,6 +81,19 @@ def map_texts(
     return map_partitions(rows, lambda batches: map(function, text_slices(batches)), schema)
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[dict[str, Any]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Apply ``function`` to one row at a time, for rows that each hold a large block of data."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                yield from function(row.as_py())
+
+    return map_partitions(rows, run, schema)
+
+
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], Iterable[Columns]], schema: str
 ) -> DataFrame:

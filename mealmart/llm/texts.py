@@ -88,7 +88,7 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     hashes += halves[half:]
     if width % 2:
         hashes = hashes[:-1] * np.uint64(_BASE)
-        hashes += values[width - 1 :]
+        hashes += values[width - 1 :].astype(np.uint64, copy=False)
     return hashes
 
 
