@@ -80,7 +80,7 @@ def _suspected_lines(texts: DataFrame, min_chars: int, max_broadcast_words: int)
     wanted = positions.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
     fetched = texts.join(wanted, "doc_id").withColumn("lines", _lines())
     return fetched.select("doc_id", "lines", F.explode("wanted").alias("line_no")).select(
-        "doc_id", "line_no", _lowered(_stripped(F.get("lines", "line_no"))).alias("key")
+        "doc_id", "line_no", _key(F.get("lines", "line_no")).alias("key")
     )
 
 
@@ -102,21 +102,15 @@ def _confirmed_drops(
 
 
 def _long_lines(texts: DataFrame, min_chars: int) -> DataFrame:
-    return (
-        texts.select("doc_id", F.posexplode(_lines()).alias("line_no", "line"))
-        .withColumn("line", _stripped(F.col("line")))
-        .where(F.length(F.left("line", F.lit(min_chars))) >= min_chars)
-        .select("doc_id", "line_no", _lowered(F.col("line")).alias("key"))
-    )
+    # Keys are made ahead of the explode, or every filter and join key would compute them anew.
+    keys = F.posexplode(F.transform(_lines(), _key)).alias("line_no", "key")
+    is_long = F.length(F.left("key", F.lit(min_chars))) >= min_chars
+    return texts.select("doc_id", keys).where(is_long)
 
 
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _stripped(line: Column) -> Column:
-    return F.btrim(line, F.lit(SPACE))
-
-
-def _lowered(line: Column) -> Column:
-    return F.translate(line, string.ascii_uppercase, string.ascii_lowercase)
+def _key(line: Column) -> Column:
+    return F.translate(F.btrim(line, F.lit(SPACE)), string.ascii_uppercase, string.ascii_lowercase)
