@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.llm.bloom import SeenTwice
-from mealmart.llm.corpus import read_table, text_or_empty, whole_rows
+from mealmart.llm.corpus import join_by_id, read_table, text_or_empty, whole_rows
 from mealmart.llm.tasks import Scratch, store
 from mealmart.llm.texts import SPACE
 from mealmart.operators.frames import with_values
@@ -55,7 +55,7 @@ def drop_repeated_lines(
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     remaining = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
     return (
-        rows.join(drops, "doc_id", "left")
+        join_by_id(rows, drops, "left")
         .withColumn("lines", _lines())
         .select(
             "doc_id",
@@ -78,7 +78,7 @@ def _suspected_lines(texts: DataFrame, min_chars: int, max_broadcast_words: int)
     # The filter is too large to travel. Positions go to it instead, and fetch their text after.
     positions = seen_twice.suspects(lines, key, "doc_id", "line_no", broadcast=False)
     wanted = positions.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted"))
-    fetched = texts.join(wanted, "doc_id").withColumn("lines", _lines())
+    fetched = join_by_id(texts, wanted).withColumn("lines", _lines())
     return fetched.select("doc_id", "lines", F.explode("wanted").alias("line_no")).select(
         "doc_id", "line_no", _key(F.get("lines", "line_no")).alias("key")
     )
