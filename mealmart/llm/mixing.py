@@ -14,7 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealmart.llm.corpus import one_per_id, read_table, text_or_empty, whole_rows, with_text
+from mealmart.llm.corpus import (
+    distinct_ids,
+    join_by_id,
+    read_table,
+    text_or_empty,
+    whole_rows,
+    with_text,
+)
 from mealmart.llm.tasks import store
 from mealmart.llm.texts import WORD_PATTERN
 from mealmart.operators.frames import with_values
@@ -56,8 +63,7 @@ class Mixture:
         span = F.struct("shard", "slot", "offset", "start", "length")
         spans = self.spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
         parts = (
-            one_per_id(documents.select("doc_id", "text"))
-            .join(spans, "doc_id")
+            join_by_id(distinct_ids(documents.select("doc_id", "text")), spans)
             .select("spans", _matches(WORD_PATTERN).alias("words"))
             .select("words", F.inline("spans"))
             .withColumn("tokens", _stretch(F.col("words"), F.col("start"), F.col("length")))
@@ -74,7 +80,7 @@ class Mixture:
         uses = self.spans.groupBy("doc_id", "size", "epoch").agg(
             stretches, (F.sum("length") == F.col("size")).alias("is_whole")
         )
-        rows = one_per_id(whole_rows(documents)).join(uses, "doc_id")
+        rows = join_by_id(distinct_ids(whole_rows(documents)), uses)
         rows = rows.withColumn("words", F.when(~F.col("is_whole"), _matches(_WORD_WITH_SPACE)))
         parts = F.transform(
             "stretches", lambda part: _stretch(F.col("words"), part["start"], part["length"])
