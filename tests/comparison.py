@@ -11,24 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from mealmart import specifications
-from mealmart.schemas import DIMENSIONS, MART_TABLES
-from mealmart.sources.inputs import RECORD_LOG
-
-INPUT_TABLES = [
-    RECORD_LOG,
-    *(table.name for table in MART_TABLES),
-    *(dimension.export for dimension in DIMENSIONS),
-]
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each input table that the folder holds."""
+    """An in-process DuckDB with a view of each table that the folder holds."""
     database = duckdb.connect()
-    for name in INPUT_TABLES:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            database.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 
