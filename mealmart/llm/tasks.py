@@ -116,7 +116,7 @@ def map_cogroups(
 
 
 def text_slices(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes in their ``text``. A longer text is a slice of its own."""
     for batch in batches:
@@ -124,7 +124,7 @@ def text_slices(
         start = 0
         while start < len(batch):
             fitting = np.searchsorted(bounds, bounds[start] + max_bytes, "right") - 1 - start
-            count = min(max(fitting, 1), SLICE_ROWS)
+            count = min(max(fitting, 1), max_rows)
             yield batch.slice(start, count)
             start += count
 

@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain, filterfalse
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from mealmart.llm.arrays import bounds_of, ranges, to_cells
+from mealmart.llm.arrays import bounds_of, ranges, stable_order, to_cells
 from mealmart.llm.corpus import plain_texts
 from mealmart.llm.tasks import Columns, map_partitions, text_slices
 
 ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_WORDS = 600_000
+# The larger a batch, the smaller the share of its words that are distinct.
+_BATCH_BYTES = 24 << 20
+_BATCH_ROWS = 100_000
+_WORDS_PER_CALL = 1024
 _SPACING_PROBE = "It's  one\ttext,\r\nof 2 lines. "
 
 
@@ -41,46 +44,74 @@ def token_pieces(
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if its words are independent."""
+    """A tokenizer that encodes each distinct word of a batch once, if its words are independent."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        ends_words = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        probe = [_SPACING_PROBE.encode()]
-        self._drops_spaces = ends_words and self._by_word(probe) == self._whole(probe)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab().items() if suffix else []
+        self._word_ends = np.array([n for token, n in vocabulary if token.endswith(suffix)])
+        probe = pa.array([_SPACING_PROBE])
+        self._drops_spaces = bool(suffix) and self._by_word(probe) == self._whole(probe)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The packed ids of each text."""
         return self._by_word(texts) if self._drops_spaces else self._whole(texts)
 
-    def _whole(self, texts: list[bytes]) -> list[bytes]:
+    def _whole(self, texts: pa.Array) -> list[bytes]:
         encode = partial(self._tokenizer.encode, add_special_tokens=False)
-        return [np.array(encode(text.decode()).ids, ID_TYPE).tobytes() for text in texts]
-
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        words = [text.split() for text in texts]
-        new = list(set(filterfalse(self._known.__contains__, chain.from_iterable(words))))
+        return [np.array(encode(text).ids, ID_TYPE).tobytes() for text in texts.to_pylist()]
+
+    def _by_word(self, texts: pa.Array) -> list[bytes]:
+        def apart_from_punctuation(words: pa.Array) -> pa.Array:
+            parted = pc.replace_substring_regex(words, r"^(\pL+)([[:punct:]]+)$", r"\1 \2")
+            return _encode_distinct(parted, self._all)
+
+        return _encode_distinct(texts, apart_from_punctuation).to_pylist()
+
+    def _all(self, words: pa.Array) -> pa.Array:
+        order = stable_order(np.asarray(pc.utf8_is_alpha(words)))
+        calls = np.array_split(order, len(order) // _WORDS_PER_CALL + 1)
+        cells = pa.concat_arrays([self._each(words.take(call)) for call in calls])
+        return cells.take(stable_order(order))
+
+    def _each(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Plain words are faster as one text, cut where tokens end a word."""
+        if pc.all(pc.utf8_is_alpha(words)).as_py():
+            text = " ".join(words.to_numpy(zero_copy_only=False))
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoding.ids, ID_TYPE)
+            ends = np.flatnonzero(np.isin(ids, self._word_ends)) + 1
+            if len(ends) == len(words):
+                return to_cells(ids, np.append(0, ends))
         encoding = self._tokenizer.encode(
-            [word.decode() for word in new], is_pretokenized=True, add_special_tokens=False
+            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
         )
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-        cells = to_cells(np.array(encoding.ids, ID_TYPE), bounds)
-        self._known.update(zip(new, cells.to_numpy(zero_copy_only=False), strict=True))
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
+        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return to_cells(np.array(encoding.ids, ID_TYPE), bounds)
+
+
+def _encode_distinct(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Split texts at white space, ``encode`` the distinct parts, and join each text's results."""
+    parts = pc.ascii_split_whitespace(texts)
+    distinct = parts.flatten().dictionary_encode()
+    cells = encode(distinct.dictionary).take(distinct.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, cells), pa.scalar(b"", cells.type))
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(definition)
 
 
 def _pieces(
     definition: Broadcast[str], max_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    encoder = Encoder(definition.value)
     end = np.array(end_id, ID_TYPE).tobytes()
-    for batch in text_slices(batches):
-        encoded = encoder.encode(batch["text"].cast(pa.large_binary()).to_pylist())
+    for batch in text_slices(batches, _BATCH_BYTES, _BATCH_ROWS):
+        encoded = _encoder(definition.value).encode(batch["text"])
         sizes = np.array([len(ids) // ID_TYPE.itemsize + 1 for ids in encoded])
         counts = -(-sizes // max_tokens)
         owners = np.repeat(np.arange(len(batch)), counts)
