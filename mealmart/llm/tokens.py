@@ -24,6 +24,8 @@ _PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 _BATCH_BYTES = 24 << 20
 _BATCH_ROWS = 100_000
 _WORDS_PER_CALL = 1024
+# The word must end in a letter that stays one when it is normalized and lower-cased.
+_WORD_AND_PUNCTUATION = r"^(\pL*[\p{Ll}A-Z])([[:punct:]]+)$"
 _SPACING_PROBE = "It's  one\ttext,\r\nof 2 lines. "
 
 
@@ -66,7 +68,7 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
         def apart_from_punctuation(words: pa.Array) -> pa.Array:
-            parted = pc.replace_substring_regex(words, r"^(\pL+)([[:punct:]]+)$", r"\1 \2")
+            parted = pc.replace_substring_regex(words, _WORD_AND_PUNCTUATION, r"\1 \2")
             return _encode_distinct(parted, self._all)
 
         return _encode_distinct(texts, apart_from_punctuation).to_pylist()

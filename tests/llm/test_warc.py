@@ -72,7 +72,8 @@ def test_every_record_has_one_owner_wherever_the_ranges_end():
 def test_an_archive_inside_a_payload_is_not_mistaken_for_records(split_bytes):
     members = [encode_record({}, random.Random(seed).randbytes(2000)) for seed in range(90)]
     blocks = [b"first", b"".join(members), b"\x1f\x8b\x08" * 50, members[0]]
-    archive = b"".join(encode_record({}, block) for block in blocks)
+    records = (gzip.decompress(encode_record({}, block)) for block in blocks)
+    archive = b"".join(gzip.compress(record, compresslevel=0) for record in records)
     assert sum(member in archive for member in members) > 1
     assert blocks_in_ranges(archive, split_bytes) == blocks
 
