@@ -1,4 +1,8 @@
-"""Strict JSON parsing, and typed readers for the parsed values. What is unreadable gives null."""
+"""Strict JSON parsing that keeps each value as written, and typed readers for those texts.
+
+Spark's own parser passes numbers through doubles and gives up on long numbers and deep nesting,
+even in a field that nobody asked for. Patterns have no such limits. What is unreadable gives null.
+"""
 
 from __future__ import annotations
 
@@ -9,86 +13,134 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mealmart.functions import times
-from mealmart.functions.numbers import read_decimal
+from mealmart.functions.numbers import read_decimal, read_integer
 from mealmart.functions.structs import let, named_struct
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
-}
-_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
-# Matches a member's name as group 1, or a text value with its two quotes as groups 2 and 3.
-_NAME_OR_TEXT = rf'("{_STRING_BODY}"(?=\s*+:))|("){_STRING_BODY}(")'
-_LOCAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+_PLAIN_MEMBER = rf"{_SPACE}({_STRING}){_SPACE}:{_SPACE}({_STRING}|{_LITERAL}){_SPACE}"
+_FLAT_OBJECT = rf"\A{_SPACE}\{{(?:{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"
+_ANY_MEMBER = rf"(?s)({_STRING}){_SPACE}:{_SPACE}(.*[^ \t\r\n])"
+_UP_TO_DELIMITER = rf'\G(?:[^"\[\]{{}},]++|{_STRING})*+[\[\]{{}},]'
+# An innermost array or object of an outline, in which " stands for a string and 0 for other values.
+_INNERMOST = r'\[(?:["0](?:,["0])*+)?\]|\{(?:":["0](?:,":["0])*+)?\}'
+
+_MINUTE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}"
+_LOCAL_TIME = rf"{_MINUTE}(?::[0-9]{{2}}(?:\.[0-9]++)?)?"
 _UTC_OFFSET = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _FIRST_SECOND = (datetime.min - times.EPOCH) // times.SECOND
 _LAST_SECOND = (datetime.max - times.EPOCH) // times.SECOND
 
 
-def parse_object(payload: Column, object_type: str) -> Column:
-    """Parse bytes as ``object_type``; null unless they are one whole JSON object in UTF-8.
+def parse_object(payload: Column) -> Column:
+    """The ``names`` and raw ``values`` of the top-level members, last member first.
 
-    ``from_json`` stops at the first closing brace and ignores whatever follows it. The payload
-    is therefore parsed inside a wrapper that ends with the payload's own hash, which is read
-    back only if all the text before it was well formed.
+    The result is null unless the bytes are one whole JSON object in UTF-8.
     """
     text = payload.cast("string")
-    seal = F.xxhash64(payload).cast("string")
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
-    wrapper_type = f"body array<{object_type}>, seal string, malformed string"
+    flat = named_struct(
+        names=F.regexp_extract_all(text, F.lit(_PLAIN_MEMBER), 1),
+        values=F.regexp_extract_all(text, F.lit(_PLAIN_MEMBER), 2),
+    )
+    members = F.when(text.rlike(_FLAT_OBJECT), flat).otherwise(_nested_members(text))
 
-    def unwrap(wrapper: Column) -> Column:
-        sealed = wrapper["malformed"].isNull() & (wrapper["seal"] == seal)
-        return F.when(sealed & (F.size(wrapper["body"]) == 1), F.get(wrapper["body"], 0))
+    def last_first(found: Column) -> Column:
+        names, values = F.transform(found["names"], text_of), found["values"]
+        return F.when(
+            found.isNotNull(), named_struct(names=F.reverse(names), values=F.reverse(values))
+        )
 
-    parsed = F.from_json(wrapped, wrapper_type, _STRICT_JSON)
-    return F.when(F.is_valid_utf8(text), let(parsed, unwrap))
+    return let(F.when(F.is_valid_utf8(text), members), last_first)
 
 
-def member_kinds(payload: Column) -> Column:
-    """The ``name`` and JSON ``kind`` of each top-level member; of a repeated name, the last.
+def member(parsed: Column, name: str | Column) -> Column:
+    """The raw value of the last member called ``name``; null if there is none or it is JSON null."""
+    place = F.array_position(parsed["names"], name).cast("int") - 1
+    return let(F.get(parsed["values"], place), lambda value: F.when(value != "null", value))
 
-    Text values are emptied before parsing, after which a value's first character tells its kind.
-    """
-    text = payload.cast("string")
-    emptied = F.when(F.is_valid_utf8(text), F.regexp_replace(text, _NAME_OR_TEXT, "$1$2$3"))
 
-    def describe(members: Column) -> Column:
-        names = F.map_keys(members)
-        entries = F.map_entries(members)
-
-        def is_last(entry: Column, index: Column) -> Column:
-            return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+def member_kinds(payload: Column) -> Column:
+    """The ``name`` and JSON ``kind`` of each top-level member; of a repeated name, the last."""
 
-        repeats = F.size(F.array_distinct(names)) < F.size(names)
+    def describe(parsed: Column) -> Column:
         return F.transform(
-            F.when(repeats, F.filter(entries, is_last)).otherwise(entries),
-            lambda entry: named_struct(name=entry["key"], kind=_kind(entry["value"])),
+            F.array_distinct(parsed["names"]),
+            lambda name: named_struct(name=name, kind=let(member(parsed, name), _kind)),
         )
 
-    return let(let(emptied, lambda json: parse_object(json, "map<string, string>")), describe)
+    return let(parse_object(payload), describe)
 
 
-def is_given(value: Column) -> Column:
-    """Whether the field is there and is not JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def text_of(value: Column) -> Column:
+    """What a raw string says, or any other raw value as it is written."""
+    inner = value.substr(F.lit(2), F.length(value) - 2)
+    unescaped = F.get_json_object(F.concat(F.lit("["), value, F.lit("]")), "$[0]")
+    return (
+        F.when(~value.startswith('"'), value)
+        .when(value.contains("\\"), F.coalesce(unescaped, inner))
+        .otherwise(inner)
+    )
 
 
 def read_value(value: Column, data_type: T.DataType) -> Column:
-    """Read a JSON value as an integer, a decimal or a zone-less UTC time."""
+    """Read a raw value as a decimal, a zone-less UTC time or an integer: not ``"3"`` or ``10.0``."""
     if isinstance(data_type, T.DecimalType):
-        return let(_text_of(value), lambda text: read_decimal(text, data_type))
+        return let(text_of(value), lambda text: read_decimal(text, data_type))
     if isinstance(data_type, T.TimestampNTZType):
-        return _read_time(value)
-    return _read_integer(value).try_cast(data_type)
+        return let(text_of(value), lambda text: _read_time(text, read_integer(value)))
+    return read_integer(value).try_cast(data_type)
+
+
+def _nested_members(text: Column) -> Column:
+    """The members of an object that holds arrays or objects, cut at its own commas."""
+
+    def step(walk: Column, piece: Column) -> Column:
+        opens = piece.endswith("{") | piece.endswith("[")
+        depth = walk["depth"] + F.when(piece.endswith(","), 0).when(opens, 1).otherwise(-1)
+        position, cuts = walk["position"] + F.length(piece), walk["cuts"]
+        is_own = F.greatest(depth, walk["depth"]) == 1
+        return named_struct(
+            depth=depth,
+            deepest=F.greatest(walk["deepest"], depth),
+            position=position,
+            cuts=F.when(is_own, F.concat(cuts, F.array(position))).otherwise(cuts),
+        )
 
+    def members(walk: Column) -> Column:
+        cuts = walk["cuts"]
+        texts = F.transform(
+            F.slice(cuts, 2, F.size(cuts)),
+            lambda end, index: text.substr(cuts[index] + 1, end - cuts[index] - 1),
+        )
+        found = named_struct(
+            names=F.transform(texts, lambda one: F.regexp_extract(one, _ANY_MEMBER, 1)),
+            values=F.transform(texts, lambda one: F.regexp_extract(one, _ANY_MEMBER, 2)),
+        )
+        return F.when((walk["depth"] == 0) & _is_well_formed(text, walk["deepest"]), found)
+
+    zero = F.lit(0)
+    start = named_struct(depth=zero, deepest=zero, position=zero, cuts=F.array().cast("array<int>"))
+    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_DELIMITER), 0)
+    return F.when(text.rlike(rf"\A{_SPACE}\{{"), F.aggregate(pieces, start, step, members))
+
+
+def _is_well_formed(text: Column, depth: Column) -> Column:
+    """Whether the text's outline shrinks to one value when collapsed from the inside out."""
+    outline = F.regexp_replace(F.regexp_replace(text, _STRING, '"'), _LITERAL, "0")
+    collapsed = F.aggregate(
+        F.sequence(F.lit(1), depth),
+        F.regexp_replace(outline, r"[ \t\r\n]++", ""),
+        lambda rest, _: F.regexp_replace(rest, _INNERMOST, "0"),
+    )
+    return text.rlike(rf'\A(?:[^"]++|{_STRING})*+\z') & (collapsed == "0")
 
-def _kind(emptied_value: Column) -> Column:
-    first = F.substring(emptied_value, 1, 1)
+
+def _kind(value: Column) -> Column:
+    first = F.substring(value, 1, 1)
     return (
         F.when(first.isNull(), "null")
-        .when(first == "", "string")
+        .when(first == '"', "string")
         .when(first == "{", "object")
         .when(first == "[", "array")
         .when(first.isin("t", "f"), "boolean")
@@ -96,24 +148,13 @@ def _kind(emptied_value: Column) -> Column:
     )
 
 
-def _text_of(value: Column) -> Column:
-    """A number's or plain string's text. Writing it out is faster than casting the variant."""
-    return F.replace(F.to_json(value), F.lit('"'))
-
-
-def _read_integer(value: Column) -> Column:
-    """Only JSON integers count, so neither ``"3"`` nor ``10.0``."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).cast("bigint"))
-
-
-def _read_time(value: Column) -> Column:
+def _read_time(text: Column, seconds: Column) -> Column:
     """ISO-8601 text, with or without an offset, or whole epoch seconds in years 1 to 9999."""
-    text = _text_of(value)
-    seconds = _read_integer(value)
     has_offset = text.rlike(rf"{_LOCAL_TIME}{_UTC_OFFSET}\z")
+    with_seconds = F.regexp_replace(text, f"{_MINUTE}(?!:)", "$0:00")
     in_calendar = seconds.between(_FIRST_SECOND, _LAST_SECOND)
     return (
         F.when(text.rlike(rf"{_LOCAL_TIME}\z"), text.try_cast("timestamp_ntz"))
-        .when(has_offset, times.in_utc(text.try_cast("timestamp_ltz")))
+        .when(has_offset, times.in_utc(with_seconds.try_cast("timestamp_ltz")))
         .when(in_calendar, times.period_start(seconds, times.SECOND))
     )

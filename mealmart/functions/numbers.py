@@ -8,7 +8,11 @@ from pyspark.sql import types as T
 
 _INTEGER = r"\A[+-]?[0-9]+\z"
 # Groups: digits before the point, digits after it, exponent.
-_NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]{1,4}))?\z"
+_NUMBER = r"\A[+-]?(?=\.?[0-9])([0-9]*+)(?:\.([0-9]*+))?(?:[eE]([+-]?[0-9]++))?\z"
+_SHORT_NUMBER = r"\A-?[0-9]{1,18}+(?:\.[0-9]{1,18}+)?\z"
+# No decimal has this many digits, so those beyond cannot change how a number rounds.
+_ENOUGH_DIGITS = 80
+_LARGEST_INT = 2**31 - 1
 
 
 def read_integer(text: Column) -> Column:
@@ -18,20 +22,35 @@ def read_integer(text: Column) -> Column:
 
 def read_decimal(text: Column, data_type: T.DecimalType) -> Column:
     """The number in ``text``, halves rounded away from zero; null if it is none or overflows."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(data_type))
+    significant, magnitude = _scientific(text)
+    shortened = F.concat(
+        F.when(text.startswith("-"), "-0.").otherwise("0."),
+        F.substring(significant, 1, _ENOUGH_DIGITS),
+        F.lit("0e"),
+        F.greatest(F.least(magnitude, F.lit(_ENOUGH_DIGITS)), F.lit(-_ENOUGH_DIGITS)),
+    )
+    plain = F.when(text.rlike(_SHORT_NUMBER), text).when(text.rlike(_NUMBER), shortened)
+    return plain.try_cast(data_type)
 
 
 def whole_digits(text: Column, scale: Column) -> Column:
     """Count the digits before the point once ``text`` is rounded to ``scale`` places.
 
     Works on the digits themselves, so a number may be wider than any decimal type. The count is
-    null for text that is no number, and 0 for a number below one.
+    null for text that is no number, 0 for a number below one, and at most the largest integer.
     """
+    significant, magnitude = _scientific(text)
+    nines = F.least(magnitude + scale, F.length(significant)).cast("int")
+    carry = (significant >= F.concat(F.repeat(F.lit("9"), nines), F.lit("5"))).cast("int")
+    count = F.least(F.greatest(magnitude + carry, F.lit(0)), F.lit(_LARGEST_INT))
+    return F.when(text.rlike(_NUMBER), count.cast("int"))
+
+
+def _scientific(text: Column) -> tuple[Column, Column]:
+    """A number as ``0.<significant>`` times ten to the power of its magnitude."""
     whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
     significant = F.ltrim(F.concat(whole, fraction), F.lit("0"))
-    shift = F.coalesce(exponent.try_cast("int"), F.lit(0))
-    digits = F.length(significant) - F.length(fraction) + shift
-    rounds_up = F.concat(F.repeat(F.lit("9"), digits + scale), F.lit("5"))
-    carry = (significant >= rounds_up).cast("int")
-    count = F.when(significant == "", 0).otherwise(F.greatest(digits + carry, F.lit(0)))
-    return F.when(text.rlike(_NUMBER), count)
+    shift = F.coalesce(exponent.try_cast("double"), F.lit(0))
+    power = F.length(significant) - F.length(fraction) + shift
+    bounded = F.greatest(F.least(power, F.lit(_LARGEST_INT)), F.lit(-_LARGEST_INT))
+    return significant, F.when(significant == "", 0).otherwise(bounded.cast("bigint"))

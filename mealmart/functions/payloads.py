@@ -7,7 +7,6 @@ goes through a full JSON parse that judges each field by its JSON type. Both giv
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 from operator import or_
 
@@ -104,7 +103,7 @@ def read_any_layout(payload: Column) -> Column:
             for field in _TYPED_FIELDS
         }
         return let(
-            named_struct(**values, order_status=fields[_STATUS.json_name]),
+            named_struct(**values, order_status=json_values.text_of(fields[_STATUS.json_name])),
             lambda order: order.withField("reason", _reason(payload, fields, order)),
         )
 
@@ -112,19 +111,26 @@ def read_any_layout(payload: Column) -> Column:
 
 
 def untyped_fields(payload: Column) -> Column:
-    """The ten fields under their JSON names: the status as text, the others as variants."""
-    variants = ", ".join(f"{field.json_name}: variant" for field in _TYPED_FIELDS)
-    return json_values.parse_object(payload, f"struct<{variants}, {_STATUS.json_name}: string>")
+    """The ten fields under their JSON names, each as it is written; null for what is no object."""
 
+    def pick(parsed: Column) -> Column:
+        fields = {name: json_values.member(parsed, name) for name in PAYLOAD_FIELDS}
+        return F.when(parsed.isNotNull(), named_struct(**fields))
 
-def same_shape(payload: Column) -> Column:
-    """A payload with the same field names and JSON kinds; one and the same for most payloads."""
-    blanks = {
-        field.json_name: 0 if isinstance(field.data_type, T.NumericType) else ""
+    return let(json_values.parse_object(payload), pick)
+
+
+def shape_of(payload: Column) -> Column:
+    """The ``name`` and JSON ``kind`` of each member; for the usual layout, known without parsing."""
+    usual = [
+        named_struct(
+            name=F.lit(field.json_name),
+            kind=F.lit("number" if isinstance(field.data_type, T.NumericType) else "string"),
+        )
         for field in ORDERS.fields
-    }
+    ]
     is_plain = has_usual_layout(payload) & ~payload.cast("string").contains("null")
-    return F.when(is_plain, json.dumps(blanks).encode()).otherwise(payload)
+    return F.when(is_plain, F.array(*usual)).otherwise(json_values.member_kinds(payload))
 
 
 def is_too_long(status: Column) -> Column:
@@ -134,8 +140,7 @@ def is_too_long(status: Column) -> Column:
 
 def _reason(payload: Column, fields: Column, order: Column) -> Column:
     unreadable = (
-        order[field.name].isNull() & json_values.is_given(fields[field.json_name])
-        for field in _TYPED_FIELDS
+        order[field.name].isNull() & fields[field.json_name].isNotNull() for field in _TYPED_FIELDS
     )
     return (
         F.when(payload.isNull() | (F.length(payload) == 0), EMPTY)

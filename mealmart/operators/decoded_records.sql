@@ -5,11 +5,12 @@ WITH typed AS (
            CASE WHEN kind IN ('BIGINT', 'UBIGINT') THEN try_cast(text AS BIGINT) END AS whole,
            CASE WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 THEN try_cast(text AS DECIMAL(8, 2)) END AS money,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?')
+           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?')
                 THEN try_cast(text AS TIMESTAMP)
                 WHEN regexp_full_match(
-                    text, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
-                THEN make_timestamp(epoch_us(try_cast(text AS TIMESTAMPTZ)))
+                    text, '\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)')
+                THEN make_timestamp(epoch_us(try_cast(
+                    regexp_replace(text, '(T..:..)([^:])', '\1:00\2') AS TIMESTAMPTZ)))
                 WHEN whole BETWEEN -62135596800 AND 253402300799
                 THEN make_timestamp(whole * 1000000) END AS moment
     FROM payload_members

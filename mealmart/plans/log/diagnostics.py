@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealmart.functions import json_values, payloads, times
+from mealmart.functions import payloads, times
 from mealmart.functions.structs import named_struct
 from mealmart.operators import codec, lateness
 from mealmart.schemas import ARRIVAL_ORDER
@@ -112,15 +112,15 @@ def clock_skew_losses(
 def field_drift(records: DataFrame) -> DataFrame:
     """Every top-level field name and JSON kind that senders have used, how often and when.
 
-    Payloads of the usual shape are counted together first, so only the others are parsed.
+    Payloads are reduced to their shapes where they lie, and only counts per shape are shuffled.
     """
-    shapes = records.groupBy(payloads.same_shape(F.col("payload")).alias("shape")).agg(
+    shapes = records.groupBy(payloads.shape_of(F.col("payload")).alias("shape")).agg(
         F.count("*").alias("records"),
         F.min("arrival_ts").alias("first"),
         F.max("arrival_ts").alias("last"),
     )
     return (
-        shapes.select("*", F.inline(json_values.member_kinds(F.col("shape"))))
+        shapes.select("*", F.inline("shape"))
         .groupBy(F.col("name").alias("field_name"), F.col("kind").alias("value_kind"))
         .agg(
             F.col("name").isin(*payloads.PAYLOAD_FIELDS).alias("in_schema"),

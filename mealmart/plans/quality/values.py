@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mealmart.functions import payloads
+from mealmart.functions import json_values, payloads
 from mealmart.functions.numbers import whole_digits
 from mealmart.functions.orders import order_day
 from mealmart.functions.structs import fan_out, named_struct
@@ -42,7 +42,7 @@ def wide_payload_values(records: DataFrame) -> DataFrame:
         F.col("sequence_number").alias("source_position"),
         fan_out(payloads.untyped_fields(payload)),
     )
-    texts = [(field, F.col(field.json_name).try_cast("string")) for field in ORDERS.fields]
+    texts = [(field, json_values.text_of(F.col(field.json_name))) for field in ORDERS.fields]
     return _too_wide(placed, RECORD_LOG, texts)
 
 

@@ -16,6 +16,7 @@ from mealmart.functions import payloads
 from mealmart.functions.numbers import whole_digits
 from mealmart.operators import codec
 from mealmart.plans.log.diagnostics import field_drift
+from mealmart.plans.quality.values import wide_payload_values
 from mealmart.schemas import ORDERS, RECORD_SCHEMA
 from mealmart.sources.inputs import Inputs
 from tests.awkward_data import DAYLIGHT_GAP
@@ -47,6 +48,13 @@ FIELD_CASES = [
     ("OrderValue", "999999.994", Decimal("999999.99")),
     ("OrderValue", "999999.995", UNREADABLE),
     ("OrderValue", "1e400", UNREADABLE),
+    ("OrderValue", "10.004" + "9" * 40, Decimal("10.00")),
+    ("OrderValue", '"1e00001"', Decimal("10.00")),
+    ("OrderValue", "-25" + "0" * 1200 + "e-1203", Decimal("-0.03")),
+    ("OrderValue", "7e-" + "9" * 30, Decimal("0.00")),
+    ("OrderValue", "0e" + "9" * 30, Decimal("0.00")),
+    ("OrderValue", "9" * 1200, UNREADABLE),
+    ("TipAmount", '{"a":1,"a":2}', UNREADABLE),
     ("OrderValue", '"1,000"', UNREADABLE),
     ("OrderValue", '""', UNREADABLE),
     ("OrderValue", '"NaN"', UNREADABLE),
@@ -56,6 +64,8 @@ FIELD_CASES = [
     ("OrderDate", '"2024-03-10T08:00:00+05:30"', DAYLIGHT_GAP),
     ("OrderDate", '"2024-03-09T22:30:00-0400"', DAYLIGHT_GAP),
     ("OrderDate", '"2024-03-10T02:30:00.1234567"', DAYLIGHT_GAP.replace(microsecond=123456)),
+    ("OrderDate", '"2024-03-10T02:30"', DAYLIGHT_GAP),
+    ("OrderDate", '"2024-03-10T03:30+01:00"', DAYLIGHT_GAP),
     ("OrderDate", "1710037800", DAYLIGHT_GAP),
     ("OrderDate", "-1", datetime(1969, 12, 31, 23, 59, 59)),
     ("OrderDate", "9223372036854775807", UNREADABLE),
@@ -65,7 +75,12 @@ FIELD_CASES = [
     ("OrderDate", '"yesterday"', UNREADABLE),
     ("OrderStatus", '" Livr\\u00e9e "', " Livrée "),
     ("OrderStatus", '""', ""),
+    ("OrderStatus", '"null"', "null"),
     ("OrderStatus", "12", "12"),
+    ("OrderStatus", "1.50", "1.50"),
+    ("OrderStatus", "1e2", "1e2"),
+    ("OrderStatus", "12345678901234567890.123", "12345678901234567890.123"),
+    ("OrderStatus", '[ "é,]", {} ]', '[ "é,]", {} ]'),
     ("OrderStatus", '{"code":[1,true]}', '{"code":[1,true]}'),
 ]
 
@@ -83,6 +98,13 @@ REASON_CASES = {
     b'{"OrderID": 1, "TipAmount": NaN}': "not_object",
     b'{"OrderID": 1, "Note": "\xff"}': "not_object",
     b'{"OrderID": 1, "OrderStatus": "a\t,"Note": 1}': "not_object",
+    b'{"OrderID": 1, "Extra": [1 2]}': "not_object",
+    b'{"OrderID": 1, "Extra": [{"a": 1]}}': "not_object",
+    b'{"OrderID": 1, "Extra": [1,]}': "not_object",
+    b'{"OrderID": 1, "Extra": ["]}': "not_object",
+    b'{"OrderID": 1, "Extra": ' + b"9" * 1200 + b"}": None,
+    b'{"Extra": ' + b'[{"a":' * 1100 + b"1" + b"}]" * 1100 + b', "OrderID": 1}': None,
+    b'{"Extra": [' + b'"a\\n", ' * 9000 + b'1], "OrderID": 1}': None,
     b'{"OrderID": "1"}': "unreadable_field",
     b"{}": "no_order_id",
     b'{"orderid": 1, "Device": {"OrderID": 1}}': "no_order_id",
@@ -92,6 +114,10 @@ REASON_CASES = {
 }
 
 
+def short_id(value: object) -> str:
+    return "unreadable" if value is UNREADABLE else ascii(value)[:40]
+
+
 def field_payload(name: str, text: str) -> bytes:
     return f'{{"OrderID": 1, "{name}": {text}, "RiderID": 3}}'.encode()
 
@@ -103,7 +129,7 @@ def decoded(spark) -> dict:
     return {bytes(row.payload): row for row in codec.decode(records).collect()}
 
 
-@pytest.mark.parametrize(("name", "text", "expected"), FIELD_CASES)
+@pytest.mark.parametrize(("name", "text", "expected"), FIELD_CASES, ids=short_id)
 def test_a_field_is_read_strictly_and_the_others_survive(decoded, name, text, expected):
     row = decoded[field_payload(name, text)]
     column = next(field.name for field in ORDERS.fields if field.json_name == name)
@@ -112,7 +138,7 @@ def test_a_field_is_read_strictly_and_the_others_survive(decoded, name, text, ex
     assert (row.order_id, row.rider_id) == (1, 3)
 
 
-@pytest.mark.parametrize(("payload", "reason"), REASON_CASES.items())
+@pytest.mark.parametrize(("payload", "reason"), REASON_CASES.items(), ids=short_id)
 def test_an_invalid_payload_gets_its_reason(decoded, payload, reason):
     row = decoded[payload]
     assert row.reason == reason
@@ -147,6 +173,28 @@ def test_damaged_payloads_are_judged_as_the_sql_judges_them(spark, tmp_path):
     assert_same_rows(judged.select(columns), expected)
 
 
+def test_damaged_nesting_is_judged_as_a_strict_parser_judges_it(spark):
+    draw = random.Random(5)
+    intact = json.dumps({"Extra": [1, {"a": [[], "b,]"], "c": {}}, [None, 2.5]], "OrderID": 4021})
+
+    def damaged(text: str) -> str:
+        start, splinter = draw.randrange(len(text)), draw.choice([*'01-.:,"{}[] \\', ""])
+        return text[:start] + splinter + text[start + draw.randrange(3) :]
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = {damaged(draw.choice([intact, damaged(intact)])) for _ in range(10_000)}
+    judged = codec.decode(frame(spark, (record(text.encode()) for text in texts), RECORD_SCHEMA))
+    assert_same_rows(
+        judged.selectExpr("string(payload)", "NOT reason <=> 'not_object'"),
+        [(text, is_object(text)) for text in texts],
+    )
+
+
 IDS = st.none() | st.integers(-(2**63), 2**63 - 1)
 MONEY = st.none() | st.decimals("-999999.99", "999999.99", places=2)
 ANY_ORDER = st.tuples(
@@ -169,7 +217,7 @@ def test_a_payload_is_parsed_once_however_it_is_filtered(spark, awkward_dir, cap
     orders = codec.valid_orders(Inputs(spark, awkward_dir).records)
     orders.where("order_status = 'Delivered' AND shard_id = 'shard-1'").explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("from_json") == 1
+    assert plan.count(".isValid") == 1
     assert "EqualTo(shard_id,shard-1)" in plan
 
 
@@ -191,6 +239,8 @@ def test_whole_digits_are_counted_after_rounding_at_any_width(spark):
         "-0099.949999": 2,
         "9.995e1": 3,
         "1e60": 61,
+        "1e10000": 10_001,
+        "1e" + "9" * 30: 2**31 - 1,
         "9" * 50 + ".96": 51,
         ".96": 1,
         "0.0996": 0,
@@ -199,3 +249,9 @@ def test_whole_digits_are_counted_after_rounding_at_any_width(spark):
     }
     texts = frame(spark, [(text,) for text in expected], "text string")
     assert dict(rows_of(texts.select("text", whole_digits(F.col("text"), F.lit(1))))) == expected
+
+
+def test_huge_amounts_are_measured_exactly(spark):
+    contents = [field_payload("OrderValue", text) for text in ("1e400", "9" * 40, '"1e10000"')]
+    found = wide_payload_values(frame(spark, map(record, contents), RECORD_SCHEMA))
+    assert_same_rows(found.select("found_width"), [(401,), (40,), (10_001,)])
