@@ -21,11 +21,6 @@ def id_bits(column: str) -> Column:
     return F.expr(f"bit_or(shiftleft(1L, int(`{column}` & 63)))")
 
 
-def has_id(bits: str, column: str) -> Column:
-    """Whether the id's bit is set in the bits of its word; a null word holds no ids."""
-    return F.expr(f"bit_get(`{bits}`, int(`{column}` & 63)) <=> 1")
-
-
 def count_bits(column: str) -> Column:
     """An aggregate over words: how many ids they hold."""
     return F.zeroifnull(F.sum(F.bit_count(column)))

@@ -68,8 +68,3 @@ def seconds_between(start: Column, end: Column) -> Column:
 def in_utc(timestamp: Column) -> Column:
     """The zone-less UTC reading of a timestamp that has a zone."""
     return period_start(F.unix_micros(timestamp), MICROSECOND)
-
-
-def as_utc_instant(timestamp: Column) -> Column:
-    """Give a zone-less UTC time its zone back, as watermarks require."""
-    return F.timestamp_micros(epoch_micros(timestamp))

@@ -7,6 +7,7 @@ that the job watches. That bounds the size of a batch, and the work that a failu
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mealmart.functions import times
+from mealmart.schemas import ARRIVAL_ORDER
 from mealmart.session import default_settings
 from mealmart.sources.inputs import RECORD_LOG, Inputs
 from mealmart.sources.parquet import write_parquet
@@ -29,33 +31,31 @@ from mealmart.streaming.job import StreamJob
 PORTION_BYTES_PER_CORE = 256 << 20
 BACK_TO_BACK = timedelta(0)
 
+_SMALLEST_FILE_BYTES = 128 << 10
+
 
 class ArchiveFeed:
-    """A data folder's record log, cut into equal spans of arrival time and also at ``cuts``.
+    """A data folder's record log, cut into ``portions`` of equally many records and at ``cuts``.
 
-    There are as many portions as the log's size calls for, but at least ``min_portions``.
+    By default there are as many portions as the log's size calls for, and at least two in all.
     """
 
     def __init__(
-        self, inputs: Inputs, min_portions: int = 2, cuts: Sequence[datetime] = ()
+        self, inputs: Inputs, portions: int | None = None, cuts: Sequence[datetime] = ()
     ) -> None:
         self._spark = inputs.spark
-        portion_bytes = PORTION_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-        by_size = ceil(inputs.location(RECORD_LOG).size() / portion_bytes)
-        portions = max(by_size, min_portions - len(cuts), 1)
-        first, last = inputs.records.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
-        self._first = first or times.EPOCH
-        self._span = ((last or times.EPOCH) - self._first) // portions + times.MICROSECOND
         self._cuts = cuts
+        size, cores = inputs.location(RECORD_LOG).size(), self._spark.sparkContext.defaultParallelism
+        portions = portions or max(ceil(size / (PORTION_BYTES_PER_CORE * cores)), 2 - len(cuts), 1)
+        self._borders = sorted({*_arrival_quantiles(inputs.records, portions), *cuts})
 
-        arrival = F.col("arrival_ts")
-        elapsed = arrival - times.instant(self._first)
-        portion = F.call_function("div", elapsed, times.interval(self._span))
-        for cut in cuts:
-            portion += (arrival >= times.instant(cut)).cast("int")
+        borders = F.array(*map(times.instant, self._borders))
+        portion = F.size(F.filter(borders, lambda border: border <= F.col("arrival_ts")))
         folder = shared_folder(self._spark).temporary_child("feed")
         self._waiting, self._inbox = folder / "waiting", (folder / "inbox").create()
-        portioned = inputs.records_to_decode.withColumn("portion", portion)
+        files = min(portions * cores, size // _SMALLEST_FILE_BYTES + 1)
+        in_ranges = inputs.records.repartitionByRange(files, *ARRIVAL_ORDER)
+        portioned = in_ranges.withColumn("portion", portion)
         write_parquet(portioned, self._waiting.path, "portion", gather=False)
         numbers = [int(name.partition("=")[2]) for name in self._waiting.names("portion=")]
         self._pending = deque(sorted(numbers))
@@ -103,8 +103,7 @@ class ArchiveFeed:
             query.stop()
 
     def _portion_at(self, moment: datetime) -> int:
-        spans_before = max((moment - self._first) // self._span, 0)
-        return spans_before + sum(moment >= cut for cut in self._cuts)
+        return bisect_right(self._borders, moment)
 
 
 def run_over_archive(
@@ -114,3 +113,10 @@ def run_over_archive(
     job = job_type.private(spark, **arguments)
     ArchiveFeed(Inputs(spark, data_dir)).run(job)
     return job.read()
+
+
+def _arrival_quantiles(records: DataFrame, parts: int) -> list[datetime]:
+    if parts == 1:
+        return []
+    shares = [part / parts for part in range(1, parts)]
+    return records.agg(F.percentile_approx("arrival_ts", shares, 1000 * parts)).first()[0] or []

@@ -1,8 +1,8 @@
 """A standing ingest on Spark's own watermark and state store.
 
-This is the leaner of the two ingests: the work of a batch does not depend on how many came before.
-In exchange, what counts as late depends on where the clock cuts the batches, and which of a
-batch's records of one order is kept is left to Spark.
+This is the leaner of the two ingests: it is a single query. In exchange, what counts as late
+depends on where the clock cuts the batches, and which of a batch's
+records of one order is kept is left to Spark.
 """
 
 from __future__ import annotations
@@ -13,12 +13,13 @@ from itertools import chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from mealmart.functions import times
 from mealmart.operators import codec
 from mealmart.operators.lateness import ALLOWED_LATENESS
 from mealmart.schemas import ORDERS
-from mealmart.session import side_by_side
+from mealmart.session import default_settings, side_by_side
 from mealmart.sources.batch_table import BatchTable
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.warehouse import WarehouseTable
@@ -28,6 +29,12 @@ from mealmart.streaming.quarantine import Quarantine
 
 SALTS = 1024
 
+# Spark's watermark starts at 1970. Event times are moved so that even the year 1 lies after that.
+_EVENT_TIME_SHIFT = timedelta(days=720_000)
+# By default records are judged by the watermark of the batch before, to protect what one stateful
+# step holds back from the next. Deduplication holds nothing back, so the current one is safe.
+_CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+
 
 class WatermarkIngest(StreamJob):
     """Appends one on-time record per order to ``<target>/fact_orders``, exactly once.
@@ -62,7 +69,8 @@ class WatermarkIngest(StreamJob):
         deduplication without moving the watermark or using up its order id. Spark would send all
         copies of an order to one task, so a salted pass with short-lived state thins them first.
         """
-        event_time = F.when(codec.is_valid(), times.as_utc_instant(F.col("order_date")))
+        micros = times.epoch_micros(F.col("order_date")) + _EVENT_TIME_SHIFT // times.MICROSECOND
+        event_time = F.when(codec.is_valid(), F.timestamp_micros(micros))
         own_key = F.when(~codec.is_valid(), F.concat_ws(":", "shard_id", "sequence_number"))
         salt = F.pmod(F.xxhash64("sequence_number"), F.lit(SALTS))
         thinned = (
@@ -84,10 +92,14 @@ class WatermarkIngest(StreamJob):
         """The fact table."""
         return self._facts.read(ORDERS.schema)
 
+    def _launch(self, rows: DataFrame, trigger_interval: timedelta | None) -> StreamingQuery:
+        with default_settings(self.spark, _CURRENT_WATERMARK):
+            return super()._launch(rows, trigger_interval)
+
 
-def run_continuous_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_continuous_ingest(spark: SparkSession, data_dir: str, portions: int = 3) -> DataFrame:
     """Keep one ingest running on its five-second trigger while the log arrives in portions."""
-    feed = ArchiveFeed(Inputs(spark, data_dir), min_portions=3)
+    feed = ArchiveFeed(Inputs(spark, data_dir), portions)
     ingest = WatermarkIngest.private(spark)
     backlog = list(islice(feed.releases(), 1))
     query = feed.start(ingest, TRIGGER_INTERVAL)

@@ -8,21 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.operators import codec
-from mealmart.operators.dedup import last_per_order
-from mealmart.operators.frames import union_all
+from mealmart.operators.dedup import in_arrival_order, last_per_order
+from mealmart.operators.frames import no_rows, union_all
 from mealmart.operators.joins import lookup
 from mealmart.operators.totals import adding_up
-from mealmart.schemas import ARRIVAL_ORDER, ORDERS
-from mealmart.session import side_by_side
+from mealmart.schemas import ARRIVAL_ORDER, MONEY_TOTAL, ORDERS
+from mealmart.sources.change_log import ChangeLog
 from mealmart.sources.inputs import Inputs
-from mealmart.sources.versioned_table import VersionedTable
 from mealmart.streaming.archive import run_over_archive
 from mealmart.streaming.job import Batch, StreamJob
-from mealmart.streaming.state import KeyedMemory
-
-# Runs of this many consecutive order ids are dealt out in turn over this many partitions.
-IDS_PER_RUN = 1 << 16
-ID_BUCKETS = 1024
+from mealmart.streaming.second_stage import SecondStage, TwoStageJob
+from mealmart.streaming.state import CarriedRows
 
 _STATE_SCHEMA = (
     "order_id bigint, arrival_ts timestamp_ntz, shard_id string, sequence_number bigint, "
@@ -37,43 +33,44 @@ _BOARD_SCHEMA = (
 class StatusUpsert(StreamJob):
     """Merges each order's latest record into a fact table that starts as ``initial_orders``.
 
-    The table is partitioned by runs of order ids. Orders that change together were placed
-    together, so a batch rewrites few partitions. Each merged row remembers its record's arrival,
-    which keeps an older record from overwriting it even if batches come out of order.
+    A batch writes only the orders that it changes; see :class:`ChangeLog`. Each merged row
+    remembers its record's arrival, which keeps an older record from overwriting it even if batches
+    come out of order.
     """
 
     def __init__(
         self, spark: SparkSession, target: str, checkpoint: str, initial_orders: DataFrame
     ) -> None:
         super().__init__(spark, target, checkpoint)
-        self._table = VersionedTable(spark, target, partition_by="id_bucket")
-        if not self._table.exists():
-            no_arrival = F.lit(None).cast(
-                "struct<arrival_ts timestamp_ntz, shard_id string, sequence_number bigint>"
-            )
-            self._table.replace(_as_stored(initial_orders, F.lit("kept"), no_arrival))
+        no_arrival = F.lit(None).cast(
+            "struct<arrival_ts timestamp_ntz, shard_id string, sequence_number bigint>"
+        )
+        initial = _as_stored(initial_orders, F.lit("kept"), no_arrival)
+        self.table = ChangeLog(target, initial, _latest_wins)
 
     def process(self, batch: Batch) -> None:
         latest = last_per_order(batch.rows)
         changes = _as_stored(latest, F.lit("inserted"), F.struct(*ARRIVAL_ORDER))
-        self._table.merge(changes, _latest_wins, batch.key)
+        self.table.append(changes, batch.stream_id, batch.number)
 
     def read(self) -> DataFrame:
         """The fact table; ``merge_action`` says whether a row was kept, updated or inserted."""
-        return self._table.read().select(*ORDERS.columns, "merge_action")
+        return self.table.read().select(*ORDERS.columns, "merge_action")
 
 
-class StatusBoard(StreamJob):
+class StatusBoard(TwoStageJob):
     """Counts each restaurant's orders by their current status.
 
     When an order's state changes, its old state is subtracted from the board and the new one is
-    added, so a batch never revisits the orders that it does not mention.
+    added, so a batch reads and writes only what concerns its own orders. The states live in Spark's
+    state store. They enter it one batch late, which lets a batch ask for the old ones.
     """
 
     def __init__(self, spark: SparkSession, target: str, checkpoint: str) -> None:
         super().__init__(spark, target, checkpoint)
-        self._board = VersionedTable(spark, target).create_if_missing(_BOARD_SCHEMA)
-        self._states = KeyedMemory(spark, f"{checkpoint}/states", _STATE_SCHEMA, last_per_order)
+        self.table = ChangeLog(target, no_rows(spark, _BOARD_SCHEMA), _net_entries)
+        self._unsettled = CarriedRows(spark, f"{checkpoint}/unsettled", _STATE_SCHEMA)
+        self.second_stage = SecondStage(spark, f"{checkpoint}/states", _settled_states)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return codec.valid_orders(records).select(
@@ -82,20 +79,19 @@ class StatusBoard(StreamJob):
 
     def process(self, batch: Batch) -> None:
         latest = batch.cache(last_per_order(batch.rows))
-        old = batch.cache(self._states.recall(batch, latest))
-        new = batch.cache(last_per_order(latest.unionByName(old)))
-        changes = _board_entries(new, sign=1).unionByName(_board_entries(old, sign=-1))
-        board = adding_up("restaurant_id", "order_status")(self._board.read(), changes)
-        side_by_side(
-            self.spark,
-            [
-                partial(self._board.replace, board.where("order_count > 0"), batch.key),
-                partial(self._states.save, batch, new),
-            ],
-        )
+
+        def update_board(settled: DataFrame) -> None:
+            old = settled.join(latest, "order_id", "semi")
+            new = last_per_order(latest.unionByName(old))
+            changes = _net_entries(_board_entries(new, sign=1), _board_entries(old, sign=-1))
+            self.table.append(changes, batch.stream_id, batch.number)
+
+        asked = union_all([self._unsettled.before(batch), latest.select("order_id")])
+        carry = partial(self._unsettled.save, batch, latest)
+        self.second_stage.run(asked, batch, update_board, beforehand=[carry])
 
     def read(self) -> DataFrame:
-        return self._board.read().selectExpr(
+        return self.table.read().selectExpr(
             "restaurant_id",
             "order_status",
             "order_count",
@@ -119,13 +115,12 @@ def _as_stored(orders: DataFrame, action: Column, arrival: Column) -> DataFrame:
         *ORDERS.columns,
         action.alias("merge_action"),
         arrival.alias("arrival"),
-        F.expr(f"int(pmod(order_id DIV {IDS_PER_RUN}, {ID_BUCKETS})) AS id_bucket"),
     )
 
 
 def _latest_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Replace all rows of each changed id by the one with the latest arrival; none is oldest."""
-    changed_ids = changes.select("order_id")
+    changed_ids = changes.select("order_id").distinct()
     winners = (
         changes.unionByName(lookup(stored, changed_ids, "order_id", "semi"))
         .groupBy("order_id")
@@ -140,11 +135,24 @@ def _latest_wins(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([_as_stored(winners, action, F.col("arrival")), untouched])
 
 
+def _settled_states(rows: DataFrame) -> DataFrame:
+    """Each order's latest state. A row with nothing but an id changes none, and brings it out."""
+    state = F.when(F.isnotnull("arrival_ts"), in_arrival_order(rows))
+    latest = rows.groupBy("order_id").agg(F.max(state).alias("state"))
+    return latest.where("state IS NOT NULL").select("order_id", "state.*")
+
+
+def _net_entries(entries: DataFrame, more: DataFrame) -> DataFrame:
+    """Add up board entries, and drop the groups in which they cancel out."""
+    totals = adding_up("restaurant_id", "order_status")(entries, more)
+    return totals.where("order_count != 0 OR valued_orders != 0 OR total_value != 0")
+
+
 def _board_entries(states: DataFrame, sign: int) -> DataFrame:
     return states.select(
         "restaurant_id",
         "order_status",
-        F.lit(sign).alias("order_count"),
-        (F.isnotnull("order_value").cast("int") * sign).alias("valued_orders"),
-        (F.col("order_value") * sign).alias("total_value"),
+        F.lit(sign).cast("bigint").alias("order_count"),
+        (F.isnotnull("order_value").cast("bigint") * sign).alias("valued_orders"),
+        (F.zeroifnull("order_value") * sign).cast(MONEY_TOTAL).alias("total_value"),
     )

@@ -39,11 +39,10 @@ class OrderEnrichment(StreamJob):
     ) -> None:
         super().__init__(spark, target, checkpoint)
         self._table = BatchTable(spark, target)
-        # These are each dimension's leading columns, so the rest cannot change which row wins.
         self._details = [
-            current_rows(customers.select("customer_id", "customer_name")),
-            current_rows(restaurants.select("restaurant_id", "restaurant_name", "cuisine_type")),
-            current_rows(riders.select("rider_id", "rider_name", "rider_vehicle_type")),
+            current_rows(customers).select("customer_id", "customer_name"),
+            current_rows(restaurants).select("restaurant_id", "restaurant_name", "cuisine_type"),
+            current_rows(riders).select("rider_id", "rider_name", "rider_vehicle_type"),
         ]
 
     def transform(self, records: DataFrame) -> DataFrame:

@@ -61,6 +61,16 @@ class Batch:
         return rows
 
 
+def state_output(batch: Batch) -> DataFrame:
+    """The rows of a stateful query's batch, computed now and kept until the batch ends.
+
+    The state store advances only when the rows are computed, which a replay would skip. They come
+    in one part per state partition, however few they are. Regrouping them by id puts each order in
+    the same part again if a lost executor's work is redone.
+    """
+    return batch.cache(batch.rows.hint("rebalance", "order_id"))
+
+
 def start_query(
     rows: DataFrame,
     process: Callable[[Batch], None],
@@ -143,7 +153,7 @@ class StreamJob(ABC):
         """Start the job. It runs until stopped or, without a trigger interval, until caught up."""
         saved_start = Folder(self.spark, self.checkpoint) / "start_position"
         rows = self.transform(open_records(self.spark, source, start_at, saved_start))
-        return start_query(rows, self._handle, self.checkpoint, trigger_interval, self.output_mode)
+        return self._launch(rows, trigger_interval)
 
     def transform(self, records: DataFrame) -> DataFrame:
         """The streaming part of the job, whose result :meth:`process` receives in batches."""
@@ -157,12 +167,12 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it stands."""
 
+    def _launch(self, rows: DataFrame, trigger_interval: timedelta | None) -> StreamingQuery:
+        return start_query(rows, self._handle, self.checkpoint, trigger_interval, self.output_mode)
+
     def _handle(self, batch: Batch) -> None:
         if self.uses_state_store:
-            # The state store advances only when the rows are computed, which a replay would skip.
-            # They come in one part per state partition, however few they are. Regrouping them by
-            # id puts each order in the same part again if a lost executor's work is redone.
-            batch = replace(batch, rows=batch.cache(batch.rows.hint("rebalance", "order_id")))
+            batch = replace(batch, rows=state_output(batch))
         self.process(batch)
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from mealmart.functions import times
 from mealmart.functions.orders import is_delivered
 from mealmart.operators import codec
-from mealmart.operators.dedup import first_per_order
+from mealmart.operators.frames import union_all
 from mealmart.operators.joins import lookup
 from mealmart.schemas import ARRIVAL_ORDER, FINAL_STATUSES, ON_THE_WAY, OPEN_STATUSES
 from mealmart.session import side_by_side
 from mealmart.sources.batch_table import BatchTable
 from mealmart.streaming.archive import run_over_archive
 from mealmart.streaming.job import Batch, StreamJob
-from mealmart.streaming.state import CarriedRows, SeenIds, is_this_batch, sole_batch, stamped
+from mealmart.streaming.state import CarriedRows, first_records, is_this_batch, sole_batch, stamped
 
 LONGEST_RIDE = timedelta(hours=2)
 TIME_TO_FINISH = timedelta(minutes=80)
@@ -75,6 +75,9 @@ class StuckOrderAlerts(StreamJob):
     Only orders whose deadline lies ahead are carried from batch to batch.
     """
 
+    output_mode = "update"
+    uses_state_store = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -86,15 +89,15 @@ class StuckOrderAlerts(StreamJob):
         self._time_to_finish = time_to_finish
         self._alerts = BatchTable(spark, target)
         self._pending = CarriedRows(spark, f"{checkpoint}/pending", _ALERT_SCHEMA)
-        self._seen = SeenIds(spark, f"{checkpoint}/seen_ids")
 
     def transform(self, records: DataFrame) -> DataFrame:
+        """All valid records, and each order's first one once more with ``is_first`` set."""
         orders = codec.valid_orders(records)
-        return orders.select("order_id", *ARRIVAL_ORDER, "restaurant_id", "order_status")
+        orders = orders.select("order_id", *ARRIVAL_ORDER, "restaurant_id", "order_status")
+        return union_all([orders, first_records(orders).withColumn("is_first", F.lit(True))])
 
     def process(self, batch: Batch) -> None:
-        records = batch.cache(batch.rows)
-        new_orders = batch.cache(self._seen.unseen(batch, first_per_order(records), among=records))
+        records, new_orders = batch.rows, batch.rows.where("is_first")
         newly_watched = new_orders.where(F.col("order_status").isin(*OPEN_STATUSES)).select(
             "order_id",
             "restaurant_id",
@@ -110,7 +113,6 @@ class StuckOrderAlerts(StreamJob):
             [
                 partial(self._alerts.append, unfinished.where(overdue), batch.key),
                 partial(self._pending.save, batch, unfinished.where(~overdue)),
-                partial(self._seen.add, batch, new_orders),
             ],
         )
 

@@ -1,19 +1,15 @@
 """State that a job carries from one batch to the next.
 
-Spark's state store serves state per order that one aggregate can maintain; see
-:func:`first_records`. State that spans orders, or that the job must read back, is kept as Parquet
-in the checkpoint folder. A batch reads only what earlier batches wrote, so its replay sees exactly
-the state that its first attempt saw.
+State per order lives in Spark's state store; see :func:`first_records`. The little that spans
+orders, such as a clock or the open deadlines, is kept as Parquet in the checkpoint folder. A batch
+reads only what the one before wrote, so its replay sees exactly what its first attempt saw.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.functions.bitsets import has_id, id_bits, id_word
 from mealmart.operators.dedup import in_arrival_order
 from mealmart.operators.frames import no_rows
 from mealmart.sources.folders import Folder
@@ -21,7 +17,6 @@ from mealmart.streaming.job import Batch
 
 BATCH_TIME = "batch_time"
 RETAINED_BATCHES = 100
-MERGE_FAN_IN = 16
 
 
 def stamped(orders: DataFrame) -> DataFrame:
@@ -65,103 +60,21 @@ class CarriedRows:
         self._written: dict[int, Folder] = {}
 
     def before(self, batch: Batch) -> DataFrame:
-        """The state as the earlier batches left it."""
-        return self._read(batch, self._parts(batch.number))
+        """The rows that the previous batch saved."""
+        spark = batch.rows.sparkSession
+        if batch.number == 0:
+            return no_rows(spark, self._schema)
+        return spark.read.schema(self._schema).parquet(self._part(batch.number - 1).path)
 
     def save(self, batch: Batch, rows: DataFrame) -> None:
-        """Store the batch's state, and remove what this run wrote and no replay can need."""
+        """Store the batch's rows, and remove what this run wrote and no replay can need."""
         part = self._part(batch.number)
         if not part.exists():
             with part.draft() as draft:
                 rows.write.parquet(draft.path)
             self._written[batch.number] = part
-        horizon = max(batch.number - RETAINED_BATCHES, 0)
-        for number in self._written.keys() - set(self._parts(horizon)):
-            if number < horizon:
-                self._written.pop(number).discard()
-
-    def _parts(self, batch_count: int) -> list[int]:
-        """The batches whose saved rows make up the state after ``batch_count`` batches."""
-        return [batch_count - 1] if batch_count else []
+        if outdated := self._written.pop(batch.number - RETAINED_BATCHES, None):
+            outdated.discard()
 
     def _part(self, number: int) -> Folder:
         return self._folder / f"{number:010d}"
-
-    def _read(self, batch: Batch, numbers: list[int]) -> DataFrame:
-        spark = batch.rows.sparkSession
-        if not numbers:
-            return no_rows(spark, self._schema)
-        paths = [self._part(number).path for number in numbers]
-        return spark.read.schema(self._schema).parquet(*paths)
-
-
-class KeyedMemory(CarriedRows):
-    """Rows that pile up over all batches, looked up by their first column, an integer.
-
-    A batch saves only its own rows. Every 16th batch also absorbs the 15 parts before it, every
-    256th the 15 larger parts before those, and so on. The number of parts to consult thus grows
-    with the logarithm of the number of batches. ``condense`` reduces a key's rows to one.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        condense: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self._key = schema.split()[0]
-        self._condense = condense
-
-    def recall(self, batch: Batch, wanted: DataFrame) -> DataFrame:
-        """What earlier batches saved under the keys in ``wanted``, which should be cached.
-
-        Order ids are handed out in runs, so the keys' range lets the scan skip most of the past.
-        """
-        saved = self.before(batch)
-        if batch.number == 0:
-            return saved
-        lowest, highest = wanted.agg(F.min(self._key), F.max(self._key)).first()
-        nearby = saved.where(F.col(self._key).between(F.lit(lowest), F.lit(highest)))
-        return self._condense(nearby.join(wanted.select(self._key).distinct(), self._key, "semi"))
-
-    def save(self, batch: Batch, rows: DataFrame) -> None:
-        """Store the rows that this batch adds or changes, merging older parts when it is due."""
-        absorbed = sorted(set(self._parts(batch.number)) - set(self._parts(batch.number + 1)))
-        if absorbed:
-            merged = self._condense(rows.unionByName(self._read(batch, absorbed)))
-            rows = merged.repartitionByRange(self._key)
-        super().save(batch, rows.sortWithinPartitions(self._key))
-
-    def _parts(self, batch_count: int) -> list[int]:
-        parts, span = [], 1
-        while batch_count:
-            while batch_count % (span * MERGE_FAN_IN) == 0:
-                span *= MERGE_FAN_IN
-            parts.append(batch_count - 1)
-            batch_count -= span
-        return parts
-
-
-class SeenIds:
-    """The order ids that earlier batches added, kept exactly and for ever at one bit per id."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._words = KeyedMemory(spark, path, "word bigint, bits bigint", _merge_words)
-
-    def unseen(self, batch: Batch, orders: DataFrame, among: DataFrame) -> DataFrame:
-        """Those of ``orders``, one row per id, that are new. ``among`` is their cached source."""
-        word = id_word("order_id").alias("word")
-        known = self._words.recall(batch, among.select(word))
-        checked = orders.select("*", word).join(known, "word", "left")
-        return checked.where(~has_id("bits", "order_id")).select(orders.columns)
-
-    def add(self, batch: Batch, orders: DataFrame) -> None:
-        """Remember the ids of ``orders`` from the next batch on."""
-        words = orders.groupBy(id_word("order_id").alias("word"))
-        self._words.save(batch, words.agg(id_bits("order_id").alias("bits")))
-
-
-def _merge_words(words: DataFrame) -> DataFrame:
-    return words.groupBy("word").agg(F.bit_or("bits").alias("bits"))

@@ -17,7 +17,7 @@ from mealmart.streaming.continuous import WatermarkIngest, run_continuous_ingest
 from mealmart.streaming.drills import CrashingIngest
 from mealmart.streaming.ingest import AUDIT_COUNTS, OrderIngest, hourly_audit, start_ingest
 from mealmart.streaming.job import await_records, stop_cleanly
-from tests.builders import Stream, at, frame, order, record
+from tests.builders import Stream, at, frame, order, record, write_inputs
 from tests.comparison import assert_meets_specification, assert_same_rows, rows_of, specified_rows
 
 # A corrupted payload, made up for the tests.
@@ -67,12 +67,41 @@ def test_each_record_meets_its_fate_even_when_a_slot_spans_two_runs(stream):
 def test_batch_cuts_do_not_change_any_fate(spark, awkward_dir):
     inside_a_slot = datetime(2024, 9, 10, 19, 30, 2)
     ingest = OrderIngest.private(spark, audit=True)
-    ArchiveFeed(Inputs(spark, awkward_dir), min_portions=4, cuts=[inside_a_slot]).run(ingest)
+    ArchiveFeed(Inputs(spark, awkward_dir), portions=3, cuts=[inside_a_slot]).run(ingest)
     assert ingest.audit_log().select("batch_id").distinct().count() == 4
     assert_meets_specification(ingest.read(), "order_stream_ingest", awkward_dir)
     assert_meets_specification(hourly_audit(ingest.audit_log()), "ingest_audit", awkward_dir)
 
 
+def test_a_lagging_shards_record_is_judged_in_its_own_slot(stream):
+    stream.run(OrderIngest, *(record(order(n, order_date=at(n)), at(n)) for n in (0, 30, 60)))
+    late, punctual = order(1, order_date=at(-10)), order(2, order_date=at(1))
+    ingest = stream.run(OrderIngest, *(record(row, at(1), shard_id="b") for row in (late, punctual)))
+    assert ids(ingest.read()) == [0, 2, 30, 60]
+
+
+def test_a_batch_reads_only_the_state_of_its_own_ids(spark, stream):
+    ingest = OrderIngest(spark, *stream.paths)
+    query = ingest.start(stream.source, timedelta(0))
+    for order_ids in (range(2000), [0, 5000], range(2000, 4000), [1, 5001]):
+        stream.add(*(record(order(order_id)) for order_id in order_ids))
+        query.processAllAvailable()
+    batches = [one for one in ingest.second_stage.query.recentProgress if one.numInputRows]
+    query.stop()
+    reads = [one.stateOperators[0].customMetrics["rocksdbGetCount"] for one in batches]
+    assert reads[1] == reads[3] < 10
+    assert ingest.second_stage.query.awaitTermination(30)
+    assert ingest.read().count() == 4002
+
+
+def test_one_stray_arrival_does_not_unbalance_the_feed(spark, tmp_path):
+    records = [record(b"", at(minute)) for minute in [-9_000_000, *range(399)]]
+    feed = ArchiveFeed(Inputs(spark, write_inputs(tmp_path, order_records=records)), portions=4)
+    inbox = feed.source.options["path"]
+    sizes = [spark.read.parquet(f"{inbox}/portion-{number}").count() for number in feed.releases()]
+    assert sizes == pytest.approx([100] * 4, abs=2)
+
+
 def test_a_failed_write_fails_the_job_and_is_made_up_for(stream, monkeypatch):
     append = BatchTable.append
 
@@ -153,6 +182,17 @@ def test_the_watermark_ingest_drops_late_and_repeated_orders(stream, forget_ids,
     assert_same_rows(ingest.quarantine.read().select("reason"), [("status_too_long",)])
 
 
+def test_a_running_watermark_ingest_keeps_old_dates_and_is_never_a_batch_behind(spark, stream):
+    ingest = WatermarkIngest(spark, *stream.paths)
+    query = ingest.start(stream.source, timedelta(0))
+    ancient = [order(1, order_date=datetime(1970, 1, 1)), order(2, order_date=datetime(1901, 1, 1))]
+    for orders in ([*ancient, order(3)], [order(4, order_date=at(-10)), order(5, order_date=at(-9))]):
+        stream.add(*map(record, orders))
+        query.processAllAvailable()
+    query.stop()
+    assert ids(ingest.read()) == [1, 2, 3, 5]
+
+
 def test_the_continuous_ingest_keeps_every_order_that_had_a_safe_record(spark, awkward_dir):
     facts = rows_of(run_continuous_ingest(spark, awkward_dir))
     in_arrival_order = specified_rows("valid_records", awkward_dir).sort_by("arrival_no")

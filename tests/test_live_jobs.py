@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from contextlib import ExitStack
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -12,14 +11,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from mealmart.schemas import CUSTOMERS, RESTAURANTS, RIDERS
 from mealmart.session import side_by_side
 from mealmart.sources.inputs import Inputs
-from mealmart.streaming import state
 from mealmart.streaming.archive import ArchiveFeed
 from mealmart.streaming.current_status import StatusBoard, StatusUpsert
 from mealmart.streaming.enrichment import OrderEnrichment
 from mealmart.streaming.heavy_hitters import HeavyRestaurants, run_stream_heavy_restaurants
-from mealmart.streaming.job import Batch
 from mealmart.streaming.journeys import RideTimes, StuckOrderAlerts
 from mealmart.streaming.live_reports import LiveDeliveryTimes, LiveOrderTrends, TrendingRestaurants
 from mealmart.streaming.quarantine import RecordScreening
@@ -150,13 +148,25 @@ def test_heavy_restaurants_of_the_sample_log(spark, sample_dir):
     assert_heavy_hitters(reported, Counter(valid.to_pylist()), share=0.001, error=0.00025)
 
 
-def test_seen_ids_are_merged_and_pruned_without_being_forgotten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(state, "MERGE_FAN_IN", 3)
-    monkeypatch.setattr(state, "RETAINED_BATCHES", 1)
-    ids = [(order_id,) for order_id in (0, 63, -1, 64, -64, 1, -65, 2**63 - 1, -(2**63), 62, 2)]
-    orders, seen = frame(spark, ids, "order_id bigint"), state.SeenIds(spark, str(tmp_path))
-    for number, added in enumerate(ids):
-        batch = Batch(frame(spark, [added], "order_id bigint"), number, "stream", ExitStack())
-        seen.add(batch, batch.rows)
-        assert_same_rows(seen.unseen(batch, orders, among=orders), ids[number:])
-    assert sorted(int(part.name) for part in tmp_path.glob("0*")) == [8, 9, 10]
+def test_the_stream_picks_the_same_rider_row_as_the_star_join(spark, tmp_path):
+    dimensions = {
+        "customers": frame(spark, [], CUSTOMERS.schema),
+        "restaurants": frame(spark, [], RESTAURANTS.schema),
+        "riders": frame(spark, [(3, "Ann", "1", "Van"), (3, "Ann", "2", "Bicycle")], RIDERS.schema),
+    }
+    enriched = Stream(spark, tmp_path).run(OrderEnrichment, record(order(1)), **dimensions)
+    assert enriched.read().first().rider_vehicle_type == "Van"
+
+
+@pytest.mark.parametrize(("job_type", "written"), [(StatusBoard, 2), (StatusUpsert, 1)])
+def test_a_batch_writes_only_what_it_changes(spark, tmp_path, job_type, written):
+    stream = Stream(spark, tmp_path)
+    arguments = {"initial_orders": frame(spark, [])} if job_type is StatusUpsert else {}
+    stream.run(job_type, *(record(order(key, restaurant_id=key)) for key in range(50)), **arguments)
+    change = record(order(7, restaurant_id=7, order_status="Cancelled"), at(1))
+    job = stream.run(job_type, change, **arguments)
+    assert spark.read.parquet(f"{job.target}/changes/batch=*1").count() == written
+    before = job.read().collect()
+    job.table.compact()
+    assert len(before) == 50
+    assert_same_rows(job.read(), before)

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from mealmart.operators.totals import adding_up
+from mealmart.sources import change_log
 from mealmart.sources.batch_table import BatchTable
 from mealmart.sources.folders import Folder
 from mealmart.sources.versioned_table import VersionedTable
@@ -71,6 +72,15 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_the_other_change(sp
     assert_same_rows(VersionedTable(spark, str(tmp_path)).read(), [(1, 1)])
 
 
+def test_a_change_log_compacts_itself_and_takes_each_batch_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "COMPACTION_INTERVAL", 2)
+    table = change_log.ChangeLog(str(tmp_path), frame(spark, [(1, 100)], SCHEMA), adding_up("part"))
+    for stream, number in [*(("b", number) for number in (0, 1, 1, 2, 3, 0, 4, 4)), ("a", 0)]:
+        table.append(frame(spark, [(1, 1)], SCHEMA), stream, number)
+    assert_same_rows(table.read(), [(1, 106)])
+    assert len(list(tmp_path.glob("changes/batch=*"))) == 4
+
+
 def test_of_two_simultaneous_drafts_only_the_first_is_published(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "contested"))
     with pytest.raises(FileExistsError), folder.draft() as slow:
