@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from mealmart.functions.orders import order_day, order_month
 from mealmart.models.evaluation import report_quality, risk_quality
 from mealmart.models.regression import Regression, clamped
+from mealmart.models.releases import latest_release, new_release, read_results, write_results
 from mealmart.operators.frames import with_values
 from mealmart.operators.star import smallest_values
 from mealmart.sources.inputs import Inputs
-from mealmart.sources.versioned_table import publish
 from mealmart.sources.workspace import output_path
 
 PREDICTED_MONTH = date(2024, 8, 1)
@@ -58,18 +58,20 @@ def predict_churn(
 ) -> DataFrame:
     """Learn from who went quiet in the month before, and give each customer a risk for ``month``.
 
-    The model, its predictions and their quality are stored under ``target``.
+    The model, its predictions and their quality become a new release under ``target``.
     """
     month = month.replace(day=1)
     month_before = (month - timedelta(days=1)).replace(day=1)
     examples = customer_snapshot(orders, customers, month_before)
-    CHURN.train(examples.withColumnRenamed("churned", "label"), f"{target}/model")
     current = customer_snapshot(orders, customers, month)
-    scored = CHURN.score(current, f"{target}/model", "churn_risk")
-    scored = scored.select("customer_id", "past_orders", "churned", "churn_risk")
-    scored = publish(scored, f"{target}/predictions")
-    report_quality(orders.sparkSession, target, risk_quality(scored, "churn_risk", "churned"))
-    return scored
+    with new_release(orders.sparkSession, target) as release:
+        model = (release / "model").path
+        CHURN.train(examples.withColumnRenamed("churned", "label"), model)
+        scored = CHURN.score(current, model, "churn_risk")
+        scored = scored.select("customer_id", "past_orders", "churned", "churn_risk")
+        scored = write_results(release, scored)
+        report_quality(release, risk_quality(scored, "churn_risk", "churned"))
+    return read_results(latest_release(orders.sparkSession, target))
 
 
 def run_customer_churn_model(

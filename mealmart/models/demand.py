@@ -4,22 +4,24 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
 from mealmart.functions.orders import order_hour
 from mealmart.models.evaluation import report_quality
+from mealmart.models.releases import latest_release, new_release, read_results, write_results
 from mealmart.operators.frames import with_values
 from mealmart.operators.star import with_cuisine
 from mealmart.sources.inputs import Inputs
-from mealmart.sources.versioned_table import publish
 from mealmart.sources.workspace import materialize, output_path
 
 FORECAST_START = datetime(2024, 8, 25)
 HOURS_PER_WEEK = 168
-LEVEL_WEEKS = 4
-PATTERN_WEEKS = 12
+BASELINE_WEEKS = 4
+# All history counts, but a week weighs half as much as one that is this many weeks newer.
+LEVEL_HALF_LIFE = 2
+PATTERN_HALF_LIFE = 12
 # A cuisine's own weekly pattern counts as much as the common one once it has this many orders.
 PATTERN_PRIOR_ORDERS = 5000
 
@@ -27,9 +29,10 @@ PATTERN_PRIOR_ORDERS = 5000
 def forecast_demand(orders: DataFrame, restaurants: DataFrame, start: datetime) -> DataFrame:
     """Per cuisine and hour of the week from ``start``: actual, forecast and baseline orders.
 
-    The forecast spreads the cuisine's recent weekly volume over the week by its usual pattern. A
-    small cuisine borrows the pattern of all cuisines together. The baseline spreads the same volume
-    evenly. Only orders from before ``start``, a full hour, inform either.
+    The forecast spreads the cuisine's weekly volume over the week by its usual pattern, both
+    averaged over all earlier weeks with fading weights. A small cuisine borrows the pattern of all
+    cuisines together. The baseline spreads the last four weeks' volume evenly. Only orders from
+    before ``start``, a full hour, inform either.
     """
     if start != start.replace(minute=0, second=0, microsecond=0):
         raise ValueError(f"a forecast starts on the hour, not at {start}")
@@ -38,18 +41,26 @@ def forecast_demand(orders: DataFrame, restaurants: DataFrame, start: datetime)
     classified = with_values(with_cuisine(orders, restaurants), "cuisine", "order_date")
     hourly = materialize(classified.groupBy("cuisine", hour).count(), "hourly-orders")
 
-    past = hourly.where("hour < 0").withColumn("weeks_ago", -F.col("hour") / HOURS_PER_WEEK)
+    weeks_ago = F.ceil(-F.col("hour") / HOURS_PER_WEEK)
+    past = hourly.where("hour < 0").withColumn("weeks_ago", weeks_ago)
+
+    def faded(half_life: int) -> Column:
+        return F.sum(F.col("count") * F.pow(0.5, (F.col("weeks_ago") - 1) / half_life))
+
+    # The weights of all weeks since a cuisine's first order, those without orders included.
+    decay = 0.5 ** (1 / LEVEL_HALF_LIFE)
+    all_weeks = (1 - F.pow(decay, F.max("weeks_ago"))) / (1 - decay)
     volumes = past.groupBy("cuisine").agg(
-        F.expr(f"sum(if(weeks_ago <= {LEVEL_WEEKS}, count, 0)) / {LEVEL_WEEKS} AS weekly_orders"),
-        F.expr(f"sum(if(weeks_ago <= {PATTERN_WEEKS}, count, 0)) AS own_total"),
+        (faded(LEVEL_HALF_LIFE) / all_weeks).alias("weekly_orders"),
+        faded(PATTERN_HALF_LIFE).alias("own_total"),
+        F.expr(f"sum(if(weeks_ago <= {BASELINE_WEEKS}, count, 0)) AS recent_orders"),
     )
-    own_pattern = (
-        past.where(F.col("weeks_ago") <= PATTERN_WEEKS)
-        .groupBy("cuisine", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("hour"))
-        .agg(F.sum("count").alias("own"))
+    own_pattern = past.groupBy("cuisine", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("hour")).agg(
+        faded(PATTERN_HALF_LIFE).alias("own")
     )
     common_pattern = own_pattern.groupBy("hour").agg(F.sum("own").alias("common"))
-    common_share = F.zeroifnull(F.col("common") / volumes.select(F.sum("own_total")).scalar())
+    common_total = volumes.select(F.sum("own_total")).scalar()
+    common_share = F.zeroifnull(F.try_divide("common", common_total))
     blended = F.zeroifnull("own") + common_share * PATTERN_PRIOR_ORDERS
     share = blended / (F.col("own_total") + PATTERN_PRIOR_ORDERS)
     return (
@@ -62,7 +73,7 @@ def forecast_demand(orders: DataFrame, restaurants: DataFrame, start: datetime)
             (first_hour + one_hour * F.col("hour")).alias("hour_start"),
             F.zeroifnull("count").alias("actual_orders"),
             (F.col("weekly_orders") * share).alias("forecast_orders"),
-            (F.col("weekly_orders") / HOURS_PER_WEEK).alias("baseline_orders"),
+            (F.col("recent_orders") / (BASELINE_WEEKS * HOURS_PER_WEEK)).alias("baseline_orders"),
         )
     )
 
@@ -74,10 +85,10 @@ def run_demand_forecast(
     inputs = Inputs(spark, data_dir)
     target = target or output_path(spark, "demand-forecast")
     forecast = forecast_demand(inputs.orders, inputs.restaurants, start)
-    forecast = publish(forecast, f"{target}/forecast")
-    errors = forecast.selectExpr(
-        "sum(pow(actual_orders - forecast_orders, 2)) AS squared_error",
-        "sum(pow(actual_orders - baseline_orders, 2)) AS baseline_error",
-    )
-    report_quality(spark, target, errors.first().asDict())
-    return forecast.drop("baseline_orders")
+    with new_release(spark, target) as release:
+        errors = write_results(release, forecast).selectExpr(
+            "sum(pow(actual_orders - forecast_orders, 2)) AS squared_error",
+            "sum(pow(actual_orders - baseline_orders, 2)) AS baseline_error",
+        )
+        report_quality(release, errors.first().asDict())
+    return read_results(latest_release(spark, target)).drop("baseline_orders")

@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mealmart.sources.folders import Folder
 
-RISK_STEPS = 10_000
 QUALITY_FILE = "quality.json"
 
 Quality = Mapping[str, float | None]
@@ -19,26 +19,15 @@ _log = logging.getLogger(__name__)
 
 
 def risk_quality(scored: DataFrame, risk: str, outcome: str) -> Quality:
-    """How well a risk ranks (area under the ROC curve) and how well it matches the true share.
-
-    Risks are counted in ``RISK_STEPS`` bins, so the curve is drawn without sorting the rows.
-    """
-    bins = scored.groupBy(F.floor(F.col(risk) * RISK_STEPS).alias("bin")).agg(
-        F.count_if(outcome).cast("double").alias("positives"),
-        F.count_if(~F.col(outcome)).cast("double").alias("negatives"),
-        F.sum(risk).alias("risk"),
-    )
-    outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
-    quality = bins.withColumn("outranked", outranked).selectExpr(
-        "bigint(sum(positives + negatives)) AS test_rows",
-        "try_divide(sum(positives * outranked), sum(positives) * sum(negatives)) AS area_under_roc",
-        "sum(risk) / sum(positives + negatives) AS mean_risk",
-        "sum(positives) / sum(positives + negatives) AS true_share",
-    )
-    return quality.first().asDict()
-
-
-def report_quality(spark: SparkSession, target: str, quality: Quality) -> None:
-    """Log the figures and store them in ``<target>/quality.json``."""
-    _log.info("quality of %s: %s", target, dict(quality))
-    Folder(spark, target).write_json(QUALITY_FILE, dict(quality))
+    """How well a risk ranks (exact area under the ROC curve) and how it matches the true share."""
+    pairs = scored.select(F.col(risk).alias("risk"), F.col(outcome).cast("double").alias("label"))
+    rows, mean_risk, share = pairs.agg(F.count("*"), F.avg("risk"), F.avg("label")).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    area = evaluator.evaluate(pairs) if rows and 0 < share < 1 else None
+    return {"test_rows": rows, "area_under_roc": area, "mean_risk": mean_risk, "true_share": share}
+
+
+def report_quality(release: Folder, quality: Quality) -> None:
+    """Log the figures and store them in the release's ``quality.json``."""
+    _log.info("model quality: %s", dict(quality))
+    release.write_json(QUALITY_FILE, dict(quality))

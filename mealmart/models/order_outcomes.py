@@ -15,11 +15,11 @@ from mealmart.functions import times
 from mealmart.functions.orders import is_cancelled, is_delivered
 from mealmart.models.evaluation import Quality, report_quality, risk_quality
 from mealmart.models.regression import Regression, clamped
+from mealmart.models.releases import latest_release, new_release, read_results, write_results
 from mealmart.operators.frames import with_values
 from mealmart.operators.percentiles import minute_counts, minutes_percentile
 from mealmart.operators.star import attach, smallest_values
 from mealmart.sources.inputs import Inputs
-from mealmart.sources.versioned_table import publish
 from mealmart.sources.workspace import output_path
 
 TRAINED_BEFORE = datetime(2024, 8, 1)
@@ -54,18 +54,19 @@ def predict_delivery_times(
 ) -> DataFrame:
     """Train on the earlier deliveries and predict the later ones.
 
-    The model, its predictions and its error beside a baseline's are stored under ``target``.
+    The model, its predictions and its error beside a baseline's become a release under ``target``.
     """
     deliveries = with_values(orders, "delivery_time").where(is_delivered())
     examples = attach(deliveries, _restaurant_traits(restaurants), _rider_traits(riders))
     training, held_out = _split(examples, trained_before)
-    DELIVERY_TIME.train(training.withColumnRenamed("delivery_time", "label"), f"{target}/model")
-    scored = DELIVERY_TIME.score(held_out, f"{target}/model", "predicted_minutes")
-    scored = scored.select("order_id", "order_date", "delivery_time", "predicted_minutes")
-    scored = publish(scored, f"{target}/predictions")
-    quality = _errors(scored, _split(deliveries, trained_before)[0])
-    report_quality(orders.sparkSession, target, quality)
-    return scored
+    with new_release(orders.sparkSession, target) as release:
+        model = (release / "model").path
+        DELIVERY_TIME.train(training.withColumnRenamed("delivery_time", "label"), model)
+        scored = DELIVERY_TIME.score(held_out, model, "predicted_minutes")
+        scored = scored.select("order_id", "order_date", "delivery_time", "predicted_minutes")
+        scored = write_results(release, scored)
+        report_quality(release, _errors(scored, _split(deliveries, trained_before)[0]))
+    return read_results(latest_release(orders.sparkSession, target))
 
 
 def predict_cancellations(
@@ -76,16 +77,18 @@ def predict_cancellations(
 ) -> DataFrame:
     """Train on the earlier finished orders and give each later one its risk of cancellation.
 
-    The model, its predictions and their quality are stored under ``target``.
+    The model, its predictions and their quality become a release under ``target``.
     """
     finished = orders.where(is_delivered() | is_cancelled()).withColumn("cancelled", is_cancelled())
     training, held_out = _split(attach(finished, _restaurant_traits(restaurants)), trained_before)
-    CANCELLATION.train(training.withColumnRenamed("cancelled", "label"), f"{target}/model")
-    scored = CANCELLATION.score(held_out, f"{target}/model", "cancel_risk")
-    scored = scored.select("order_id", "order_date", "cancelled", "cancel_risk")
-    scored = publish(scored, f"{target}/predictions")
-    report_quality(orders.sparkSession, target, risk_quality(scored, "cancel_risk", "cancelled"))
-    return scored
+    with new_release(orders.sparkSession, target) as release:
+        model = (release / "model").path
+        CANCELLATION.train(training.withColumnRenamed("cancelled", "label"), model)
+        scored = CANCELLATION.score(held_out, model, "cancel_risk")
+        scored = scored.select("order_id", "order_date", "cancelled", "cancel_risk")
+        scored = write_results(release, scored)
+        report_quality(release, risk_quality(scored, "cancel_risk", "cancelled"))
+    return read_results(latest_release(orders.sparkSession, target))
 
 
 def run_delivery_time_model(

@@ -4,6 +4,10 @@ Two restaurants are neighbours if customers often go from one straight to the ot
 pair per visit, where comparing all of a customer's restaurants would cost their square. A customer
 is offered the neighbours of the restaurants they know, then, if those are too few, the most
 popular restaurants that are still new to them.
+
+A restaurant scores its strongest link with any that the customer knows. Every link can count, yet a
+chain's thousands need not be read for each customer: among a restaurant's links, best first, those
+beyond the customer's own restaurants plus a full list are beaten by a full list already.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mealmart.functions import times
 from mealmart.models.evaluation import Quality, report_quality
+from mealmart.models.releases import latest_release, new_release, read_results, write_results
 from mealmart.operators.frames import union_all, with_values
 from mealmart.operators.graphs import both_directions
 from mealmart.operators.joins import lookup
@@ -22,12 +27,10 @@ from mealmart.operators.ranking import top_per_group
 from mealmart.operators.running import chunk_by_range, sums_before
 from mealmart.plans.restaurants.switching import switches
 from mealmart.sources.inputs import Inputs
-from mealmart.sources.versioned_table import publish
 from mealmart.sources.workspace import materialize, output_path
 
 HISTORY_BEFORE = datetime(2024, 8, 1)
 PICKS = 10
-NEIGHBOURS = 10
 
 _PAIR = ["customer_id", "restaurant_id"]
 
@@ -47,12 +50,16 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each customer's untried restaurants by ``pick_rank``: all there are, up to ``picks``."""
-        known = self._tried.withColumnRenamed("restaurant_id", "source")
+        links = materialize(self._links(), "links")
+        degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
+        known = lookup(self._tried, self._breadths, "customer_id")
+        known = lookup(known.withColumnRenamed("restaurant_id", "source"), degrees, "source", "inner")
+        needed = F.least("degree", F.col("breadth") + self._picks)
+        places = known.withColumn("place", F.explode(F.sequence(F.lit(0), needed - 1)))
         suggested = (
-            lookup(known, materialize(self._neighbours(), "neighbours"), "source")
+            lookup(places, links, ["source", "place"])
             .groupBy("customer_id", F.col("target").alias("restaurant_id"))
-            .agg(F.sum("score").alias("score"))
-            .where("score IS NOT NULL")
+            .agg(F.max("score").alias("score"))
             .join(self._tried, _PAIR, "anti")
         )
         picks = materialize(self._best(suggested, F.desc("score"), "restaurant_id"), "picks")
@@ -85,17 +92,18 @@ class Recommender:
         )
         return counts.first().asDict()
 
-    def _neighbours(self) -> DataFrame:
-        """Each restaurant's closest neighbours, scored by switches per customer of its own."""
+    def _links(self) -> DataFrame:
+        """All links, scored by switches per customer of the source, with their ``place`` there."""
         links = (
             both_directions(switches(self._history))
             .groupBy("source", "target")
             .agg(F.sum("weight").alias("weight"))
         )
-        closest = top_per_group(links, ["source"], [F.desc("weight"), "target"], NEIGHBOURS)
-        # Whole millionths add up to the same score in any order, so ties always break alike.
-        score = "weight * 1000000 DIV customers AS score"
-        return closest.join(self._reach, "source").selectExpr("source", "target", score)
+        best_first = [F.desc("weight"), "target"]
+        chunked = chunk_by_range(links, ["source", *best_first])
+        placed = sums_before(chunked, ["source"], best_first, place=F.lit(1))
+        scored = lookup(placed, self._reach, "source")
+        return scored.selectExpr("source", "place", "target", "weight / customers AS score")
 
     def _popular(self, breadths: DataFrame) -> DataFrame:
         """For these customers, enough untried restaurants from the chart's top to fill a list."""
@@ -120,6 +128,7 @@ def run_restaurant_recommendations(
     target = target or output_path(spark, "recommendations")
     is_history = F.col("order_date") < times.instant(history_before)
     recommender = Recommender(orders.where(is_history))
-    picks = publish(recommender.recommend(), f"{target}/picks")
-    report_quality(spark, target, recommender.hits(picks, orders.where(~is_history)))
-    return picks
+    with new_release(spark, target) as release:
+        picks = write_results(release, recommender.recommend())
+        report_quality(release, recommender.hits(picks, orders.where(~is_history)))
+    return read_results(latest_release(spark, target))

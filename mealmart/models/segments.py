@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions.orders import is_delivered, ratio
+from mealmart.models.releases import latest_release, new_release
 from mealmart.operators.frames import with_values
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.workspace import materialize, output_path
@@ -34,15 +35,17 @@ def customer_habits(orders: DataFrame) -> DataFrame:
 
 
 def learn_segments(habits: DataFrame, path: str, count: int = SEGMENT_COUNT, seed: int = 0) -> None:
-    """Run k-means on the standardized habits, and save the scaling and the centres to ``path``."""
+    """Run k-means on the standardized habits, and release scaling and centres under ``path``."""
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True)
     clusters = KMeans(k=count, seed=seed, maxIter=50, tol=0.005, predictionCol="segment_no")
-    Pipeline(stages=[scaler, clusters]).fit(_as_vectors(habits)).save(path)
+    with new_release(habits.sparkSession, path) as release:
+        Pipeline(stages=[scaler, clusters]).fit(_as_vectors(habits)).save((release / "model").path)
 
 
 def assign_segments(habits: DataFrame, path: str) -> DataFrame:
-    """Add each customer's ``segment_no`` under the segments saved at ``path``."""
-    assigned = PipelineModel.load(path).transform(_as_vectors(habits))
+    """Add each customer's ``segment_no`` under the segments last released under ``path``."""
+    model = latest_release(habits.sparkSession, path) / "model"
+    assigned = PipelineModel.load(model.path).transform(_as_vectors(habits))
     return assigned.select(*habits.columns, "segment_no")
 
 

@@ -14,10 +14,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from mealmart import registry
 from mealmart.models import churn, demand, order_outcomes, recommendations, segments, unusual_orders
 from mealmart.schemas import CUSTOMERS, RESTAURANTS
 from mealmart.sources.inputs import Inputs
-from tests.builders import at, frame, order
+from tests.builders import at, frame, order, write_inputs
 from tests.comparison import assert_same_rows, rows_of
 
 AUGUST = datetime(2024, 8, 1)
@@ -29,7 +30,7 @@ def as_pandas(rows) -> pd.DataFrame:
 
 
 def reported(target) -> dict:
-    return json.loads((target / "quality.json").read_text())
+    return json.loads((max(target.glob("release-*")) / "quality.json").read_text())
 
 
 def area_under_roc(risks: pd.Series, outcomes: pd.Series) -> float:
@@ -55,7 +56,7 @@ def test_cancellation_risks_rank_and_match_the_cancellations(spark, sample_dir,
     area = area_under_roc(scored.cancel_risk, scored.cancelled)
     assert area >= 0.6
     assert abs(scored.cancel_risk.mean() - scored.cancelled.mean()) <= 0.03
-    assert reported(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.002)
+    assert reported(tmp_path)["area_under_roc"] == pytest.approx(area)
 
 
 def test_churn_risks_rank_the_customers_who_left(spark, sample_dir, tmp_path):
@@ -67,7 +68,7 @@ def test_churn_risks_rank_the_customers_who_left(spark, sample_dir, tmp_path):
     assert_same_rows(scored.drop(columns="churn_risk").itertuples(index=False), expected)
     area = area_under_roc(scored.churn_risk, scored.churned)
     assert area >= 0.8
-    assert reported(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.002)
+    assert reported(tmp_path)["area_under_roc"] == pytest.approx(area)
 
 
 def test_later_delivery_times_change_no_prediction(spark, awkward_dir, tmp_path):
@@ -186,6 +187,45 @@ def test_recommendations_are_complete_new_and_good(spark, request, tmp_path, dat
     assert counts["hits"] >= least_gain * counts["baseline_hits"]
 
 
+def test_a_weak_link_of_a_busy_restaurant_still_beats_mere_popularity(spark):
+    def visits(customer: int, *restaurants: int) -> list[dict]:
+        return [
+            order(1, customer_id=customer, restaurant_id=restaurant, order_date=at(step))
+            for step, restaurant in enumerate(restaurants)
+        ]
+
+    history = [row for other in range(1, 15) for row in visits(other, 0, other)]
+    history += [row for customer in range(20, 30) for row in visits(customer, 99)]
+    history += visits(0, *range(13))
+    picks = recommendations.Recommender(frame(spark, history), picks=3).recommend()
+    assert_same_rows(picks.where("customer_id = 0"), [(0, 1, 13), (0, 2, 14), (0, 3, 99)])
+
+
+def test_the_oldest_week_still_informs_the_forecast(spark):
+    orders = frame(spark, [order(1, order_date=at() - timedelta(weeks=30))])
+    restaurants = frame(spark, [(2, "Old", "Pizza")], RESTAURANTS.schema)
+    forecast = demand.forecast_demand(orders, restaurants, at()).where("forecast_orders > 0")
+    assert_same_rows(forecast.select("hour_start"), [(at(),)])
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cancellation_risk_model",
+        "customer_churn_model",
+        "customer_segments",
+        "delivery_time_model",
+        "demand_forecast",
+        "restaurant_recommendations",
+    ],
+)
+def test_a_model_can_be_trained_again_to_the_same_target(spark, tmp_path, name):
+    data_dir = write_inputs(tmp_path, fact_orders=[order(1), order(2, customer_id=2)])
+    first, second = (registry.jobs()[name](spark, data_dir, f"{tmp_path}/model") for _ in range(2))
+    assert_same_rows(first, second)
+    assert len(list(tmp_path.glob("model/release-*"))) == 2
+
+
 def test_planted_oddities_score_highest_although_each_is_normal_for_someone_else(spark):
     draw = random.Random(2)
 
