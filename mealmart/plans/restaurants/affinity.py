@@ -7,6 +7,8 @@ them. Such wide accounts are therefore not expanded. Each becomes one bit in a m
 * A pair that shares an ordinary customer adds the bits its masks have in common.
 * A pair that shares only wide accounts has an overlap fixed by the two masks and sizes. Among the
   restaurants with one mask the smallest overlap most, so only they can make anyone's list.
+  These candidates are kept in blocks by size. A first look at one block gives each restaurant an
+  overlap that its list is sure to reach, and it then visits only the blocks that could beat that.
 
 The result is exact either way.
 """
@@ -15,19 +17,21 @@ from __future__ import annotations
 
 from math import isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.operators.frames import with_values
+from mealmart.operators.frames import union_all, with_values
 from mealmart.operators.graphs import both_directions
 from mealmart.operators.joins import lookup
 from mealmart.operators.ranking import top_per_group
+from mealmart.operators.running import CHUNK, sums_before
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.workspace import materialize
 
 MIN_SHARED_CUSTOMERS = 2
 
-_MASK_BITS = 63
+# A mask of up to this many 64-bit words is compared in compiled code.
+_UNROLLED_WORDS = 16
 # A customer's restaurants are paired in slices of about this many, each slice in its own task.
 _SLICE_SIZE = 256
 
@@ -43,23 +47,23 @@ def restaurant_affinity(
     visits = with_values(orders, "customer_id", "restaurant_id")
     visits = materialize(visits.select("customer_id", "restaurant_id").distinct(), "visits")
     breadths = visits.groupBy("customer_id").agg(F.count("*").alias("breadth"))
-    wide_ids = _widest(breadths, wide_from or max(isqrt(visits.count()), _SLICE_SIZE))
-
-    place = F.array_position(F.lit(wide_ids).cast("array<bigint>"), F.col("customer_id"))
-    visits = visits.withColumn("place", place.cast("int"))
-    profiles = visits.groupBy("restaurant_id").agg(
-        F.count("*").alias("size"),
-        F.expr("bit_or(if(place > 0, shiftleft(1L, place - 1), 0))").alias("mask"),
-    )
-    pairs = _pairs_through_customers(visits.where("place = 0"), breadths)
-    if len(wide_ids) >= MIN_SHARED_CUSTOMERS:
-        pairs = (
-            pairs.unionByName(_pairs_through_masks(profiles, limit))
-            .groupBy("restaurant_id", "other_restaurant_id")
-            .agg(F.max("shared").alias("shared"))
-        )
-    return _best_overlaps(
-        pairs.where(F.col("shared") >= MIN_SHARED_CUSTOMERS - len(wide_ids)), profiles, limit
+    wide_from = wide_from or max(isqrt(visits.count()), _SLICE_SIZE)
+    wide = breadths.where(F.col("breadth") >= wide_from).withColumn(CHUNK, F.col("breadth"))
+    wide = materialize(sums_before(wide, [], ["customer_id"], place=F.lit(1)), "wide-accounts")
+    wide_count = wide.count()
+    words = wide_count // 64 + 1
+
+    visits = lookup(visits, wide.drop("breadth"), "customer_id")
+    profiles = materialize(_profiles(visits, words), "profiles")
+    pairs = _pairs_through_customers(visits.where("place IS NULL"), breadths)
+    pairs = pairs.where(F.col("shared") >= MIN_SHARED_CUSTOMERS - wide_count)
+    others = profiles.toDF(*(f"other_{name}" for name in profiles.columns))
+    pairs = lookup(lookup(pairs, others, "other_restaurant_id"), profiles, "restaurant_id")
+    overlaps = _overlaps(pairs, F.col("shared") + _common_bits(words))
+    if wide_count >= MIN_SHARED_CUSTOMERS:
+        overlaps = _with_wide_only_pairs(overlaps, profiles, words, limit)
+    return _best(overlaps, limit).select(
+        "restaurant_id", "affinity_rank", "other_restaurant_id", "shared_customers", "overlap_share"
     )
 
 
@@ -68,10 +72,21 @@ def run_restaurant_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     return restaurant_affinity(Inputs(spark, data_dir).orders)
 
 
-def _widest(breadths: DataFrame, wide_from: int) -> list[int]:
-    """The ids of as many wide accounts as a mask has bits, widest first."""
-    wide = breadths.where(F.col("breadth") >= wide_from).orderBy(F.desc("breadth"), "customer_id")
-    return [row.customer_id for row in wide.take(_MASK_BITS)]
+def _profiles(visits: DataFrame, words: int) -> DataFrame:
+    """Per restaurant: its customers as ``size``, its wide ones as ``bits``, and their ``mask``."""
+    per_word = visits.groupBy("restaurant_id", F.expr("place DIV 64 AS word")).agg(
+        F.count("*").alias("size"),
+        F.count("place").alias("bits"),
+        F.expr("bit_or(shiftleft(1L, int(place % 64))) AS value"),
+    )
+    filled = F.collect_list(F.when(F.isnotnull("word"), F.struct("word", "value")))
+    numbers = F.lit(list(range(words))).cast("array<bigint>")
+    return (
+        per_word.groupBy("restaurant_id")
+        .agg(F.sum("size").alias("size"), F.sum("bits").alias("bits"), filled.alias("mask"))
+        .withColumn("mask", F.map_from_entries("mask"))
+        .withColumn("mask", F.transform(numbers, lambda word: F.zeroifnull(F.col("mask")[word])))
+    )
 
 
 def _pairs_through_customers(visits: DataFrame, breadths: DataFrame) -> DataFrame:
@@ -95,46 +110,69 @@ def _pairs_through_customers(visits: DataFrame, breadths: DataFrame) -> DataFram
     return both_directions(pairs).toDF("restaurant_id", "other_restaurant_id", "shared")
 
 
-def _pairs_through_masks(profiles: DataFrame, limit: int) -> DataFrame:
-    """Pair each restaurant with the smallest restaurants of each mask that overlaps its own.
-
-    Masks with two bits in common also have one in common beyond their lowest, so they can be
-    matched without the bits of their widest accounts, which would match nearly everything.
-    """
-    eligible = profiles.where(F.bit_count("mask") >= MIN_SHARED_CUSTOMERS)
-    higher_bits = (
-        eligible.select("mask")
-        .distinct()
-        .withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(_MASK_BITS - 1))))
-        .where("bit_get(mask & (mask - 1), bit) = 1")
-    )
-    overlapping = (
-        higher_bits.join(higher_bits.withColumnRenamed("mask", "other_mask"), "bit")
-        .where(F.expr("bit_count(mask & other_mask)") >= MIN_SHARED_CUSTOMERS)
-        .select("mask", "other_mask")
-        .distinct()
-    )
-    smallest = top_per_group(eligible, ["mask"], ["size", "restaurant_id"], limit + 1).selectExpr(
-        "mask AS other_mask", "restaurant_id AS other_restaurant_id"
-    )
-    return (
-        lookup(eligible, lookup(overlapping, smallest, "other_mask"), "mask")
-        .where("restaurant_id != other_restaurant_id")
-        .select("restaurant_id", "other_restaurant_id", F.lit(0).alias("shared"))
+def _with_wide_only_pairs(
+    known: DataFrame, profiles: DataFrame, words: int, limit: int
+) -> DataFrame:
+    """The best of the ``known`` overlaps, and those through wide accounts that could beat them."""
+    eligible = profiles.where(F.col("bits") >= MIN_SHARED_CUSTOMERS)
+    candidates = top_per_group(eligible, ["mask"], ["size", "restaurant_id"], limit + 1)
+    candidates = candidates.select(*(F.col(name).alias(f"other_{name}") for name in eligible.columns))
+    candidates = materialize(candidates.withColumn("tier", _tier(F.col("other_size"))), "candidates")
+    tiers = candidates.groupBy("tier").agg(F.ceil(F.count("*") / _SLICE_SIZE).alias("blocks"))
+    partitions = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def meet(visitors: DataFrame, hosts: DataFrame, *keys: str) -> DataFrame:
+        hosts = hosts.withColumn("block", F.pmod(F.xxhash64("other_restaurant_id"), "blocks"))
+        return visitors.repartition(partitions, *keys).join(hosts, list(keys))
+
+    def merged(*overlaps: DataFrame) -> DataFrame:
+        most = (F.max(name).alias(name) for name in ("shared_customers", "overlap_share"))
+        return union_all(overlaps).groupBy("restaurant_id", "other_restaurant_id").agg(*most)
+
+    blocks = F.lit(candidates.count() // _SLICE_SIZE + 1)
+    visitors = eligible.withColumn("block", F.pmod(F.xxhash64("restaurant_id"), blocks))
+    first_look = meet(visitors, candidates.withColumn("blocks", blocks), "block")
+    first_best = _best(_overlaps(first_look, _common_bits(words)), limit)
+    known = materialize(_best(merged(_best(known, limit), first_best), limit), "first-look")
+
+    last_places = known.where(F.col("affinity_rank") == limit)
+    bars = last_places.selectExpr("restaurant_id", "overlap_share AS bar")
+    # A larger restaurant stays below the bar even if it has all of this one's wide accounts.
+    largest = F.expr("bits / bar + bits - size + 1")
+    reachable = F.sequence(F.lit(0), F.coalesce(_tier(largest), _tier(F.lit(2.0**63))))
+    visitors = eligible.join(bars, "restaurant_id", "left").where(F.isnull("bar") | (largest >= 1))
+    visitors = lookup(visitors.withColumn("tier", F.explode(reachable)), tiers, "tier", "inner")
+    visitors = visitors.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    pairs = meet(visitors, lookup(candidates, tiers, "tier"), "tier", "block")
+    rivals = pairs.where(_jaccard(_common_bits(words)) >= F.zeroifnull("bar"))
+    return merged(known, _best(_overlaps(rivals, _common_bits(words)), limit))
+
+
+def _tier(size: Column) -> Column:
+    return F.floor(F.log2(size))
+
+
+def _common_bits(words: int) -> Column:
+    if words > _UNROLLED_WORDS:
+        common = "zip_with(mask, other_mask, (one, other) -> bit_count(one & other))"
+        return F.expr(f"aggregate({common}, 0, (total, bits) -> total + bits)")
+    return F.expr(" + ".join(f"bit_count(mask[{at}] & other_mask[{at}])" for at in range(words)))
+
+
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)
+
+
+def _overlaps(pairs: DataFrame, shared: Column) -> DataFrame:
+    related = pairs.where(F.expr("restaurant_id != other_restaurant_id"))
+    return related.where(shared >= MIN_SHARED_CUSTOMERS).select(
+        "restaurant_id",
+        "other_restaurant_id",
+        shared.cast("bigint").alias("shared_customers"),
+        _jaccard(shared).alias("overlap_share"),
     )
 
 
-def _best_overlaps(pairs: DataFrame, profiles: DataFrame, limit: int) -> DataFrame:
-    others = profiles.toDF("other_restaurant_id", "other_size", "other_mask")
-    overlaps = (
-        lookup(lookup(pairs, others, "other_restaurant_id"), profiles, "restaurant_id")
-        .withColumn("shared_customers", F.expr("shared + bit_count(mask & other_mask)"))
-        .where(F.col("shared_customers") >= MIN_SHARED_CUSTOMERS)
-        .withColumn(
-            "overlap_share", F.expr("shared_customers / (size + other_size - shared_customers)")
-        )
-    )
+def _best(overlaps: DataFrame, limit: int) -> DataFrame:
     best_first = [F.desc("overlap_share"), "other_restaurant_id"]
-    return top_per_group(overlaps, ["restaurant_id"], best_first, limit, "affinity_rank").select(
-        "restaurant_id", "affinity_rank", "other_restaurant_id", "shared_customers", "overlap_share"
-    )
+    return top_per_group(overlaps, ["restaurant_id"], best_first, limit, "affinity_rank")

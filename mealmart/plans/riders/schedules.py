@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from mealmart.functions import times
 from mealmart.functions.orders import is_delivered
 from mealmart.operators.frames import with_values
+from mealmart.operators.joins import lookup
 from mealmart.sources.inputs import Inputs
+from mealmart.sources.workspace import materialize
 
 SHIFT_BREAK = timedelta(minutes=60)
 
@@ -18,6 +20,7 @@ _MINUTE_MICROS = times.MINUTE // times.MICROSECOND
 # The finest grid has cells of 2^32 microseconds, about 72 minutes; each next one is 16 times wider.
 _FINEST_CELL_BITS = 32
 _BITS_PER_GRID = 4
+_TRIPS_PER_SLICE = 64
 
 
 def shifts(orders: DataFrame, shift_break: timedelta = SHIFT_BREAK) -> DataFrame:
@@ -76,7 +79,7 @@ def overlapping_deliveries(orders: DataFrame) -> DataFrame:
         )
     )
     return (
-        open_trips.join(starting_trips, ["rider_id", "grid", "cell"])
+        _meet_in_cells(open_trips, starting_trips)
         .where("order_id != next_id AND start <= next_start AND next_start < end")
         .groupBy(
             "rider_id",
@@ -97,6 +100,27 @@ def run_rider_overlapping_deliveries(spark: SparkSession, data_dir: str) -> Data
     return overlapping_deliveries(Inputs(spark, data_dir).orders)
 
 
+def _meet_in_cells(open_trips: DataFrame, starting_trips: DataFrame) -> DataFrame:
+    """Join the two by cell, with a crowded cell's starting trips dealt out over many tasks.
+
+    Such a cell has few rows and very many pairs, so adaptive execution would not split it. The
+    number of partitions is fixed for the same reason: it would merge the slices again.
+    """
+    cell = ["rider_id", "grid", "cell"]
+    slices = F.ceil(F.count("*") / _TRIPS_PER_SLICE).alias("slices")
+    crowded = materialize(starting_trips.groupBy(cell).agg(slices).where("slices > 1"), "crowded")
+    count = F.coalesce("slices", F.lit(1))
+    partitions = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def sliced(trips: DataFrame, number: Column) -> DataFrame:
+        numbered = lookup(trips, crowded, cell).withColumn("slice", number).drop("slices")
+        return numbered.repartition(partitions, *cell, "slice")
+
+    in_every_slice = sliced(open_trips, F.explode(F.sequence(F.lit(0), count - 1)))
+    in_one_slice = sliced(starting_trips, F.pmod(F.xxhash64("next_id", "next_start"), count))
+    return in_every_slice.join(in_one_slice, [*cell, "slice"])
+
+
 def _trips(orders: DataFrame) -> DataFrame:
     """Deliveries with their ``start``, inclusive, and ``end``, exclusive, in epoch microseconds."""
     return (

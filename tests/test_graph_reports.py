@@ -8,10 +8,12 @@ from itertools import pairwise
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from mealmart.plans.customers.accounts import account_owners
 from mealmart.plans.restaurants.affinity import restaurant_affinity
 from mealmart.plans.restaurants.switching import switch_rank
+from mealmart.plans.riders import schedules
 from mealmart.plans.riders.networks import delay_attribution, delivery_networks
 from mealmart.schemas import CUSTOMERS
 from mealmart.sources.inputs import Inputs
@@ -108,3 +110,31 @@ def test_affinity_is_exact_wherever_accounts_begin_to_count_as_wide(spark, tmp_p
     data_dir = write_inputs(tmp_path, fact_orders=[*orders, *orders[::5], {}])
     affinity = restaurant_affinity(Inputs(spark, data_dir).orders, wide_from=wide_from)
     assert_meets_specification(affinity, "restaurant_affinity", data_dir)
+
+
+@pytest.mark.parametrize(("accounts", "restaurants"), [(12, 1200), (70, 300), (1100, 30)])
+def test_affinity_is_exact_for_any_number_of_wide_accounts(spark, tmp_path, accounts, restaurants):
+    draw = random.Random(12)
+    breadths = [restaurants // 2] * accounts + [3] * 300
+    orders = [
+        order(1, customer_id=customer, restaurant_id=restaurant)
+        for customer, breadth in enumerate(breadths)
+        for restaurant in draw.sample(range(restaurants if breadth > 3 else 25), breadth)
+    ]
+    data_dir = write_inputs(tmp_path, fact_orders=orders)
+    affinity = restaurant_affinity(Inputs(spark, data_dir).orders, wide_from=10)
+    assert_meets_specification(affinity, "restaurant_affinity", data_dir)
+
+
+def test_a_crowded_riders_pairs_are_spread_over_all_tasks(spark, monkeypatch):
+    meet, pairs_per_task = schedules._meet_in_cells, []
+
+    def counting(*trips):
+        pairs = meet(*trips)
+        pairs_per_task.extend(pairs.groupBy(F.spark_partition_id()).count().collect())
+        return pairs
+
+    monkeypatch.setattr(schedules, "_meet_in_cells", counting)
+    overlaps = schedules.overlapping_deliveries(frame(spark, map(order, range(2000))))
+    assert overlaps.count() == 2000 * 1999 // 2
+    assert max(row["count"] for row in pairs_per_task) < 2000 * 2000 / 3
