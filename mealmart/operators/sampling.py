@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mealmart.operators.joins import lookup
 from mealmart.operators.ranking import top_per_group
+from mealmart.sources.workspace import materialize
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
@@ -16,8 +18,13 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     Every row waits an exponential time drawn from a hash of its values, and the earliest are
     taken. Identical rows must wait independently. They are counted first, and only their earliest
     ``size`` waits are generated: among n copies the gaps between waits have rates n, n - 1, ...
+    The draw is made on the hashes alone, and only the winning rows are fetched.
     """
     columns = rows.columns
+    # The hash skips nulls, so it is also told where they are.
+    hashed = rows.withColumn("row_hash", F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)))
+    # Strata are matched as structs, in which nulls equal nulls.
+    hashed = hashed.withColumn("stratum", F.struct(*strata))
 
     def next_wait(waited: Column, copy: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64("row_hash", copy), 11) + 1) / 2.0**53
@@ -25,15 +32,15 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
 
     copy_numbers = F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)
     candidates = (
-        rows.groupBy(columns)
+        hashed.groupBy("stratum", "row_hash")
         .count()
-        .withColumn("row_hash", F.xxhash64(F.lit(seed), *columns))
         .withColumn("copy", F.explode(copy_numbers))
         .withColumn("wait", F.aggregate(F.sequence(F.lit(0), "copy"), F.lit(0.0), next_wait))
     )
-    drawn = top_per_group(candidates, strata, ["wait", *columns], size)
-    # Strata are matched as structs, in which nulls equal nulls.
-    stratum = F.struct(*strata).alias("stratum")
-    weight = F.greatest(F.col("count") / size, F.lit(1.0)).alias("sample_weight")
-    weights = rows.groupBy(*strata).count().select(stratum, weight)
-    return drawn.select(*columns, stratum).join(weights, "stratum").drop("stratum")
+    drawn = top_per_group(candidates, ["stratum"], ["wait", "row_hash"], size)
+    weight = F.greatest(F.count("*") / size, F.lit(1.0)).alias("sample_weight")
+    winners = drawn.groupBy("stratum", "row_hash").agg(F.count("*").cast("int").alias("draws"))
+    winners = materialize(winners.join(hashed.groupBy("stratum").agg(weight), "stratum"), "drawn")
+    fetched = lookup(hashed, winners, ["stratum", "row_hash"], "inner").distinct()
+    weights = F.array_repeat("sample_weight", F.col("draws"))
+    return fetched.select(*columns, F.explode(weights).alias("sample_weight"))

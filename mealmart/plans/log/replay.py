@@ -5,23 +5,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
-from mealmart.operators.frames import no_rows, union_all
-from mealmart.operators.joins import lookup
+from mealmart.operators.frames import union_all
 from mealmart.operators.ranking import top_per_group
 from mealmart.schemas import RECORD_COLUMNS
 from mealmart.sources.inputs import Inputs
-from mealmart.sources.workspace import materialize
 
 # Where a replay starts and how many records a page holds per shard, unless a caller says.
 REPLAY_START = datetime(2024, 9, 14, 1, 9)
 PAGE_SIZE = 100
-CURSOR_SCHEMA = "shard_id string, cursor bigint"
 
-_AFTER_CURSOR = "(cursor IS NULL OR sequence_number > cursor)"
+# For each shard, the last sequence number that has been read.
+Cursors = dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -29,7 +27,7 @@ class Page:
     """A page's records, each with its shard's ``next_cursor``, and the cursors to resume from."""
 
     records: DataFrame
-    cursors: DataFrame
+    cursors: Cursors
 
 
 def replay(records: DataFrame, start: datetime, shard: str | None = None) -> DataFrame:
@@ -38,26 +36,31 @@ def replay(records: DataFrame, start: datetime, shard: str | None = None) -> Dat
     return since if shard is None else since.where(F.col("shard_id") == shard)
 
 
-def read_page(records: DataFrame, cursors: DataFrame | None = None, size: int = PAGE_SIZE) -> Page:
-    """The next ``size`` records of each shard after its cursor, or its first without one.
+def read_page(
+    records: DataFrame, cursors: Cursors | None = None, size: int | None = PAGE_SIZE
+) -> Page:
+    """The next ``size`` records of each shard after its cursor, or with no ``size`` all of them.
 
-    The page's bounds are found from sequence numbers alone and written down, so payloads are never
-    sorted and paging builds up no lineage. A shard with nothing new keeps its cursor.
+    The page's ends are found from sequence numbers alone. Both ends then reach the scan as plain
+    bounds, so it skips the payloads of other pages. A shard with nothing new keeps its cursor.
     """
-    if cursors is None:
-        cursors = no_rows(records.sparkSession, CURSOR_SCHEMA)
-    unread = lookup(records.select("shard_id", "sequence_number"), cursors, "shard_id")
-    ends = (
-        top_per_group(unread.where(_AFTER_CURSOR), ["shard_id"], ["sequence_number"], size)
-        .groupBy("shard_id")
-        .agg(F.max("sequence_number").alias("next_cursor"))
-    )
-    bounds = materialize(cursors.join(ends, "shard_id", "full"), "page-bounds")
-    on_page = f"{_AFTER_CURSOR} AND sequence_number <= next_cursor"
-    return Page(
-        records=lookup(records, bounds, "shard_id").where(on_page).drop("cursor"),
-        cursors=bounds.select("shard_id", F.coalesce("next_cursor", "cursor").alias("cursor")),
-    )
+    cursors = cursors or {}
+    shard, number = F.col("shard_id"), F.col("sequence_number")
+    is_unread = _any([~shard.isin(*cursors), *(_after_cursor(name, cursors) for name in cursors)])
+    unread = records.where(is_unread).select("shard_id", "sequence_number")
+    if size is not None:
+        unread = top_per_group(unread, ["shard_id"], ["sequence_number"], size)
+    ends = last_numbers(unread)
+
+    bounds = [_after_cursor(name, cursors) & (number <= ends[name]) for name in ends]
+    by_shard = F.map_from_arrays(F.lit(list(ends)), F.lit(list(ends.values())))
+    next_cursor = by_shard.cast("map<string, bigint>")[shard]
+    return Page(records.where(_any(bounds)).withColumn("next_cursor", next_cursor), cursors | ends)
+
+
+def last_numbers(records: DataFrame) -> Cursors:
+    """Each shard's largest sequence number among ``records``."""
+    return dict(records.groupBy("shard_id").agg(F.max("sequence_number")).collect())
 
 
 def run_replay_from_timestamp(
@@ -78,3 +81,15 @@ def run_replay_page(
         pages.append(page.records.withColumn("page_no", F.lit(page_no)))
         cursors = page.cursors
     return union_all(pages).select(*RECORD_COLUMNS, "page_no", "next_cursor")
+
+
+def _after_cursor(shard: str, cursors: Cursors) -> Column:
+    in_shard = F.col("shard_id") == shard
+    return in_shard & (F.col("sequence_number") > cursors[shard]) if shard in cursors else in_shard
+
+
+def _any(conditions: list[Column]) -> Column:
+    """A balanced disjunction, which stays shallow for thousands of shards."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any(conditions[::2]) | _any(conditions[1::2])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +11,27 @@ from mealmart.operators.frames import union_all, with_values
 from mealmart.operators.joins import lookup
 from mealmart.operators.neighbours import adjacent_pairs
 from mealmart.schemas import DIMENSIONS, MART_TABLES, Table
+from mealmart.session import side_by_side
 from mealmart.sources.inputs import Inputs
+from mealmart.sources.workspace import materialize
 
 # Ids are compared within blocks of 2^16, then 2^32 and 2^48: at most 65,536 rows in any one sort.
 _ID_BLOCK_BITS = (16, 32, 48)
 
 
 def primary_key_violations(rows: DataFrame, table: Table) -> DataFrame:
-    """The keys that are null or repeated. ``distinct_rows`` above 1 marks a real conflict."""
+    """The keys that are null or repeated. ``distinct_rows`` above 1 marks a real conflict.
+
+    Keys are counted alone, and only the rows of the offending ones are compared.
+    """
+    repeated = with_values(rows, table.key).groupBy(table.key).count().where("count > 1")
+    flagged = lookup(rows, materialize(repeated, "repeated-keys"), table.key)
     return (
-        rows.groupBy(table.columns)
+        flagged.where(F.isnull(table.key) | F.isnotnull("count"))
+        .groupBy(table.columns)
         .count()
         .groupBy(F.col(table.key).alias("key_value"))
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("key_value IS NULL OR row_count > 1")
         .select(F.lit(table.name).alias("table_name"), "*")
     )
 
@@ -39,18 +48,20 @@ def order_id_gaps(orders: DataFrame) -> DataFrame:
     """The runs of ids missing between the smallest and the largest order id."""
     blocks = {f"block_{bits}": F.shiftright("order_id", bits) for bits in _ID_BLOCK_BITS}
     ids = with_values(orders, "order_id").withColumns(blocks)
+    width = F.col("gap_end").cast("decimal(20,0)") - F.col("gap_start") + 1
     return (
         adjacent_pairs(ids, [], F.col("order_id"), list(blocks))
         .selectExpr("earlier + 1 AS gap_start", "later - 1 AS gap_end")
         .where("gap_start <= gap_end")
-        .withColumn("missing_ids", F.expr("try_subtract(gap_end, gap_start - 1)"))
+        .withColumn("missing_ids", width.cast("decimal(20,0)"))
     )
 
 
 def run_primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the null and repeated keys of all four mart tables."""
     inputs = Inputs(spark, data_dir)
-    return union_all(primary_key_violations(inputs.table(table), table) for table in MART_TABLES)
+    checks = [partial(primary_key_violations, inputs.table(table), table) for table in MART_TABLES]
+    return union_all(side_by_side(spark, checks))
 
 
 def run_foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from contextlib import ExitStack
+from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import Window
@@ -93,5 +94,11 @@ def test_switches_are_the_same_when_busy_customers_are_ordered_in_chunks(spark,
 def test_id_gaps_are_found_across_every_block_boundary(spark):
     edges = [sign * 2**bits for sign in (1, -1) for bits in (16, 32, 48, 62)]
     ids = sorted({-(2**63), 2**63 - 1, *(edge + step for edge in edges for step in (-3, -1, 0, 2))})
-    gaps = [(low + 1, high - 1, high - low - 1) for low, high in pairwise(ids) if high > low + 1]
+    apart = [(low, high) for low, high in pairwise(ids) if high > low + 1]
+    gaps = [(low + 1, high - 1, Decimal(high - low - 1)) for low, high in apart]
     assert_same_rows(order_id_gaps(frame(spark, map(order, [*ids, *ids, None]))), gaps)
+
+
+def test_the_widest_possible_gap_is_counted_exactly(spark):
+    (gap,) = order_id_gaps(frame(spark, map(order, [-(2**63), 2**63 - 1]))).collect()
+    assert gap.missing_ids == 2**64 - 2

@@ -7,12 +7,18 @@ import re
 import pytest
 
 from mealmart import registry
+from mealmart.operators.sampling import stratified_sample
+from mealmart.plans.quality.keys import primary_key_violations
+from mealmart.schemas import ORDERS
+from mealmart.sources.inputs import Inputs
 
 UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 # A report, a filter that must reach its scan, and a column that it must not read.
 EXPECTED_SCANS = [
     ("replay_from_timestamp", "GreaterThanOrEqual(arrival_ts", None),
+    ("replay_page", "GreaterThan(sequence_number", None),
+    ("replay_page", "LessThanOrEqual(sequence_number", None),
     ("order_trends", None, "customer_id"),
     ("order_id_gaps", "IsNotNull(order_id)", "order_date"),
     ("foreign_key_orphans", "IsNotNull(rider_id)", "rider_name"),
@@ -35,3 +41,25 @@ def test_a_report_has_a_lean_plan(spark, awkward_dir, capsys, name, pushed_filte
         assert pushed_filter in "".join(re.findall(r"PushedFilters: .*", plan))
     if unread_column:
         assert unread_column not in "".join(re.findall(r"ReadSchema: .*", plan))
+
+
+def test_field_drift_shuffles_no_payloads(spark, awkward_dir, capsys):
+    registry.jobs()["payload_field_drift"](spark, awkward_dir).explain("formatted")
+    shuffled = re.findall(r"Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled
+    assert "payload" not in "".join(shuffled)
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda orders: primary_key_violations(orders, ORDERS),
+        lambda orders: stratified_sample(orders, ["order_status"], size=5, seed=0),
+    ],
+    ids=["repeated_keys", "sample"],
+)
+def test_whole_rows_are_picked_out_before_they_are_shuffled(spark, awkward_dir, capsys, report):
+    report(Inputs(spark, awkward_dir).orders).explain()
+    above, join, below = capsys.readouterr().out.partition("BroadcastHashJoin")
+    assert join and "Exchange hashpartitioning" in above
+    assert "Exchange hashpartitioning" not in below
