@@ -20,15 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mealmart import registry
 from mealmart.operators.lateness import ALLOWED_LATENESS
+from mealmart.plans.log.export import LogExport
 from mealmart.plans.log.publish import SHARD_COUNT, RecordLog
 from mealmart.plans.log.replay import replay
 from mealmart.plans.mart.bootstrap import describe_mart, rebuild_mart
 from mealmart.plans.mart.catalog import Mart
 from mealmart.plans.mart.dimensions import load_dimension
-from mealmart.plans.mart.end_to_end import ingest_paths
+from mealmart.plans.mart.facts import compact_facts, ingest_paths
+from mealmart.plans.mart.upkeep import look_after
+from mealmart.plans.mart.warehouse_mart import rebuild_warehouse
 from mealmart.schemas import DIMENSIONS, ORDERS, RIDERS
 from mealmart.session import build_session
 from mealmart.sources.csv_files import read_lines
+from mealmart.sources.inputs import NAMESPACE
 from mealmart.sources.record_stream import (
     EARLIEST,
     FILES,
@@ -90,19 +94,37 @@ def _list(_: Arguments) -> None:
 
 
 def _run(arguments: Arguments) -> None:
-    """Run a job over a folder of input tables."""
+    """Run a job over a folder of input tables, or over the tables of a mart."""
+    if not arguments.namespace and (arguments.table or not arguments.data):
+        raise SystemExit("run needs --data or --namespace, and --table needs --namespace")
     job = registry.jobs()[arguments.job]
     parameters = dict(_job_parameter(job, assignment) for assignment in arguments.set)
-    _deliver(job(_session(), arguments.data, **parameters), arguments.output)
+    result = job(_session(), arguments.data or NAMESPACE + arguments.namespace, **parameters)
+    if arguments.table:
+        result = Mart(_session(), arguments.namespace).publish(arguments.table, result)
+    _deliver(result, arguments.output)
 
 
 def _bootstrap(arguments: Arguments) -> None:
     """Drop and rebuild the mart from CSV exports."""
     mart = Mart(_session(), arguments.namespace, arguments.location)
     rebuild_mart(mart, arguments.csv, arguments.strict)
+    if arguments.warehouse_options:
+        rebuild_warehouse(mart, arguments.warehouse_options, arguments.namespace)
     describe_mart(mart).drop("column_names").show()
 
 
+def _compact(arguments: Arguments) -> None:
+    """Compact a mart's facts by day, and list the batch folders that are no longer read."""
+    for path in compact_facts(Mart(_session(), arguments.namespace)):
+        print(path)
+
+
+def _upkeep(arguments: Arguments) -> None:
+    """Compact a mart's facts, check their references and republish the daily report."""
+    look_after(Mart(_session(), arguments.namespace)).orderBy("order_day", ascending=False).show()
+
+
 def _load(arguments: Arguments) -> None:
     """Replace one dimension from its CSV export."""
     mart = Mart(_session(), arguments.namespace, arguments.location)
@@ -122,7 +144,8 @@ def _ingest(arguments: Arguments) -> None:
         raise SystemExit("ingest needs --namespace, or both --target and --checkpoint")
     warehouse = None
     if arguments.warehouse_options:
-        warehouse = WarehouseTable(spark, arguments.warehouse_table, arguments.warehouse_options)
+        name = arguments.warehouse_table or f"{arguments.namespace or ''}.{ORDERS.name}".lstrip(".")
+        warehouse = WarehouseTable(spark, name, arguments.warehouse_options)
     settings = {"allowed_lateness": arguments.lateness, "warehouse": warehouse}
     if arguments.watermark:
         _serve(WatermarkIngest(spark, *paths, **settings), arguments)
@@ -153,6 +176,20 @@ def _replay(arguments: Arguments) -> None:
     _deliver(replay(records, arguments.start, arguments.shard), arguments.output)
 
 
+def _export(arguments: Arguments) -> None:
+    """Append a log's records to an export, going on from the cursors of the last run."""
+    export = LogExport(_session(), arguments.target, arguments.cursors)
+    done = export.run(_source(arguments), arguments.start, arguments.shard, arguments.page_size)
+    print(json.dumps(done.cursors, sort_keys=True))
+
+
+def _source(arguments: Arguments) -> RecordSource:
+    options = dict(arguments.source_options or {})
+    if arguments.source_path:
+        options["path"] = arguments.source_path
+    return RecordSource(arguments.source_kind, options)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -166,15 +203,11 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _serve(job: StreamJob, arguments: Arguments) -> None:
     """Run a streaming job; on SIGTERM, finish the batch in progress and return."""
-    options = dict(arguments.source_options or {})
-    if arguments.source_path:
-        options["path"] = arguments.source_path
-    source = RecordSource(arguments.source_kind, options)
     interval = None if arguments.until_caught_up else arguments.trigger
     stop_requested = threading.Event()
     previous_handler = signal.signal(signal.SIGTERM, lambda *_: stop_requested.set())
     try:
-        query = job.start(source, interval, arguments.start_at)
+        query = job.start(_source(arguments), interval, arguments.start_at)
         while not query.awaitTermination(1):
             if stop_requested.is_set():
                 stop_cleanly(query)
@@ -214,10 +247,14 @@ def _add_mart_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--strict", action="store_true", help="fail on any bad line")
 
 
-def _add_stream_options(command: argparse.ArgumentParser, paths_required: bool) -> None:
+def _add_source_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--source-kind", choices=SOURCE_KINDS, default=FILES)
     command.add_argument("--source-path", help="folder in which record files appear")
     command.add_argument("--source-options", type=_json_file, metavar="JSON_FILE")
+
+
+def _add_stream_options(command: argparse.ArgumentParser, paths_required: bool) -> None:
+    _add_source_options(command)
     command.add_argument("--target", required=paths_required, help="folder for the job's tables")
     command.add_argument("--checkpoint", required=paths_required)
     command.add_argument("--trigger", type=_seconds, default=TRIGGER_INTERVAL, metavar="SECONDS")
@@ -240,11 +277,23 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("job", choices=registry.jobs(), metavar="JOB")
-    run.add_argument("--data", required=True, help="folder with the input tables")
+    run.add_argument("--data", help="folder with the input tables")
+    run.add_argument("--namespace", help="the mart to read, if no folder is given")
+    run.add_argument("--table", help="publish the result as this table of the namespace")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--output", help="new folder for the result; without it, show the first rows")
 
-    _add_mart_options(command("bootstrap", _bootstrap))
+    bootstrap = command("bootstrap", _bootstrap)
+    _add_mart_options(bootstrap)
+    bootstrap.add_argument(
+        "--warehouse-options",
+        type=_json_file,
+        metavar="JSON_FILE",
+        help="also drop and rebuild the four tables in this database, in the schema NAMESPACE",
+    )
+
+    command("compact", _compact).add_argument("--namespace", required=True)
+    command("upkeep", _upkeep).add_argument("--namespace", required=True)
 
     load = command("load", _load)
     load.add_argument("dimension", choices=_DIMENSIONS)
@@ -256,7 +305,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--lateness", type=_seconds, default=ALLOWED_LATENESS, metavar="SECONDS")
     ingest.add_argument("--watermark", action="store_true", help="judge lateness batch by batch")
     ingest.add_argument("--warehouse-options", type=_json_file, metavar="JSON_FILE")
-    ingest.add_argument("--warehouse-table", default=ORDERS.name)
+    ingest.add_argument("--warehouse-table", help="by default [NAMESPACE.]fact_orders")
 
     live = command("live", _live)
     live.add_argument("job", choices=LIVE_JOBS)
@@ -273,4 +322,12 @@ def _parser() -> argparse.ArgumentParser:
     replay_log.add_argument("--start", type=datetime.fromisoformat, required=True)
     replay_log.add_argument("--shard")
     replay_log.add_argument("--output")
+
+    export = command("export", _export)
+    _add_source_options(export)
+    export.add_argument("--start", type=datetime.fromisoformat, required=True)
+    export.add_argument("--target", required=True, help="folder for the exported records")
+    export.add_argument("--cursors", required=True, help="folder that keeps the position")
+    export.add_argument("--shard")
+    export.add_argument("--page-size", type=int, help="records per shard to store at a time")
     return parser

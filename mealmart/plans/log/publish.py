@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from mealmart.functions import times
 from mealmart.operators import codec
-from mealmart.operators.frames import with_values
+from mealmart.operators.frames import no_rows, with_values
 from mealmart.schemas import ORDERS, RECORD_COLUMNS, RECORD_DDL
 from mealmart.sources.batch_table import BatchTable
+from mealmart.sources.folders import Folder
 from mealmart.sources.inputs import Inputs
+from mealmart.sources.parquet import write_parquet
 from mealmart.sources.workspace import output_path
 
 SHARD_COUNT = 16
 SHARD_NAME = "shardId-%012d"
 
+# Inside a publication, so that one rename commits both, yet hidden from readers of the records.
+_UNPUBLISHED = "_unpublished/orders"
+
 
 def as_records(
     orders: DataFrame, shard_count: int, first_sequence_number: int, arrival: datetime
@@ -48,8 +53,8 @@ class RecordLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.records_path = f"{path}/records"
-        self._records = BatchTable(spark, self.records_path, partition_by="shard", gather=False)
-        self._unpublished = BatchTable(spark, f"{path}/unpublished")
+        self._records = BatchTable(spark, self.records_path)
+        self._folder = Folder(spark, self.records_path)
 
     def publish(self, orders: DataFrame, shard_count: int = SHARD_COUNT) -> None:
         """Append ``orders``, stamped with the current time, all or none of them.
@@ -61,8 +66,11 @@ class RecordLog:
         first_number = self._last_sequence_number(earlier[-1]) + 1 if earlier else 1
         key = f"{len(earlier):010d}-{first_number}"
         records = as_records(orders, shard_count, first_number, datetime.now(timezone.utc))
-        self._records.append_new(records.withColumn("shard", F.col("shard_id")), key)
-        self._unpublished.append(orders.where("order_id IS NULL").select(ORDERS.columns), key)
+        with (self._folder / f"batch={key}").draft() as draft:
+            by_shard = records.withColumn("shard", F.col("shard_id"))
+            write_parquet(by_shard, draft.path, "shard", gather=False)
+            set_aside = orders.where("order_id IS NULL").select(ORDERS.columns)
+            write_parquet(set_aside, (draft / _UNPUBLISHED).path)
 
     def read(self) -> DataFrame:
         """All records. A filter on ``shard_id`` opens only that shard's folders."""
@@ -71,7 +79,10 @@ class RecordLog:
 
     def unpublished(self) -> DataFrame:
         """The orders that were set aside for having no id."""
-        return self._unpublished.read(ORDERS.schema)
+        spark = self._folder.spark
+        paths = [(self._folder / name / _UNPUBLISHED).path for name in self._folder.names("batch=")]
+        reader = spark.read.schema(ORDERS.schema)
+        return reader.parquet(*paths) if paths else no_rows(spark, ORDERS.schema)
 
     def _last_sequence_number(self, key: str) -> int:
         """The highest number of a publication; for an empty one, the first that it was given."""

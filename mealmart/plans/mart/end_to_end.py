@@ -9,22 +9,13 @@ from mealmart.functions.orders import is_delivered, money_sum, order_day
 from mealmart.operators.star import with_cuisine
 from mealmart.plans.mart.bootstrap import rebuild_mart
 from mealmart.plans.mart.catalog import Mart
+from mealmart.plans.mart.facts import ingest_paths
 from mealmart.schemas import ORDERS, RESTAURANTS
 from mealmart.sources.inputs import Inputs
 from mealmart.streaming.archive import ArchiveFeed
 from mealmart.streaming.ingest import OrderIngest
 
 
-def ingest_paths(mart: Mart) -> tuple[str, str]:
-    """The target and checkpoint with which an ingest appends to the mart's fact table.
-
-    The checkpoint lies beside the table's current files. A rebuilt mart therefore starts with
-    fresh state, and does not suppress the order ids that the dropped table held.
-    """
-    home = mart.folder_of(ORDERS).parent
-    return home.path, (home / "checkpoint").path
-
-
 def daily_cuisine_report(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Deliveries, revenue and mean delivery time per cuisine and day."""
     return (

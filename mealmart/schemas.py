@@ -121,6 +121,17 @@ ORDERS = Table(
 DIMENSIONS = (CUSTOMERS, RESTAURANTS, RIDERS)
 MART_TABLES = (*DIMENSIONS, ORDERS)
 
+DAILY_REPORT = Table(
+    "daily_report",
+    (
+        Field("order_day", T.DateType()),
+        Field("order_count", T.LongType()),
+        Field("added_orders", T.LongType()),
+        Field("orphan_orders", T.LongType()),
+        Field("total_value", MONEY_TOTAL),
+    ),
+)
+
 # A CSV export as one row per line; lines count from 1 in each file.
 LINE_SCHEMA = T.StructType(
     [
@@ -129,6 +140,7 @@ LINE_SCHEMA = T.StructType(
         T.StructField("line_text", TEXT),
     ]
 )
+DATED_LINE_SCHEMA = T.StructType([*LINE_SCHEMA, T.StructField("export_date", T.DateType())])
 
 # The envelope that every record source is projected to. Times have no zone and mean UTC.
 RECORD_SCHEMA = T.StructType(

@@ -7,7 +7,9 @@ from pyspark.sql.types import StructType
 
 from mealmart.schemas import (
     CUSTOMERS,
+    DATED_LINE_SCHEMA,
     LINE_SCHEMA,
+    MART_TABLES,
     ORDERS,
     RECORD_SCHEMA,
     RESTAURANTS,
@@ -18,6 +20,10 @@ from mealmart.sources.csv_files import read_lines
 from mealmart.sources.folders import Folder
 
 RECORD_LOG = "order_records"
+RELAY_LOG = "relay_records"
+RESTAURANT_EXPORTS = "restaurant_exports"
+# In place of a folder, this prefix and a name make a job read the tables of that namespace.
+NAMESPACE = "namespace:"
 
 # A table with this many bytes per core has row groups enough to keep every core busy.
 _ROW_GROUP_BYTES = 32 << 20
@@ -25,11 +31,16 @@ _SMALLEST_TASK_BYTES = 128 << 10
 
 
 class Inputs:
-    """A folder that holds the mart tables and the record log, each as ``<name>.parquet``."""
+    """A folder that holds the mart tables and the record log, each as ``<name>.parquet``.
+
+    A ``NAMESPACE`` holds the four mart tables only.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self._folder = Folder(spark, data_dir)
+        is_namespace = self._folder.path.startswith(NAMESPACE)
+        self._namespace = self._folder.path.removeprefix(NAMESPACE) if is_namespace else None
 
     @property
     def orders(self) -> DataFrame:
@@ -61,6 +72,17 @@ class Inputs:
         """The record log, spread over the cores if it is too small to occupy them by itself."""
         return self._spread(self.records, RECORD_LOG, "sequence_number")
 
+    @property
+    def relayed_records(self) -> DataFrame:
+        """The records that a second sender put into the same log."""
+        return self._read(RELAY_LOG, RECORD_SCHEMA)
+
+    @property
+    def restaurant_exports(self) -> DataFrame:
+        """The lines of all earlier restaurant exports, each with its ``export_date``."""
+        lines = self._read(RESTAURANT_EXPORTS, DATED_LINE_SCHEMA)
+        return self._spread(lines, RESTAURANT_EXPORTS, "line_no")
+
     def table(self, table: Table) -> DataFrame:
         return self._read(table.name, table.schema)
 
@@ -70,16 +92,24 @@ class Inputs:
         The export is the file ``<export>.csv``, a folder ``<export>`` of CSV files, or a table
         ``<export>.parquet`` that already holds one row per line.
         """
-        for files in (self._folder / f"{dimension.export}.csv", self._folder / dimension.export):
+        for files in (self._child(f"{dimension.export}.csv"), self._child(dimension.export)):
             if files.exists():
                 return read_lines(self.spark, files.path)
         return self._spread(self._read(dimension.export, LINE_SCHEMA), dimension.export, "line_no")
 
     def location(self, name: str) -> Folder:
         """Where the table ``name`` lies, as one Parquet file or a folder of them."""
-        return self._folder / f"{name}.parquet"
+        return self._child(f"{name}.parquet")
+
+    def _child(self, name: str) -> Folder:
+        if self._namespace:
+            raise ValueError(f"this job needs a data folder with {name}, not a namespace")
+        return self._folder / name
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
+        if self._namespace and name in (table.name for table in MART_TABLES):
+            self.spark.catalog.refreshTable(f"`{self._namespace}`.{name}")
+            return self.spark.table(f"`{self._namespace}`.{name}").select(schema.fieldNames())
         return self.spark.read.schema(schema).parquet(self.location(name).path)
 
     def _spread(self, rows: DataFrame, name: str, *by: str) -> DataFrame:
@@ -87,6 +117,8 @@ class Inputs:
 
         A large table has splits enough and is returned as it is, without a shuffle.
         """
+        if self._namespace:
+            return rows
         cores = self.spark.sparkContext.defaultParallelism
         size = self.location(name).size()
         tasks = min(cores, size // _SMALLEST_TASK_BYTES)

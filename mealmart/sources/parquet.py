@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_parquet(
     rows: DataFrame, path: str, partition_by: str | None = None, gather: bool = True

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mealmart.functions import times
+from mealmart.operators.frames import union_all
 from mealmart.schemas import ARRIVAL_ORDER, RECORD_COLUMNS, RECORD_SCHEMA
 from mealmart.sources.folders import Folder
 
@@ -56,8 +59,10 @@ def open_records(
         reader = spark.readStream.format("parquet").schema(RECORD_SCHEMA)
         reader = reader.option("recursiveFileLookup", "true")
     else:
-        reader = spark.readStream.format(source.kind)
-        reader = reader.option(_START_OPTION[source.kind], start["position"])
+        position = {_START_OPTION[source.kind]: start["position"]}
+        if source.kind == KAFKA and "since" in start:
+            position = _kafka_time_seek(datetime.fromisoformat(start["since"]))
+        reader = spark.readStream.format(source.kind).options(**position)
     records = to_envelope(reader.options(**source.options).load(), source.kind)
     if "since" in start:
         since = times.instant(datetime.fromisoformat(start["since"]))
@@ -69,6 +74,47 @@ def open_records(
     return records
 
 
+def read_records(
+    spark: SparkSession, source: RecordSource, start: datetime, cursors: Mapping[str, int]
+) -> DataFrame:
+    """The log as it stands, from about ``start`` or each shard's cursor on; the caller filters.
+
+    Files skip what those filters rule out. A broker is told where to seek.
+    """
+    if source.kind == FILES:
+        reader = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
+        return reader.parquet(source.options["path"])
+    if source.kind != KAFKA:
+        raise ValueError(f"a {source.kind} log can only be streamed")
+    seeks = kafka_seeks(source.options, start, cursors)
+    return union_all(to_envelope(spark.read.load(format=KAFKA, **seek), KAFKA) for seek in seeks)
+
+
+def kafka_seeks(
+    options: Mapping[str, str], start: datetime, cursors: Mapping[str, int]
+) -> list[dict[str, str]]:
+    """Connector options for reads that between them cover each partition once.
+
+    Kafka takes offsets only for partitions that are listed, in the option ``assign``. Any other
+    partition, and one without a cursor, is read from the time ``start``.
+    """
+    by_time = {**options, **_kafka_time_seek(start)}
+    if "assign" not in options:
+        return [by_time]
+    offsets, unread = defaultdict(dict), defaultdict(list)
+    for topic, partitions in json.loads(options["assign"]).items():
+        for partition in partitions:
+            if (cursor := cursors.get(f"{topic}-{partition}")) is None:
+                unread[topic].append(partition)
+            else:
+                offsets[topic][partition] = cursor + 1
+    seeks = [by_time | {"assign": json.dumps(unread)}] if unread else []
+    if offsets:
+        resumed = json.dumps({topic: list(partitions) for topic, partitions in offsets.items()})
+        seeks.append({**options, "assign": resumed, "startingOffsets": json.dumps(offsets)})
+    return seeks
+
+
 def to_envelope(rows: DataFrame, kind: str) -> DataFrame:
     """Project a connector's rows to the record envelope."""
     if kind == FILES:
@@ -77,6 +123,13 @@ def to_envelope(rows: DataFrame, kind: str) -> DataFrame:
     return rows.select(*(columns[name].alias(name) for name in RECORD_COLUMNS))
 
 
+def _kafka_time_seek(start: datetime) -> dict[str, str]:
+    """A partition with nothing as new as ``start`` begins at its end."""
+    instant = start if start.tzinfo else start.replace(tzinfo=timezone.utc)
+    millis = (instant - times.EPOCH.replace(tzinfo=timezone.utc)) // timedelta(milliseconds=1)
+    return {"startingTimestamp": str(millis), "startingOffsetsByTimestampStrategy": LATEST}
+
+
 def _kafka_envelope() -> dict[str, Column]:
     return {
         "shard_id": F.concat_ws("-", "topic", "partition"),
@@ -108,8 +161,7 @@ def _resolve(spark: SparkSession, source: RecordSource, start_at: StartPosition)
         raise ValueError(f"start at {EARLIEST!r}, {LATEST!r} or a time, not {start_at!r}")
     start = {"position": start_at}
     if start_at == LATEST and source.kind == FILES:
-        reader = spark.read.schema(RECORD_SCHEMA).option("recursiveFileLookup", "true")
-        backlog = reader.parquet(source.options["path"])
+        backlog = read_records(spark, source, times.EPOCH, cursors={})
         tip = backlog.agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
         if tip is not None:
             start["since"] = tip.arrival_ts.isoformat()

@@ -16,11 +16,10 @@ from pyspark.sql.types import StructType
 
 from mealmart.operators.frames import cached, no_rows
 from mealmart.sources.folders import Folder
-from mealmart.sources.parquet import write_parquet
+from mealmart.sources.parquet import NULL_PARTITION, write_parquet
 
 _MANIFEST = "_manifest.json"
 _WHOLE_TABLE = ""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -119,7 +118,7 @@ class VersionedTable:
         if self._partition_by is None:
             return {_WHOLE_TABLE}
         values = rows.select(F.col(self._partition_by).cast("string")).distinct().collect()
-        return {f"{self._partition_by}={value or _NULL_PARTITION}" for (value,) in values}
+        return {f"{self._partition_by}={value or NULL_PARTITION}" for (value,) in values}
 
     def _read_partitions(self, names: Iterable[str]) -> DataFrame:
         versions = self._current.partition_versions

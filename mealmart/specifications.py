@@ -1,7 +1,8 @@
 """Plain DuckDB SQL that states what the jobs return, with no regard for scale.
 
 A job ``run_<name>`` is specified by the file ``<name>.sql`` beside its code, and the tests compare
-the two. A file may build on others by naming them in a line ``-- uses: one, another``.
+the two. A file may build on others by naming them in a line ``-- uses: one, another``. With
+``one as table``, the files named after it read the result of ``one`` in place of that input table.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ def has_sql(name: str) -> bool:
 
 def sql_for(name: str) -> str:
     """One self-contained query over the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in dict.fromkeys(_steps(name)))
+    steps = ",\n".join(
+        f"{step.split()[-1]} AS (\n{_text(step)})" for step in dict.fromkeys(_steps(name))
+    )
     return f"WITH {steps}\nSELECT * FROM {name}"
 
 
@@ -31,7 +34,7 @@ def _steps(name: str) -> list[str]:
 
 
 def _text(name: str) -> str:
-    return _files()[name].read_text(encoding="utf-8")
+    return _files()[name.split()[0]].read_text(encoding="utf-8")
 
 
 @cache

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 from datetime import timedelta
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from mealmart.schemas import ORDERS
 from mealmart.sources.batch_table import BatchTable
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.warehouse import WarehouseTable
-from mealmart.sources.workspace import output_path, shared_folder
+from mealmart.sources.workspace import materialize, output_path, shared_folder
 from mealmart.streaming.job import TRIGGER_INTERVAL, Batch, start_query
 
 # Session settings with this prefix are the JDBC options of the default warehouse.
@@ -53,6 +55,27 @@ def embedded_database(spark: SparkSession) -> dict[str, str]:
     return {"url": f"jdbc:derby:memory:mealmart_{uuid.uuid4().hex};create=true"}
 
 
+@contextmanager
+def chosen_database(
+    spark: SparkSession, options: Mapping[str, str] | None
+) -> Iterator[Mapping[str, str]]:
+    """The database in ``options``, else in the ``spark.mealmart.warehouse.*`` settings.
+
+    Failing both, it is an embedded one that lasts for the block.
+    """
+    if named := options or _configured_options(spark):
+        yield named
+        return
+    embedded = embedded_database(spark)
+    try:
+        yield embedded
+    finally:
+        # Derby reports that it has dropped a database by raising an error.
+        with suppress(Py4JJavaError):
+            dropping = embedded["url"].replace(";create=", ";drop=")
+            spark._jvm.java.sql.DriverManager.getConnection(dropping)
+
+
 def run_warehouse_append(
     spark: SparkSession,
     data_dir: str,
@@ -61,23 +84,22 @@ def run_warehouse_append(
 ) -> DataFrame:
     """Stream the fact table into a warehouse table, and read that table back.
 
-    The first batch is handed over twice, as it would be after a crash, and is stored once. The
-    database is the one in ``options``, else in the ``spark.mealmart.warehouse.*`` settings, else
-    an embedded one.
+    The first batch is handed over twice, as it would be after a crash, and is stored once. For the
+    database see :func:`chosen_database`.
     """
-    options = options or _configured_options(spark) or embedded_database(spark)
-    table = WarehouseTable(spark, table_name or f"orders_{uuid.uuid4().hex[:12]}", options)
     root = output_path(spark, "warehouse-load")
-    load = WarehouseLoad(table, BatchTable(spark, f"{root}/set_aside"))
+    with chosen_database(spark, options) as database:
+        table = WarehouseTable(spark, table_name or f"orders_{uuid.uuid4().hex[:12]}", database)
+        load = WarehouseLoad(table, BatchTable(spark, f"{root}/set_aside"))
 
-    def process_with_replay(batch: Batch) -> None:
-        load.process(batch)
-        if batch.number == 0:
+        def process_with_replay(batch: Batch) -> None:
             load.process(batch)
+            if batch.number == 0:
+                load.process(batch)
 
-    orders = _stream_in_batches(Inputs(spark, data_dir))
-    start_query(orders, process_with_replay, f"{root}/checkpoint", None).awaitTermination()
-    return table.read()
+        orders = _stream_in_batches(Inputs(spark, data_dir))
+        start_query(orders, process_with_replay, f"{root}/checkpoint", None).awaitTermination()
+        return materialize(table.read(), "warehouse-rows")
 
 
 def _configured_options(spark: SparkSession) -> dict[str, str]:

@@ -64,7 +64,7 @@ HARMLESS_FIELDS = [
 
 
 def tables(seed: int) -> dict[str, list]:
-    """The rows of all eight input tables."""
+    """The rows of all input tables."""
     generator = _Generator(seed)
     return {
         "fact_orders": generator.orders(2500),
@@ -75,6 +75,8 @@ def tables(seed: int) -> dict[str, list]:
         "customer_csv": generator.export(generator.customer, ["2023-02-29", "1/2/2024"]),
         "restaurant_csv": generator.export(generator.restaurant, ["99.95", "-99.94", "good"]),
         "rider_csv": generator.export(generator.rider, ["4.25", "-4.25", "1234.5", "4/5"]),
+        "relay_records": generator.records(200),
+        "restaurant_exports": generator.dated_exports(),
     }
 
 
@@ -164,6 +166,17 @@ class _Generator(random.Random):
         rows = [make_row() for _ in range(45)]
         return rows + rows[:5]
 
+    def dated_exports(self) -> list[dict]:
+        """Exports that change, stay the same, lose every line and change back."""
+        one, other = (self.export(self.restaurant, ["4.54", "good"]) for _ in range(2))
+        days = [date(2024, 6, 16) + timedelta(days=step) for step in (0, 7, 8, 30, 41, 55, 56)]
+        exports = [one, one[:30], one[:30], other, lines("broken"), other, one]
+        return [
+            line | {"export_date": day}
+            for day, export in zip(days, exports, strict=True)
+            for line in export
+        ]
+
     def export(self, make_row, odd_last_fields: list[str]) -> list[dict]:
         def line(fields) -> str:
             text = io.StringIO()

@@ -16,14 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mealmart.schemas import DIMENSIONS, LINE_SCHEMA, MART_TABLES, ORDERS, RECORD_SCHEMA
-from mealmart.sources.inputs import RECORD_LOG
+from mealmart.schemas import (
+    DATED_LINE_SCHEMA,
+    DIMENSIONS,
+    LINE_SCHEMA,
+    MART_TABLES,
+    ORDERS,
+    RECORD_SCHEMA,
+)
+from mealmart.sources.inputs import RECORD_LOG, RELAY_LOG, RESTAURANT_EXPORTS
 from mealmart.sources.record_stream import EARLIEST, RecordSource
 from mealmart.streaming.job import StreamJob
 
 NOON = datetime(2024, 9, 2, 12)
 INPUT_SCHEMAS = {
     RECORD_LOG: RECORD_SCHEMA,
+    RELAY_LOG: RECORD_SCHEMA,
+    RESTAURANT_EXPORTS: DATED_LINE_SCHEMA,
     **{table.name: table.schema for table in MART_TABLES},
     **{dimension.export: LINE_SCHEMA for dimension in DIMENSIONS},
 }

@@ -8,7 +8,7 @@ import pytest
 
 from mealmart.cli import main
 from mealmart.plans.mart.catalog import Mart
-from mealmart.schemas import DIMENSIONS, ORDERS
+from mealmart.schemas import DIMENSIONS, ORDERS, RIDERS
 from mealmart.sources.warehouse import WarehouseTable
 from mealmart.streaming.current_status import StatusBoard
 from mealmart.streaming.warehouse_load import embedded_database
@@ -53,18 +53,29 @@ def test_bootstrap_publish_ingest_and_replay(spark, tmp_path, capsys):
     source = f"--source-path {tmp_path}/log/records --until-caught-up"
     board = f"{tmp_path}/board", f"{tmp_path}/board-state"
     enriched = f"--target {tmp_path}/enriched --checkpoint {tmp_path}/enriched-state"
+    warehouse = f"--warehouse-options {tmp_path}/warehouse.json"
+    export = f"--target {tmp_path}/export --cursors {tmp_path}/cursors --start 2020-01-01"
 
-    run(f"bootstrap --csv {tmp_path} {mart}")
+    run(f"bootstrap --csv {tmp_path} {mart} {warehouse}")
     run(f"load dim_riders --csv {tmp_path}/rider_csv.csv --strict {mart}")
     run(f"publish --orders {tmp_path}/orders --log {tmp_path}/log --shards 2")
-    run(f"ingest {source} --namespace from_cli --warehouse-options {tmp_path}/warehouse.json")
+    run(f"ingest {source} --namespace from_cli {warehouse}")
     run(f"live status-board {source} --target {board[0]} --checkpoint {board[1]}")
     run(f"live enriched-orders {source} --namespace from_cli {enriched}")
     run(f"replay --log {tmp_path}/log --start 2020-01-01T00:00:00 --output {tmp_path}/replayed")
-
+    for _ in range(2):
+        run("upkeep --namespace from_cli")
+        run("run star_join --namespace from_cli --table wide_orders")
+        run(f"export --source-path {tmp_path}/log/records {export}")
+
+    assert spark.table("from_cli.wide_orders").count() == 2
+    report = spark.table("from_cli.daily_report")
+    assert_same_rows(report.select("order_count", "added_orders", "orphan_orders"), [(2, 0, 2)])
+    assert spark.read.parquet(f"{tmp_path}/export").count() == 4
+    assert WarehouseTable(spark, "from_cli.dim_riders", database, RIDERS).read().count() == 1
     assert "dim_riders: 1 rows" in capsys.readouterr().out
     assert_same_rows(Mart(spark, "from_cli").read(ORDERS), orders)
-    assert_same_rows(WarehouseTable(spark, ORDERS.name, database).read(), orders)
+    assert_same_rows(WarehouseTable(spark, "from_cli.fact_orders", database).read(), orders)
     assert StatusBoard(spark, *board).read().first().order_count == 2
     assert spark.read.parquet(f"{tmp_path}/enriched").select("rider_name").count() == 2
     assert spark.read.parquet(f"{tmp_path}/replayed").count() == 4

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from mealmart.operators import exports
+from mealmart.plans.maintenance.compaction import RowCountError
 from mealmart.plans.mart.bootstrap import describe_mart, rebuild_mart
 from mealmart.plans.mart.catalog import Mart
 from mealmart.plans.mart.dimension_updates import open_history, record_export, upsert_export
 from mealmart.plans.mart.dimensions import BadExportError, load_dimension
 from mealmart.plans.mart.end_to_end import run_mart_end_to_end
+from mealmart.plans.mart.facts import compact_facts, ingest_paths
+from mealmart.plans.mart.late_rows import insert_late_rows
 from mealmart.schemas import CUSTOMERS, LINE_SCHEMA, MART_TABLES, ORDERS, RESTAURANTS
 from mealmart.session import overridden_setting
+from mealmart.sources.batch_table import BatchTable
 from mealmart.sources.csv_files import read_lines
 from mealmart.sources.inputs import Inputs
+from mealmart.sources.parquet import write_parquet
 from mealmart.sources.versioned_table import VersionedTable
-from tests.builders import NOON, frame, lines, order, record, write_inputs
+from mealmart.streaming.ingest import OrderIngest
+from tests.builders import NOON, Stream, at, frame, lines, order, record, write_inputs
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -158,3 +165,40 @@ def test_history_grows_only_with_real_changes(spark, tmp_path):
             (3, "Gone", march, None),
         ],
     )
+
+
+def test_compaction_rewrites_only_days_with_new_facts_and_changes_no_fact(spark, tmp_path):
+    mart, stream = Mart.private(spark), Stream(spark, tmp_path)
+    rebuild_mart(mart, write_inputs(tmp_path))
+    stream.paths = ingest_paths(mart)
+    orders = [order(1, order_date=at(-1440)), order(2), order(3, order_date=None), order(4)]
+    assert compact_facts(mart) == []
+    stream.run(OrderIngest, *map(record, orders[:3]))
+    compact_facts(mart)
+    stream.run(OrderIngest, record(order(2)), record(order(4)))
+    assert_same_rows(mart.read(ORDERS), frame(spark, orders))
+
+    def lose_rows(rows, path, column):
+        write_parquet(rows.limit(1), path, column)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RowCountError):
+        patch.setattr("mealmart.plans.mart.facts.write_parquet", lose_rows)
+        compact_facts(mart)
+    assert_same_rows(mart.read(ORDERS), frame(spark, orders))
+
+    assert len(compact_facts(mart)) == 1
+    assert_same_rows(mart.read(ORDERS), frame(spark, orders))
+    rewritten = Path(stream.paths[0].removeprefix("file:")).glob("compactions/through=*1/order_day=*")
+    assert [folder.name for folder in rewritten] == [f"order_day={NOON.date()}"]
+
+
+def test_late_rows_are_inserted_once_and_leave_the_others_alone(spark, tmp_path):
+    stored, known = BatchTable(spark, str(tmp_path)), [(1, "Old"), (1, "Old"), (None, "No id")]
+    stored.append(frame(spark, known, RESTAURANTS.schema), "initial")
+    orders = frame(spark, [order(1, restaurant_id=key) for key in (1, 2, 2, 3, None)])
+    newest = export(spark, "1,New,,,", "2,Draft,,,", "2,Final,,,", "3,broken", "4,Unused,,,")
+    inserted = insert_late_rows(stored, RESTAURANTS, orders, newest)
+    assert_same_rows(inserted.select("is_placeholder", "fact_rows"), [(False, 2), (True, 1)])
+    assert insert_late_rows(stored, RESTAURANTS, orders, newest).isEmpty()
+    names = stored.read("restaurant_id bigint, restaurant_name string")
+    assert_same_rows(names, [*known, (2, "Final"), (3, None)])

@@ -6,15 +6,18 @@ import json
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from mealmart.functions.payloads import PAYLOAD_FIELDS
 from mealmart.operators import codec
+from mealmart.plans.log.export import LogExport
 from mealmart.plans.log.publish import RecordLog, run_encode_orders, run_publish_orders
 from mealmart.plans.log.replay import read_page, replay
 from mealmart.schemas import ORDERS, RECORD_SCHEMA
 from mealmart.sources.inputs import Inputs
-from mealmart.sources.record_stream import RecordSource
+from mealmart.sources.record_stream import RecordSource, kafka_seeks
 from mealmart.streaming.ingest import OrderIngest
-from tests.builders import at, frame, order, record
+from tests.builders import Stream, at, frame, order, record
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -82,4 +85,39 @@ def test_pages_neither_overlap_nor_skip_and_an_exhausted_shard_keeps_its_cursor(
         pages.append(sorted(row.sequence_number for row in page.records.collect()))
         cursors = page.cursors
     assert pages == [[-4, 0, 7], [7, 8], [30], []]
-    assert_same_rows(cursors, [("long", 30), ("short", 7)])
+    assert cursors == {"long": 30, "short": 7}
+
+
+@pytest.mark.parametrize("page_size", [None, 2])
+def test_an_export_survives_a_crash_and_resumes_from_its_cursors(spark, tmp_path, page_size):
+    log, paths = Stream(spark, tmp_path), (f"{tmp_path}/export", f"{tmp_path}/cursors")
+
+    def add(shard: str, *numbers: int) -> None:
+        log.add(*(record(b"", at(n), shard_id=shard, sequence_number=n) for n in numbers))
+
+    def run() -> dict[str, int]:
+        return LogExport(spark, *paths).run(log.source, at(0), page_size=page_size).cursors
+
+    add("a", -1, 0, 3, 4)
+    add("b", 3)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(LogExport, "_save", None)
+        run()
+    add("a", 6)
+    assert run() == {"a": 6, "b": 3}
+    add("a", 8)
+    add("c", 1)
+    assert run() == run() == {"a": 8, "b": 3, "c": 1}
+    exported = LogExport(spark, *paths).read().drop("partition_key", "arrival_ts", "payload")
+    first_run = [*(("a", number, 1, 6) for number in (0, 3, 4, 6)), ("b", 3, 1, 3)]
+    assert_same_rows(exported, [*first_run, ("a", 8, 2, 8), ("c", 1, 2, 1)])
+
+
+def test_kafka_is_told_to_seek_to_the_cursors_or_the_start_time():
+    start, cursors = datetime(1970, 1, 2), {"orders-1": 40}
+    by_time = {"startingTimestamp": "86400000", "startingOffsetsByTimestampStrategy": "latest"}
+    assert kafka_seeks({"subscribe": "orders"}, start, cursors) == [{"subscribe": "orders"} | by_time]
+    assert kafka_seeks({"assign": '{"orders": [0, 1]}'}, start, cursors) == [
+        {"assign": '{"orders": [0]}'} | by_time,
+        {"assign": '{"orders": [1]}', "startingOffsets": '{"orders": {"1": 41}}'},
+    ]
