@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from mealmart.llm.arrays import bounds_of, group_sums, run_bounds, stable_order
 from mealmart.llm.parcels import PARCEL_SCHEMA, answer, unwrap, wrap
 from mealmart.llm.tasks import (
+    SLICE_BYTES,
     Columns,
     Scratch,
     map_cogroups,
@@ -73,6 +74,7 @@ def map_with_totals(
     function: Callable[[pa.RecordBatch, FeatureSpace, Totals], Columns],
     schema: str,
     scratch: Scratch,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Count the features that ``extract`` finds in all texts, then map them with ``function``.
 
@@ -84,7 +86,8 @@ def map_with_totals(
     size = blocks.agg(F.zeroifnull(F.sum("size"))).first()[0]
     space = FeatureSpace(int(size / bytes_per_feature) // _BUCKET_FEATURES + 1)
 
-    counts = map_partitions(blocks, partial(_count_blocks, extract, space), PARCEL_SCHEMA)
+    count = partial(_count_blocks, extract, space, slice_bytes)
+    counts = map_partitions(blocks, count, PARCEL_SCHEMA)
     answers = scratch.store(map_groups(counts, "target", _add_up, PARCEL_SCHEMA))
 
     def apply(block: pa.Table, parcels: pa.Table) -> Iterator[Columns]:
@@ -93,7 +96,8 @@ def map_with_totals(
         features = buckets << 32 | records["fingerprint"]
         order = np.argsort(features)
         totals = Totals(features[order], records["count"][order])
-        return (function(batch, space, totals) for batch in text_slices(block.to_batches()))
+        slices = text_slices(block.to_batches(), slice_bytes)
+        return (function(batch, space, totals) for batch in slices)
 
     return map_cogroups(blocks, answers.withColumnRenamed("target", "block"), "block", apply, schema)
 
@@ -111,6 +115,7 @@ def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _count_blocks(
     extract: Callable[[pa.RecordBatch, FeatureSpace], np.ndarray],
     space: FeatureSpace,
+    slice_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     def within_blocks() -> Iterator[pa.RecordBatch]:
@@ -119,7 +124,7 @@ def _count_blocks(
             yield from map(batch.slice, bounds[:-1], np.diff(bounds))
 
     for block, parts in groupby(within_blocks(), lambda part: part["block"][0].as_py()):
-        found = np.concatenate([extract(batch, space) for batch in text_slices(parts)])
+        found = np.concatenate([extract(batch, space) for batch in text_slices(parts, slice_bytes)])
         features, counts = np.unique(found, return_counts=True)
         yield wrap(block, features >> 32, _records(_COUNT, features, counts))
 

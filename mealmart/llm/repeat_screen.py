@@ -21,6 +21,8 @@ from mealmart.llm.texts import Texts, rolling_hashes
 _REGION_SCHEMA = "anchor long, doc_id long, start long, text binary"
 _MAX_CHOICES = 64
 _REGION_WINDOWS = 1 << 16
+# There are several hashes per byte, and those of a slice should fit in the processor's cache.
+_SLICE_BYTES = 48 << 10
 
 
 def suspect_regions(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
@@ -31,7 +33,9 @@ def suspect_regions(texts: DataFrame, window: int, scratch: Scratch) -> DataFram
     """
     screen = _Screen(window, choices=min(window // 3 + 1, _MAX_CHOICES))
     spacing = (screen.choices + 1) / 2
-    return map_with_totals(texts, screen.anchors, spacing, screen.regions, _REGION_SCHEMA, scratch)
+    return map_with_totals(
+        texts, screen.anchors, spacing, screen.regions, _REGION_SCHEMA, scratch, _SLICE_BYTES
+    )
 
 
 @dataclass(frozen=True)
