@@ -22,7 +22,8 @@ from mealmart.llm.arrays import bounds_of, ranges
 from mealmart.llm.sample_sort import Block, SampleSort
 from mealmart.llm.tasks import Columns, Scratch, map_rows
 
-SEQUENCES_SCHEMA = "block long, lengths array<long>, symbols binary"
+_LABEL_SCHEMA = "block long, lengths array<long>"
+SEQUENCES_SCHEMA = f"{_LABEL_SCHEMA}, symbols binary"
 
 # For each position modulo 3, the two shifts that lead from it into the sample.
 _SHIFTS = ((1, 2), (1, 0), (2, 0))
@@ -70,7 +71,8 @@ def _sort_windows(sequences: Sequences, depth: int, ties_only: bool, into: Scrat
                 blocks = scratch.store(blocks.join(ranked.hint("merge"), "block"))
             key_bytes = (depth - 3 * sample_depth) * width + ranks.width
             sort = sort(_SHIFTS, key_bytes, partial(_merge_keys, width, ranks.width, depth))
-        answers = sort.run(blocks, partial(_per_window, depth), SEQUENCES_SCHEMA, scratch)
+        answers = sort.run(blocks, partial(_window_label, depth), _LABEL_SCHEMA, scratch)
+        answers = answers.withColumnRenamed("answers", "symbols")
         return replace(sequences, blocks=into.store(answers), width=sort.answer_bytes)
 
 
@@ -90,36 +92,39 @@ def _triples(width: int, block: Block) -> Iterator[Columns]:
     yield {"block": [block["block"]], "lengths": [counts], "symbols": [triples.tobytes()]}
 
 
-def _whole_windows(width: int, depth: int, block: Block, _: int) -> tuple[np.ndarray, np.ndarray]:
+def _whole_windows(
+    width: int, depth: int, block: Block, _: int, chosen: slice
+) -> tuple[np.ndarray, np.ndarray]:
     starts = ranges(bounds_of(block["lengths"])[:-1], _window_counts(block, depth))
-    return np.arange(len(starts)), _runs(block["symbols"], width, starts, depth)[:, None]
+    keys = _runs(block["symbols"], width, starts[chosen], depth)
+    return np.arange(len(starts))[chosen], keys[:, None]
 
 
 def _merge_keys(
-    width: int, rank_width: int, depth: int, block: Block, residue: int
+    width: int, rank_width: int, depth: int, block: Block, residue: int, chosen: slice
 ) -> tuple[np.ndarray, np.ndarray]:
     """The windows at one residue. For each shift a key: symbols skipped, rank, symbols left over."""
     windows = _window_counts(block, depth)
     counts = (windows - residue + 2) // 3
-    starts = _every_third(bounds_of(block["lengths"])[:-1] + residue, counts)
+    starts = _every_third(bounds_of(block["lengths"])[:-1] + residue, counts)[chosen]
     first_ranks = bounds_of(block["rank_lengths"])[:-1].reshape(2, -1)
     parts = []
     for shift in _SHIFTS[residue]:
         steps, sampled = divmod(residue + shift, 3)
         ranked_end = shift + (depth - 2) // 3 * 3
+        ranked = ranges(first_ranks[sampled - 1] + steps, counts)[chosen]
         parts += [
             _runs(block["symbols"], width, starts, shift),
-            _runs(block["ranks"], rank_width, ranges(first_ranks[sampled - 1] + steps, counts), 1),
+            _runs(block["ranks"], rank_width, ranked, 1),
             _runs(block["symbols"], width, starts + ranked_end, depth - ranked_end),
         ]
     keys = np.hstack(parts)
-    positions = _every_third(bounds_of(windows)[:-1] + residue, counts)
+    positions = _every_third(bounds_of(windows)[:-1] + residue, counts)[chosen]
     return positions, keys.reshape(len(starts), 2, keys.shape[1] // 2)
 
 
-def _per_window(depth: int, block: Block, answers: np.ndarray) -> Columns:
-    lengths = _window_counts(block, depth)
-    return {"block": [block["block"]], "lengths": [lengths], "symbols": [answers.tobytes()]}
+def _window_label(depth: int, block: Block) -> Columns:
+    return {"block": [block["block"]], "lengths": [_window_counts(block, depth)]}
 
 
 def _window_counts(block: Block, depth: int) -> np.ndarray:

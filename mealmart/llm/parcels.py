@@ -14,13 +14,14 @@ PARCEL_SCHEMA = "target long, sender long, records binary"
 
 def wrap(sender: int, targets: np.ndarray, records: np.ndarray) -> Columns:
     """Rows of ``PARCEL_SCHEMA``. Records keep their order within each parcel."""
-    order = stable_order(targets)
-    targets = targets[order]
+    if (targets[1:] < targets[:-1]).any():
+        order = stable_order(targets)
+        targets, records = targets[order], records.take(order)
     bounds = run_bounds(targets)
     return {
         "target": targets[bounds[:-1]],
         "sender": np.full(len(bounds) - 1, sender),
-        "records": to_cells(records.take(order), bounds),
+        "records": to_cells(records, bounds),
     }
 
 

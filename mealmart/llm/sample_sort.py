@@ -8,6 +8,7 @@ A range sorts each kind, merges the kinds, and answers in the order in which it
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from mealmart.llm.arrays import run_bounds, stable_order
 from mealmart.llm.parcels import PARCEL_SCHEMA, answer, unwrap, wrap
-from mealmart.llm.tasks import Columns, Scratch, map_cogroups, map_groups, map_rows
+from mealmart.llm.tasks import Columns, Scratch, map_groups, map_rows
 
 Block = dict[str, Any]
 
@@ -37,15 +38,15 @@ class SampleSort:
     """One sort of about ``size`` items.
 
     ``kinds`` names the keys that each kind carries; a kind is routed by its first key, which kind 0
-    must have too. ``items(block, kind)`` gives the items' positions in their block and their keys,
-    as bytes of shape (item, key, ``key_bytes``). The answer per item is its rank, or with
-    ``ties_only`` one byte that says whether it equals a neighbour in the sorted order. Ranks are
-    big-endian, keep the order and are equal for equal items, but have gaps.
+    must have too. ``items(block, kind, chosen)`` gives a slice of that kind's items: their positions
+    in the block, and their keys as bytes of shape (item, key, ``key_bytes``). The answer per item is
+    its rank, or with ``ties_only`` one byte that says whether it equals a neighbour in the sorted
+    order. Ranks are big-endian, keep the order and are equal for equal items, but have gaps.
     """
 
     kinds: tuple[tuple[int, ...], ...]
     key_bytes: int
-    items: Callable[[Block, int], tuple[np.ndarray, np.ndarray]]
+    items: Callable[[Block, int, slice], tuple[np.ndarray, np.ndarray]]
     size: int
     range_items: int
     ties_only: bool = False
@@ -55,18 +56,14 @@ class SampleSort:
         return 1 if self.ties_only else ((self._ranges * self._range_ranks).bit_length() + 7) // 8
 
     def run(
-        self,
-        blocks: DataFrame,
-        finish: Callable[[Block, np.ndarray], Columns],
-        schema: str,
-        scratch: Scratch,
+        self, blocks: DataFrame, label: Callable[[Block], Columns], schema: str, scratch: Scratch
     ) -> DataFrame:
-        """Sort the items of all rows, each a ``block``, and ``finish`` each with its answers."""
+        """Sort the items of all rows. Each ``block`` becomes its ``label``, and its ``answers``."""
         splitters = blocks.sparkSession.sparkContext.broadcast(self._splitters(blocks))
-        parcels = map_rows(blocks, partial(self._send, splitters), PARCEL_SCHEMA)
+        parcels = map_rows(blocks, partial(self._send, splitters, label), PARCEL_SCHEMA)
         answers = scratch.store(map_groups(parcels, "target", self._merge, PARCEL_SCHEMA))
         answers = answers.withColumn("block", F.expr(f"target div {len(self.kinds)}"))
-        return map_cogroups(blocks, answers, "block", partial(self._receive, finish), schema)
+        return map_groups(answers, "block", self._receive, f"{schema}, answers binary")
 
     @property
     def _ranges(self) -> int:
@@ -78,12 +75,11 @@ class SampleSort:
 
     def _splitters(self, blocks: DataFrame) -> np.ndarray:
         """Sorted items of kind 0 that cut the order into about equal ranges."""
-        rate = min(1, self._ranges * _SAMPLES_PER_RANGE * len(self.kinds) / (self.size + 1))
+        step = self.size // (self._ranges * _SAMPLES_PER_RANGE * len(self.kinds)) + 1
 
         def sample(block: Block) -> Iterator[Columns]:
-            _, items = self.items(block, 0)
-            random = np.random.default_rng(block["block"])
-            yield {"items": [items[random.random(len(items)) < rate].tobytes()]}
+            first = np.random.default_rng(block["block"]).integers(step)
+            yield {"items": [self.items(block, 0, slice(first, None, step))[1].tobytes()]}
 
         drawn = b""
         if self._ranges > 1:
@@ -92,17 +88,33 @@ class SampleSort:
         items, _ = _sorted_distinct(self._shaped(np.frombuffer(drawn, np.uint8)))
         return items[np.arange(1, self._ranges) * len(items) // self._ranges] if drawn else items
 
-    def _send(self, splitters: Broadcast[np.ndarray], block: Block) -> Iterator[Columns]:
+    def _send(
+        self, splitters: Broadcast[np.ndarray], label: Callable[[Block], Columns], block: Block
+    ) -> Iterator[Columns]:
+        """The block's parcels, and a note to itself of which answer belongs in which position."""
+        sender = block["block"] * len(self.kinds)
+        positions, questions, asked = [], [], 0
         for kind, (key, *_) in enumerate(self.kinds):
-            items, _ = _sorted_distinct(self.items(block, kind)[1])
+            places, items = self.items(block, kind, slice(None))
+            items, numbers = _sorted_distinct(items)
             cuts = np.searchsorted(self._key(items, kind, key), self._key(splitters.value, 0, key))
             counts = np.diff(cuts, prepend=0, append=len(items))
             targets = np.repeat(np.arange(len(counts)), counts)
-            records = items.ravel().view(self._record_type)
-            yield wrap(block["block"] * len(self.kinds) + kind, targets, records)
+            yield wrap(sender + kind, targets, items.ravel().view(self._record_type))
+            positions.append(places)
+            questions.append(numbers + asked)
+            asked += len(items)
+        ordered = np.empty(sum(map(len, positions)), np.uint32)
+        ordered[np.concatenate(positions)] = np.concatenate(questions)
+        note = pickle.dumps((label(block), ordered))
+        yield {"target": [-1 - sender], "sender": [sender], "records": [note]}
 
     def _merge(self, parcels: pa.Table) -> Iterator[Columns]:
         """Answer for one range. An item's place is the number of smaller ones of all kinds."""
+        target = parcels["target"][0].as_py()
+        if target < 0:
+            yield answer(parcels, *unwrap(parcels, np.uint8))
+            return
         senders = parcels["sender"].to_numpy() % len(self.kinds)
         by_kind = [parcels.filter(senders == kind) for kind in range(len(self.kinds))]
         received = [unwrap(part, self._record_type) for part in by_kind]
@@ -122,30 +134,19 @@ class SampleSort:
         sharing = np.bincount(np.concatenate(places))
         if len(sharing) > self._range_ranks:
             raise OverflowError("a sorted range is far larger than its sample suggested")
-        first_rank = parcels["target"][0].as_py() * self._range_ranks
+        first_rank = target * self._range_ranks
         for part, (_, bounds), place in zip(by_kind, received, places, strict=True):
             values = sharing[place] > 1 if self.ties_only else first_rank + place
             digits = values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -self.answer_bytes :]
             yield answer(part, digits.ravel().view(f"V{self.answer_bytes}"), bounds)
 
-    def _receive(
-        self, finish: Callable[[Block, np.ndarray], Columns], blocks: pa.Table, parcels: pa.Table
-    ) -> Iterator[Columns]:
-        (block,) = blocks.to_pylist()
-        parcels = parcels.sort_by("sender")
-        kinds = parcels["target"].to_numpy() % len(self.kinds)
-        positions, answers = [], []
-        for kind in range(len(self.kinds)):
-            places, items = self.items(block, kind)
-            _, numbers = _sorted_distinct(items)
-            values, _ = unwrap(parcels.filter(kinds == kind), f"V{self.answer_bytes}")
-            if self.ties_only:
-                values = values.view(bool) | (np.bincount(numbers) > 1)
-            positions.append(places)
-            answers.append(values.take(numbers))
-        ordered = np.empty(sum(map(len, answers)), answers[0].dtype)
-        ordered.put(np.concatenate(positions), np.concatenate(answers))
-        yield finish(block, ordered)
+    def _receive(self, parcels: pa.Table) -> Iterator[Columns]:
+        parcels = parcels.sort_by([("target", "ascending"), ("sender", "ascending")])
+        label, questions = pickle.loads(parcels["records"][0].as_py())
+        values, _ = unwrap(parcels.slice(1), f"V{self.answer_bytes}")
+        if self.ties_only:
+            values = values.view(bool) | (np.bincount(questions) > 1)
+        yield {**label, "answers": [values.take(questions).tobytes()]}
 
     @property
     def _record_type(self) -> str:
