@@ -11,7 +11,6 @@ shrinks threefold per level, so the recursion is as short for a corpus of copies
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from mealmart.llm.arrays import bounds_of, ranges
 from mealmart.llm.sample_sort import Block, SampleSort
-from mealmart.llm.tasks import Columns, Scratch, map_rows
+from mealmart.llm.tasks import Columns, Scratch
 
 _LABEL_SCHEMA = "block long, lengths array<long>"
 SEQUENCES_SCHEMA = f"{_LABEL_SCHEMA}, symbols binary"
@@ -36,18 +35,22 @@ class Sequences:
     """Sequences of about ``size`` symbols in all, each symbol ``width`` bytes, big-endian.
 
     A row of ``blocks`` holds the ``lengths`` of some sequences and their ``symbols`` end to end.
-    One task sorts about ``range_items`` suffixes at a time.
+    One task sorts about ``range_items`` suffixes at a time. With ``samplings``, the rows hold other
+    sequences, from which these arise by taking the sampled triples that many times.
     """
 
     blocks: DataFrame
     width: int
     size: int
     range_items: int = 1 << 20
+    samplings: int = 0
 
 
 def window_ranks(sequences: Sequences, depth: int, scratch: Scratch) -> Sequences:
     """The inverse suffix array: for every window of ``depth`` symbols, its rank among all."""
-    return sequences if depth == 1 else _sort_windows(sequences, depth, False, scratch)
+    if depth == 1 and not sequences.samplings:
+        return sequences
+    return _sort_windows(sequences, depth, False, scratch)
 
 
 def repeated_windows(sequences: Sequences, depth: int, scratch: Scratch) -> Sequences:
@@ -59,7 +62,11 @@ def _sort_windows(sequences: Sequences, depth: int, ties_only: bool, into: Scrat
     blocks, width, spark = sequences.blocks, sequences.width, sequences.blocks.sparkSession
     sample_depth = (depth - 2) // 3
     sort = partial(
-        SampleSort, size=sequences.size, range_items=sequences.range_items, ties_only=ties_only
+        SampleSort,
+        size=sequences.size,
+        range_items=sequences.range_items,
+        prepare=partial(_sampled, width, sequences.samplings),
+        ties_only=ties_only,
     )
     with Scratch(spark, "suffixes") as scratch:
         if sample_depth < 1:
@@ -73,23 +80,26 @@ def _sort_windows(sequences: Sequences, depth: int, ties_only: bool, into: Scrat
             sort = sort(_SHIFTS, key_bytes, partial(_merge_keys, width, ranks.width, depth))
         answers = sort.run(blocks, partial(_window_label, depth), _LABEL_SCHEMA, scratch)
         answers = answers.withColumnRenamed("answers", "symbols")
-        return replace(sequences, blocks=into.store(answers), width=sort.answer_bytes)
+        return replace(sequences, blocks=into.store(answers), width=sort.answer_bytes, samplings=0)
 
 
 def _sample_names(sequences: Sequences, into: Scratch) -> Sequences:
     """Two sequences for each one: the names of its triples from position 1 on, and from 2 on."""
-    blocks = map_rows(sequences.blocks, partial(_triples, sequences.width), SEQUENCES_SCHEMA)
     width, size = 3 * sequences.width, sequences.size * 2 // 3
-    triples = replace(sequences, blocks=blocks, width=width, size=size)
+    triples = replace(sequences, width=width, size=size, samplings=sequences.samplings + 1)
     return triples if width <= _NAME_BYTES else _sort_windows(triples, 1, False, into)
 
 
-def _triples(width: int, block: Block) -> Iterator[Columns]:
+def _sampled(width: int, samplings: int, block: Block) -> Block:
+    """The block with its sampled triples as symbols of ``width`` bytes, so many times over."""
+    if not samplings:
+        return block
+    block = _sampled(width // 3, samplings - 1, block)
     lengths = np.array(block["lengths"], np.int64)
     firsts = np.concatenate([bounds_of(lengths)[:-1] + residue for residue in (1, 2)])
     counts = np.concatenate([np.maximum(lengths - residue, 0) // 3 for residue in (1, 2)])
-    triples = _runs(block["symbols"], width, _every_third(firsts, counts), 3)
-    yield {"block": [block["block"]], "lengths": [counts], "symbols": [triples.tobytes()]}
+    triples = _runs(block["symbols"], width // 3, _every_third(firsts, counts), 3)
+    return block | {"lengths": counts, "symbols": triples.ravel()}
 
 
 def _whole_windows(
@@ -136,7 +146,7 @@ def _every_third(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - 3 * bounds[:-1], counts) + np.arange(0, 3 * bounds[-1], 3)
 
 
-def _runs(symbols: bytes, width: int, starts: np.ndarray, length: int) -> np.ndarray:
+def _runs(symbols: bytes | np.ndarray, width: int, starts: np.ndarray, length: int) -> np.ndarray:
     """One row of bytes per start: the ``length`` symbols from there on."""
     size = length * width
     if not size or not len(starts):

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmart.llm.arrays import run_bounds, stable_order
+from mealmart.llm.arrays import stable_order
 from mealmart.llm.parcels import PARCEL_SCHEMA, answer, unwrap, wrap
 from mealmart.llm.tasks import Columns, Scratch, map_groups, map_rows
 
@@ -35,7 +35,7 @@ _HEADROOM = 16
 
 @dataclass(frozen=True)
 class SampleSort:
-    """One sort of about ``size`` items.
+    """One sort of about ``size`` items, in blocks that ``prepare`` makes of the stored rows.
 
     ``kinds`` names the keys that each kind carries; a kind is routed by its first key, which kind 0
     must have too. ``items(block, kind, chosen)`` gives a slice of that kind's items: their positions
@@ -49,6 +49,7 @@ class SampleSort:
     items: Callable[[Block, int, slice], tuple[np.ndarray, np.ndarray]]
     size: int
     range_items: int
+    prepare: Callable[[Block], Block]
     ties_only: bool = False
 
     @property
@@ -79,7 +80,8 @@ class SampleSort:
 
         def sample(block: Block) -> Iterator[Columns]:
             first = np.random.default_rng(block["block"]).integers(step)
-            yield {"items": [self.items(block, 0, slice(first, None, step))[1].tobytes()]}
+            _, items = self.items(self.prepare(block), 0, slice(first, None, step))
+            yield {"items": [items.tobytes()]}
 
         drawn = b""
         if self._ranges > 1:
@@ -92,6 +94,7 @@ class SampleSort:
         self, splitters: Broadcast[np.ndarray], label: Callable[[Block], Columns], block: Block
     ) -> Iterator[Columns]:
         """The block's parcels, and a note to itself of which answer belongs in which position."""
+        block = self.prepare(block)
         sender = block["block"] * len(self.kinds)
         positions, questions, asked = [], [], 0
         for kind, (key, *_) in enumerate(self.kinds):
@@ -156,7 +159,7 @@ class SampleSort:
         return records.view(np.uint8).reshape(-1, len(self.kinds[0]), self.key_bytes)
 
     def _key(self, items: np.ndarray, kind: int, key: int) -> np.ndarray:
-        return _as_strings(items[:, self.kinds[kind].index(key)])
+        return items[:, self.kinds[kind].index(key)].ravel().view(f"S{self.key_bytes}")
 
 
 def _sorted_distinct(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,19 +167,24 @@ def _sorted_distinct(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     This is a radix sort from the last byte on, with digits as wide as a 64-bit sort allows.
     """
-    keys = items[:, 0]
-    digit_bytes = min((64 - len(items).bit_length()) // 8, 7)
-    order = np.arange(len(items))
-    for end in range(keys.shape[1], 0, -digit_bytes):
-        digit = keys[:, max(end - digit_bytes, 0) : end]
-        padded = np.zeros((len(items), 8), np.uint8)
-        padded[:, 8 - digit.shape[1] :] = digit
-        order = order.take(stable_order(padded.view(">u8").ravel().take(order)))
-    runs = run_bounds(_as_strings(keys).take(order))
-    numbers = np.empty(len(items), np.int64)
-    numbers[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-    return items.take(order[runs[:-1]], axis=0), numbers
-
-
-def _as_strings(keys: np.ndarray) -> np.ndarray:
-    return keys.ravel().view(f"S{keys.shape[1]}")
+    count, _, width = items.shape
+    if not count:
+        return items, np.zeros(0, np.int64)
+    padded = np.append(np.zeros(8, np.uint8), items)
+
+    def digits(size: int) -> Iterator[np.ndarray]:
+        for end in range(width, 0, -size):
+            words = np.ndarray(count, ">u8", padded, end, (items[0].size,))
+            yield words & (256 ** min(size, end) - 1)
+
+    last, *earlier = digits((64 - count.bit_length()) // 8)
+    order = stable_order(last)
+    for digit in earlier:
+        order = order[stable_order(digit[order])]
+    is_new = np.arange(count) == 0
+    for digit in digits(8):
+        ordered = digit[order]
+        is_new[1:] |= ordered[1:] != ordered[:-1]
+    numbers = np.empty(count, np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    return items.take(order[is_new], axis=0), numbers
