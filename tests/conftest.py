@@ -25,7 +25,10 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "6g",
             # Derby cannot hold a time that the clocks of its JVM's zone skip.
-            "spark.driver.extraJavaOptions": "-Duser.timezone=UTC",
+            # Jobs this small end before the optimizing compiler could pay off.
+            "spark.driver.extraJavaOptions": (
+                "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
