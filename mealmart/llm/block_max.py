@@ -31,7 +31,7 @@ def rounded_up(weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TermVectors:
-    """Documents or queries. Entry ``i`` gives row ``rows[i]`` a weight for ``vocabulary[terms[i]]``."""
+    """Texts whose entry ``i`` gives row ``rows[i]`` a weight for ``vocabulary[terms[i]]``."""
 
     ids: np.ndarray
     vocabulary: np.ndarray
@@ -119,7 +119,8 @@ class BlockMaxIndex:
         lengths = self._short_bounds[terms + 1] - starts
         postings = ranges(starts, lengths)
         width = self._block_count * self._block_size
-        cells = np.repeat(rows.astype(np.int64) * width, lengths) + self._short_places.take(postings)
+        cells = np.repeat(rows.astype(np.int64) * width, lengths)
+        cells += self._short_places.take(postings)
         products = np.repeat(weights, lengths) * self._short_weights.take(postings)
         sums = np.bincount(cells, products, count * width).astype(np.float64, copy=False)
         return sums.reshape(count, self._block_count, self._block_size)

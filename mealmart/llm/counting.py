@@ -99,7 +99,8 @@ def map_with_totals(
         slices = text_slices(block.to_batches(), slice_bytes)
         return (function(batch, space, totals) for batch in slices)
 
-    return map_cogroups(blocks, answers.withColumnRenamed("target", "block"), "block", apply, schema)
+    answers = answers.withColumnRenamed("target", "block")
+    return map_cogroups(blocks, answers, "block", apply, schema)
 
 
 def _number_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -113,7 +113,7 @@ def _whole_windows(
 def _merge_keys(
     width: int, rank_width: int, depth: int, block: Block, residue: int, chosen: slice
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at one residue. For each shift a key: symbols skipped, rank, symbols left over."""
+    """The windows at one residue. Per shift a key: symbols skipped, rank, symbols left over."""
     windows = _window_counts(block, depth)
     counts = (windows - residue + 2) // 3
     starts = _every_third(bounds_of(block["lengths"])[:-1] + residue, counts)[chosen]

@@ -40,7 +40,7 @@ def near_duplicate_classes(
     bands: int = 25,
     band_samples: int = 5,
 ) -> DataFrame:
-    """Per ``doc_id``: the smallest id of its class as ``class_id``, and ``kept`` if that is its own.
+    """Per ``doc_id``: its class's smallest id as ``class_id``, and ``kept`` if that is its own.
 
     A document is the set of its lower-cased word shingles, weighted by TF-IDF over all distinct
     texts. Two are linked if their weighted Jaccard similarity reaches ``threshold``, and a class is

@@ -76,12 +76,13 @@ def pack_pieces(
 def sequences(packed: DataFrame) -> DataFrame:
     """Assemble packed pieces: per sequence its ``ids``, and its pieces' documents and offsets."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda earlier, more: F.concat(earlier, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

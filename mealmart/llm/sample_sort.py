@@ -38,10 +38,12 @@ class SampleSort:
     """One sort of about ``size`` items, in blocks that ``prepare`` makes of the stored rows.
 
     ``kinds`` names the keys that each kind carries; a kind is routed by its first key, which kind 0
-    must have too. ``items(block, kind, chosen)`` gives a slice of that kind's items: their positions
-    in the block, and their keys as bytes of shape (item, key, ``key_bytes``). The answer per item is
-    its rank, or with ``ties_only`` one byte that says whether it equals a neighbour in the sorted
-    order. Ranks are big-endian, keep the order and are equal for equal items, but have gaps.
+    must have too. ``items(block, kind, chosen)`` gives a slice of that kind's items: their
+    positions in the block, and their keys as bytes of shape (item, key, ``key_bytes``).
+
+    The answer per item is its rank, or with ``ties_only`` one byte that says whether it equals a
+    neighbour in the sorted order. Ranks are big-endian, keep the order and are equal for equal
+    items, but have gaps.
     """
 
     kinds: tuple[tuple[int, ...], ...]

@@ -112,7 +112,8 @@ class _Scoring:
                 elif best:
                     yield best
                 kept, ranks = best_hits(tuple(hits.values()), self.k)
-                current, best = numbers[start], dict(zip(_HIT_COLUMNS, kept, strict=True), rank=ranks)
+                current = numbers[start]
+                best = dict(zip(_HIT_COLUMNS, kept, strict=True), rank=ranks)
         if best:
             yield best
 

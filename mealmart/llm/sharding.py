@@ -80,7 +80,7 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write a new folder with a subfolder per shard, whose files hold each id once in slot order."""
+    """Write a new folder with a subfolder per shard, which holds each id once, in slot order."""
     places = manifest.groupBy("doc_id").agg(F.min(F.struct("shard", "slot")).alias("place"))
     rows = one_per_id(whole_rows(documents.drop("shard", "slot"))).join(places, "doc_id")
     rows = rows.select("document.*", "place.*").repartitionByRange("shard", "slot")

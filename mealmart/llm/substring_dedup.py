@@ -46,7 +46,9 @@ def run_substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def remove_repeats(documents: DataFrame, window: int = 200, block_bytes: int = 1 << 20) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, window: int = 200, block_bytes: int = 1 << 20
+) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts anywhere else.
 
     All occurrences go, within one document too, and a match never crosses documents. The suffix

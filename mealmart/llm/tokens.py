@@ -100,7 +100,8 @@ def _encode_distinct(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) ->
     parts = pc.ascii_split_whitespace(texts)
     distinct = parts.flatten().dictionary_encode()
     cells = encode(distinct.dictionary).take(distinct.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, cells), pa.scalar(b"", cells.type))
+    by_text = pa.ListArray.from_arrays(parts.offsets, cells)
+    return pc.binary_join(by_text, pa.scalar(b"", cells.type))
 
 
 @lru_cache(maxsize=1)

@@ -62,7 +62,7 @@ class WordInputs:
         return cls(np.column_stack(rows).astype(np.int32), tokens, words.bounds)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Overlapping windows over every word, as columns padded with -1, and each text's bounds."""
+        """Overlapping windows over all words, as columns padded with -1, and the texts' bounds."""
         beyond_first = np.maximum(np.diff(self.bounds) - WINDOW_WORDS, 0)
         counts = 1 - (-beyond_first // WINDOW_STRIDE)
         steps = ranges(np.zeros_like(counts), counts) * WINDOW_STRIDE

@@ -22,7 +22,7 @@ _LONGEST_STORED_BLOCK = 65_535
 
 @dataclass(frozen=True)
 class Record:
-    """A record's named fields, in lower case, and its block. It fills ``offset:end`` of its file."""
+    """A record's fields, by lower-cased name, and block. It fills ``offset:end`` of its file."""
 
     offset: int
     end: int

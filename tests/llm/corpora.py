@@ -37,7 +37,7 @@ def edited(text: str, *positions: int, mark: str = "edit") -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    """Documents from (doc_id, text[, source]); the other columns are null or have clashing names."""
+    """Documents from (doc_id, text[, source]); other columns are null or have clashing names."""
     return with_clashing_columns(frame(spark, rows, DOCUMENT_SCHEMA))
 
 

@@ -71,6 +71,7 @@ def test_blocks_that_cannot_reach_the_threshold_are_skipped():
     ids, zeros, vocabulary = np.arange(1000), np.zeros(1000, int), np.array([7])
     weights = np.where(ids // 10 == 42, 2.0, 1.0)
     index = BlockMaxIndex(TermVectors(ids, vocabulary, ids, zeros, weights), block_size=10)
-    _, found, _ = index.search(TermVectors(ids[:1], vocabulary, zeros[:1], zeros[:1], np.ones(1)), 3)
+    query = TermVectors(ids[:1], vocabulary, zeros[:1], zeros[:1], np.ones(1))
+    _, found, _ = index.search(query, 3)
     assert found.tolist() == [420, 421, 422]
     assert index.blocks_read == 1

@@ -50,7 +50,7 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path):
     assert_same_rows(
         page_index(records).drop("payload_digest"),
         [(1, 1000, "revisit", 9)] * 2
-        + [(page_id, len((html or "").encode()), "response", None) for page_id, _, html in rows[2:]],
+        + [(page, len((html or "").encode()), "response", None) for page, _, html in rows[2:]],
     )
     for file in (tmp_path / "web archive").iterdir():
         assert gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\nWARC-Type: ")
