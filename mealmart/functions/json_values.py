@@ -55,7 +55,7 @@ def parse_object(payload: Column) -> Column:
 
 
 def member(parsed: Column, name: str | Column) -> Column:
-    """The raw value of the last member called ``name``; null if there is none or it is JSON null."""
+    """The raw value of the last member called ``name``; null if it is missing or JSON null."""
     place = F.array_position(parsed["names"], name).cast("int") - 1
     return let(F.get(parsed["values"], place), lambda value: F.when(value != "null", value))
 
@@ -84,7 +84,7 @@ def text_of(value: Column) -> Column:
 
 
 def read_value(value: Column, data_type: T.DataType) -> Column:
-    """Read a raw value as a decimal, a zone-less UTC time or an integer: not ``"3"`` or ``10.0``."""
+    """Read a raw value as a decimal, a zone-less time or an integer: not ``"3"`` or ``10.0``."""
     if isinstance(data_type, T.DecimalType):
         return let(text_of(value), lambda text: read_decimal(text, data_type))
     if isinstance(data_type, T.TimestampNTZType):

@@ -121,7 +121,7 @@ def untyped_fields(payload: Column) -> Column:
 
 
 def shape_of(payload: Column) -> Column:
-    """The ``name`` and JSON ``kind`` of each member; for the usual layout, known without parsing."""
+    """The ``name`` and JSON ``kind`` of each member; the usual layout needs no parsing."""
     usual = [
         named_struct(
             name=F.lit(field.json_name),

@@ -53,7 +53,8 @@ class Recommender:
         links = materialize(self._links(), "links")
         degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
         known = lookup(self._tried, self._breadths, "customer_id")
-        known = lookup(known.withColumnRenamed("restaurant_id", "source"), degrees, "source", "inner")
+        known = known.withColumnRenamed("restaurant_id", "source")
+        known = lookup(known, degrees, "source", "inner")
         needed = F.least("degree", F.col("breadth") + self._picks)
         places = known.withColumn("place", F.explode(F.sequence(F.lit(0), needed - 1)))
         suggested = (

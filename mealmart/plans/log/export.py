@@ -72,7 +72,8 @@ class LogExport:
     def progress(self) -> Progress:
         """What the last run saved."""
         names = self._saved.names("step=")
-        return Progress(**(self._saved / names[-1]).read_json("value.json")) if names else Progress()
+        saved = (self._saved / names[-1]).read_json("value.json") if names else {}
+        return Progress(**saved)
 
     def read(self) -> DataFrame:
         """The exported records, each with its ``run_no`` and its shard's cursor after that run."""
@@ -93,7 +94,7 @@ def run_log_export_resume(
     first_run_at: datetime = FIRST_RUN_AT,
     shard: str | None = None,
 ) -> DataFrame:
-    """Export the log in two runs, of which the second knows only the cursors that the first saved."""
+    """Export the log in two runs; the second knows only the cursors that the first saved."""
     log = RecordSource.files(Inputs(spark, data_dir).location(RECORD_LOG).path)
     root = output_path(spark, "log-export")
     paths = f"{root}/records", f"{root}/cursors"

@@ -58,7 +58,7 @@ def look_after(mart: Mart) -> DataFrame:
 def run_live_mart_upkeep(
     spark: SparkSession, data_dir: str, first_upkeep_at: datetime = FIRST_UPKEEP_AT
 ) -> DataFrame:
-    """Ingest the log into a new mart, with upkeep on the way and at the end; give the last report."""
+    """Ingest the log into a new mart, with upkeep midway and at the end; give the last report."""
     mart = Mart.private(spark)
     rebuild_mart(mart, data_dir)
     feed = ArchiveFeed(Inputs(spark, data_dir), cuts=[first_upkeep_at])

@@ -57,8 +57,8 @@ def restaurant_affinity(
     profiles = materialize(_profiles(visits, words), "profiles")
     pairs = _pairs_through_customers(visits.where("place IS NULL"), breadths)
     pairs = pairs.where(F.col("shared") >= MIN_SHARED_CUSTOMERS - wide_count)
-    others = profiles.toDF(*(f"other_{name}" for name in profiles.columns))
-    pairs = lookup(lookup(pairs, others, "other_restaurant_id"), profiles, "restaurant_id")
+    pairs = lookup(pairs, _as_others(profiles), "other_restaurant_id")
+    pairs = lookup(pairs, profiles, "restaurant_id")
     overlaps = _overlaps(pairs, F.col("shared") + _common_bits(words))
     if wide_count >= MIN_SHARED_CUSTOMERS:
         overlaps = _with_wide_only_pairs(overlaps, profiles, words, limit)
@@ -115,9 +115,9 @@ def _with_wide_only_pairs(
 ) -> DataFrame:
     """The best of the ``known`` overlaps, and those through wide accounts that could beat them."""
     eligible = profiles.where(F.col("bits") >= MIN_SHARED_CUSTOMERS)
-    candidates = top_per_group(eligible, ["mask"], ["size", "restaurant_id"], limit + 1)
-    candidates = candidates.select(*(F.col(name).alias(f"other_{name}") for name in eligible.columns))
-    candidates = materialize(candidates.withColumn("tier", _tier(F.col("other_size"))), "candidates")
+    smallest = top_per_group(eligible, ["mask"], ["size", "restaurant_id"], limit + 1)
+    candidates = _as_others(smallest).withColumn("tier", _tier(F.col("other_size")))
+    candidates = materialize(candidates, "candidates")
     tiers = candidates.groupBy("tier").agg(F.ceil(F.count("*") / _SLICE_SIZE).alias("blocks"))
     partitions = int(known.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -148,6 +148,10 @@ def _with_wide_only_pairs(
     return merged(known, _best(_overlaps(rivals, _common_bits(words)), limit))
 
 
+def _as_others(profiles: DataFrame) -> DataFrame:
+    return profiles.toDF(*(f"other_{name}" for name in profiles.columns))
+
+
 def _tier(size: Column) -> Column:
     return F.floor(F.log2(size))
 

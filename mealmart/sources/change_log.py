@@ -52,7 +52,7 @@ class ChangeLog:
         return self._resolve(snapshot, self._pending(snapshot))
 
     def compact(self) -> None:
-        """Write a new snapshot, and remove this run's batches that the previous one already held."""
+        """Write a new snapshot, and remove this run's batches that the previous one held."""
         snapshot = self._snapshot
         absorbed, pending = snapshot.read_json(_ABSORBED), self._pending(snapshot)
         newest = {_stream_of(batch.name): batch.name for batch in pending}

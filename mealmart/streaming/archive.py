@@ -45,7 +45,8 @@ class ArchiveFeed:
     ) -> None:
         self._spark = inputs.spark
         self._cuts = cuts
-        size, cores = inputs.location(RECORD_LOG).size(), self._spark.sparkContext.defaultParallelism
+        size = inputs.location(RECORD_LOG).size()
+        cores = self._spark.sparkContext.defaultParallelism
         portions = portions or max(ceil(size / (PORTION_BYTES_PER_CORE * cores)), 2 - len(cuts), 1)
         self._borders = sorted({*_arrival_quantiles(inputs.records, portions), *cuts})
 

@@ -76,7 +76,8 @@ def test_batch_cuts_do_not_change_any_fate(spark, awkward_dir):
 def test_a_lagging_shards_record_is_judged_in_its_own_slot(stream):
     stream.run(OrderIngest, *(record(order(n, order_date=at(n)), at(n)) for n in (0, 30, 60)))
     late, punctual = order(1, order_date=at(-10)), order(2, order_date=at(1))
-    ingest = stream.run(OrderIngest, *(record(row, at(1), shard_id="b") for row in (late, punctual)))
+    lagging = [record(row, at(1), shard_id="b") for row in (late, punctual)]
+    ingest = stream.run(OrderIngest, *lagging)
     assert ids(ingest.read()) == [0, 2, 30, 60]
 
 
@@ -186,7 +187,8 @@ def test_a_running_watermark_ingest_keeps_old_dates_and_is_never_a_batch_behind(
     ingest = WatermarkIngest(spark, *stream.paths)
     query = ingest.start(stream.source, timedelta(0))
     ancient = [order(1, order_date=datetime(1970, 1, 1)), order(2, order_date=datetime(1901, 1, 1))]
-    for orders in ([*ancient, order(3)], [order(4, order_date=at(-10)), order(5, order_date=at(-9))]):
+    late, punctual = order(4, order_date=at(-10)), order(5, order_date=at(-9))
+    for orders in ([*ancient, order(3)], [late, punctual]):
         stream.add(*map(record, orders))
         query.processAllAvailable()
     query.stop()

@@ -188,7 +188,8 @@ def test_compaction_rewrites_only_days_with_new_facts_and_changes_no_fact(spark,
 
     assert len(compact_facts(mart)) == 1
     assert_same_rows(mart.read(ORDERS), frame(spark, orders))
-    rewritten = Path(stream.paths[0].removeprefix("file:")).glob("compactions/through=*1/order_day=*")
+    home = Path(stream.paths[0].removeprefix("file:"))
+    rewritten = home.glob("compactions/through=*1/order_day=*")
     assert [folder.name for folder in rewritten] == [f"order_day={NOON.date()}"]
 
 

@@ -116,7 +116,8 @@ def test_an_export_survives_a_crash_and_resumes_from_its_cursors(spark, tmp_path
 def test_kafka_is_told_to_seek_to_the_cursors_or_the_start_time():
     start, cursors = datetime(1970, 1, 2), {"orders-1": 40}
     by_time = {"startingTimestamp": "86400000", "startingOffsetsByTimestampStrategy": "latest"}
-    assert kafka_seeks({"subscribe": "orders"}, start, cursors) == [{"subscribe": "orders"} | by_time]
+    whole_topic = {"subscribe": "orders"}
+    assert kafka_seeks(whole_topic, start, cursors) == [whole_topic | by_time]
     assert kafka_seeks({"assign": '{"orders": [0, 1]}'}, start, cursors) == [
         {"assign": '{"orders": [0]}'} | by_time,
         {"assign": '{"orders": [1]}', "startingOffsets": '{"orders": {"1": 41}}'},
