@@ -25,6 +25,7 @@ from mealmart.operators.joins import lookup
 _HASHES_PER_WORD = 4
 _LANES = 4
 _LANE_BITS = 16
+_PAIR_COLUMNS = ("word", "once", "twice")
 
 
 @dataclass(frozen=True)
@@ -41,7 +42,8 @@ class SeenTwice:
         word, bits = _position(value, word_count)
         pairs = rows.select(word, bits.alias("once"), F.lit(0).cast("long").alias("twice"))
         of_tasks = map_partitions(pairs, _merge_words, pairs.schema)
-        merged = map_partitions(of_tasks.repartition("word"), _merge_words, pairs.schema)
+        by_word = of_tasks.repartition("word").sortWithinPartitions("word")
+        merged = map_partitions(by_word, _merge_words, pairs.schema)
         # A hash has a bit in every lane, so a word with an empty lane can match none.
         lanes = (F.shiftright("twice", lane * _LANE_BITS) for lane in range(_LANES))
         usable = F.least(*(lane.bitwiseAND((1 << _LANE_BITS) - 1) for lane in lanes)) != 0
@@ -68,16 +70,21 @@ def _position(value: Column, word_count: int) -> tuple[Column, Column]:
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Combine the rows of each word, halving their number in every step."""
-    batches = list(batches)
-    if not batches:
-        return
-    table = pa.Table.from_batches(batches).sort_by("word")
-    word, once, twice = (column.to_numpy().copy() for column in table.columns)
+    """Combine the rows of each word within every batch, and altogether if they come sorted."""
+    last = np.zeros((3, 0), np.int64)
+    for batch in batches:
+        rows = np.hstack([last, [column.to_numpy() for column in batch.columns]])
+        done, last = np.hsplit(_combined(*rows[:, np.argsort(rows[0])]), [-1])
+        yield dict(zip(_PAIR_COLUMNS, done, strict=True))
+    yield dict(zip(_PAIR_COLUMNS, last, strict=True))
+
+
+def _combined(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> np.ndarray:
+    """One entry for each of the sorted words. Every step halves the entries that a word has."""
     while len(bounds := run_bounds(word)) <= len(word):
         is_second = (np.arange(len(word)) - np.repeat(bounds[:-1], np.diff(bounds))) % 2 == 1
         second = np.flatnonzero(is_second)
         twice[second - 1] |= twice[second] | (once[second - 1] & once[second])
         once[second - 1] |= once[second]
         word, once, twice = word[~is_second], once[~is_second], twice[~is_second]
-    yield {"word": word, "once": once, "twice": twice}
+    return np.stack([word, once, twice])

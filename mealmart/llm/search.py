@@ -31,6 +31,8 @@ from mealmart.llm.texts import ALPHANUMERIC, Texts
 from mealmart.operators.joins import lookup
 
 _QUERIES_PER_BATCH = 256
+# Short texts count as this long, which bounds a shard's table of queries by documents.
+_LEAST_TEXT_BYTES = 1024
 _BATCH_SCHEMA = (
     "batch long, ids array<long>, vocabulary array<long>, rows array<int>, terms array<int>, "
     "weights array<double>"
@@ -188,7 +190,7 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[Ter
     for batch in text_slices(batches, min(shard_bytes, SLICE_BYTES)):
         if len((counts := _count_terms(batch)).terms):
             parts.append(counts)
-            size += batch["text"].nbytes
+            size += max(batch["text"].nbytes, len(batch) * _LEAST_TEXT_BYTES)
         if size >= shard_bytes:
             shard, parts, size = _stacked(parts), [], 0
             yield shard
