@@ -8,14 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mealmart.functions.bitsets import id_bits, id_word
 from mealmart.llm.bloom import SeenTwice
 from mealmart.llm.corpus import join_by_id, read_table, text_or_empty, whole_rows
 from mealmart.llm.tasks import Scratch, store
 from mealmart.llm.texts import SPACE
-from mealmart.operators.frames import with_values
+from mealmart.operators.frames import union_all, with_values
 from mealmart.operators.joins import lookup
 
-# A filter of up to this many 64-bit words is sent to every executor.
+# A filter or bitmap of up to this many 64-bit words is sent to every executor.
 MAX_BROADCAST_WORDS = 2_000_000
 
 
@@ -55,7 +56,7 @@ def drop_repeated_lines(
     numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     remaining = F.array_join(F.transform(numbers, lambda number: F.col("lines")[number]), "\n")
     return (
-        join_by_id(rows, drops, "left")
+        _with_drops(rows, drops, max_broadcast_words)
         .withColumn("lines", _lines())
         .select(
             "doc_id",
@@ -101,6 +102,17 @@ def _confirmed_drops(
     )
 
 
+def _with_drops(rows: DataFrame, drops: DataFrame, max_broadcast_words: int) -> DataFrame:
+    """Add ``dropped``. While a bitmap of their ids can be broadcast, only affected rows shuffle."""
+    word = id_word("doc_id").alias("word")
+    bitmap = drops.groupBy(word).agg(id_bits("doc_id").alias("bits"))
+    if bitmap.count() > max_broadcast_words:
+        return join_by_id(rows, drops, "left")
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_affected = F.expr("bit_get(bits, int(doc_id & 63)) <=> 1")
+    return union_all([join_by_id(marked.where(is_affected), drops), marked.where(~is_affected)])
+
+
 def _long_lines(texts: DataFrame, min_chars: int) -> DataFrame:
     # Keys are made ahead of the explode, or every filter and join key would compute them anew.
     keys = F.posexplode(F.transform(_lines(), _key)).alias("line_no", "key")
