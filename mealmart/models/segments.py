@@ -37,6 +37,7 @@ def customer_habits(orders: DataFrame) -> DataFrame:
 def learn_segments(habits: DataFrame, path: str, count: int = SEGMENT_COUNT, seed: int = 0) -> None:
     """Run k-means on the standardized habits, and release scaling and centres under ``path``."""
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True)
+    count = _kinds_of_customer(habits, at_most=count)
     clusters = KMeans(k=count, seed=seed, maxIter=50, tol=0.005, predictionCol="segment_no")
     with new_release(habits.sparkSession, path) as release:
         Pipeline(stages=[scaler, clusters]).fit(_as_vectors(habits)).save((release / "model").path)
@@ -54,12 +55,17 @@ def run_customer_segments(
 ) -> DataFrame:
     """Learn five kinds of customer from their ordering habits, and say which kind each one is."""
     habits = materialize(customer_habits(Inputs(spark, data_dir).orders), "customer-habits")
-    if habits.isEmpty():
+    if _kinds_of_customer(habits, at_most=2) < 2:
         return habits.withColumn("segment_no", F.lit(0))
     target = target or output_path(spark, "customer-segments")
     learn_segments(habits, target)
     return assign_segments(habits, target)
 
 
+def _kinds_of_customer(habits: DataFrame, at_most: int) -> int:
+    """K-means fails if it is asked for more segments than there are distinct habits."""
+    return len(habits.select(*HABITS).distinct().take(at_most))
+
+
 def _as_vectors(habits: DataFrame) -> DataFrame:
     return habits.withColumn("habits", array_to_vector(F.array(*HABITS)))

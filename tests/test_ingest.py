@@ -73,6 +73,11 @@ def test_batch_cuts_do_not_change_any_fate(spark, awkward_dir):
     assert_meets_specification(hourly_audit(ingest.audit_log()), "ingest_audit", awkward_dir)
 
 
+def test_a_batch_without_any_order_is_audited_too(stream):
+    ingest = stream.run(OrderIngest, record(GARBAGE), audit=True)
+    assert_same_rows(hourly_audit(ingest.audit_log()).select(*AUDIT_COUNTS), [(1, 1, 0, 0, 0)])
+
+
 def test_a_lagging_shards_record_is_judged_in_its_own_slot(stream):
     stream.run(OrderIngest, *(record(order(n, order_date=at(n)), at(n)) for n in (0, 30, 60)))
     late, punctual = order(1, order_date=at(-10)), order(2, order_date=at(1))

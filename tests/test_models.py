@@ -137,6 +137,12 @@ def test_segments_are_tight_and_the_saved_ones_place_new_customers(spark, sample
     assert placed.first().segment_no in range(5)
 
 
+def test_customers_who_are_all_alike_form_one_segment(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, fact_orders=[order(1), order(2, customer_id=2)])
+    found = segments.run_customer_segments(spark, data_dir)
+    assert_same_rows(found.select("customer_id", "segment_no"), [(1, 0), (2, 0)])
+
+
 def test_the_forecast_beats_a_flat_one(spark, sample_dir, tmp_path):
     forecast = as_pandas(demand.run_demand_forecast(spark, sample_dir, str(tmp_path)))
     errors = reported(tmp_path)
@@ -220,7 +226,7 @@ def test_the_oldest_week_still_informs_the_forecast(spark):
     ],
 )
 def test_a_model_can_be_trained_again_to_the_same_target(spark, tmp_path, name):
-    data_dir = write_inputs(tmp_path, fact_orders=[order(1), order(2, customer_id=2)])
+    data_dir = write_inputs(tmp_path, fact_orders=[order(1), order(2), order(3, customer_id=2)])
     first, second = (registry.jobs()[name](spark, data_dir, f"{tmp_path}/model") for _ in range(2))
     assert_same_rows(first, second)
     assert len(list(tmp_path.glob("model/release-*"))) == 2
