@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
@@ -62,14 +60,6 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return (tagged & ((1 << bits) - 1)).view(np.int64)
 
 
-def members_by_label(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct label, a small number, with the positions that carry it."""
-    order = stable_order(labels)
-    bounds = run_bounds(labels[order])
-    for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-        yield int(labels[order[start]]), order[start:end]
-
-
 def to_cells(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One binary cell per group. Spark moves these far faster than arrays of numbers."""
     offsets = pa.py_buffer(bounds.astype(np.int64) * values.itemsize)

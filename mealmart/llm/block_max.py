@@ -6,8 +6,9 @@ are read outright and so are their own bounds; the long ones are bounded per blo
 A block of the long lists is read only for the queries that have a pivot in it, and every block
 read raises their thresholds.
 
-Weights are multiples of ``2 ** -16``. Their products then add up without rounding, so a score does
-not depend on the order of summation, on the shard or on the machine, and equal texts tie exactly.
+The walk is done in single precision, with thresholds lowered by the most that rounding can cost,
+and its survivors are scored exactly. Weights are multiples of ``2 ** -16``, whose products add up
+in double precision without rounding. So a score does not depend on the shard, and equal texts tie.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from mealmart.llm.arrays import bounds_of, members_by_label, ranges, run_bounds, stable_order
+from mealmart.llm.arrays import bounds_of, ranges, run_bounds, stable_order
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 WEIGHT_UNIT = 2.0**-16
 # A list is long if it holds this share of the documents.
-_LONG_LIST_SHARE = 0.05
+_LONG_LIST_SHARE = 0.03
+# Work is done in steps this small, so that its arrays stay in the processor's cache.
+_QUERIES_PER_STEP = 4
+_HITS_PER_STEP = 128
 
 
 def rounded_up(weights: np.ndarray) -> np.ndarray:
@@ -31,7 +35,10 @@ def rounded_up(weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TermVectors:
-    """Texts whose entry ``i`` gives row ``rows[i]`` a weight for ``vocabulary[terms[i]]``."""
+    """Texts whose entry ``i`` gives row ``rows[i]`` a weight for ``vocabulary[terms[i]]``.
+
+    The entries are sorted by row.
+    """
 
     ids: np.ndarray
     vocabulary: np.ndarray
@@ -48,10 +55,12 @@ class BlockMaxIndex:
         terms, weights = documents.terms, documents.weights
         lengths = np.bincount(terms)
 
-        # Documents whose commonest term is the same share blocks, which tightens the maxima.
-        commonest = np.zeros(len(documents.ids), np.int64)
-        np.maximum.at(commonest, documents.rows, lengths[terms])
-        order = np.lexsort((np.bincount(documents.rows, minlength=len(commonest)), commonest))
+        # Documents that use the same term most share blocks, which tightens the maxima.
+        top_weights, favourite = np.zeros((2, len(documents.ids)), weights.dtype)
+        np.maximum.at(top_weights, documents.rows, weights)
+        tops = np.flatnonzero(weights == top_weights[documents.rows])
+        np.maximum.at(favourite, documents.rows[tops], lengths[terms[tops]])
+        order = np.lexsort((np.bincount(documents.rows, minlength=len(favourite)), favourite))
         self._ids = documents.ids[order]
         places = np.argsort(order).astype(np.int32)[documents.rows]
         self._block_count = -(-len(order) // block_size)
@@ -63,16 +72,14 @@ class BlockMaxIndex:
         self._short_bounds = bounds_of(lengths * ~is_long)
 
         self._long_numbers = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        self._maxima = np.zeros((is_long.sum(), self._block_count))
-        self._blocks = {}
         long = np.flatnonzero(is_long[terms])
-        for block, members in members_by_label(places[long] // block_size):
-            postings = long[members]
-            lists, rows = np.unique(self._long_numbers[terms[postings]], return_inverse=True)
-            table = np.zeros((len(lists), block_size), np.float32)
-            table[rows, places[postings] % block_size] = weights[postings]
-            self._blocks[block] = lists, table
-            self._maxima[lists, block] = table.max(axis=1)
+        self._long_weights = np.zeros((self._block_count * block_size, is_long.sum()), np.float32)
+        self._long_weights[places[long], self._long_numbers[terms[long]]] = weights[long]
+        blocks = np.split(self._long_weights, self._block_count)
+        self._maxima = np.stack([block.max(axis=0) for block in blocks])
+        self._lists = [np.flatnonzero(maxima) for maxima in self._maxima]
+        self._blocks = [block[:, own] for block, own in zip(blocks, self._lists, strict=True)]
+        self._slack = 1 - (int(is_long.sum()) + 4) * 2.0**-22
         self.blocks_read = 0
 
     def search(self, queries: TermVectors, k: int) -> Hits:
@@ -82,48 +89,63 @@ class BlockMaxIndex:
         rows, weights = queries.rows[known], queries.weights[known]
         terms = found[queries.terms[known]]
         partial = self._short_scores(len(queries.ids), rows, terms, weights)
-        # The short lists all have the number -1, and land in a spare last row.
-        long_weights = np.zeros((len(self._maxima) + 1, len(queries.ids)))
-        long_weights[self._long_numbers[terms], rows] = weights
-        best_cases = partial.max(axis=2) + long_weights[:-1].T @ self._maxima
-
+        # The short lists all have the number -1, and land in a spare last column.
+        long_weights = np.zeros((len(queries.ids), self._long_weights.shape[1] + 1))
+        long_weights[rows, self._long_numbers[terms]] = weights
+        long_weights = long_weights[:, :-1]
+
+        rows, places = self._walk(partial, long_weights.T.astype(np.float32, order="C"), k)
+        scores = partial[rows, places]
+        for start in range(0, len(rows), _HITS_PER_STEP):
+            step = slice(start, start + _HITS_PER_STEP)
+            scores[step] += np.vecdot(long_weights[rows[step]], self._long_weights[places[step]])
+        return best_hits((queries.ids[rows], self._ids[places], scores), k)[0]
+
+    def _walk(
+        self, partial: np.ndarray, long_weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and places of all that may be among the best, most promising block first."""
+        partial = partial.reshape(len(partial), self._block_count, self._block_size)
+        best_cases = partial.max(axis=2).T + self._maxima @ long_weights
         # Column 0 is each query's threshold. It starts at the least score that a match can have.
-        best = np.full((len(queries.ids), k), WEIGHT_UNIT**2)
+        best = np.full((len(partial), k), WEIGHT_UNIT**2, np.float32)
         hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for block in np.argsort(-best_cases.sum(axis=0)):
-            pivoting = np.flatnonzero(best_cases[:, block] >= best[:, 0])
+        for block in np.argsort(-best_cases.sum(axis=1)):
+            pivoting = np.flatnonzero(best_cases[block] >= best[:, 0] * self._slack)
             if not len(pivoting):
                 continue
             self.blocks_read += len(pivoting)
-            scores = partial[pivoting, block]
-            if block in self._blocks:
-                lists, table = self._blocks[block]
-                needed = long_weights.take(lists, axis=0)
-                needed = needed if len(pivoting) == len(best) else needed.take(pivoting, axis=1)
-                scores += needed.T @ table
-            improved = np.flatnonzero(scores.max(axis=1) >= best[pivoting, 0])
+            needed = long_weights.take(self._lists[block], axis=0)
+            needed = needed if len(pivoting) == len(best) else needed.take(pivoting, axis=1)
+            scores = needed.T @ self._blocks[block].T
+            scores += partial[pivoting, block]
+            improved = np.flatnonzero(scores.max(axis=1) >= best[pivoting, 0] * self._slack)
             pivoting, scores = pivoting[improved], scores[improved]
             best[pivoting] = np.partition(np.hstack([best[pivoting], scores]), -k)[:, -k:]
-            row, column = np.nonzero(scores >= best[pivoting, :1])
-            hits.append((pivoting[row], block * self._block_size + column, scores[row, column]))
-
-        row, place, score = map(np.concatenate, zip(*hits, strict=True))
-        final = score >= best[row, 0]
-        return best_hits((queries.ids[row[final]], self._ids[place[final]], score[final]), k)[0]
+            cells = np.flatnonzero(scores >= best[pivoting, :1] * self._slack)
+            row, column = np.divmod(cells, self._block_size)
+            hits.append((pivoting[row], block * self._block_size + column, scores.take(cells)))
+        rows, places, scores = map(np.concatenate, zip(*hits, strict=True))
+        survives = scores >= best[rows, 0] * self._slack
+        return rows[survives], places[survives]
 
     def _short_scores(
         self, count: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """What the short lists add to each score, by query, block and place in the block."""
+        """What the short lists add to each score, by query and place."""
         starts = self._short_bounds[terms]
         lengths = self._short_bounds[terms + 1] - starts
-        postings = ranges(starts, lengths)
-        width = self._block_count * self._block_size
-        cells = np.repeat(rows.astype(np.int64) * width, lengths)
-        cells += self._short_places.take(postings)
-        products = np.repeat(weights, lengths) * self._short_weights.take(postings)
-        sums = np.bincount(cells, products, count * width).astype(np.float64, copy=False)
-        return sums.reshape(count, self._block_count, self._block_size)
+        scores = np.zeros((count, self._block_count * self._block_size))
+        first_cells = rows.astype(np.int64) * scores.shape[1]
+        cuts = np.searchsorted(rows, range(0, count + _QUERIES_PER_STEP, _QUERIES_PER_STEP))
+        for step in map(slice, cuts[:-1], cuts[1:]):
+            postings = ranges(starts[step], lengths[step])
+            cells = np.repeat(first_cells[step], lengths[step])
+            cells += self._short_places.take(postings)
+            products = np.repeat(weights[step], lengths[step])
+            products *= self._short_weights.take(postings)
+            np.add.at(scores.ravel(), cells, products)
+        return scores
 
 
 def best_hits(hits: Hits, k: int) -> tuple[Hits, np.ndarray]:

@@ -128,19 +128,20 @@ class _Scoring:
 
 
 def _query_batches(queries: DataFrame, counts: DataFrame, corpus_size: int) -> DataFrame:
-    """The queries with their terms' weights, in batches of queries that share a common term."""
+    """The queries with their terms' weights, in batches of queries that favour the same term."""
     texts = distinct_ids(plain_texts(queries))
     terms = map_texts(texts, _term_rows, "doc_id long, term long, uses long")
     holders = counts.groupBy("term").agg(F.sum("holders").alias("holders"))
     rarity = F.log1p((corpus_size - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     weighted = F.struct("term", (F.col("uses") * rarity).alias("weight"))
+    favourite = F.max(F.struct("uses", "holders"))["holders"].alias("favourite")
     vectors = (
         lookup(terms, holders, "term", "inner")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list(weighted).alias("terms"), F.max("holders").alias("commonest"))
-        .repartitionByRange("commonest", "doc_id")
-        .sortWithinPartitions("commonest")
+        .agg(F.collect_list(weighted).alias("terms"), favourite)
+        .repartitionByRange("favourite", "doc_id")
+        .sortWithinPartitions("favourite")
     )
     return map_partitions(vectors, _batch_queries, _BATCH_SCHEMA)
 
