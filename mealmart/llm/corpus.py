@@ -18,18 +18,16 @@ _SMALLEST_TASK_BYTES = 512 << 10
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a data folder: ``documents``, ``labels`` or ``pages``."""
-    return spread(spark.read.parquet((Folder(spark, data_dir) / f"{name}.parquet").path))
+    return read_spread(Folder(spark, data_dir) / f"{name}.parquet")
 
 
-def spread(table: DataFrame) -> DataFrame:
-    """Deal a small table of few files out over the cores. A large one is returned as it is."""
-    spark, files = table.sparkSession, table.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * len(files) > cores:
-        return table
-    size = sum(Folder(spark, file).size() for file in files)
+def read_spread(folder: Folder) -> DataFrame:
+    """A Parquet table, dealt out over the cores if it is small and has too few files for them."""
+    table, size = folder.spark.read.parquet(folder.path), folder.size()
+    cores = folder.spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _SMALLEST_TASK_BYTES)
-    return table.repartition(tasks) if len(files) < tasks and size < cores * _SPLIT_BYTES else table
+    is_lumpy = size < cores * _SPLIT_BYTES and 2 * len(table.inputFiles()) <= tasks
+    return table.repartition(tasks) if is_lumpy else table
 
 
 def text_or_empty() -> Column:
