@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
-the last return the columns of ``docs``. The operators' docstrings say what becomes of null, empty
-and repeated rows; any further columns of ``docs`` are carried along untouched.
+the last return the columns of ``docs``. Columns that a stage does not read are carried along
+untouched, whatever their names. Texts of any length are read whole, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -10,38 +10,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.llm.corpus import read_table, spread, with_text
+from mealmart.llm.corpus import read_spread, read_table, with_text
 from mealmart.llm.line_dedup import drop_repeated_lines
 from mealmart.llm.mixing import mix_sources
 from mealmart.llm.near_dedup import drop_near_duplicates
 from mealmart.llm.packing import document_pieces, pack_pieces
 from mealmart.llm.quality import QualityModel, keep_good
+from mealmart.sources.folders import Folder
 from mealmart.sources.workspace import output_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the rules and a classifier fitted on the folder's labels."""
+    """Keep the documents that pass the rules and a classifier fitted on the folder's labels.
+
+    A null or empty text fails. Every row is judged alone, also a repeated one or one without an id.
+    """
     model = QualityModel.fit(docs, read_table(spark, sf_dir, "labels"))
     return keep_good(docs, model)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove widespread lines. A document that loses all its lines stays, with an empty text."""
+    """Remove widespread lines. A document that loses all its lines stays, with an empty text.
+
+    Repeated rows count as one document and all stay. A row without a text or an id is unchanged.
+    """
     return with_text(drop_repeated_lines(docs), F.col("text"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without words form one group. Of repeated rows one stays, and rows without an id go.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut and omit documents until the sources have their target weights."""
+    """Repeat, cut and omit documents until the sources have their target weights.
+
+    A document appears once for each epoch that takes it, under its own id. Null is a source too.
+    Texts without words and rows without an id are never taken, and repeated rows count once.
+    """
     return mix_sources(docs).documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and give each piece of ``ids`` its place in a training sequence."""
+    """Tokenize every row, and give each piece of ``ids`` its place in a training sequence.
+
+    A null or empty text is the end id alone. Every repeat of a document is packed.
+    """
     return pack_pieces(document_pieces(docs))
 
 
@@ -56,9 +73,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
     """Apply the stages to the folder's documents, keeping each result as ``<target>/<stage>``."""
-    target = target or output_path(spark, "corpus")
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    results = Folder(spark, target or output_path(spark, "corpus"))
+    table = Folder(spark, sf_dir) / "documents.parquet"
     for name, stage in STAGES:
-        stage(spark, spread(docs), sf_dir).write.parquet(f"{target}/{name}")
-        docs = spark.read.parquet(f"{target}/{name}")
-    return docs
+        kept, table = stage(spark, read_spread(table), sf_dir), results / name
+        kept.write.parquet(table.path)
+    return spark.read.parquet(table.path)
