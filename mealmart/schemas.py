@@ -121,6 +121,9 @@ ORDERS = Table(
 DIMENSIONS = (CUSTOMERS, RESTAURANTS, RIDERS)
 MART_TABLES = (*DIMENSIONS, ORDERS)
 
+# Orders held for abuse review, with what staff decided.
+HELD_ORDER_SCHEMA = ORDERS.schema.add("review_outcome", TEXT)
+
 DAILY_REPORT = Table(
     "daily_report",
     (

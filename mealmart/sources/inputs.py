@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from mealmart.schemas import (
     CUSTOMERS,
     DATED_LINE_SCHEMA,
+    HELD_ORDER_SCHEMA,
     LINE_SCHEMA,
     MART_TABLES,
     ORDERS,
@@ -21,6 +22,7 @@ from mealmart.sources.folders import Folder
 
 RECORD_LOG = "order_records"
 RELAY_LOG = "relay_records"
+HELD_ORDERS = "reviewed_orders"
 RESTAURANT_EXPORTS = "restaurant_exports"
 # In place of a folder, this prefix and a name make a job read the tables of that namespace.
 NAMESPACE = "namespace:"
@@ -51,6 +53,11 @@ class Inputs:
         """The fact table, spread over the cores if it is too small to occupy them by itself."""
         return self._spread(self.orders, ORDERS.name)
 
+    @property
+    def held_orders(self) -> DataFrame:
+        """The orders held for abuse review, which reached neither the log nor the fact table."""
+        return self._read(HELD_ORDERS, HELD_ORDER_SCHEMA)
+
     @property
     def customers(self) -> DataFrame:
         return self.table(CUSTOMERS)

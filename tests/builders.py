@@ -19,18 +19,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from mealmart.schemas import (
     DATED_LINE_SCHEMA,
     DIMENSIONS,
+    HELD_ORDER_SCHEMA,
     LINE_SCHEMA,
     MART_TABLES,
     ORDERS,
     RECORD_SCHEMA,
 )
-from mealmart.sources.inputs import RECORD_LOG, RELAY_LOG, RESTAURANT_EXPORTS
+from mealmart.sources.inputs import HELD_ORDERS, RECORD_LOG, RELAY_LOG, RESTAURANT_EXPORTS
 from mealmart.sources.record_stream import EARLIEST, RecordSource
 from mealmart.streaming.job import StreamJob
 
 NOON = datetime(2024, 9, 2, 12)
 INPUT_SCHEMAS = {
     RECORD_LOG: RECORD_SCHEMA,
+    HELD_ORDERS: HELD_ORDER_SCHEMA,
     RELAY_LOG: RECORD_SCHEMA,
     RESTAURANT_EXPORTS: DATED_LINE_SCHEMA,
     **{table.name: table.schema for table in MART_TABLES},

@@ -15,7 +15,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from mealmart import registry
-from mealmart.models import churn, demand, order_outcomes, recommendations, segments, unusual_orders
+from mealmart.models import (
+    abuse,
+    churn,
+    demand,
+    order_outcomes,
+    recommendations,
+    segments,
+    unusual_orders,
+)
 from mealmart.schemas import CUSTOMERS, RESTAURANTS
 from mealmart.sources.inputs import Inputs
 from tests.builders import at, frame, order, write_inputs
@@ -71,6 +79,18 @@ def test_churn_risks_rank_the_customers_who_left(spark, sample_dir, tmp_path):
     assert reported(tmp_path)["area_under_roc"] == pytest.approx(area)
 
 
+def test_abuse_risks_rank_later_decisions_and_cover_undecided_orders(spark, sample_dir, tmp_path):
+    scored = as_pandas(abuse.run_abuse_review_model(spark, sample_dir, str(tmp_path)))
+    held = as_pandas(Inputs(spark, sample_dir).held_orders)
+    outcomes = ["abuse", "cleared"]
+    assert len(scored) == (~(held.review_outcome.isin(outcomes) & (held.order_date < AUGUST))).sum()
+    assert scored.abuse_risk.between(0, 1).all()
+    decided = scored[scored.review_outcome.isin(outcomes)]
+    area = area_under_roc(decided.abuse_risk, decided.review_outcome == "abuse")
+    assert area >= 0.75
+    assert reported(tmp_path)["area_under_roc"] == pytest.approx(area)
+
+
 def test_later_delivery_times_change_no_prediction(spark, awkward_dir, tmp_path):
     inputs = Inputs(spark, awkward_dir)
     altered = inputs.orders.withColumn("delivery_time", F.expr(f"delivery_time - int({IS_LATER})"))
