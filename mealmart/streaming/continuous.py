@@ -1,8 +1,8 @@
 """A standing ingest on Spark's own watermark and state store.
 
 This is the leaner of the two ingests: it is a single query. In exchange, what counts as late
-depends on where the clock cuts the batches, and which of a batch's
-records of one order is kept is left to Spark.
+depends on where the clock cuts the batches, and which of a batch's records of one order is kept is
+left to Spark.
 """
 
 from __future__ import annotations

@@ -78,6 +78,13 @@ def test_a_batch_without_any_order_is_audited_too(stream):
     assert_same_rows(hourly_audit(ingest.audit_log()).select(*AUDIT_COUNTS), [(1, 1, 0, 0, 0)])
 
 
+def test_a_checkpoint_that_has_lost_its_seen_ids_is_refused(stream):
+    state = Path(stream.run(OrderIngest, record(order(1))).checkpoint) / "first_records"
+    state.rename(state.with_name("mislaid"))
+    with pytest.raises(StreamingQueryException, match="state of earlier batches is missing"):
+        stream.run(OrderIngest, record(order(1)))
+
+
 def test_a_lagging_shards_record_is_judged_in_its_own_slot(stream):
     stream.run(OrderIngest, *(record(order(n, order_date=at(n)), at(n)) for n in (0, 30, 60)))
     late, punctual = order(1, order_date=at(-10)), order(2, order_date=at(1))

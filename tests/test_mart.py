@@ -16,7 +16,7 @@ from mealmart.plans.mart.catalog import Mart
 from mealmart.plans.mart.dimension_updates import open_history, record_export, upsert_export
 from mealmart.plans.mart.dimensions import BadExportError, load_dimension
 from mealmart.plans.mart.end_to_end import run_mart_end_to_end
-from mealmart.plans.mart.facts import compact_facts, ingest_paths
+from mealmart.plans.mart.facts import BATCHES, compact_facts, ingest_paths
 from mealmart.plans.mart.late_rows import insert_late_rows
 from mealmart.schemas import CUSTOMERS, LINE_SCHEMA, MART_TABLES, ORDERS, RESTAURANTS
 from mealmart.session import overridden_setting
@@ -104,7 +104,7 @@ def test_the_mart_is_built_from_csv_files_and_outlives_a_failed_rebuild(spark, t
 
     for table in MART_TABLES:
         assert mart.read(table).dtypes == frame(spark, [], table.schema).dtypes
-    assert mart.folder_of(ORDERS).exists()
+    assert mart.folder_of(BATCHES).exists()
     assert_same_rows(
         describe_mart(mart).drop("column_names"),
         [
