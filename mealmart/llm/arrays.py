@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike, DTypeLike
@@ -74,3 +77,10 @@ def from_cells(
     parts = cells.to_pylist()
     values = np.frombuffer(b"".join(parts), dtype)
     return values, bounds_of([len(part) for part in parts]) // values.itemsize
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and glibc keep after a burst of work, such as fitting a model."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.llm.arrays import group_sums, merge_ranges, mix, run_bounds
+from mealmart.llm.arrays import group_sums, merge_ranges, mix, release_memory, run_bounds
 from mealmart.llm.corpus import labelled_sample, read_table, text_or_empty
 from mealmart.llm.logistic import Calibration, fit_calibrated
 from mealmart.llm.tasks import ship_package, text_slices
@@ -56,7 +56,12 @@ class QualityModel:
         Without examples of both labels, every text gets the smoothed share of good ones: one half
         if there are no labels at all.
         """
-        sample, is_good = labelled_sample(documents, labels, "quality", max_rows, max_bytes)
+        model = cls._fit_sample(*labelled_sample(documents, labels, "quality", max_rows, max_bytes))
+        release_memory()
+        return model
+
+    @classmethod
+    def _fit_sample(cls, sample: pa.RecordBatch, is_good: np.ndarray) -> QualityModel:
         rows = []
         for batch in text_slices([sample]):
             texts = Texts(batch["text"])
