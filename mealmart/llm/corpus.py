@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mealmart.operators.frames import with_values
-from mealmart.operators.ranking import top_per_group
+from mealmart.operators.frames import cached, with_values
 from mealmart.sources.folders import Folder
 
 # Below this many bytes per core, a table in few files cannot keep every core busy by itself.
@@ -104,8 +103,10 @@ def labelled_sample(
     known = with_values(labels, label).groupBy("doc_id").agg((F.max(label) > 0).alias("label"))
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
     usable = known.join(sizes.where(F.col("size") <= max_bytes), "doc_id")
-    usable = usable.withColumn("draw", F.xxhash64("doc_id"))
-    drawn = top_per_group(usable, ["label"], ["draw", "doc_id"], max_rows).toArrow()
+    with cached(usable.withColumn("draw", F.xxhash64("doc_id"))) as usable:
+        classes = [usable.where(F.col("label") == value) for value in (False, True)]
+        firsts = [rows.orderBy("draw", "doc_id").limit(max_rows).toArrow() for rows in classes]
+    drawn = pa.concat_tables(rows.append_column("rank", [np.arange(len(rows))]) for rows in firsts)
     drawn = drawn.sort_by([("rank" if balanced else "draw", "ascending"), ("label", "ascending")])
     chosen = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= max_bytes)[:max_rows]
     wanted = F.broadcast(documents.sparkSession.createDataFrame(chosen.select(["doc_id", "label"])))
