@@ -28,6 +28,8 @@ SEQUENCES_SCHEMA = f"{_LABEL_SCHEMA}, symbols binary"
 _SHIFTS = ((1, 2), (1, 0), (2, 0))
 # Symbols up to this width are as short as any name, and so serve as their own.
 _NAME_BYTES = 4
+# The recursion ends at windows so short that the keys for merging them would be longer.
+_DIRECT_DEPTH = 6
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,7 @@ def _sort_windows(sequences: Sequences, depth: int, ties_only: bool, into: Scrat
         ties_only=ties_only,
     )
     with Scratch(spark, "suffixes") as scratch:
-        if sample_depth < 1:
+        if depth <= _DIRECT_DEPTH:
             sort = sort(((0,),), depth * width, partial(_whole_windows, width, depth))
         else:
             with Scratch(spark, "sample") as recursion:

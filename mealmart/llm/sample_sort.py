@@ -12,6 +12,7 @@ import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import combinations
 from typing import Any
 
 import numpy as np
@@ -125,17 +126,16 @@ class SampleSort:
         received = [unwrap(part, self._record_type) for part in by_kind]
         in_order = [_sorted_distinct(self._shaped(records)) for records, _ in received]
 
-        def smaller(kind: int, other: int) -> np.ndarray:
-            items, others = in_order[kind][0], in_order[other][0]
-            if kind == other:
-                return np.arange(len(items))
-            (key,) = set(self.kinds[kind]) & set(self.kinds[other])
-            return np.searchsorted(self._key(others, other, key), self._key(items, kind, key))
-
-        places = [
-            sum(smaller(kind, other) for other in range(len(self.kinds)))[numbers]
-            for kind, (_, numbers) in enumerate(in_order)
-        ]
+        smaller = [np.arange(len(items)) for items, _ in in_order]
+        for one, other in combinations(range(len(self.kinds)), 2):
+            (key,) = set(self.kinds[one]) & set(self.kinds[other])
+            ones, others = (self._key(in_order[kind][0], kind, key) for kind in (one, other))
+            if len(others):
+                below = np.searchsorted(others, ones)
+                not_above = below + (others.take(below, mode="clip") == ones)
+                smaller[one] += below
+                smaller[other] += np.cumsum(np.bincount(not_above, minlength=len(others) + 1))[:-1]
+        places = [counts[numbers] for counts, (_, numbers) in zip(smaller, in_order, strict=True)]
         sharing = np.bincount(np.concatenate(places))
         if len(sharing) > self._range_ranks:
             raise OverflowError("a sorted range is far larger than its sample suggested")

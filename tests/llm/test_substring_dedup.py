@@ -70,7 +70,7 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), window=20).isEmpty()
 
 
-@pytest.mark.parametrize("depth", [3, 7, 24])
+@pytest.mark.parametrize("depth", [3, 7, 24, 66])
 def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     draw = random.Random(depth)
     blocks = [
