@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from mealmart.llm.arrays import bounds_of, ranges, stable_order, to_cells
+from mealmart.llm.arrays import bounds_of, ranges, release_memory, stable_order, to_cells
 from mealmart.llm.corpus import plain_texts
 from mealmart.llm.tasks import Columns, map_partitions, text_slices
 
@@ -127,3 +127,4 @@ def _pieces(
             "length": lengths,
             "ids": to_cells(np.frombuffer(end.join([*encoded, b""]), ID_TYPE), bounds_of(lengths)),
         }
+    release_memory()
