@@ -60,6 +60,11 @@ def repeated_windows(sequences: Sequences, depth: int, scratch: Scratch) -> Sequ
     return _sort_windows(sequences, depth, True, scratch)
 
 
+def sampling_period(depth: int) -> int:
+    """Equal stretches give equal items at every level if their offsets agree modulo this."""
+    return 1 if depth <= _DIRECT_DEPTH else 3 * sampling_period((depth - 2) // 3)
+
+
 def _sort_windows(sequences: Sequences, depth: int, ties_only: bool, into: Scratch) -> Sequences:
     blocks, width, spark = sequences.blocks, sequences.width, sequences.blocks.sparkSession
     sample_depth = (depth - 2) // 3

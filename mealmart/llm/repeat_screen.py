@@ -1,8 +1,8 @@
 """Rule out, without loss, the text in which no window of a given length can be a repeat.
 
-Every window picks an anchor by its content alone: the smallest hash among its long substrings.
-Equal windows pick equal anchors, so a window whose anchor is picked in one place only is unique.
-Colliding hashes merely let more text through.
+Every window picks an anchor by its content alone: of its long substrings, the one whose first bytes
+have the smallest hash. Equal windows pick equal anchors, so a window whose anchor is picked in one
+place only is unique. Colliding hashes merely let more text through.
 """
 
 from __future__ import annotations
@@ -16,74 +16,116 @@ from pyspark.sql import DataFrame
 from mealmart.llm.arrays import bounds_of, merge_ranges, mix, ranges, run_bounds, to_cells
 from mealmart.llm.counting import FeatureSpace, Totals, map_with_totals
 from mealmart.llm.tasks import Columns, Scratch
-from mealmart.llm.texts import Texts, rolling_hashes
+from mealmart.llm.texts import Texts
 
 _REGION_SCHEMA = "anchor long, doc_id long, start long, text binary"
 _MAX_CHOICES = 64
-_REGION_WINDOWS = 1 << 16
-# There are several hashes per byte, and those of a slice should fit in the processor's cache.
-_SLICE_BYTES = 48 << 10
+_REGION_WINDOWS = 3**10
+# There is a hash per byte, and those of a slice should fit in the processor's cache.
+_SLICE_BYTES = 96 << 10
+_ANCHORS_PER_STEP = 4096
+# A product with this scrambles 32 bits, and leaves the lower 32 free for a position.
+_SCRAMBLE = np.uint64(0x9E3779B1 << 32)
 
 
-def suspect_regions(texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+def suspect_regions(texts: DataFrame, window: int, period: int, scratch: Scratch) -> DataFrame:
     """Stretches of the texts that between them hold every repeated window, each exactly once.
 
     Returns ``doc_id``, the byte at which a region has its ``start``, its ``text``, and its smallest
-    ``anchor``, which regions of like content tend to share. The result reads from ``scratch``.
+    ``anchor``, which regions of like content tend to share. Where there is room, a region starts a
+    multiple of ``period`` bytes before that anchor. The result reads from ``scratch``.
     """
-    screen = _Screen(window, choices=min(window // 3 + 1, _MAX_CHOICES))
+    screen = _Screen(window, min(window // 3 + 1, _MAX_CHOICES), period)
     spacing = (screen.choices + 1) / 2
     return map_with_totals(
         texts, screen.anchors, spacing, screen.regions, _REGION_SCHEMA, scratch, _SLICE_BYTES
     )
 
 
+@dataclass(frozen=True)
+class _Picks:
+    """The windows from ``firsts[i]`` up to ``ends[i]`` pick the anchor at ``places[i]``."""
+
+    firsts: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray
+    hashes: np.ndarray
+
+    def where(self, kept: np.ndarray) -> _Picks:
+        return _Picks(self.firsts[kept], self.ends[kept], self.places[kept], self.hashes[kept])
+
+    def merged(self) -> _Picks:
+        """Each stretch of adjacent windows as one, under the smallest of its anchors."""
+        firsts, ends = merge_ranges(self.firsts, self.ends)
+        stretches = np.searchsorted(firsts, self.firsts, "right")
+        smallest = np.lexsort((self.hashes, stretches))[run_bounds(stretches)[:-1]]
+        return _Picks(firsts, ends, self.places[smallest], self.hashes[smallest])
+
+
 @dataclass(frozen=True)
 class _Screen:
     window: int
     choices: int
+    period: int
 
     def anchors(self, batch: pa.RecordBatch, space: FeatureSpace) -> np.ndarray:
-        """One feature for every place that has the smallest hash of some window."""
-        hashes, smallest = self._hashes(Texts(batch["text"]))
-        if not len(smallest):
-            return smallest
-        picked = _sliding(np.maximum, np.pad(smallest, self.choices - 1), self.choices)
-        return space.features(mix(hashes[hashes == picked]))
+        """One feature for every place that some window picks."""
+        return space.features(self._picks(Texts(batch["text"])).hashes)
 
     def regions(self, batch: pa.RecordBatch, space: FeatureSpace, totals: Totals) -> Columns:
         texts = Texts(batch["text"])
-        _, smallest = self._hashes(texts)
-        runs = run_bounds(smallest)
-        is_repeated = totals.of(space.features(mix(smallest[runs[:-1]]))) > 1
-        windows = ranges(runs[:-1][is_repeated], np.diff(runs)[is_repeated])
-        text_ends = texts.bounds[np.searchsorted(texts.bounds, windows, "right")] - 1
-        windows = windows[windows + self.window <= text_ends]
-        firsts, ends = merge_ranges(windows, windows + 1)
+        picks = self._picks(texts)
+        suspects = picks.where(totals.of(space.features(picks.hashes)) > 1).merged()
+        owners = np.searchsorted(texts.bounds, suspects.firsts, "right") - 1
+        firsts = self._aligned(suspects, texts.bounds[owners])
 
         # A very long region is cut into overlapping ones, so that no block need grow with it.
-        parts = -(-(ends - firsts) // _REGION_WINDOWS)
-        firsts = np.repeat(firsts, parts) + ranges(np.zeros_like(parts), parts) * _REGION_WINDOWS
-        ends = np.minimum(np.repeat(ends, parts), firsts + _REGION_WINDOWS)
-        lengths = ends - firsts + self.window - 1
-        owners = np.searchsorted(texts.bounds, firsts, "right") - 1
-        anchors = [smallest[first:end].min() for first, end in zip(firsts, ends, strict=True)]
+        counts = -(-(suspects.ends - firsts) // _REGION_WINDOWS)
+        wholes = np.repeat(np.arange(len(counts)), counts)
+        parts = ranges(np.zeros_like(counts), counts)
+        firsts, owners = firsts[wholes] + parts * _REGION_WINDOWS, owners[wholes]
+        lengths = np.minimum(suspects.ends[wholes] - firsts, _REGION_WINDOWS) + self.window - 1
         return {
-            "anchor": mix(np.array(anchors, np.uint64)).view(np.int64),
+            "anchor": suspects.hashes[wholes].view(np.int64) + parts,
             "doc_id": batch["doc_id"].take(owners),
             "start": firsts - texts.bounds[owners],
             "text": to_cells(texts.data[ranges(firsts, lengths)], bounds_of(lengths)),
         }
 
-    def _hashes(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of the substring at each byte, and the smallest one within each window."""
-        hashes = rolling_hashes(texts.data, self.window - self.choices + 1)
-        return hashes, _sliding(np.minimum, hashes, self.choices)
+    def _aligned(self, suspects: _Picks, text_starts: np.ndarray) -> np.ndarray:
+        """Where the regions start. None reaches out of its text or into the region before it."""
+        earlier = suspects.firsts - (suspects.firsts - suspects.places) % self.period
+        has_room = earlier >= np.maximum(text_starts, np.append(0, suspects.ends)[:-1])
+        return np.where(has_room, earlier, suspects.firsts)
+
+    def _picks(self, texts: Texts) -> _Picks:
+        """The picks of all windows that lie within a text. Of equal hashes the first one wins."""
+        data = np.append(texts.data, np.zeros(self.window, np.uint8))
+        width = self.window - self.choices + 1
+        word = np.dtype("<u4" if width >= 4 else "u1")
+        count, words = len(data) - width + 1, width // word.itemsize
+        draws = np.ndarray(count, word, data, strides=(1,)).astype(np.uint64)
+        draws *= _SCRAMBLE
+        draws |= np.arange(count, dtype=np.uint64)
+        smallest = _sliding_minimum(draws, self.choices)
+        runs = run_bounds(smallest)
+        places = (smallest[runs[:-1]] & 0xFFFFFFFF).view(np.int64)
+
+        owners = np.searchsorted(texts.bounds[:-1], places, "right") - 1
+        firsts = np.maximum(runs[:-1], texts.bounds[owners])
+        ends = np.minimum(runs[1:], texts.bounds[owners + 1] - self.window)
+        anchors = np.ndarray(count, f"V{words * word.itemsize}", data, strides=(1,))
+        factors = mix(np.arange(1, words + 1, dtype=np.uint64)) | 1
+        steps = np.split(places, range(_ANCHORS_PER_STEP, len(places), _ANCHORS_PER_STEP))
+        sums = [anchors[step].view(word).reshape(-1, words) @ factors for step in steps]
+        return _Picks(firsts, ends, places, mix(np.concatenate(sums))).where(firsts < ends)
 
 
-def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbours. ``values`` is overwritten."""
+    covered, spare = 1, np.empty_like(values)
     while covered < width:
         step = min(covered, width - covered)
-        values, covered = extreme(values[:-step], values[step:]), covered + step
+        smaller = np.minimum(values[:-step], values[step:], out=spare[: len(values) - step])
+        values, spare, covered = smaller, values, covered + step
     return values

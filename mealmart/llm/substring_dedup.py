@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from mealmart.llm.arrays import bounds_of, merge_ranges
 from mealmart.llm.copies import collapse_copies
 from mealmart.llm.corpus import join_by_id, measure, read_table, text_or_empty
-from mealmart.llm.difference_cover import SEQUENCES_SCHEMA, Sequences, repeated_windows
+from mealmart.llm.difference_cover import (
+    SEQUENCES_SCHEMA,
+    Sequences,
+    repeated_windows,
+    sampling_period,
+)
 from mealmart.llm.repeat_screen import suspect_regions
 from mealmart.llm.sample_sort import Block
 from mealmart.llm.tasks import (
@@ -65,7 +70,8 @@ def remove_repeats(
     distinct, originals = collapse_copies(texts)
     with Scratch(spark, "repeats") as scratch:
         with Scratch(spark, "screen") as screen:
-            regions = screen.store(suspect_regions(distinct, window, screen))
+            regions = suspect_regions(distinct, window, sampling_period(window), screen)
+            regions = screen.store(regions)
             _, size = measure(regions)
             blocks = scratch.store(_in_blocks(regions, size, block_bytes))
         sequences = Sequences(blocks.drop("doc_ids", "starts"), 1, size, block_bytes)

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from mealmart.llm.difference_cover import SEQUENCES_SCHEMA, Sequences, window_ranks
+from mealmart.llm.repeat_screen import suspect_regions
 from mealmart.llm.substring_dedup import remove_repeats, run_substring_dedup
 from mealmart.llm.tasks import Scratch
 from tests.builders import frame
@@ -70,6 +71,29 @@ def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, []), window=20).isEmpty()
 
 
+@pytest.mark.parametrize(("window", "letters"), [(3, 20), (12, 2), (24, 2)])
+def test_the_screen_passes_every_repeated_window_once(spark, window, letters):
+    draw = random.Random(window)
+    texts = [bytes(draw.choices(range(letters), k=draw.randrange(150))) for _ in range(60)]
+    texts += [text[5:60] + other[-40:] for text, other in zip(texts[:20], texts[40:], strict=True)]
+    corpus = frame(spark, list(enumerate(texts)), "doc_id long, text binary")
+    with Scratch(spark, "test") as scratch:
+        regions = suspect_regions(corpus, window, 9, scratch).collect()
+    passed = Counter(
+        (region.doc_id, start, part)
+        for region in regions
+        for start, part in enumerate(windows_of(bytes(region.text), window), region.start)
+    )
+    everywhere = {
+        (doc_id, start, part)
+        for doc_id, text in enumerate(texts)
+        for start, part in enumerate(windows_of(text, window))
+    }
+    counts = Counter(part for *_, part in everywhere)
+    assert set(passed.values()) == {1}
+    assert {place for place in everywhere if counts[place[2]] > 1} <= passed.keys() < everywhere
+
+
 @pytest.mark.parametrize("depth", [3, 7, 24, 66])
 def test_ranks_order_the_suffixes_of_all_blocks(spark, depth):
     draw = random.Random(depth)
