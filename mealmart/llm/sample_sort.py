@@ -112,7 +112,7 @@ class SampleSort:
             asked += len(items)
         ordered = np.empty(sum(map(len, positions)), np.uint32)
         ordered[np.concatenate(positions)] = np.concatenate(questions)
-        note = pickle.dumps((label(block), ordered))
+        note = pickle.dumps((label(block), pa.compress(ordered, asbytes=True), ordered.nbytes))
         yield {"target": [-1 - sender], "sender": [sender], "records": [note]}
 
     def _merge(self, parcels: pa.Table) -> Iterator[Columns]:
@@ -147,7 +147,8 @@ class SampleSort:
 
     def _receive(self, parcels: pa.Table) -> Iterator[Columns]:
         parcels = parcels.sort_by([("target", "ascending"), ("sender", "ascending")])
-        label, questions = pickle.loads(parcels["records"][0].as_py())
+        label, packed, size = pickle.loads(parcels["records"][0].as_py())
+        questions = np.frombuffer(pa.decompress(packed, size), np.uint32)
         values, _ = unwrap(parcels.slice(1), f"V{self.answer_bytes}")
         if self.ties_only:
             values = values.view(bool) | (np.bincount(questions) > 1)
