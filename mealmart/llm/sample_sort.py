@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mealmart.llm.arrays import stable_order
+from mealmart.llm.arrays import run_bounds, stable_order
 from mealmart.llm.parcels import PARCEL_SCHEMA, answer, unwrap, wrap
 from mealmart.llm.tasks import Columns, Scratch, map_groups, map_rows
 
@@ -38,9 +38,10 @@ _HEADROOM = 16
 class SampleSort:
     """One sort of about ``size`` items, in blocks that ``prepare`` makes of the stored rows.
 
-    ``kinds`` names the keys that each kind carries; a kind is routed by its first key, which kind 0
-    must have too. ``items(block, kind, chosen)`` gives a slice of that kind's items: their
-    positions in the block, and their keys as bytes of shape (item, key, ``key_bytes``).
+    ``kinds`` numbers the keys that each kind carries. A kind is sorted by its lowest key and routed
+    by its first, which kind 0 must have too. ``items(block, kind, chosen)`` gives a slice of that
+    kind's items: their positions in the block, and their keys as bytes of shape
+    (item, key, ``key_bytes``).
 
     The answer per item is its rank, or with ``ties_only`` one byte that says whether it equals a
     neighbour in the sorted order. Ranks are big-endian, keep the order and are equal for equal
@@ -90,7 +91,7 @@ class SampleSort:
         if self._ranges > 1:
             samples = map_rows(blocks, sample, "items binary").where("length(items) > 0")
             drawn = b"".join(samples.toArrow()["items"].to_pylist())
-        items, _ = _sorted_distinct(self._shaped(np.frombuffer(drawn, np.uint8)))
+        items, _ = self._sorted(np.frombuffer(drawn, np.uint8), 0)
         return items[np.arange(1, self._ranges) * len(items) // self._ranges] if drawn else items
 
     def _send(
@@ -102,7 +103,7 @@ class SampleSort:
         positions, questions, asked = [], [], 0
         for kind, (key, *_) in enumerate(self.kinds):
             places, items = self.items(block, kind, slice(None))
-            items, numbers = _sorted_distinct(items)
+            items, numbers = self._sorted(items, kind)
             cuts = np.searchsorted(self._key(items, kind, key), self._key(splitters.value, 0, key))
             counts = np.diff(cuts, prepend=0, append=len(items))
             targets = np.repeat(np.arange(len(counts)), counts)
@@ -124,7 +125,7 @@ class SampleSort:
         senders = parcels["sender"].to_numpy() % len(self.kinds)
         by_kind = [parcels.filter(senders == kind) for kind in range(len(self.kinds))]
         received = [unwrap(part, self._record_type) for part in by_kind]
-        in_order = [_sorted_distinct(self._shaped(records)) for records, _ in received]
+        in_order = [self._sorted(records, kind) for kind, (records, _) in enumerate(received)]
 
         smaller = [np.arange(len(items)) for items, _ in in_order]
         for one, other in combinations(range(len(self.kinds)), 2):
@@ -158,36 +159,71 @@ class SampleSort:
     def _record_type(self) -> str:
         return f"V{len(self.kinds[0]) * self.key_bytes}"
 
-    def _shaped(self, records: np.ndarray) -> np.ndarray:
-        return records.view(np.uint8).reshape(-1, len(self.kinds[0]), self.key_bytes)
+    def _sorted(self, records: np.ndarray, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        keys = self.kinds[kind]
+        items = records.view(np.uint8).reshape(-1, len(keys), self.key_bytes)
+        return _sorted_distinct(items, keys.index(min(keys)))
 
     def _key(self, items: np.ndarray, kind: int, key: int) -> np.ndarray:
         return items[:, self.kinds[kind].index(key)].ravel().view(f"S{self.key_bytes}")
 
 
-def _sorted_distinct(items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct items in the order of their first key, and each item's number among them.
+def _sorted_distinct(items: np.ndarray, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct items in the order of one of their keys, and each item's number among them.
 
-    This is a radix sort from the last byte on, with digits as wide as a 64-bit sort allows.
+    One sort of the leading bits settles most items. Only those that share these bits with a
+    different item are sorted by their whole key.
     """
     count, _, width = items.shape
     if not count:
         return items, np.zeros(0, np.int64)
-    padded = np.append(np.zeros(8, np.uint8), items)
-
-    def digits(size: int) -> Iterator[np.ndarray]:
-        for end in range(width, 0, -size):
-            words = np.ndarray(count, ">u8", padded, end, (items[0].size,))
-            yield words & (256 ** min(size, end) - 1)
-
-    last, *earlier = digits((64 - count.bit_length()) // 8)
-    order = stable_order(last)
-    for digit in earlier:
-        order = order[stable_order(digit[order])]
-    is_new = np.arange(count) == 0
-    for digit in digits(8):
-        ordered = digit[order]
-        is_new[1:] |= ordered[1:] != ordered[:-1]
-    numbers = np.empty(count, np.int64)
-    numbers[order] = np.cumsum(is_new) - 1
-    return items.take(order[is_new], axis=0), numbers
+    size = min(width, 8)
+    heads = _digit(items, key, size, size) >> max(8 * size + count.bit_length() - 64, 0)
+    order = stable_order(heads)
+    items, is_new = _without_repeats(items.take(order, axis=0), key)
+    places = np.cumsum(is_new) - 1
+
+    sharing = np.diff(run_bounds(heads.take(order[is_new])))
+    unsettled = np.flatnonzero(np.repeat(sharing > 1, sharing))
+    if len(unsettled):
+        moves = np.arange(len(items))
+        moves[unsettled] = unsettled[_radix_order(items.take(unsettled, axis=0), key)]
+        items, is_new = _without_repeats(items.take(moves, axis=0), key)
+        places = _scattered(np.cumsum(is_new) - 1, moves).take(places)
+    return items, _scattered(places, order)
+
+
+def _radix_order(items: np.ndarray, key: int) -> np.ndarray:
+    """A radix sort from the last byte on, with digits as wide as a 64-bit sort allows."""
+    order, size = np.arange(len(items)), (64 - len(items).bit_length()) // 8
+    for end in range(items.shape[2], 0, -size):
+        order = order.take(stable_order(_digit(items, key, end, size).take(order)))
+    return order
+
+
+def _without_repeats(items: np.ndarray, key: int) -> tuple[np.ndarray, np.ndarray]:
+    """The items that differ from the one before them, and which those are."""
+    is_new = np.zeros(len(items), bool)
+    is_new[0] = True
+    for end in range(items.shape[2], 0, -8):
+        digit = _digit(items, key, end, 8)
+        is_new[1:] |= digit[1:] != digit[:-1]
+    return items.compress(is_new, axis=0), is_new
+
+
+def _digit(items: np.ndarray, key: int, end: int, size: int) -> np.ndarray:
+    """Up to ``size`` bytes of each item's key, those just before ``end``, as a number."""
+    rows, stop = items.reshape(len(items), -1), key * items.shape[2] + end
+    if rows.shape[1] < 8:
+        rows = np.pad(rows, ((0, 0), (0, 8)))
+    start = max(stop - 8, 0)
+    words = np.ndarray(len(rows), ">u8", rows, start, rows.shape[1:]).astype(np.uint64)
+    words >>= 8 * (start + 8 - stop)
+    words &= 256 ** min(size, end) - 1
+    return words
+
+
+def _scattered(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    result = np.empty_like(values)
+    result[places] = values
+    return result
