@@ -28,6 +28,7 @@ from mealmart.llm.tasks import (
     map_partitions,
     map_rows,
     map_texts,
+    small_batches,
     store,
     text_slices,
 )
@@ -68,7 +69,7 @@ def remove_repeats(
     text = text_or_empty().cast("binary").alias("text")
     texts = documents.select(F.col("doc_id").cast("long"), text)
     distinct, originals = collapse_copies(texts)
-    with Scratch(spark, "repeats") as scratch:
+    with small_batches(spark), Scratch(spark, "repeats") as scratch:
         with Scratch(spark, "screen") as screen:
             regions = suspect_regions(distinct, window, sampling_period(window), screen)
             regions = screen.store(regions)
@@ -92,7 +93,7 @@ def _in_blocks(regions: DataFrame, size: int, block_bytes: int) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_block = TaskContext.get().partitionId() << 32
-        for block, batch in enumerate(text_slices(batches, block_bytes), first_block):
+        for block, batch in enumerate(_full_slices(batches, block_bytes), first_block):
             texts = batch["text"].to_pylist()
             yield {
                 "block": [block],
@@ -111,6 +112,16 @@ def _in_blocks(regions: DataFrame, size: int, block_bytes: int) -> DataFrame:
     return map_partitions(ordered, pack, schema)
 
 
+def _full_slices(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """As :func:`text_slices`, but the end of each batch is filled up from the next."""
+    rest = []
+    for batch in filter(len, batches):
+        *full, last = text_slices([pa.concat_batches([*rest, batch])], max_bytes)
+        yield from full
+        rest = [last]
+    yield from rest
+
+
 def _spans(window: int, block: Block) -> Iterator[Columns]:
     """The bytes that each run of repeated windows covers, in its document's own offsets."""
     bounds = bounds_of(block["lengths"])

@@ -6,7 +6,8 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 from pathlib import Path
 from typing import Any
 from urllib.parse import quote
@@ -34,6 +35,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _WORKING_TABLE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "100",
@@ -129,6 +131,16 @@ def text_slices(
             start += count
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, move rows a few at a time. Large cells would inflate a task's buffers."""
+    with (
+        overridden_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(1 << 20)),
+        overridden_setting(spark, "spark.sql.parquet.columnarReaderBatchSize", "8"),
+    ):
+        yield
+
+
 def open_file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path by which a task reaches what Hadoop calls ``uri``."""
     return pyarrow.fs.FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
