@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import threading
 import zipfile
@@ -71,6 +72,7 @@ def map_partitions(
     target = _prepare(rows, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _settle_worker()
         return (_to_batch(columns, target) for columns in function(batches))
 
     return rows.mapInArrow(run, schema)
@@ -176,9 +178,16 @@ def _prepare(rows: DataFrame, schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+@cache
+def _settle_worker() -> None:
+    """Exempt the loaded modules from the full garbage collection that follows every task."""
+    gc.freeze()
+
+
 def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
 
 
 def _to_table(parts: Iterable[Columns], schema: pa.Schema) -> pa.Table:
+    _settle_worker()
     return pa.Table.from_batches([_to_batch(columns, schema) for columns in parts], schema)
