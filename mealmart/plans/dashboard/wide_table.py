@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mealmart.functions.orders import order_month
+from mealmart.operators.sizing import small_tasks
 from mealmart.operators.star import attach, current_rows
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.versioned_table import publish
@@ -15,7 +16,10 @@ def star_join(
     orders: DataFrame, customers: DataFrame, restaurants: DataFrame, riders: DataFrame
 ) -> DataFrame:
     """Every order once, followed by the columns of its three dimension rows."""
-    return attach(orders, current_rows(customers), current_rows(restaurants), current_rows(riders))
+    # The widest dimension is joined last, so that no shuffle carries its columns once per order.
+    wide = attach(orders, current_rows(riders), current_rows(restaurants), current_rows(customers))
+    attributes = [name for table in (customers, restaurants, riders) for name in table.columns[1:]]
+    return wide.select(*orders.columns, *attributes)
 
 
 def run_star_join(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -24,4 +28,5 @@ def run_star_join(spark: SparkSession, data_dir: str, target: str | None = None)
     wide = star_join(inputs.orders_to_rewrite, inputs.customers, inputs.restaurants, inputs.riders)
     by_month = wide.withColumn("order_month", order_month())
     target = target or output_path(spark, "wide-orders")
-    return publish(by_month, target, "order_month", gather=False).drop("order_month")
+    with small_tasks(inputs.orders):
+        return publish(by_month, target, "order_month", gather=False).drop("order_month")
