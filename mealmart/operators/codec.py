@@ -38,9 +38,13 @@ def without_valid_payloads(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("payload", F.when(~is_valid(), F.col("payload")))
 
 
-def encode(orders: DataFrame) -> DataFrame:
-    """Turn orders into ``payload`` and ``partition_key``, which is the order id as text."""
+def encode(orders: DataFrame, *kept: str) -> DataFrame:
+    """Turn orders into ``payload`` and ``partition_key``, which is the order id as text.
+
+    The ``kept`` columns stay, ahead of these two.
+    """
     return orders.select(
+        *kept,
         F.col("order_id").cast("string").alias("partition_key"),
         payloads.encode_order().alias("payload"),
     )

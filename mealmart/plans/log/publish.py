@@ -30,19 +30,21 @@ def as_records(
     """One record per order that has an id, in the shard that the id hashes to.
 
     Every task numbers its records from a range of its own, so sequence numbers are unique and
-    have gaps, and publishing needs no shuffle or sort by shard.
+    have gaps. The orders are then dealt out in portions of bounded size and sorted by shard. Only
+    after that are they encoded, so the much larger payloads stream to their files unsorted.
     """
     if shard_count < 1:
         raise ValueError("a log needs at least one shard")
     shard_names = F.lit([SHARD_NAME % number for number in range(shard_count)])
-    shard_number = F.pmod(F.xxhash64("partition_key"), F.lit(shard_count)).cast("int")
-    return codec.encode(with_values(orders, "order_id")).select(
-        F.get(shard_names, shard_number).alias("shard_id"),
-        (F.monotonically_increasing_id() + first_sequence_number).alias("sequence_number"),
-        "partition_key",
-        times.instant(arrival).alias("arrival_ts"),
-        "payload",
-    )
+    key_hash = F.xxhash64(F.col("order_id").cast("string"))
+    places = {
+        "shard_id": F.get(shard_names, F.pmod(key_hash, F.lit(shard_count)).cast("int")),
+        "sequence_number": F.monotonically_increasing_id() + first_sequence_number,
+    }
+    placed = with_values(orders, "order_id").withColumns(places)
+    by_shard = placed.hint("rebalance", "shard_id").sortWithinPartitions(*places)
+    records = codec.encode(by_shard, *places).withColumn("arrival_ts", times.instant(arrival))
+    return records.select(*places, "partition_key", "arrival_ts", "payload")
 
 
 class RecordLog:
