@@ -7,7 +7,8 @@ popular restaurants that are still new to them.
 
 A restaurant scores its strongest link with any that the customer knows. Every link can count, yet a
 chain's thousands need not be read for each customer: among a restaurant's links, best first, those
-beyond the customer's own restaurants plus a full list are beaten by a full list already.
+beyond the customer's own restaurants plus a full list are beaten by a full list already. Links are
+fetched a page at a time, so a customer asks for each known restaurant once, not once per link.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from mealmart.operators.graphs import both_directions
 from mealmart.operators.joins import lookup
 from mealmart.operators.ranking import top_per_group
 from mealmart.operators.running import chunk_by_range, sums_before
+from mealmart.operators.sizing import small_tasks
 from mealmart.plans.restaurants.switching import switches
 from mealmart.sources.inputs import Inputs
 from mealmart.sources.workspace import materialize, output_path
@@ -33,6 +35,9 @@ HISTORY_BEFORE = datetime(2024, 8, 1)
 PICKS = 10
 
 _PAIR = ["customer_id", "restaurant_id"]
+_LINKS_PER_PAGE = 64
+# A customer's candidates are split into one more part for every so many restaurants they know.
+_BREADTH_PER_PART = 256
 
 
 class Recommender:
@@ -42,7 +47,8 @@ class Recommender:
         self._history = with_values(history, *_PAIR, "order_date")
         self._picks = picks
         self._tried = materialize(self._history.select(_PAIR).distinct(), "tried")
-        self._breadths = self._tried.groupBy("customer_id").agg(F.count("*").alias("breadth"))
+        breadths = self._tried.groupBy("customer_id").agg(F.count("*").alias("breadth"))
+        self._breadths = materialize(breadths, "breadths")
         best_first = [F.desc("count"), "restaurant_id"]
         reach = chunk_by_range(self._tried.groupBy("restaurant_id").count(), best_first)
         self._chart = materialize(sums_before(reach, [], best_first, chart_place=F.lit(1)), "chart")
@@ -50,37 +56,33 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each customer's untried restaurants by ``pick_rank``: all there are, up to ``picks``."""
-        links = materialize(self._links(), "links")
-        degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
-        known = lookup(self._tried, self._breadths, "customer_id")
-        known = known.withColumnRenamed("restaurant_id", "source")
-        known = lookup(known, degrees, "source", "inner")
-        needed = F.least("degree", F.col("breadth") + self._picks)
-        places = known.withColumn("place", F.explode(F.sequence(F.lit(0), needed - 1)))
-        suggested = (
-            lookup(places, links, ["source", "place"])
-            .groupBy("customer_id", F.col("target").alias("restaurant_id"))
-            .agg(F.max("score").alias("score"))
-            .join(self._tried, _PAIR, "anti")
-        )
-        picks = materialize(self._best(suggested, F.desc("score"), "restaurant_id"), "picks")
+        picks = self._best(self._suggestions(), F.desc("score"), "restaurant_id")
+        with small_tasks(self._tried):
+            picks = materialize(picks, "picks")
         full_lists = picks.where(F.col("pick_rank") == self._picks)
         fillers = self._popular(self._breadths.join(full_lists, "customer_id", "anti"))
-        candidates = union_all([picks, fillers.join(picks, _PAIR, "anti")])
-        return self._best(candidates, F.asc_nulls_last("pick_rank"), "chart_place")
+        lists = picks.groupBy("customer_id").agg(F.collect_list("restaurant_id").alias("listed"))
+        fillers = lookup(fillers, lists.where(F.size("listed") < self._picks), "customer_id")
+        listed = F.coalesce("listed", F.array())
+        unlisted = fillers.where(~F.array_contains(listed, F.col("restaurant_id")))
+        added = top_per_group(unlisted, ["customer_id"], ["chart_place"], self._picks)
+        added = added.withColumn("pick_rank", F.size(listed) + F.col("rank")).select(picks.columns)
+        return union_all([picks, added.where(F.col("pick_rank") <= self._picks)])
 
     def hits(self, picks: DataFrame, later_orders: DataFrame) -> Quality:
         """Of the customers who went on to try something new, how many had it on their list.
 
         The baseline lists each customer's untried restaurants that have the most customers.
         """
-        baseline = self._best(self._popular(self._breadths), "chart_place")
+        visited = with_values(later_orders, *_PAIR).select(_PAIR).distinct()
+        new = materialize(visited.join(self._tried, _PAIR, "anti"), "new-visits")
+        # The baseline can only hit for those who went to a restaurant this high in the chart.
+        charted = lookup(lookup(new, self._chart, "restaurant_id"), self._breadths, "customer_id")
+        within_reach = charted.where(F.col("chart_place") < F.col("breadth") + self._picks)
+        hopefuls = within_reach.select(self._breadths.columns).distinct()
+        baseline = self._best(self._popular(hopefuls), "chart_place")
         judged = (
-            with_values(later_orders, *_PAIR)
-            .select(_PAIR)
-            .distinct()
-            .join(self._tried, _PAIR, "anti")
-            .join(picks, _PAIR, "left")
+            new.join(picks, _PAIR, "left")
             .join(baseline.withColumnRenamed("pick_rank", "baseline"), _PAIR, "left")
             .groupBy("customer_id")
             .agg(F.min("pick_rank").alias("pick_rank"), F.min("baseline").alias("baseline"))
@@ -93,6 +95,40 @@ class Recommender:
         )
         return counts.first().asDict()
 
+    def _suggestions(self) -> DataFrame:
+        """Untried neighbours with their ``score``, among them each customer's best ``picks``."""
+        known = materialize(lookup(self._tried, self._breadths, "customer_id"), "known")
+        offers = union_all([self._offers(known), known])
+        part = F.pmod(F.xxhash64("restaurant_id"), F.ceil(F.col("breadth") / _BREADTH_PER_PART))
+        # A known restaurant has a row without a score. One shuffle serves all the steps below.
+        untried = (
+            offers.select(*_PAIR, "score", part.alias("part"))
+            .repartition("customer_id", "part")
+            .groupBy(*_PAIR, "part")
+            .agg(F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new"))
+            .where("is_new")
+        )
+        best_first = [F.desc("score"), "restaurant_id"]
+        return top_per_group(untried, ["customer_id", "part"], best_first, self._picks).drop("rank")
+
+    def _offers(self, known: DataFrame) -> DataFrame:
+        """The links of each customer's ``known`` restaurants that may reach their list."""
+        link = F.struct("place", F.col("target").alias("restaurant_id"), "score")
+        page = F.floor(F.col("place") / _LINKS_PER_PAGE).alias("page")
+        pages = self._links().groupBy("source", page).agg(F.collect_list(link).alias("links"))
+        pages = materialize(pages, "links")
+        extents = pages.groupBy("source").agg(F.max("page").alias("last_page"))
+        sources = known.withColumnRenamed("restaurant_id", "source")
+        sources = lookup(sources, materialize(extents.where("last_page > 0"), "extents"), "source")
+        last_place = F.col("breadth") + (self._picks - 1)
+        last_page = F.least(F.zeroifnull("last_page"), F.floor(last_place / _LINKS_PER_PAGE))
+        wanted = sources.withColumn("page", F.explode(F.sequence(F.lit(0), last_page)))
+        return (
+            lookup(wanted, pages, ["source", "page"])
+            .select("customer_id", "breadth", F.inline("links"))
+            .where(F.col("place") <= last_place)
+        )
+
     def _links(self) -> DataFrame:
         """All links, scored by switches per customer of the source, with their ``place`` there."""
         links = (
