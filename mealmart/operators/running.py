@@ -25,9 +25,16 @@ MAX_HOT_KEYS = 10_000
 
 
 def sums_before(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **values: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    tasks: int | None = None,
+    **values: Column,
 ) -> DataFrame:
-    """Add the sum of each value over the key's earlier rows, 0 for its first row."""
+    """Add the sum of each value over the key's earlier rows, 0 for its first row.
+
+    Rows that are dealt to ``tasks`` partitions by key and chunk already are swept where they lie.
+    """
     earlier = (Window.unboundedPreceding, -1)
     earlier_chunks = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(*earlier)
     in_chunk = Window.partitionBy(*keys, CHUNK).orderBy("is_row", *order_by).rowsBetween(*earlier)
@@ -39,6 +46,8 @@ def sums_before(
         .withColumns({name: F.sum(name).over(earlier_chunks) for name in values})
         .withColumn("is_row", F.lit(False))
     )
+    if tasks:
+        opening_totals = opening_totals.repartition(tasks, *keys, CHUNK)
     return (
         union_all([valued, opening_totals])
         .withColumns({name: F.zeroifnull(F.sum(name).over(in_chunk)) for name in values})

@@ -16,6 +16,7 @@ from mealmart.functions.structs import fan_out, named_struct
 from mealmart.operators.frames import with_values
 from mealmart.operators.joins import lookup
 from mealmart.operators.running import CHUNK, HOT_KEY_ROWS, chunk_hot_keys, hot_keys, sums_before
+from mealmart.operators.sizing import task_count
 from mealmart.sources.inputs import Inputs
 
 Change = tuple[Column, dict[str, Column | int]]
@@ -93,10 +94,13 @@ def _counters(orders: DataFrame, changes: list[Change], hot_key_rows: int) -> Da
     ]
     timeline = with_values(orders.select("restaurant_id", fan_out(*events)), "instant")
     busy = hot_keys(orders, "restaurant_id", hot_key_rows)
+    tasks = task_count(orders)
+    # Few changes share an instant, so netting them before the shuffle would only fill the memory.
     net_changes = (
         chunk_hot_keys(timeline, busy, times.period_number(F.col("instant"), times.HOUR))
+        .repartition(tasks, "restaurant_id", CHUNK)
         .groupBy("restaurant_id", CHUNK, "instant")
         .agg(*(F.sum(name).alias(name) for name in counters))
     )
     totals = {f"{name}_before": F.col(name) for name in counters}
-    return sums_before(net_changes, ["restaurant_id"], ["instant"], **totals)
+    return sums_before(net_changes, ["restaurant_id"], ["instant"], tasks, **totals)
