@@ -4,7 +4,8 @@ WAND looks for a pivot: a document whose terms' upper bounds add up to the k-th
 Here whole arrays of queries and documents take each step together. The short lists of a query
 are read outright and so are their own bounds; the long ones are bounded per block of documents.
 A block of the long lists is read only for the queries that have a pivot in it, and every block
-read raises their thresholds.
+read raises their thresholds. A block holds documents of like wording and length, and has its own
+choice of long lists, so that a query in another language is bounded near zero there.
 
 The walk is done in single precision, with thresholds lowered by the most that rounding can cost,
 and its survivors are scored exactly. Weights are multiples of ``2 ** -16``, whose products add up
@@ -13,19 +14,25 @@ in double precision without rounding. So a score does not depend on the shard, a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from mealmart.llm.arrays import bounds_of, ranges, run_bounds, stable_order
+from mealmart.llm.arrays import bounds_of, ranges, run_bounds, stable_order, to_cells
 
 Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 WEIGHT_UNIT = 2.0**-16
-# A list is long if it holds this share of the documents.
-_LONG_LIST_SHARE = 0.03
+# A list is long in a block if this share of its pairs with like texts have the term on both sides.
+# From there on, a row of a matrix product costs less than the single postings.
+_LONG_LIST_SHARE = 0.008
+# Documents are sorted into at most so many kinds, by their use of so many of the commonest terms.
+_KINDS = 24
+_TELLING_TERMS = 256
+_SAME_KIND_COSINE = 0.8
+_POSTING = np.dtype([("place", np.int32), ("weight", np.float32)])
 # Work is done in steps this small, so that its arrays stay in the processor's cache.
-_QUERIES_PER_STEP = 4
 _HITS_PER_STEP = 128
 
 
@@ -51,101 +58,142 @@ class BlockMaxIndex:
     """Posting lists over ``documents``, whose vocabulary must be sorted."""
 
     def __init__(self, documents: TermVectors, block_size: int) -> None:
-        self._vocabulary, self._block_size = documents.vocabulary, block_size
-        terms, weights = documents.terms, documents.weights
-        lengths = np.bincount(terms)
-
-        # Documents that use the same term most share blocks, which tightens the maxima.
-        top_weights, favourite = np.zeros((2, len(documents.ids)), weights.dtype)
-        np.maximum.at(top_weights, documents.rows, weights)
-        tops = np.flatnonzero(weights == top_weights[documents.rows])
-        np.maximum.at(favourite, documents.rows[tops], lengths[terms[tops]])
-        order = np.lexsort((np.bincount(documents.rows, minlength=len(favourite)), favourite))
+        self._vocabulary = documents.vocabulary
+        terms, weights, term_count = documents.terms, documents.weights, len(self._vocabulary)
+        sizes = np.bincount(documents.rows, minlength=len(documents.ids))
+        starts, kinds = bounds_of(sizes), _kinds(documents)
+        order = np.lexsort((sizes, kinds))
         self._ids = documents.ids[order]
         places = np.argsort(order).astype(np.int32)[documents.rows]
-        self._block_count = -(-len(order) // block_size)
 
-        is_long = lengths >= _LONG_LIST_SHARE * len(order)
-        short = np.flatnonzero(~is_long[terms])
+        is_short, lists, self._blocks = np.ones(len(terms), bool), [], []
+        for kind in np.split(order, run_bounds(kinds[order])[1:-1]):
+            entries = ranges(starts[kind], sizes[kind])
+            # Unlike the number of its holders, a term's mean weight hardly depends on lengths.
+            demand = np.bincount(terms[entries], weights[entries], term_count) / len(kind)
+            for members in np.array_split(kind, -(-len(kind) // block_size)):
+                entries = ranges(starts[members], sizes[members])
+                pairs = np.bincount(terms[entries], minlength=term_count) * demand
+                is_long = pairs >= _LONG_LIST_SHARE * len(members)
+                long = is_long[terms[entries]]
+                rows = np.repeat(np.arange(len(members)), sizes[members])[long]
+                entries, own = entries[long], np.flatnonzero(is_long)
+                block = np.zeros((len(members), len(own)), np.float32)
+                block[rows, np.searchsorted(own, terms[entries])] = weights[entries]
+                is_short[entries] = False
+                lists.append(own)
+                self._blocks.append(block)
+        self._block_bounds = bounds_of([len(block) for block in self._blocks])
+
+        short = np.flatnonzero(is_short)
         short = short[stable_order(terms[short])]
-        self._short_places, self._short_weights = places[short], weights[short]
-        self._short_bounds = bounds_of(lengths * ~is_long)
-
-        self._long_numbers = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        long = np.flatnonzero(is_long[terms])
-        self._long_weights = np.zeros((self._block_count * block_size, is_long.sum()), np.float32)
-        self._long_weights[places[long], self._long_numbers[terms[long]]] = weights[long]
-        blocks = np.split(self._long_weights, self._block_count)
-        self._maxima = np.stack([block.max(axis=0) for block in blocks])
-        self._lists = [np.flatnonzero(maxima) for maxima in self._maxima]
-        self._blocks = [block[:, own] for block, own in zip(blocks, self._lists, strict=True)]
-        self._slack = 1 - (int(is_long.sum()) + 4) * 2.0**-22
+        postings = np.empty(len(short), _POSTING)
+        postings["place"], postings["weight"] = places[short], weights[short]
+        self._short_lengths = np.bincount(terms[short], minlength=term_count)
+        del short, places
+        # As bytes, whole lists are copied at once instead of posting by posting.
+        cells = to_cells(postings, bounds_of(self._short_lengths))
+        self._short_lists = cells.to_numpy(zero_copy_only=False)
+
+        long_terms = np.unique(np.concatenate(lists))
+        self._long_numbers = np.full(term_count, -1, np.int32)
+        self._long_numbers[long_terms] = np.arange(len(long_terms))
+        self._lists = [self._long_numbers[own] for own in lists]
+        self._maxima = [block.max(axis=0) for block in self._blocks]
+        self._long_count = len(long_terms)
+        self._slack = 1 - (max(map(len, lists)) + 4) * 2.0**-22
         self.blocks_read = 0
 
-    def search(self, queries: TermVectors, k: int) -> Hits:
-        """Query id, document id and score of each query's ``k`` best matches in this shard."""
+    def search(self, queries: TermVectors, k: int, floors: np.ndarray | float = 0.0) -> Hits:
+        """Query id, document id and score of each query's ``k`` best matches in this shard.
+
+        Matches that score less than their query's entry in ``floors`` are left out.
+        """
+        floors = np.maximum(floors, np.full(len(queries.ids), WEIGHT_UNIT**2))
         found = np.searchsorted(self._vocabulary[:-1], queries.vocabulary)
-        known = (self._vocabulary[found] == queries.vocabulary)[queries.terms]
-        rows, weights = queries.rows[known], queries.weights[known]
-        terms = found[queries.terms[known]]
-        partial = self._short_scores(len(queries.ids), rows, terms, weights)
-        # The short lists all have the number -1, and land in a spare last column.
-        long_weights = np.zeros((len(queries.ids), self._long_weights.shape[1] + 1))
-        long_weights[rows, self._long_numbers[terms]] = weights
-        long_weights = long_weights[:, :-1]
-
-        rows, places = self._walk(partial, long_weights.T.astype(np.float32, order="C"), k)
-        scores = partial[rows, places]
-        for start in range(0, len(rows), _HITS_PER_STEP):
-            step = slice(start, start + _HITS_PER_STEP)
-            scores[step] += np.vecdot(long_weights[rows[step]], self._long_weights[places[step]])
-        return best_hits((queries.ids[rows], self._ids[places], scores), k)[0]
+        known = self._vocabulary[found] == queries.vocabulary
+        partial, tops = self._short_scores(queries, found, self._short_lengths[found] * known)
+        numbers = np.where(known, self._long_numbers[found], -1).take(queries.terms)
+        long = np.flatnonzero(numbers >= 0)
+        numbers, askers, weights = numbers[long], queries.rows[long], queries.weights[long]
+        bounds = np.searchsorted(askers, np.arange(len(queries.ids) + 1))
+        long_weights = np.zeros((self._long_count, len(queries.ids)), np.float32)
+        long_weights[numbers, askers] = weights
+
+        hits = [(queries.ids[:0], self._ids[:0], np.zeros(0))]
+        for block, rows, places in self._walk(partial, tops, long_weights, k, floors):
+            columns = np.full(self._long_count, -1)
+            columns[self._lists[block]] = np.arange(len(self._lists[block]))
+            counts = bounds[rows + 1] - bounds[rows]
+            entries, owners = ranges(bounds[rows], counts), np.repeat(np.arange(len(rows)), counts)
+            columns = columns.take(numbers.take(entries))
+            shared = np.flatnonzero(columns >= 0)
+            entries, owners, columns = entries[shared], owners[shared], columns[shared]
+            held = self._blocks[block][places[owners] - self._block_bounds[block], columns]
+            scores = partial[rows, places] + np.bincount(owners, weights[entries] * held, len(rows))
+            kept = scores >= floors[rows]
+            hits.append((queries.ids[rows[kept]], self._ids[places[kept]], scores[kept]))
+        return best_hits(tuple(map(np.concatenate, zip(*hits, strict=True))), k)[0]
 
     def _walk(
-        self, partial: np.ndarray, long_weights: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The queries and places of all that may be among the best, most promising block first."""
-        partial = partial.reshape(len(partial), self._block_count, self._block_size)
-        best_cases = partial.max(axis=2).T + self._maxima @ long_weights
-        # Column 0 is each query's threshold. It starts at the least score that a match can have.
-        best = np.full((len(partial), k), WEIGHT_UNIT**2, np.float32)
-        hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for block in np.argsort(-best_cases.sum(axis=1)):
-            pivoting = np.flatnonzero(best_cases[block] >= best[:, 0] * self._slack)
+        self,
+        partial: np.ndarray,
+        tops: np.ndarray,
+        long_weights: np.ndarray,
+        k: int,
+        floors: np.ndarray,
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """By block, the queries and places of all that may be among the best."""
+        # Column 0 is each query's threshold.
+        best = np.repeat(floors.astype(np.float32)[:, None], k, axis=1)
+        totals, hits = long_weights.sum(axis=1), []
+        promise = [most @ totals[own] for most, own in zip(self._maxima, self._lists, strict=True)]
+        for block in np.argsort(-tops.sum(axis=0) - promise):
+            needed = long_weights.take(self._lists[block], axis=0)
+            best_cases = tops[:, block] + self._maxima[block] @ needed
+            pivoting = np.flatnonzero(best_cases >= best[:, 0] * self._slack)
             if not len(pivoting):
                 continue
             self.blocks_read += len(pivoting)
-            needed = long_weights.take(self._lists[block], axis=0)
             needed = needed if len(pivoting) == len(best) else needed.take(pivoting, axis=1)
             scores = needed.T @ self._blocks[block].T
-            scores += partial[pivoting, block]
+            best_cases = tops[pivoting, block] + scores.max(axis=1)
+            hopeful = np.flatnonzero(best_cases >= best[pivoting, 0] * self._slack)
+            pivoting, scores = pivoting[hopeful], scores[hopeful]
+            start, end = self._block_bounds[block : block + 2]
+            scores += partial[pivoting, start:end]
             improved = np.flatnonzero(scores.max(axis=1) >= best[pivoting, 0] * self._slack)
             pivoting, scores = pivoting[improved], scores[improved]
             best[pivoting] = np.partition(np.hstack([best[pivoting], scores]), -k)[:, -k:]
             cells = np.flatnonzero(scores >= best[pivoting, :1] * self._slack)
-            row, column = np.divmod(cells, self._block_size)
-            hits.append((pivoting[row], block * self._block_size + column, scores.take(cells)))
-        rows, places, scores = map(np.concatenate, zip(*hits, strict=True))
-        survives = scores >= best[rows, 0] * self._slack
-        return rows[survives], places[survives]
+            row, column = np.divmod(cells, end - start)
+            hits.append((block, pivoting[row], start + column, scores.take(cells)))
+        for block, rows, places, scores in hits:
+            survivors = np.flatnonzero(scores >= best[rows, 0] * self._slack)
+            for start in range(0, len(survivors), _HITS_PER_STEP):
+                step = survivors[start : start + _HITS_PER_STEP]
+                yield block, rows[step], places[step]
 
     def _short_scores(
-        self, count: int, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray
-    ) -> np.ndarray:
-        """What the short lists add to each score, by query and place."""
-        starts = self._short_bounds[terms]
-        lengths = self._short_bounds[terms + 1] - starts
-        scores = np.zeros((count, self._block_count * self._block_size))
-        first_cells = rows.astype(np.int64) * scores.shape[1]
-        cuts = np.searchsorted(rows, range(0, count + _QUERIES_PER_STEP, _QUERIES_PER_STEP))
-        for step in map(slice, cuts[:-1], cuts[1:]):
-            postings = ranges(starts[step], lengths[step])
-            cells = np.repeat(first_cells[step], lengths[step])
-            cells += self._short_places.take(postings)
-            products = np.repeat(weights[step], lengths[step])
-            products *= self._short_weights.take(postings)
-            np.add.at(scores.ravel(), cells, products)
-        return scores
+        self, queries: TermVectors, found: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """What the short lists add to each score, by query and place, and its maxima by block.
+
+        For each term of the queries' vocabulary, ``found`` is its list and ``lengths`` its size.
+        """
+        count, entries = len(queries.ids), np.flatnonzero((lengths > 0).take(queries.terms))
+        terms, weights = queries.terms[entries], queries.weights[entries]
+        lists, lengths = found.take(terms), lengths.take(terms)
+        cuts = np.searchsorted(queries.rows[entries], np.arange(count + 1)).tolist()
+        scores, tops = np.empty((count, len(self._ids))), np.empty((count, len(self._blocks)))
+        for row, own in enumerate(map(slice, cuts[:-1], cuts[1:])):
+            content = b"".join(self._short_lists.take(lists[own]).tolist())
+            postings = np.frombuffer(content, _POSTING)
+            products = weights[own].repeat(lengths[own])
+            products *= postings["weight"]
+            scores[row] = sums = np.bincount(postings["place"], products, len(self._ids))
+            tops[row] = np.maximum.reduceat(sums, self._block_bounds[:-1])
+        return scores, tops
 
 
 def best_hits(hits: Hits, k: int) -> tuple[Hits, np.ndarray]:
@@ -156,3 +204,23 @@ def best_hits(hits: Hits, k: int) -> tuple[Hits, np.ndarray]:
     ranks = ranges(np.ones_like(counts), counts)
     kept = order[ranks <= k]
     return (queries[kept], documents[kept], scores[kept]), ranks[ranks <= k]
+
+
+def _kinds(documents: TermVectors) -> np.ndarray:
+    """A number for each document that those of like wording share. Only speed depends on it."""
+    holders = np.bincount(documents.terms, minlength=len(documents.vocabulary))
+    telling = np.argsort(-holders)[:_TELLING_TERMS]
+    # All other terms have the column -1, and land in a spare last one.
+    columns = np.full(len(holders), -1, np.int32)
+    columns[telling] = np.arange(len(telling))
+    uses = np.zeros((len(documents.ids), len(telling) + 1), np.float32)
+    uses[documents.rows, columns[documents.terms]] = documents.weights
+    uses = uses[:, :-1]
+
+    favourites = uses.argmax(axis=1)
+    seeds, followers = np.unique(favourites, return_counts=True)
+    seeds = seeds[np.argsort(-followers)[:_KINDS]]
+    centres = (favourites == seeds[:, None]).astype(np.float32) @ uses
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True) + WEIGHT_UNIT
+    is_repeat = np.tril(centres @ centres.T > _SAME_KIND_COSINE, -1).any(axis=1)
+    return (uses @ centres[~is_repeat].T).argmax(axis=1)

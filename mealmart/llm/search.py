@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, replace
 from functools import partial
 from urllib.parse import unquote
 
@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mealmart.llm.arrays import run_bounds
+from mealmart.llm.arrays import release_memory, run_bounds
 from mealmart.llm.block_max import BlockMaxIndex, TermVectors, best_hits, rounded_up
 from mealmart.llm.corpus import distinct_ids, plain_texts, read_table
 from mealmart.llm.tasks import (
@@ -24,6 +24,7 @@ from mealmart.llm.tasks import (
     map_partitions,
     map_texts,
     open_file_system,
+    small_batches,
     store,
     text_slices,
 )
@@ -33,9 +34,12 @@ from mealmart.operators.joins import lookup
 _QUERIES_PER_BATCH = 256
 # Short texts count as this long, which bounds a shard's table of queries by documents.
 _LEAST_TEXT_BYTES = 1024
-_BATCH_SCHEMA = (
-    "batch long, ids array<long>, vocabulary array<long>, rows array<int>, terms array<int>, "
-    "weights array<double>"
+# In a corpus of many shards, this share of the documents, the longest, is searched first.
+_LEADING_SHARE = 1 / 256
+# Every shard reads every batch, so the large arrays are stored as bytes that need no decoding.
+_BATCH_CELLS = {"vocabulary": np.int64, "rows": np.int32, "terms": np.int32, "weights": np.float64}
+_BATCH_SCHEMA = "batch long, ids array<long>, floors array<double>, " + ", ".join(
+    f"{name} binary" for name in _BATCH_CELLS
 )
 _HIT_COLUMNS = ("query_id", "doc_id", "score")
 
@@ -52,7 +56,7 @@ def search(
     k: int,
     k1: float = 1.2,
     b: float = 0.75,
-    shard_bytes: int = 16 << 20,
+    shard_bytes: int = 32 << 20,
     block_size: int = 256,
 ) -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score`` of each query's ``k`` best documents.
@@ -62,7 +66,9 @@ def search(
     if ``n`` of all ``N`` documents have it. Ties go to the smaller id.
 
     Each task indexes ``shard_bytes`` of text at a time, where it lies, and streams all queries past
-    that index from the shared folder. Work therefore grows with queries times shards.
+    that index from the shared folder. Work therefore grows with queries times shards. In a large
+    corpus the longest documents are searched first. A query's k-th score among them is a floor for
+    all other shards, which skip and withhold whatever cannot reach it.
 
     Only documents that share a term with a query are returned, so a null or empty text finds
     nothing and is never found. Repeated rows count once, and rows without an id are left out.
@@ -76,12 +82,15 @@ def search(
         batches = store(_query_batches(queries, counts, corpus_size), "queries")
 
     scoring = _Scoring(k, k1, b, words / max(corpus_size, 1), shard_bytes, block_size)
-    schema = "batch long, query_id array<long>, doc_id array<long>, score array<double>"
-    hits = map_partitions(texts, partial(scoring.search_shards, batches.inputFiles()), schema)
-    by_batch = hits.repartition("batch").sortWithinPartitions("batch")
-    return map_partitions(
-        by_batch, scoring.merge, "query_id long, rank int, doc_id long, score double"
-    )
+    # At some six bytes a word these are few shards, which a pass of its own would not repay.
+    if words < shard_bytes:
+        return scoring.ranked(scoring.hits(texts, batches)).drop("batch")
+    size = F.octet_length("text")
+    leads = size > texts.agg(F.approx_percentile(size, 1 - _LEADING_SHARE)).first()[0]
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    leading = store(scoring.hits(texts.where(leads).repartition(cores), batches), "hits")
+    others = scoring.hits(texts.where(~leads), _with_floors(batches, scoring.ranked(leading), k))
+    return scoring.ranked(leading.union(others)).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -93,13 +102,27 @@ class _Scoring:
     shard_bytes: int
     block_size: int
 
+    def hits(self, texts: DataFrame, batches: DataFrame) -> DataFrame:
+        """A row of hits for each shard of ``texts`` and each of the stored query ``batches``."""
+        schema = "batch long, query_id array<long>, doc_id array<long>, score array<double>"
+        return map_partitions(texts, partial(self.search_shards, batches.inputFiles()), schema)
+
+    def ranked(self, hits: DataFrame) -> DataFrame:
+        """A row for each of a query's best ``hits``."""
+        schema = "batch long, query_id long, rank int, doc_id long, score double"
+        by_batch = hits.repartition("batch").sortWithinPartitions("batch")
+        return map_partitions(by_batch, self.merge, schema)
+
     def search_shards(
         self, query_files: list[str], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[Columns]:
         for index in map(self._index, _shards(batches, self.shard_bytes)):
-            for number, queries in _read_queries(query_files):
-                hits = zip(_HIT_COLUMNS, index.search(queries, self.k), strict=True)
+            release_memory()
+            for number, queries, floors in _read_queries(query_files):
+                hits = zip(_HIT_COLUMNS, index.search(queries, self.k, floors), strict=True)
                 yield {"batch": [number], **{name: [values] for name, values in hits}}
+            del index
+        release_memory()
 
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """Fold the shards' hits, which arrive sorted by query batch, into each query's best."""
@@ -116,6 +139,7 @@ class _Scoring:
                 kept, ranks = best_hits(tuple(hits.values()), self.k)
                 current = numbers[start]
                 best = dict(zip(_HIT_COLUMNS, kept, strict=True), rank=ranks)
+                best["batch"] = np.full(len(ranks), current)
         if best:
             yield best
 
@@ -124,6 +148,8 @@ class _Scoring:
         norms = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
         saturated = counts.weights * (self.k1 + 1) / (counts.weights + norms[counts.rows])
         weighted = replace(counts, weights=rounded_up(saturated).astype(np.float32))
+        del saturated
+        release_memory()
         return BlockMaxIndex(weighted, self.block_size)
 
 
@@ -154,29 +180,43 @@ def _batch_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             hashes, weights = (field.to_numpy() for field in part["terms"].flatten().flatten())
             vocabulary, terms = np.unique(hashes, return_inverse=True)
             rows = np.repeat(np.arange(len(ids)), part["terms"].value_lengths().to_numpy())
-            yield {
-                "batch": ids[:1],
-                "ids": [ids],
-                "vocabulary": [vocabulary],
-                "rows": [rows.astype(np.int32)],
-                "terms": [terms.astype(np.int32)],
-                "weights": [rounded_up(weights)],
+            vectors = TermVectors(ids, vocabulary, rows, terms, rounded_up(weights))
+            cells = {
+                name: [getattr(vectors, name).astype(dtype).tobytes()]
+                for name, dtype in _BATCH_CELLS.items()
             }
+            yield {"batch": ids[:1], "ids": [ids], "floors": [np.zeros(len(ids))], **cells}
+
+
+def _with_floors(batches: DataFrame, ranked: DataFrame, k: int) -> DataFrame:
+    """The batches stored anew, with each query's ``k``-th score in ``ranked`` as its floor."""
+    scores = F.map_from_entries(F.collect_list(F.struct("query_id", "score"))).alias("scores")
+    reached = store(ranked.where(F.col("rank") == k).groupBy("batch").agg(scores), "floors")
+    floors = F.transform("ids", lambda query: F.zeroifnull(F.try_element_at("scores", query)))
+    floored = batches.join(reached, "batch", "left").withColumn("floors", floors).drop("scores")
+    with small_batches(batches.sparkSession):
+        return store(floored, "queries")
 
 
-def _read_queries(files: list[str]) -> Iterator[tuple[int, TermVectors]]:
+def _read_queries(files: list[str]) -> Iterator[tuple[int, TermVectors, np.ndarray]]:
     for uri in files:
         file_system, path = open_file_system(unquote(uri))
         with pq.ParquetFile(path, filesystem=file_system) as file:
             for row in file.iter_batches(batch_size=1, use_threads=False):
-                arrays = (row[field.name].flatten().to_numpy() for field in fields(TermVectors))
-                yield row["batch"][0].as_py(), TermVectors(*arrays)
+                ids, floors = (row[name].flatten().to_numpy() for name in ("ids", "floors"))
+                cells = {
+                    name: np.frombuffer(row[name][0].as_buffer(), dtype)
+                    for name, dtype in _BATCH_CELLS.items()
+                }
+                yield row["batch"][0].as_py(), TermVectors(ids, **cells), floors
 
 
 def _term_statistics(shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for shard in _shards(batches, shard_bytes):
         uses = np.bincount(shard.terms, shard.weights).astype(np.int64)
         yield {"term": shard.vocabulary, "holders": np.bincount(shard.terms), "uses": uses}
+        del shard
+        release_memory()
 
 
 def _term_rows(batch: pa.RecordBatch) -> Columns:
@@ -210,12 +250,13 @@ def _count_terms(batch: pa.RecordBatch) -> TermVectors:
 
 
 def _stacked(parts: list[TermVectors]) -> TermVectors:
-    hashes = np.concatenate([part.vocabulary for part in parts])
-    vocabulary, numbers = np.unique(hashes, return_inverse=True)
+    encoded = pa.array(np.concatenate([part.vocabulary for part in parts])).dictionary_encode()
+    vocabulary, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    numbers = places.astype(np.int32)[encoded.indices.to_numpy()]
     rows, terms, first_row, first_term = [], [], 0, 0
     for part in parts:
         rows.append(part.rows + first_row)
-        terms.append(numbers[part.terms + first_term].astype(np.int32))
+        terms.append(numbers[part.terms + first_term])
         first_row, first_term = first_row + len(part.ids), first_term + len(part.vocabulary)
     ids, counts = [part.ids for part in parts], [part.weights for part in parts]
     return TermVectors(np.concatenate(ids), vocabulary, *map(np.concatenate, (rows, terms, counts)))

@@ -75,3 +75,30 @@ def test_blocks_that_cannot_reach_the_threshold_are_skipped():
     _, found, _ = index.search(query, 3)
     assert found.tolist() == [420, 421, 422]
     assert index.blocks_read == 1
+
+
+def test_a_floor_spares_blocks_but_keeps_the_scores_that_equal_it():
+    ids, zeros, vocabulary = np.arange(100), np.zeros(100, int), np.array([7])
+    weights = np.where(ids == 42, 2.0, 1.0)
+    index = BlockMaxIndex(TermVectors(ids, vocabulary, ids, zeros, weights), block_size=10)
+    query = TermVectors(ids[:1], vocabulary, zeros[:1], zeros[:1], np.ones(1))
+    assert index.search(query, 3, np.array([2.5]))[1].tolist() == []
+    assert index.blocks_read == 0
+    assert index.search(query, 3, np.array([2.0]))[1].tolist() == [42]
+    assert index.blocks_read == 1
+
+
+def test_floors_from_the_longest_documents_lose_no_hit_and_no_tie(spark):
+    texts = {doc_id: prose(doc_id, 10 + doc_id % 30, 200) for doc_id in range(1500)}
+    # Padding makes these the longest texts, and leaves them tied with the shorter text 3.
+    texts |= {2000 + extra: texts[3] + " " * (5000 + extra) for extra in range(4)}
+    queries = {doc_id: texts[doc_id] for doc_id in range(3, 1500, 100)}
+    corpus, asked = (documents(spark, list(rows.items())) for rows in (texts, queries))
+    assert_same_rows(search(corpus, asked, 2, shard_bytes=8000), brute_force(texts, queries, 2))
+
+
+def test_texts_that_share_no_term_find_only_themselves(spark):
+    texts = {doc_id: f"word{doc_id}" for doc_id in range(900)}
+    queries = {doc_id: texts[doc_id] for doc_id in range(0, 900, 100)}
+    corpus, asked = (documents(spark, list(rows.items())) for rows in (texts, queries))
+    assert_same_rows(search(corpus.coalesce(1), asked, 2), brute_force(texts, queries, 2))
