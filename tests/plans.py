@@ -15,3 +15,9 @@ def inputs_of(step: str, rows: DataFrame) -> list[set[str]]:
         rows.explain("formatted")
     inputs = re.findall(rf"\) {step}\b.*\nInput (.*)", plan.getvalue())
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def sources_of(rows: DataFrame) -> list[set[str]]:
+    """For each read of a table or of cached rows in the plan, the columns that the source has."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [set(leaves.apply(index).schema().fieldNames()) for index in range(leaves.size())]

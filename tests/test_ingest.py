@@ -17,8 +17,10 @@ from mealmart.streaming.continuous import WatermarkIngest, run_continuous_ingest
 from mealmart.streaming.drills import CrashingIngest
 from mealmart.streaming.ingest import AUDIT_COUNTS, OrderIngest, hourly_audit, start_ingest
 from mealmart.streaming.job import await_records, stop_cleanly
+from mealmart.streaming.state import CarriedRows
 from tests.builders import Stream, at, frame, order, record, write_inputs
 from tests.comparison import assert_meets_specification, assert_same_rows, rows_of, specified_rows
+from tests.plans import sources_of
 
 # A corrupted payload, made up for the tests.
 GARBAGE = b'{"OrderID": 9, "Cust'
@@ -93,6 +95,42 @@ def test_a_lagging_shards_record_is_judged_in_its_own_slot(stream):
     assert ids(ingest.read()) == [0, 2, 30, 60]
 
 
+def test_the_clock_is_saved_without_reading_the_records_again(stream, monkeypatch):
+    save, sources = CarriedRows.save, []
+
+    def note_sources(clock, batch, rows):
+        sources.extend(sources_of(rows))
+        save(clock, batch, rows)
+
+    monkeypatch.setattr(CarriedRows, "save", note_sources)
+    stream.run(OrderIngest, record(order(1)), keep_late=True)
+    assert sources == [{"slot", "newest", "newest_earlier", "last_slot"}]
+
+
+def test_cutoffs_carry_over_days_and_batches_despite_nulls_and_copies(stream):
+    day = 24 * 60
+    late = record(order(3, order_date=at(-10)), at(3 * day))
+    batches = [
+        [record(order(1)), record(order(2, order_date=None), at(day)), late, late],
+        [record(order(None, order_date=at(9 * day)), at(4 * day))],
+        [record(order(4, order_date=at(-30)), None), record(order(3), at(20 * day))],
+        [record(order(1, order_date=at(-11)), at(21 * day))],
+    ]
+    for records in batches:
+        ingest = stream.run(OrderIngest, *records, keep_late=True)
+    assert ids(ingest.read()) == [1, 2, 3, 4]
+    assert_same_rows(
+        ingest.late_records().select("order_id", "cutoff_ts"), [(n, at(-10)) for n in (1, 3, 3)]
+    )
+
+
+def test_a_record_without_an_arrival_time_sets_the_cutoff_of_later_batches_only(stream):
+    stream.run(OrderIngest, record(order(1, order_date=at(60)), None), record(order(2)))
+    ingest = stream.run(OrderIngest, record(order(3), at(1)), keep_late=True)
+    assert ids(ingest.read()) == [1, 2]
+    assert_same_rows(ingest.late_records().select("order_id", "cutoff_ts"), [(3, at(50))])
+
+
 def test_a_batch_reads_only_the_state_of_its_own_ids(spark, stream):
     ingest = OrderIngest(spark, *stream.paths)
     query = ingest.start(stream.source, timedelta(0))
