ingest_restart: do not redo a replayed batch that is already stored

Symptom: After a crash just before the checkpoint, the restarted ingest decoded, judged and deduplicated the whole batch again and stored nothing from it.
Evidence: On 881,941 records the replay read 525,883 of them a second time, ran 14 stages and put 382,348 rows through the state store, with no row coming out.
Fix: A replayed batch is passed over when its facts, side tables and clock are stored and its seen ids are committed. A batch that stopped halfway is replayed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2177 -> 1410 s, shuffle 2.91 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 6.63 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10238 -> 5923 s, shuffle 17.38 -> 10.43 GB, spill 9.14 -> 6.29 GB, read 71.87 -> 41.05 GB, longest task 236 -> 98 s, peak JVM execution memory of a task 1476 -> 1275 MB; with hot keys, at 1 GB of input CPU 2153 -> 1646 s, shuffle 2.91 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 11.49 -> 6.63 GB, longest task 39 -> 49 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -38,6 +38,10 @@ class BatchTable:
         self.append_new(rows.join(stored_ids, id_column, "anti"), key)
         return key
 
+    def has(self, key: str) -> bool:
+        """Whether the batch ``key`` is stored."""
+        return (self._folder / f"batch={key}").exists()
+
     def keys(self) -> list[str]:
         """The keys of the stored batches, sorted."""
         return [name.removeprefix("batch=") for name in self._folder.names("batch=")]

@@ -66,6 +66,10 @@ class CarriedRows:
             return no_rows(spark, self._schema)
         return spark.read.schema(self._schema).parquet(self._part(batch.number - 1).path)
 
+    def has(self, batch: Batch) -> bool:
+        """Whether the batch's rows are saved."""
+        return self._part(batch.number).exists()
+
     def save(self, batch: Batch, rows: DataFrame) -> None:
         """Store the batch's rows, and remove what this run wrote and no replay can need."""
         part = self._part(batch.number)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -183,6 +184,50 @@ def test_a_batch_replayed_after_a_crash_is_stored_and_counted_once(stream):
     assert len(list(Path(ingest.target).glob("quarantine/batch=*/arrival_day=2024-09-02"))) == 1
 
 
+def test_a_stored_batch_is_not_read_again_when_it_is_replayed(stream):
+    first, undated = record(order(1)), record(order(2, order_date=None))
+    replayed_file = stream.add(first, first, undated, record(order(None)))
+    with pytest.raises(StreamingQueryException, match="deliberate crash"):
+        stream.run(CrashingIngest)
+    # The damage is made up for the test: reading the file again would fail the job.
+    replayed_file.write_bytes(b"no longer Parquet")
+    later = [order(1), order(2), order(3, order_date=at(-10)), order(4)]
+    ingest = stream.run(OrderIngest, *(record(row, at(1)) for row in later))
+    assert ids(ingest.read()) == [1, 2, 4]
+    assert ingest.quarantine.read().count() == 1
+
+
+def test_a_crash_between_storing_facts_and_saving_their_ids_repeats_no_order(stream, monkeypatch):
+    append = BatchTable.append
+
+    def crash_after_facts(table, rows, key):
+        append(table, rows, key)
+        if rows.columns == ORDERS.columns:
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(BatchTable, "append", crash_after_facts)
+        stream.run(OrderIngest, record(order(1)))
+    assert ids(stream.run(OrderIngest, record(order(1)), record(order(2))).read()) == [1, 2]
+
+
+def test_a_replay_fills_a_side_table_that_was_switched_on_after_the_crash(stream):
+    late = record(order(2, order_date=at(-10)), at(1))
+    with pytest.raises(StreamingQueryException, match="deliberate crash"):
+        stream.run(CrashingIngest, record(order(1)), late)
+    ingest = stream.run(OrderIngest, keep_late=True)
+    assert (ids(ingest.read()), ids(ingest.late_records())) == ([1], [2])
+
+
+def test_an_older_copy_of_the_checkpoint_catches_up_on_stored_batches(stream, tmp_path):
+    ingest = stream.run(OrderIngest, record(order(1)))
+    backup = shutil.copytree(ingest.checkpoint, tmp_path / "backup")
+    stream.run(OrderIngest, record(order(2)))
+    stream.paths = ingest.target, str(backup)
+    stream.run(OrderIngest)
+    assert ids(stream.run(OrderIngest, record(order(2)), record(order(3))).read()) == [1, 2, 3]
+
+
 def test_a_restart_does_not_read_finished_records_again(stream):
     first_file = stream.add(record(order(1)))
     stream.run(OrderIngest)
