@@ -81,6 +81,35 @@ def test_a_batch_without_any_order_is_audited_too(stream):
     assert_same_rows(hourly_audit(ingest.audit_log()).select(*AUDIT_COUNTS), [(1, 1, 0, 0, 0)])
 
 
+def test_the_audit_reads_the_whole_records_only_once(stream, monkeypatch):
+    append, sources = BatchTable.append, []
+
+    def note_sources(table, rows, key):
+        if "record_count" in rows.columns:
+            sources.extend(sources_of(rows))
+        append(table, rows, key)
+
+    monkeypatch.setattr(BatchTable, "append", note_sources)
+    stream.run(OrderIngest, record(order(1)), audit=True)
+    assert ["partition_key" in columns for columns in sources] == [True, False, False]
+
+
+def test_the_audit_counts_copies_and_records_with_nulls_in_their_own_hours(stream):
+    punctual, late = record(order(1)), record(order(2, order_date=at(-10)), at(60))
+    invalid = [record(payload, at(120)) for payload in (None, b"", order(None))]
+    undated = record(order(3, order_date=None), None)
+    ingest = stream.run(OrderIngest, punctual, punctual, late, late, *invalid, undated, audit=True)
+    assert_same_rows(
+        hourly_audit(ingest.audit_log()),
+        [
+            (at(0), 2, 0, 0, 1, 1),
+            (at(60), 2, 0, 2, 0, 0),
+            (at(120), 3, 3, 0, 0, 0),
+            (None, 1, 0, 0, 0, 1),
+        ],
+    )
+
+
 def test_a_checkpoint_that_has_lost_its_seen_ids_is_refused(stream):
     state = Path(stream.run(OrderIngest, record(order(1))).checkpoint) / "first_records"
     state.rename(state.with_name("mislaid"))
